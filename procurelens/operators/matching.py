@@ -91,6 +91,10 @@ def three_way_match_lines(source, root: str | None = None) -> DataFrame:
     """All columns of the match: invoice header and line, PO line and PO, the
     as-of quantities, variances and the matching status."""
     t = as_tables(source, root)
+    return t.derived("three_way_match_lines", lambda: _build_match_lines(t))
+
+
+def _build_match_lines(t: Tables) -> DataFrame:
     lines = invoice_line_base(t)
     within_day = (
         Window.partitionBy("po_item_id", "invoice_received_date")
@@ -154,6 +158,10 @@ def invoice_matching_summary(source, root: str | None = None) -> DataFrame:
     """Per invoice, cancelled ones included: matched and exception line counts
     and the invoice status 'excluded', 'invalid', 'matched' or 'exception'."""
     t = as_tables(source, root)
+    return t.derived("invoice_matching_summary", lambda: _build_matching_summary(t))
+
+
+def _build_matching_summary(t: Tables) -> DataFrame:
     counts = (
         three_way_match_lines(t)
         .groupBy("invoice_id")

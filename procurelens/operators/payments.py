@@ -55,6 +55,10 @@ def invoice_payment_progress(source, root: str | None = None) -> DataFrame:
     'unpaid', 'partially paid' or 'paid' (overpaid included).
     """
     t = as_tables(source, root)
+    return t.derived("invoice_payment_progress", lambda: _build_payment_progress(t))
+
+
+def _build_payment_progress(t: Tables) -> DataFrame:
     summary = invoice_matching_summary(t).select("invoice_id", "invoice_matching_status")
     headers = t.invoices.select(
         "invoice_id", "vendor_id", "invoice_currency", "invoice_total_amount", "invoice_status", "blocked_flag"

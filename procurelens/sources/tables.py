@@ -69,6 +69,22 @@ class Tables:
         self.fmt = fmt
         self.apply_defaults = apply_defaults
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._derived: dict[str, DataFrame] = {}
+
+    def derived(self, key: str, build) -> DataFrame:
+        """A derived frame shared by every job built on this bundle.
+
+        The first request builds it; later requests get the same DataFrame,
+        so one plan that uses it twice can reuse its exchanges, and a job
+        that materialises it once (``preload``) serves every report from the
+        written copy."""
+        if key not in self._derived:
+            self._derived[key] = build()
+        return self._derived[key]
+
+    def preload(self, key: str, frame: DataFrame) -> None:
+        """Serve derived frame ``key`` from ``frame`` (e.g. a written copy)."""
+        self._derived[key] = frame
 
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "Tables":
