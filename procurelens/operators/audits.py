@@ -2,19 +2,28 @@
 
 Each audit returns every violation it finds as (rule_id, table_name,
 record_key, detail), collapsed per (rule, table, record key).  A rule whose
-comparison involves a null does not flag unless stated.  Joins to master
-data and policy tables are equi-joins; small fixed policy tables (a handful
-of rows) are broadcast.
+comparison involves a null does not flag unless stated.
+
+Plan shape: every audited table has one *context*, its rows left-joined once
+to everything its rules look at (the PO header, vendor, material, linked
+requisition line, policy lookups, receipt and payment totals), with a
+``*_found`` flag per joined side.  An audit is a list of column predicates
+over a context, evaluated in one scan with ``flag_rows``; ``audit_all``
+evaluates every rule of a context, the row-level constraint checks of its
+table included, in a single pass.  Small fixed policy tables are broadcast.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procurelens.functions.predicates import active_item
-from procurelens.operators.constraints import collapse, flag_rows, union_all
-from procurelens.operators.fulfillment import po_item_fulfillment
+from procurelens.operators.constraints import Rule, collapse, flag_rows, union_all
+from procurelens.operators.fulfillment import po_lines
 from procurelens.operators.matching import invoice_matching_summary
 from procurelens.params import DEFAULT_POLICY, PO_PRICE_BAND, REQUISITION_PRICE_BAND, Policy
 from procurelens.sources.tables import Tables, as_tables
@@ -28,6 +37,692 @@ def _detail(*parts) -> Column:
     return F.concat(*[p if isinstance(p, Column) else F.lit(p) for p in parts])
 
 
+def _found(df: DataFrame, name: str) -> DataFrame:
+    return df.withColumn(name, F.lit(True))
+
+
+def _is(name: str) -> Column:
+    return F.coalesce(F.col(name), F.lit(False))
+
+
+def _band(price: Column, standard: Column, factor: Column, band: tuple[str, str, str]) -> tuple[Column, Column]:
+    low, high, allowance = (F.lit(v).cast("decimal(9,4)") for v in band)
+    lower = F.round(standard * low * factor, 2) - allowance
+    upper = F.round(standard * high * factor, 2) + allowance
+    return (price < lower) | (price > upper), _detail(
+        "price ", price.cast("string"), " outside ", lower.cast("string"), " to ", upper.cast("string")
+    )
+
+
+# ---------------------------------------------------------------- contexts
+
+
+def requisition_context(t: Tables, policy: Policy) -> DataFrame:
+    """Requisition lines with their material and the quantity ordered against
+    them on non-cancelled PO items."""
+
+    def build():
+        materials = _found(t.materials.select("material_id", "material_status", "standard_price"), "material_found")
+        ordered = (
+            t.purchase_order_items.filter(
+                F.col("pr_item_id").isNotNull() & (F.col("po_item_lifecycle_status") != "cancelled")
+            )
+            .groupBy("pr_item_id")
+            .agg(F.sum("ordered_quantity").alias("ordered_against"))
+        )
+        return t.requisition_lines.join(materials, "material_id", "left").join(ordered, "pr_item_id", "left")
+
+    return t.derived("audit:requisition", build)
+
+
+def po_item_context(t: Tables, policy: Policy) -> DataFrame:
+    """PO items with header, receipt totals, vendor, material, linked
+    requisition line and the policy lookups."""
+
+    def build():
+        vendors = _found(t.vendor_master.select("vendor_id", "vendor_category"), "vendor_found")
+        materials = _found(
+            t.materials.select("material_id", "material_group_id", "material_type", "standard_price"), "material_found"
+        )
+        req = _found(
+            t.requisition_lines.select(
+                "pr_item_id",
+                F.col("plant_id").alias("pr_plant_id"),
+                F.col("material_id").alias("pr_material_id"),
+                F.col("approval_date").alias("pr_approval_date"),
+            ),
+            "pr_found",
+        )
+        rules = F.broadcast(policy.category_rules_df(t.spark))
+        groups = F.broadcast(policy.type_group_df(t.spark))
+        factors = F.broadcast(policy.vendor_factor_df(t.spark))
+        return (
+            po_lines(t)
+            .join(vendors, "vendor_id", "left")
+            .join(materials, "material_id", "left")
+            .join(req, "pr_item_id", "left")
+            .join(rules, "vendor_category", "left")
+            .join(groups, "material_type", "left")
+            .join(factors, "vendor_id", "left")
+        )
+
+    return t.derived(f"audit:po_items:{id(policy)}", build)
+
+
+def po_header_context(t: Tables, policy: Policy) -> DataFrame:
+    """Orders with vendor country, its currency and their item count."""
+
+    def build():
+        vendors = _found(t.vendor_master.select("vendor_id", "country"), "vendor_found")
+        items = t.purchase_order_items.groupBy("po_id").agg(F.count(F.lit(1)).alias("item_count"))
+        return (
+            t.purchase_orders.join(vendors, "vendor_id", "left")
+            .join(F.broadcast(policy.country_currency_df(t.spark)), "country", "left")
+            .join(items, "po_id", "left")
+        )
+
+    return t.derived(f"audit:po_headers:{id(policy)}", build)
+
+
+def receipt_context(t: Tables, policy: Policy) -> DataFrame:
+    """Receipt rows with their PO item and order."""
+
+    def build():
+        items = _found(
+            t.purchase_order_items.select("po_item_id", "po_id", "po_item_lifecycle_status"), "item_found"
+        )
+        headers = _found(
+            t.purchase_orders.select("po_id", "po_created_date", "po_approval_date", "po_lifecycle_status"), "po_found"
+        )
+        return t.goods_receipts.join(items, "po_item_id", "left").join(headers, "po_id", "left")
+
+    return t.derived("audit:receipts", build)
+
+
+def invoice_context(t: Tables, policy: Policy) -> DataFrame:
+    """Invoices with their line total, matching status and paid total."""
+
+    def build():
+        lines = t.invoice_items.groupBy("invoice_id").agg(F.sum("invoiced_amount").alias("lines_total"))
+        status = invoice_matching_summary(t).select("invoice_id", "invoice_matching_status")
+        paid = (
+            t.payments.filter(F.col("payment_status") == "paid")
+            .groupBy("invoice_id")
+            .agg(F.sum("payment_amount").alias("paid_total"))
+        )
+        return t.invoices.join(lines, "invoice_id", "left").join(status, "invoice_id", "left").join(paid, "invoice_id", "left")
+
+    return t.derived("audit:invoices", build)
+
+
+def invoice_line_context(t: Tables, policy: Policy) -> DataFrame:
+    """Invoice lines with their invoice, PO item and order."""
+
+    def build():
+        invoices = _found(t.invoices.select("invoice_id", "vendor_id", "invoice_currency"), "invoice_found")
+        items = _found(
+            t.purchase_order_items.select("po_item_id", "po_id", "ordered_quantity", "po_item_lifecycle_status"),
+            "item_found",
+        )
+        headers = _found(
+            t.purchase_orders.select(
+                "po_id", F.col("vendor_id").alias("po_vendor_id"), "document_currency", "po_lifecycle_status"
+            ),
+            "po_found",
+        )
+        return (
+            t.invoice_items.join(invoices, "invoice_id", "left")
+            .join(items, "po_item_id", "left")
+            .join(headers, "po_id", "left")
+        )
+
+    return t.derived("audit:invoice_lines", build)
+
+
+def payment_context(t: Tables, policy: Policy) -> DataFrame:
+    """Payments with their invoice."""
+
+    def build():
+        invoices = _found(
+            t.invoices.select("invoice_id", "invoice_received_date", "posting_date", "invoice_total_amount"),
+            "invoice_found",
+        )
+        return t.payments.join(invoices, "invoice_id", "left")
+
+    return t.derived("audit:payments", build)
+
+
+def _tasks(t: Tables) -> DataFrame:
+    return _found(
+        t.project_tasks.select(
+            F.col("task_id").alias("related_task_id"),
+            F.col("activate_phase").alias("task_phase"),
+            "planned_start_date",
+            "planned_finish_date",
+        ),
+        "task_found",
+    )
+
+
+def change_request_context(t: Tables, policy: Policy) -> DataFrame:
+    return t.derived("audit:change_requests", lambda: t.change_requests.join(_tasks(t), "related_task_id", "left"))
+
+
+ENTITY_TABLES = (
+    ("vendor", "vendor_master", "vendor_id"),
+    ("material", "materials", "material_id"),
+    ("purchase order", "purchase_orders", "po_id"),
+    ("invoice", "invoices", "invoice_id"),
+    ("project task", "project_tasks", "task_id"),
+)
+
+
+def dq_context(t: Tables, policy: Policy) -> DataFrame:
+    """Issues with their task and whether the named entity exists (one join
+    against the union of all entity keys)."""
+
+    def build():
+        known = union_all(
+            [
+                t.table(table).select(
+                    F.lit(kind).alias("affected_entity_type"), F.col(key).alias("affected_entity_id")
+                )
+                for kind, table, key in ENTITY_TABLES
+            ]
+        ).distinct()
+        return (
+            t.data_quality_issues.join(_tasks(t), "related_task_id", "left")
+            .join(_found(known, "entity_found"), ["affected_entity_type", "affected_entity_id"], "left")
+        )
+
+    return t.derived("audit:dq", build)
+
+
+# ------------------------------------------------------------------- rules
+
+c = F.col
+
+
+def pr_header_date_rules(policy: Policy) -> list[Rule]:
+    approved = c("pr_status").isin("approved", "converted")
+    return [
+        ("pr_approval_missing", approved & c("approval_date").isNull(), _detail("status ", _s("pr_status"))),
+        (
+            "pr_approval_unexpected",
+            ~approved & c("approval_date").isNotNull(),
+            _detail("status ", _s("pr_status"), " approved ", _s("approval_date")),
+        ),
+        (
+            "pr_approval_before_request",
+            c("approval_date") < c("requisition_date"),
+            _detail("approved ", _s("approval_date"), " requested ", _s("requisition_date")),
+        ),
+    ]
+
+
+def pr_delivery_rules(policy: Policy) -> list[Rule]:
+    return [
+        (
+            "pr_delivery_not_after_request",
+            c("requested_delivery_date") <= c("requisition_date"),
+            _detail("delivery ", _s("requested_delivery_date"), " requested ", _s("requisition_date")),
+        )
+    ]
+
+
+def requisition_price_rules(policy: Policy) -> list[Rule]:
+    outside, detail = _band(c("requested_unit_price"), c("standard_price"), F.lit(1), REQUISITION_PRICE_BAND)
+    return [
+        ("price_band", outside, detail),
+        ("price_band_no_standard", c("standard_price").isNull(), F.lit("no standard price")),
+    ]
+
+
+def pr_material_rules(policy: Policy) -> list[Rule]:
+    return [
+        (
+            "pr_material_not_active",
+            _is("material_found") & (c("material_status") != "active"),
+            _detail("material ", _s("material_id"), " is ", _s("material_status")),
+        )
+    ]
+
+
+def pr_conversion_rules(policy: Policy) -> list[Rule]:
+    o = F.coalesce(c("ordered_against"), F.lit(0))
+    q = c("requested_quantity")
+    status = c("pr_item_status")
+    tolerance = F.lit(0.01).cast("decimal(4,2)")
+    bad = (
+        F.when(status == "converted", F.abs(o - q) > tolerance)
+        .when(status == "partially converted", ~((o > 0) & (o < q)))
+        .otherwise(o > tolerance)
+    )
+    return [("pr_conversion", bad, _detail("status ", _s("pr_item_status"), " ordered ", o.cast("string"), " of ", _s("requested_quantity")))]
+
+
+def pr_status_rules(policy: Policy) -> list[Rule]:
+    header, line = c("pr_status"), c("pr_item_status")
+    allowed = (
+        F.when(header == "approved", line.isin("approved", "partially converted"))
+        .when(header.isin("draft", "submitted"), line == "open")
+        .when(header.isin("rejected", "converted", "cancelled"), line == header)
+        .otherwise(F.when(header.isNotNull() & line.isNotNull(), F.lit(False)))
+    )
+    return [("pr_item_status", ~allowed, _detail("line ", _s("pr_item_status"), " under requisition ", _s("pr_status")))]
+
+
+def po_item_date_rules(policy: Policy) -> list[Rule]:
+    return [
+        (
+            "po_delivery_not_after_creation",
+            c("planned_delivery_date") <= c("po_created_date"),
+            _detail("planned ", _s("planned_delivery_date"), " created ", _s("po_created_date")),
+        ),
+        (
+            "po_delivery_before_approval",
+            c("planned_delivery_date") < c("po_approval_date"),
+            _detail("planned ", _s("planned_delivery_date"), " approved ", _s("po_approval_date")),
+        ),
+    ]
+
+
+def po_header_date_rules(policy: Policy) -> list[Rule]:
+    return [
+        (
+            "po_approval_before_creation",
+            c("po_approval_date") < c("po_created_date"),
+            _detail("approved ", _s("po_approval_date"), " created ", _s("po_created_date")),
+        )
+    ]
+
+
+def po_net_value_rules(policy: Policy) -> list[Rule]:
+    expected = F.round(c("ordered_quantity") * c("unit_price"), 2)
+    return [
+        (
+            "po_net_value",
+            F.abs(c("net_value") - expected) > F.lit(0.01).cast("decimal(4,2)"),
+            _detail("net value ", _s("net_value"), " expected ", expected.cast("string")),
+        )
+    ]
+
+
+def po_price_rules(policy: Policy) -> list[Rule]:
+    factor = F.coalesce(c("price_factor"), F.lit(1).cast("decimal(9,4)"))
+    outside, detail = _band(c("unit_price"), c("standard_price"), factor, PO_PRICE_BAND)
+    return [
+        ("po_price_band", _is("po_found") & outside, detail),
+        ("po_price_band_no_standard", _is("po_found") & c("standard_price").isNull(), F.lit("no standard price")),
+    ]
+
+
+def pr_po_plant_rules(policy: Policy) -> list[Rule]:
+    return [
+        (
+            "pr_po_plant",
+            _is("pr_found") & (c("plant_id") != c("pr_plant_id")),
+            _detail("PO plant ", _s("plant_id"), " requisition plant ", _s("pr_plant_id")),
+        )
+    ]
+
+
+def pr_po_material_rules(policy: Policy) -> list[Rule]:
+    return [
+        (
+            "pr_po_material",
+            _is("pr_found") & (c("material_id") != c("pr_material_id")),
+            _detail("PO material ", _s("material_id"), " requisition material ", _s("pr_material_id")),
+        )
+    ]
+
+
+def vendor_material_misfit() -> Column:
+    fits = F.array_contains(c("allowed_groups"), c("material_group_id")) | F.array_contains(
+        c("allowed_types"), c("material_type")
+    )
+    known = _is("po_found") & _is("vendor_found") & _is("material_found")
+    return known & (c("allowed_groups").isNull() | ~fits)
+
+
+def vendor_material_fit_rules(policy: Policy) -> list[Rule]:
+    return [
+        (
+            "vendor_material_fit",
+            vendor_material_misfit(),
+            _detail("category ", _s("vendor_category"), " group ", _s("material_group_id"), " type ", _s("material_type")),
+        )
+    ]
+
+
+def purchasing_group_misfit() -> Column:
+    known = _is("po_found") & _is("material_found")
+    return known & (
+        c("assigned_group_id").isNull() | ~c("purchasing_group_id").eqNullSafe(c("assigned_group_id"))
+    )
+
+
+def purchasing_group_fit_rules(policy: Policy) -> list[Rule]:
+    return [
+        (
+            "purchasing_group_fit",
+            purchasing_group_misfit(),
+            _detail("group ", _s("purchasing_group_id"), " type ", _s("material_type"), " expects ", _s("assigned_group_id")),
+        )
+    ]
+
+
+def vendor_currency_rules(policy: Policy) -> list[Rule]:
+    bad = _is("vendor_found") & (
+        c("country_currency").isNull() | ~c("document_currency").eqNullSafe(c("country_currency"))
+    )
+    return [
+        (
+            "vendor_currency",
+            bad,
+            _detail("currency ", _s("document_currency"), " country ", _s("country"), " expects ", _s("country_currency")),
+        )
+    ]
+
+
+def po_without_items_rules(policy: Policy) -> list[Rule]:
+    return [("po_without_items", c("item_count").isNull(), F.lit("order has no items"))]
+
+
+def cancelled_po_item_rules(policy: Policy) -> list[Rule]:
+    return [
+        (
+            "cancelled_po_open_item",
+            (c("po_lifecycle_status") == "cancelled") & (c("po_item_lifecycle_status") != "cancelled"),
+            _detail("item is ", _s("po_item_lifecycle_status"), " on a cancelled order"),
+        )
+    ]
+
+
+def po_after_pr_approval_rules(policy: Policy) -> list[Rule]:
+    bad = _is("pr_found") & _is("po_found") & (
+        c("pr_approval_date").isNull() | (c("pr_approval_date") > c("po_created_date"))
+    )
+    return [("po_before_pr_approval", bad, _detail("approved ", _s("pr_approval_date"), " PO created ", _s("po_created_date")))]
+
+
+def over_delivery_rules(policy: Policy) -> list[Rule]:
+    return [
+        (
+            "over_delivery",
+            c("total_accepted_quantity") > c("ordered_quantity"),
+            _detail("accepted ", _s("total_accepted_quantity"), " ordered ", _s("ordered_quantity")),
+        )
+    ]
+
+
+def receipt_quantity_rules(policy: Policy) -> list[Rule]:
+    return [
+        ("receipt_not_positive", c("received_quantity") <= 0, _detail("received ", _s("received_quantity"))),
+        (
+            "receipt_negative_part",
+            (c("accepted_quantity") < 0) | (c("rejected_quantity") < 0),
+            _detail("accepted ", _s("accepted_quantity"), " rejected ", _s("rejected_quantity")),
+        ),
+        (
+            "receipt_unbalanced",
+            (c("receipt_status") != "under review")
+            & (c("received_quantity") != c("accepted_quantity") + c("rejected_quantity")),
+            _detail("received ", _s("received_quantity"), " accepted ", _s("accepted_quantity"), " rejected ", _s("rejected_quantity")),
+        ),
+    ]
+
+
+def receipt_date_rules(policy: Policy) -> list[Rule]:
+    known = _is("item_found") & _is("po_found")
+    return [
+        ("receipt_unapproved_po", known & c("po_approval_date").isNull(), F.lit("order not approved")),
+        (
+            "receipt_before_po",
+            c("receipt_date") < c("po_created_date"),
+            _detail("received ", _s("receipt_date"), " created ", _s("po_created_date")),
+        ),
+        (
+            "receipt_before_approval",
+            c("receipt_date") < c("po_approval_date"),
+            _detail("received ", _s("receipt_date"), " approved ", _s("po_approval_date")),
+        ),
+    ]
+
+
+def receipt_lifecycle_rules(policy: Policy) -> list[Rule]:
+    known = _is("item_found") & _is("po_found")
+    return [
+        (
+            "receipt_inactive_item",
+            known & ~active_item(),
+            _detail("order ", _s("po_lifecycle_status"), " item ", _s("po_item_lifecycle_status")),
+        )
+    ]
+
+
+def invoice_line_amount_rules(policy: Policy) -> list[Rule]:
+    expected = F.round(c("invoiced_quantity") * c("invoiced_unit_price"), 2)
+    return [("line_amount", c("invoiced_amount") != expected, _detail("amount ", _s("invoiced_amount"), " expected ", expected.cast("string")))]
+
+
+def invoice_total_rules(policy: Policy) -> list[Rule]:
+    return [
+        (
+            "header_total",
+            c("invoice_total_amount") != c("lines_total"),
+            _detail("total ", _s("invoice_total_amount"), " lines ", _s("lines_total")),
+        ),
+        ("invoice_without_lines", c("lines_total").isNull(), F.lit("invoice has no lines")),
+    ]
+
+
+def invoice_date_rules(policy: Policy) -> list[Rule]:
+    return [
+        (
+            "received_before_invoice_date",
+            c("invoice_received_date") < c("invoice_date"),
+            _detail("received ", _s("invoice_received_date"), " dated ", _s("invoice_date")),
+        ),
+        (
+            "posted_before_received",
+            c("posting_date") < c("invoice_received_date"),
+            _detail("posted ", _s("posting_date"), " received ", _s("invoice_received_date")),
+        ),
+    ]
+
+
+def invoice_po_rules(policy: Policy) -> list[Rule]:
+    known = _is("invoice_found") & _is("item_found") & _is("po_found")
+    return [
+        ("invoice_vendor", known & (c("vendor_id") != c("po_vendor_id")), _detail("invoice vendor ", _s("vendor_id"), " PO vendor ", _s("po_vendor_id"))),
+        (
+            "invoice_currency",
+            known & (c("invoice_currency") != c("document_currency")),
+            _detail("invoice currency ", _s("invoice_currency"), " PO currency ", _s("document_currency")),
+        ),
+        ("invoice_item_inactive", known & ~active_item(), _detail("order ", _s("po_lifecycle_status"), " item ", _s("po_item_lifecycle_status"))),
+        (
+            "invoice_line_over_ordered",
+            known & (c("invoiced_quantity") > c("ordered_quantity")),
+            _detail("invoiced ", _s("invoiced_quantity"), " ordered ", _s("ordered_quantity")),
+        ),
+    ]
+
+
+def invoice_blocking_rules(policy: Policy) -> list[Rule]:
+    blank = c("block_reason").isNull() | (F.trim(c("block_reason")) == "")
+    return [
+        (
+            "matched_but_blocked",
+            (c("invoice_matching_status") == "matched") & ((c("blocked_flag") == 1) | c("block_reason").isNotNull()),
+            _detail("matched with blocked_flag ", _s("blocked_flag")),
+        ),
+        (
+            "exception_not_blocked",
+            (c("invoice_matching_status") == "exception") & ((c("blocked_flag") == 0) | blank),
+            _detail("exception with blocked_flag ", _s("blocked_flag")),
+        ),
+    ]
+
+
+def payment_date_rules(policy: Policy) -> list[Rule]:
+    paid = c("payment_status") == "paid"
+    return [
+        (
+            "payment_before_invoice_receipt",
+            c("payment_status_date") < c("invoice_received_date"),
+            _detail("status date ", _s("payment_status_date"), " received ", _s("invoice_received_date")),
+        ),
+        ("paid_unposted_invoice", _is("invoice_found") & paid & c("posting_date").isNull(), F.lit("invoice not posted")),
+        (
+            "paid_before_posting",
+            paid & (c("payment_date") < c("posting_date")),
+            _detail("paid ", _s("payment_date"), " posted ", _s("posting_date")),
+        ),
+    ]
+
+
+def single_overpayment_rules(policy: Policy) -> list[Rule]:
+    return [
+        (
+            "single_overpayment",
+            (c("payment_status") == "paid") & (c("payment_amount") > c("invoice_total_amount")),
+            _detail("paid ", _s("payment_amount"), " total ", _s("invoice_total_amount")),
+        )
+    ]
+
+
+def total_overpayment_rules(policy: Policy) -> list[Rule]:
+    return [
+        (
+            "total_overpayment",
+            c("paid_total") > c("invoice_total_amount"),
+            _detail("paid ", _s("paid_total"), " total ", _s("invoice_total_amount")),
+        )
+    ]
+
+
+def cr_alignment_rules(policy: Policy) -> list[Rule]:
+    linked = c("related_task_id").isNotNull()
+    found = _is("task_found")
+    return [
+        ("cr_task_missing", linked & ~found, _detail("task ", _s("related_task_id"), " not found")),
+        (
+            "cr_phase_mismatch",
+            found & (c("activate_phase") != c("task_phase")),
+            _detail("phase ", _s("activate_phase"), " task phase ", _s("task_phase")),
+        ),
+        (
+            "cr_outside_task_dates",
+            found & ~c("requested_date").between(c("planned_start_date"), c("planned_finish_date")),
+            _detail("requested ", _s("requested_date"), " task ", _s("planned_start_date"), " to ", _s("planned_finish_date")),
+        ),
+    ]
+
+
+def dq_alignment_rules(policy: Policy) -> list[Rule]:
+    linked = c("related_task_id").isNotNull()
+    found = _is("task_found")
+    return [
+        ("dq_task_missing", linked & ~found, _detail("task ", _s("related_task_id"), " not found")),
+        (
+            "dq_outside_task_dates",
+            found & ~c("detected_date").between(c("planned_start_date"), c("planned_finish_date")),
+            _detail("detected ", _s("detected_date"), " task ", _s("planned_start_date"), " to ", _s("planned_finish_date")),
+        ),
+    ]
+
+
+def dq_entity_rules(policy: Policy) -> list[Rule]:
+    checked = c("affected_entity_id").isNotNull() & c("affected_entity_type").isin(*[k for k, _, _ in ENTITY_TABLES])
+    return [
+        (
+            "dq_entity_missing",
+            checked & ~_is("entity_found"),
+            _detail(_s("affected_entity_type"), " ", _s("affected_entity_id"), " not found"),
+        )
+    ]
+
+
+# ------------------------------------------------------------- the catalog
+
+
+@dataclass(frozen=True)
+class Context:
+    table: str
+    build: Callable[[Tables, Policy], DataFrame]
+
+
+CONTEXTS = {
+    "requisition": Context("requisition_lines", requisition_context),
+    "po_items": Context("purchase_order_items", po_item_context),
+    "po_headers": Context("purchase_orders", po_header_context),
+    "receipts": Context("goods_receipts", receipt_context),
+    "invoices": Context("invoices", invoice_context),
+    "invoice_lines": Context("invoice_items", invoice_line_context),
+    "payments": Context("payments", payment_context),
+    "change_requests": Context("change_requests", change_request_context),
+    "dq": Context("data_quality_issues", dq_context),
+}
+
+# Each audit: (context, record-key column, rule builder) groups.
+RuleGroup = tuple[str, str, Callable[[Policy], list[Rule]]]
+
+AUDIT_RULES: dict[str, tuple[RuleGroup, ...]] = {
+    "audit_pr_dates": (("requisition", "pr_id", pr_header_date_rules), ("requisition", "pr_item_id", pr_delivery_rules)),
+    "audit_po_dates": (("po_headers", "po_id", po_header_date_rules), ("po_items", "po_item_id", po_item_date_rules)),
+    "audit_po_net_values": (("po_items", "po_item_id", po_net_value_rules),),
+    "audit_requisition_price_bands": (("requisition", "pr_item_id", requisition_price_rules),),
+    "audit_po_price_bands": (("po_items", "po_item_id", po_price_rules),),
+    "audit_pr_po_plant": (("po_items", "po_item_id", pr_po_plant_rules),),
+    "audit_pr_active_materials": (("requisition", "pr_item_id", pr_material_rules),),
+    "audit_pr_po_material": (("po_items", "po_item_id", pr_po_material_rules),),
+    "audit_pr_conversion": (("requisition", "pr_item_id", pr_conversion_rules),),
+    "audit_vendor_material_fit": (("po_items", "po_item_id", vendor_material_fit_rules),),
+    "audit_vendor_currency": (("po_headers", "po_id", vendor_currency_rules),),
+    "audit_purchasing_group_fit": (("po_items", "po_item_id", purchasing_group_fit_rules),),
+    "audit_pr_statuses": (("requisition", "pr_item_id", pr_status_rules),),
+    "audit_po_lifecycle": (("po_headers", "po_id", po_without_items_rules), ("po_items", "po_item_id", cancelled_po_item_rules)),
+    "audit_po_after_pr_approval": (("po_items", "po_item_id", po_after_pr_approval_rules),),
+    "audit_receipt_quantities": (("receipts", "goods_receipt_id", receipt_quantity_rules),),
+    "audit_receipt_dates": (("receipts", "goods_receipt_id", receipt_date_rules),),
+    "audit_receipt_lifecycle": (("receipts", "goods_receipt_id", receipt_lifecycle_rules),),
+    "audit_over_delivery": (("po_items", "po_item_id", over_delivery_rules),),
+    "audit_invoice_amounts": (("invoice_lines", "invoice_item_id", invoice_line_amount_rules), ("invoices", "invoice_id", invoice_total_rules)),
+    "audit_invoice_dates": (("invoices", "invoice_id", invoice_date_rules),),
+    "audit_invoice_po_consistency": (("invoice_lines", "invoice_item_id", invoice_po_rules),),
+    "audit_invoice_blocking": (("invoices", "invoice_id", invoice_blocking_rules),),
+    "audit_payment_dates": (("payments", "payment_id", payment_date_rules),),
+    "audit_overpayments": (("payments", "payment_id", single_overpayment_rules), ("invoices", "invoice_id", total_overpayment_rules)),
+    "audit_change_request_alignment": (("change_requests", "change_request_id", cr_alignment_rules),),
+    "audit_dq_alignment": (("dq", "data_quality_issue_id", dq_alignment_rules),),
+    "audit_dq_entity_references": (("dq", "data_quality_issue_id", dq_entity_rules),),
+}
+
+
+def run_rule_groups(t: Tables, groups, policy: Policy, extra: dict | None = None) -> DataFrame:
+    """Evaluate rule groups, one ``flag_rows`` pass per (context, key).
+
+    ``extra`` adds rules per (context, key), e.g. row-level constraint rules."""
+    passes: dict[tuple[str, str], list[Rule]] = {}
+    for context, key, rules in groups:
+        passes.setdefault((context, key), []).extend(rules(policy))
+    for k, rules in (extra or {}).items():
+        passes.setdefault(k, []).extend(rules)
+    frames = [
+        flag_rows(CONTEXTS[context].build(t, policy), CONTEXTS[context].table, key, rules)
+        for (context, key), rules in passes.items()
+        if rules
+    ]
+    return collapse(union_all(frames))
+
+
+def _audit(name: str, source, root: str | None, policy: Policy) -> DataFrame:
+    t = as_tables(source, root)
+    return run_rule_groups(t, AUDIT_RULES[name], policy)
+
+
 def audit_item_sequences(source, root: str | None = None) -> DataFrame:
     """Requisitions, orders and invoices whose item numbers are not exactly
     10, 20, 30, … ('item_sequence', record key the parent ID).
@@ -63,373 +758,80 @@ def audit_item_sequences(source, root: str | None = None) -> DataFrame:
                 F.lit("item_sequence").alias("rule_id"),
                 F.lit(table).alias("table_name"),
                 F.col(parent).alias("record_key"),
-                _detail(_s("k"), " items, ", _s("d"), " distinct, numbered ", _s("lo"), " to ", _s("hi")).alias(
-                    "detail"
-                ),
+                _detail(_s("k"), " items, ", _s("d"), " distinct, numbered ", _s("lo"), " to ", _s("hi")).alias("detail"),
             )
         )
     return collapse(union_all(frames))
 
 
 def audit_pr_dates(source, root: str | None = None) -> DataFrame:
-    """Requisitions with inconsistent approval dates, and lines whose
-    requested delivery is not after the requisition date."""
-    t = as_tables(source, root)
-    lines = t.requisition_lines
-    c = F.col
-    approved = c("pr_status").isin("approved", "converted")
-    header = flag_rows(
-        lines,
-        "requisition_lines",
-        "pr_id",
-        [
-            ("pr_approval_missing", approved & c("approval_date").isNull(), _detail("status ", _s("pr_status"))),
-            (
-                "pr_approval_unexpected",
-                ~approved & c("approval_date").isNotNull(),
-                _detail("status ", _s("pr_status"), " approved ", _s("approval_date")),
-            ),
-            (
-                "pr_approval_before_request",
-                c("approval_date") < c("requisition_date"),
-                _detail("approved ", _s("approval_date"), " requested ", _s("requisition_date")),
-            ),
-        ],
-    )
-    line = flag_rows(
-        lines,
-        "requisition_lines",
-        "pr_item_id",
-        [
-            (
-                "pr_delivery_not_after_request",
-                c("requested_delivery_date") <= c("requisition_date"),
-                _detail("delivery ", _s("requested_delivery_date"), " requested ", _s("requisition_date")),
-            )
-        ],
-    )
-    return collapse(header.unionByName(line))
+    """Requisitions with inconsistent approval dates (once per requisition),
+    and lines whose requested delivery is not after the requisition date."""
+    return _audit("audit_pr_dates", source, root, DEFAULT_POLICY)
 
 
 def audit_po_dates(source, root: str | None = None) -> DataFrame:
     """Orders approved before creation; items planned for delivery on or
     before creation, or before approval."""
-    t = as_tables(source, root)
-    c = F.col
-    headers = t.purchase_orders
-    header = flag_rows(
-        headers,
-        "purchase_orders",
-        "po_id",
-        [
-            (
-                "po_approval_before_creation",
-                c("po_approval_date") < c("po_created_date"),
-                _detail("approved ", _s("po_approval_date"), " created ", _s("po_created_date")),
-            )
-        ],
-    )
-    items = t.purchase_order_items.select("po_item_id", "po_id", "planned_delivery_date").join(
-        headers.select("po_id", "po_created_date", "po_approval_date"), "po_id", "inner"
-    )
-    item = flag_rows(
-        items,
-        "purchase_order_items",
-        "po_item_id",
-        [
-            (
-                "po_delivery_not_after_creation",
-                c("planned_delivery_date") <= c("po_created_date"),
-                _detail("planned ", _s("planned_delivery_date"), " created ", _s("po_created_date")),
-            ),
-            (
-                "po_delivery_before_approval",
-                c("planned_delivery_date") < c("po_approval_date"),
-                _detail("planned ", _s("planned_delivery_date"), " approved ", _s("po_approval_date")),
-            ),
-        ],
-    )
-    return collapse(header.unionByName(item))
+    return _audit("audit_po_dates", source, root, DEFAULT_POLICY)
 
 
 def audit_po_net_values(source, root: str | None = None) -> DataFrame:
     """PO items whose net value is more than 0.01 away from quantity times
     price rounded to cents (exact decimal arithmetic, half up)."""
-    t = as_tables(source, root)
-    expected = F.round(F.col("ordered_quantity") * F.col("unit_price"), 2)
-    return collapse(
-        flag_rows(
-            t.purchase_order_items,
-            "purchase_order_items",
-            "po_item_id",
-            [
-                (
-                    "po_net_value",
-                    F.abs(F.col("net_value") - expected) > F.lit(0.01).cast("decimal(4,2)"),
-                    _detail("net value ", _s("net_value"), " expected ", expected.cast("string")),
-                )
-            ],
-        )
-    )
-
-
-def _band(price: Column, standard: Column, factor: Column, band: tuple[str, str, str]) -> tuple[Column, Column]:
-    low, high, allowance = (F.lit(v).cast("decimal(9,4)") for v in band)
-    lower = F.round(standard * low * factor, 2) - allowance
-    upper = F.round(standard * high * factor, 2) + allowance
-    return (price < lower) | (price > upper), _detail(
-        "price ", price.cast("string"), " outside ", lower.cast("string"), " to ", upper.cast("string")
-    )
+    return _audit("audit_po_net_values", source, root, DEFAULT_POLICY)
 
 
 def audit_requisition_price_bands(source, root: str | None = None) -> DataFrame:
     """Requisition prices outside the band around the material's standard
     price ('price_band'), or with no standard price ('price_band_no_standard')."""
-    t = as_tables(source, root)
-    lines = t.requisition_lines.select("pr_item_id", "material_id", "requested_unit_price").join(
-        t.materials.select("material_id", "standard_price"), "material_id", "left"
-    )
-    outside, detail = _band(F.col("requested_unit_price"), F.col("standard_price"), F.lit(1), REQUISITION_PRICE_BAND)
-    return collapse(
-        flag_rows(
-            lines,
-            "requisition_lines",
-            "pr_item_id",
-            [
-                ("price_band", outside, detail),
-                ("price_band_no_standard", F.col("standard_price").isNull(), F.lit("no standard price")),
-            ],
-        )
-    )
+    return _audit("audit_requisition_price_bands", source, root, DEFAULT_POLICY)
 
 
 def audit_po_price_bands(source, root: str | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """PO prices outside 0.98 to 1.04 of the standard price times the
-    vendor's price factor ('po_price_band'), or with no standard price
-    ('po_price_band_no_standard').  A vendor without a factor in the policy
-    uses 1."""
-    t = as_tables(source, root)
-    factors = F.broadcast(policy.vendor_factor_df(t.spark))
-    lines = (
-        t.purchase_order_items.select("po_item_id", "po_id", "material_id", "unit_price")
-        .join(t.purchase_orders.select("po_id", "vendor_id"), "po_id", "inner")
-        .join(t.materials.select("material_id", "standard_price"), "material_id", "left")
-        .join(factors, "vendor_id", "left")
-    )
-    factor = F.coalesce(F.col("price_factor"), F.lit(1).cast("decimal(9,4)"))
-    outside, detail = _band(F.col("unit_price"), F.col("standard_price"), factor, PO_PRICE_BAND)
-    return collapse(
-        flag_rows(
-            lines,
-            "purchase_order_items",
-            "po_item_id",
-            [
-                ("po_price_band", outside, detail),
-                ("po_price_band_no_standard", F.col("standard_price").isNull(), F.lit("no standard price")),
-            ],
-        )
-    )
-
-
-def _linked_items(t: Tables) -> DataFrame:
-    """PO items linked to a requisition line that exists, with the PO header."""
-    req = t.requisition_lines.select(
-        "pr_item_id",
-        F.col("plant_id").alias("pr_plant_id"),
-        F.col("material_id").alias("pr_material_id"),
-        F.col("approval_date").alias("pr_approval_date"),
-    )
-    return t.purchase_order_items.filter(F.col("pr_item_id").isNotNull()).join(req, "pr_item_id", "inner")
+    vendor's price factor ('po_price_band'), or with no standard price.  A
+    vendor without a factor in the policy uses 1."""
+    return _audit("audit_po_price_bands", source, root, policy)
 
 
 def audit_pr_po_plant(source, root: str | None = None) -> DataFrame:
     """PO items whose order's plant differs from that of the linked requisition."""
-    t = as_tables(source, root)
-    rows = _linked_items(t).join(t.purchase_orders.select("po_id", "plant_id"), "po_id", "inner")
-    return collapse(
-        flag_rows(
-            rows,
-            "purchase_order_items",
-            "po_item_id",
-            [
-                (
-                    "pr_po_plant",
-                    F.col("plant_id") != F.col("pr_plant_id"),
-                    _detail("PO plant ", _s("plant_id"), " requisition plant ", _s("pr_plant_id")),
-                )
-            ],
-        )
-    )
+    return _audit("audit_pr_po_plant", source, root, DEFAULT_POLICY)
 
 
 def audit_pr_active_materials(source, root: str | None = None) -> DataFrame:
     """Requisition lines for materials that exist but are not active."""
-    t = as_tables(source, root)
-    rows = t.requisition_lines.select("pr_item_id", "material_id").join(
-        t.materials.select("material_id", "material_status"), "material_id", "inner"
-    )
-    return collapse(
-        flag_rows(
-            rows,
-            "requisition_lines",
-            "pr_item_id",
-            [
-                (
-                    "pr_material_not_active",
-                    F.col("material_status") != "active",
-                    _detail("material ", _s("material_id"), " is ", _s("material_status")),
-                )
-            ],
-        )
-    )
+    return _audit("audit_pr_active_materials", source, root, DEFAULT_POLICY)
 
 
 def audit_pr_po_material(source, root: str | None = None) -> DataFrame:
     """PO items whose material differs from that of the linked requisition line."""
-    t = as_tables(source, root)
-    return collapse(
-        flag_rows(
-            _linked_items(t),
-            "purchase_order_items",
-            "po_item_id",
-            [
-                (
-                    "pr_po_material",
-                    F.col("material_id") != F.col("pr_material_id"),
-                    _detail("PO material ", _s("material_id"), " requisition material ", _s("pr_material_id")),
-                )
-            ],
-        )
-    )
+    return _audit("audit_pr_po_material", source, root, DEFAULT_POLICY)
 
 
 def audit_pr_conversion(source, root: str | None = None) -> DataFrame:
     """Requisition lines whose status disagrees with the quantity ordered
     against them on non-cancelled PO items."""
-    t = as_tables(source, root)
-    ordered = (
-        t.purchase_order_items.filter(
-            F.col("pr_item_id").isNotNull() & (F.col("po_item_lifecycle_status") != "cancelled")
-        )
-        .groupBy("pr_item_id")
-        .agg(F.sum("ordered_quantity").alias("ordered_against"))
-    )
-    rows = t.requisition_lines.select("pr_item_id", "pr_item_status", "requested_quantity").join(
-        ordered, "pr_item_id", "left"
-    )
-    o = F.coalesce(F.col("ordered_against"), F.lit(0))
-    q = F.col("requested_quantity")
-    status = F.col("pr_item_status")
-    tolerance = F.lit(0.01).cast("decimal(4,2)")
-    bad = (
-        F.when(status == "converted", F.abs(o - q) > tolerance)
-        .when(status == "partially converted", ~((o > 0) & (o < q)))
-        .otherwise(o > tolerance)
-    )
-    return collapse(
-        flag_rows(
-            rows,
-            "requisition_lines",
-            "pr_item_id",
-            [("pr_conversion", bad, _detail("status ", _s("pr_item_status"), " ordered ", o.cast("string"), " of ", _s("requested_quantity")))],
-        )
-    )
-
-
-def vendor_material_fit_flags(t: Tables, policy: Policy) -> DataFrame:
-    """PO items with the vendor-material fit verdict (``misfit``)."""
-    rules = F.broadcast(policy.category_rules_df(t.spark))
-    rows = (
-        t.purchase_order_items.select("po_item_id", "po_id", "material_id")
-        .join(t.purchase_orders.select("po_id", "vendor_id"), "po_id", "inner")
-        .join(t.vendor_master.select("vendor_id", "vendor_category"), "vendor_id", "inner")
-        .join(t.materials.select("material_id", "material_group_id", "material_type"), "material_id", "inner")
-        .join(rules, "vendor_category", "left")
-    )
-    fits = F.array_contains(F.col("allowed_groups"), F.col("material_group_id")) | F.array_contains(
-        F.col("allowed_types"), F.col("material_type")
-    )
-    return rows.withColumn("misfit", F.col("allowed_groups").isNull() | ~fits)
+    return _audit("audit_pr_conversion", source, root, DEFAULT_POLICY)
 
 
 def audit_vendor_material_fit(source, root: str | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """PO items whose material is allowed for the vendor's category neither by
     its group nor by its type, or whose category has no rule."""
-    t = as_tables(source, root)
-    rows = vendor_material_fit_flags(t, policy)
-    return collapse(
-        flag_rows(
-            rows,
-            "purchase_order_items",
-            "po_item_id",
-            [
-                (
-                    "vendor_material_fit",
-                    F.col("misfit"),
-                    _detail(
-                        "category ", _s("vendor_category"), " group ", _s("material_group_id"), " type ", _s("material_type")
-                    ),
-                )
-            ],
-        )
-    )
+    return _audit("audit_vendor_material_fit", source, root, policy)
 
 
 def audit_vendor_currency(source, root: str | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Orders whose currency differs exactly from that of the vendor's
     country, or whose vendor country has no currency."""
-    t = as_tables(source, root)
-    rows = (
-        t.purchase_orders.select("po_id", "vendor_id", "document_currency")
-        .join(t.vendor_master.select("vendor_id", "country"), "vendor_id", "inner")
-        .join(F.broadcast(policy.country_currency_df(t.spark)), "country", "left")
-    )
-    bad = F.col("country_currency").isNull() | ~F.col("document_currency").eqNullSafe(F.col("country_currency"))
-    return collapse(
-        flag_rows(
-            rows,
-            "purchase_orders",
-            "po_id",
-            [
-                (
-                    "vendor_currency",
-                    bad,
-                    _detail("currency ", _s("document_currency"), " country ", _s("country"), " expects ", _s("country_currency")),
-                )
-            ],
-        )
-    )
-
-
-def purchasing_group_fit_flags(t: Tables, policy: Policy) -> DataFrame:
-    rows = (
-        t.purchase_order_items.select("po_item_id", "po_id", "material_id")
-        .join(t.purchase_orders.select("po_id", "purchasing_group_id"), "po_id", "inner")
-        .join(t.materials.select("material_id", "material_type"), "material_id", "inner")
-        .join(F.broadcast(policy.type_group_df(t.spark)), "material_type", "left")
-    )
-    bad = F.col("assigned_group_id").isNull() | ~F.col("purchasing_group_id").eqNullSafe(F.col("assigned_group_id"))
-    return rows.withColumn("misfit", bad)
+    return _audit("audit_vendor_currency", source, root, policy)
 
 
 def audit_purchasing_group_fit(source, root: str | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """PO items whose order's purchasing group is not the one assigned to the
     material's type, or whose type has no group."""
-    t = as_tables(source, root)
-    return collapse(
-        flag_rows(
-            purchasing_group_fit_flags(t, policy),
-            "purchase_order_items",
-            "po_item_id",
-            [
-                (
-                    "purchasing_group_fit",
-                    F.col("misfit"),
-                    _detail("group ", _s("purchasing_group_id"), " type ", _s("material_type"), " expects ", _s("assigned_group_id")),
-                )
-            ],
-        )
-    )
+    return _audit("audit_purchasing_group_fit", source, root, policy)
 
 
 def audit_pr_statuses(source, root: str | None = None) -> DataFrame:
@@ -437,456 +839,100 @@ def audit_pr_statuses(source, root: str | None = None) -> DataFrame:
     status: approved allows approved or partially converted; draft and
     submitted allow open; rejected, converted and cancelled allow only the
     same word; any other status allows nothing."""
-    t = as_tables(source, root)
-    header, line = F.col("pr_status"), F.col("pr_item_status")
-    allowed = (
-        F.when(header == "approved", line.isin("approved", "partially converted"))
-        .when(header.isin("draft", "submitted"), line == "open")
-        .when(header.isin("rejected", "converted", "cancelled"), line == header)
-        .otherwise(F.when(header.isNotNull() & line.isNotNull(), F.lit(False)))
-    )
-    return collapse(
-        flag_rows(
-            t.requisition_lines,
-            "requisition_lines",
-            "pr_item_id",
-            [("pr_item_status", ~allowed, _detail("line ", _s("pr_item_status"), " under requisition ", _s("pr_status")))],
-        )
-    )
+    return _audit("audit_pr_statuses", source, root, DEFAULT_POLICY)
 
 
 def audit_po_lifecycle(source, root: str | None = None) -> DataFrame:
     """Orders without items, and cancelled orders with non-cancelled items."""
-    t = as_tables(source, root)
-    headers = t.purchase_orders.select("po_id", "po_lifecycle_status")
-    items = t.purchase_order_items.select("po_item_id", "po_id", "po_item_lifecycle_status")
-    empty = headers.join(items.select("po_id"), "po_id", "left_anti").select(
-        F.lit("po_without_items").alias("rule_id"),
-        F.lit("purchase_orders").alias("table_name"),
-        F.col("po_id").alias("record_key"),
-        F.lit("order has no items").alias("detail"),
-    )
-    open_items = flag_rows(
-        items.join(headers, "po_id", "inner"),
-        "purchase_order_items",
-        "po_item_id",
-        [
-            (
-                "cancelled_po_open_item",
-                (F.col("po_lifecycle_status") == "cancelled") & (F.col("po_item_lifecycle_status") != "cancelled"),
-                _detail("item is ", _s("po_item_lifecycle_status"), " on a cancelled order"),
-            )
-        ],
-    )
-    return collapse(empty.unionByName(open_items))
+    return _audit("audit_po_lifecycle", source, root, DEFAULT_POLICY)
 
 
 def audit_po_after_pr_approval(source, root: str | None = None) -> DataFrame:
     """PO items linked to an unapproved requisition line or created before
     its approval."""
-    t = as_tables(source, root)
-    rows = _linked_items(t).join(t.purchase_orders.select("po_id", "po_created_date"), "po_id", "inner")
-    bad = F.col("pr_approval_date").isNull() | (F.col("pr_approval_date") > F.col("po_created_date"))
-    return collapse(
-        flag_rows(
-            rows,
-            "purchase_order_items",
-            "po_item_id",
-            [("po_before_pr_approval", bad, _detail("approved ", _s("pr_approval_date"), " PO created ", _s("po_created_date")))],
-        )
-    )
+    return _audit("audit_po_after_pr_approval", source, root, DEFAULT_POLICY)
 
 
 def audit_receipt_quantities(source, root: str | None = None) -> DataFrame:
     """Receipts with non-positive received quantity, a negative part, or
     accepted plus rejected unlike received (except under review)."""
-    t = as_tables(source, root)
-    c = F.col
-    return collapse(
-        flag_rows(
-            t.goods_receipts,
-            "goods_receipts",
-            "goods_receipt_id",
-            [
-                ("receipt_not_positive", c("received_quantity") <= 0, _detail("received ", _s("received_quantity"))),
-                (
-                    "receipt_negative_part",
-                    (c("accepted_quantity") < 0) | (c("rejected_quantity") < 0),
-                    _detail("accepted ", _s("accepted_quantity"), " rejected ", _s("rejected_quantity")),
-                ),
-                (
-                    "receipt_unbalanced",
-                    (c("receipt_status") != "under review")
-                    & (c("received_quantity") != c("accepted_quantity") + c("rejected_quantity")),
-                    _detail(
-                        "received ", _s("received_quantity"), " accepted ", _s("accepted_quantity"), " rejected ", _s("rejected_quantity")
-                    ),
-                ),
-            ],
-        )
-    )
-
-
-def _receipts_with_po(t: Tables) -> DataFrame:
-    items = t.purchase_order_items.select("po_item_id", "po_id", "po_item_lifecycle_status")
-    headers = t.purchase_orders.select("po_id", "po_created_date", "po_approval_date", "po_lifecycle_status")
-    return t.goods_receipts.select("goods_receipt_id", "po_item_id", "receipt_date").join(
-        items, "po_item_id", "inner"
-    ).join(headers, "po_id", "inner")
+    return _audit("audit_receipt_quantities", source, root, DEFAULT_POLICY)
 
 
 def audit_receipt_dates(source, root: str | None = None) -> DataFrame:
     """Receipts on unapproved orders or dated before the order's creation or
     approval."""
-    t = as_tables(source, root)
-    c = F.col
-    return collapse(
-        flag_rows(
-            _receipts_with_po(t),
-            "goods_receipts",
-            "goods_receipt_id",
-            [
-                ("receipt_unapproved_po", c("po_approval_date").isNull(), F.lit("order not approved")),
-                (
-                    "receipt_before_po",
-                    c("receipt_date") < c("po_created_date"),
-                    _detail("received ", _s("receipt_date"), " created ", _s("po_created_date")),
-                ),
-                (
-                    "receipt_before_approval",
-                    c("receipt_date") < c("po_approval_date"),
-                    _detail("received ", _s("receipt_date"), " approved ", _s("po_approval_date")),
-                ),
-            ],
-        )
-    )
+    return _audit("audit_receipt_dates", source, root, DEFAULT_POLICY)
 
 
 def audit_receipt_lifecycle(source, root: str | None = None) -> DataFrame:
     """Receipts (any status) booked against PO items that are not active."""
-    t = as_tables(source, root)
-    return collapse(
-        flag_rows(
-            _receipts_with_po(t),
-            "goods_receipts",
-            "goods_receipt_id",
-            [
-                (
-                    "receipt_inactive_item",
-                    ~active_item(),
-                    _detail("order ", _s("po_lifecycle_status"), " item ", _s("po_item_lifecycle_status")),
-                )
-            ],
-        )
-    )
+    return _audit("audit_receipt_lifecycle", source, root, DEFAULT_POLICY)
 
 
 def audit_over_delivery(source, root: str | None = None) -> DataFrame:
     """PO items whose accepted posted quantity exceeds the ordered quantity."""
-    rows = po_item_fulfillment(source, root)
-    return collapse(
-        flag_rows(
-            rows,
-            "purchase_order_items",
-            "po_item_id",
-            [
-                (
-                    "over_delivery",
-                    F.col("total_accepted_quantity") > F.col("ordered_quantity"),
-                    _detail("accepted ", _s("total_accepted_quantity"), " ordered ", _s("ordered_quantity")),
-                )
-            ],
-        )
-    )
+    return _audit("audit_over_delivery", source, root, DEFAULT_POLICY)
 
 
 def audit_invoice_amounts(source, root: str | None = None) -> DataFrame:
     """Lines whose amount is not quantity times price rounded to cents,
     headers whose total differs from their lines, and headers without lines."""
-    t = as_tables(source, root)
-    lines = t.invoice_items
-    expected = F.round(F.col("invoiced_quantity") * F.col("invoiced_unit_price"), 2)
-    line = flag_rows(
-        lines,
-        "invoice_items",
-        "invoice_item_id",
-        [("line_amount", F.col("invoiced_amount") != expected, _detail("amount ", _s("invoiced_amount"), " expected ", expected.cast("string")))],
-    )
-    totals = lines.groupBy("invoice_id").agg(F.sum("invoiced_amount").alias("lines_total"))
-    headers = t.invoices.select("invoice_id", "invoice_total_amount").join(totals, "invoice_id", "left")
-    header = flag_rows(
-        headers,
-        "invoices",
-        "invoice_id",
-        [
-            (
-                "header_total",
-                F.col("invoice_total_amount") != F.col("lines_total"),
-                _detail("total ", _s("invoice_total_amount"), " lines ", _s("lines_total")),
-            ),
-            ("invoice_without_lines", F.col("lines_total").isNull(), F.lit("invoice has no lines")),
-        ],
-    )
-    return collapse(line.unionByName(header))
+    return _audit("audit_invoice_amounts", source, root, DEFAULT_POLICY)
 
 
 def audit_invoice_dates(source, root: str | None = None) -> DataFrame:
     """Invoices received before their invoice date or posted before receipt."""
-    t = as_tables(source, root)
-    c = F.col
-    return collapse(
-        flag_rows(
-            t.invoices,
-            "invoices",
-            "invoice_id",
-            [
-                (
-                    "received_before_invoice_date",
-                    c("invoice_received_date") < c("invoice_date"),
-                    _detail("received ", _s("invoice_received_date"), " dated ", _s("invoice_date")),
-                ),
-                (
-                    "posted_before_received",
-                    c("posting_date") < c("invoice_received_date"),
-                    _detail("posted ", _s("posting_date"), " received ", _s("invoice_received_date")),
-                ),
-            ],
-        )
-    )
+    return _audit("audit_invoice_dates", source, root, DEFAULT_POLICY)
 
 
 def audit_invoice_po_consistency(source, root: str | None = None) -> DataFrame:
     """Invoice lines (cancelled invoices included) whose vendor or currency
     differs from the order's, whose PO item is not active, or whose quantity
     exceeds the ordered quantity."""
-    t = as_tables(source, root)
-    rows = (
-        t.invoice_items.select("invoice_item_id", "invoice_id", "po_item_id", "invoiced_quantity")
-        .join(t.invoices.select("invoice_id", "vendor_id", "invoice_currency"), "invoice_id", "inner")
-        .join(
-            t.purchase_order_items.select("po_item_id", "po_id", "ordered_quantity", "po_item_lifecycle_status"),
-            "po_item_id",
-            "inner",
-        )
-        .join(
-            t.purchase_orders.select(
-                "po_id", F.col("vendor_id").alias("po_vendor_id"), "document_currency", "po_lifecycle_status"
-            ),
-            "po_id",
-            "inner",
-        )
-    )
-    c = F.col
-    return collapse(
-        flag_rows(
-            rows,
-            "invoice_items",
-            "invoice_item_id",
-            [
-                ("invoice_vendor", c("vendor_id") != c("po_vendor_id"), _detail("invoice vendor ", _s("vendor_id"), " PO vendor ", _s("po_vendor_id"))),
-                (
-                    "invoice_currency",
-                    c("invoice_currency") != c("document_currency"),
-                    _detail("invoice currency ", _s("invoice_currency"), " PO currency ", _s("document_currency")),
-                ),
-                ("invoice_item_inactive", ~active_item(), _detail("order ", _s("po_lifecycle_status"), " item ", _s("po_item_lifecycle_status"))),
-                (
-                    "invoice_line_over_ordered",
-                    c("invoiced_quantity") > c("ordered_quantity"),
-                    _detail("invoiced ", _s("invoiced_quantity"), " ordered ", _s("ordered_quantity")),
-                ),
-            ],
-        )
-    )
+    return _audit("audit_invoice_po_consistency", source, root, DEFAULT_POLICY)
 
 
 def audit_invoice_blocking(source, root: str | None = None) -> DataFrame:
     """Invoices whose stored block disagrees with their matching result."""
-    t = as_tables(source, root)
-    rows = invoice_matching_summary(t).select("invoice_id", "invoice_matching_status", "blocked_flag").join(
-        t.invoices.select("invoice_id", "block_reason"), "invoice_id", "inner"
-    )
-    c = F.col
-    blank = c("block_reason").isNull() | (F.trim(c("block_reason")) == "")
-    return collapse(
-        flag_rows(
-            rows,
-            "invoices",
-            "invoice_id",
-            [
-                (
-                    "matched_but_blocked",
-                    (c("invoice_matching_status") == "matched") & ((c("blocked_flag") == 1) | c("block_reason").isNotNull()),
-                    _detail("matched with blocked_flag ", _s("blocked_flag")),
-                ),
-                (
-                    "exception_not_blocked",
-                    (c("invoice_matching_status") == "exception") & ((c("blocked_flag") == 0) | blank),
-                    _detail("exception with blocked_flag ", _s("blocked_flag")),
-                ),
-            ],
-        )
-    )
+    return _audit("audit_invoice_blocking", source, root, DEFAULT_POLICY)
 
 
 def audit_payment_dates(source, root: str | None = None) -> DataFrame:
     """Payments dated before invoice receipt, and paid payments on unposted
     invoices or before posting."""
-    t = as_tables(source, root)
-    rows = t.payments.select("payment_id", "invoice_id", "payment_status", "payment_status_date", "payment_date").join(
-        t.invoices.select("invoice_id", "invoice_received_date", "posting_date"), "invoice_id", "inner"
-    )
-    c = F.col
-    paid = c("payment_status") == "paid"
-    return collapse(
-        flag_rows(
-            rows,
-            "payments",
-            "payment_id",
-            [
-                (
-                    "payment_before_invoice_receipt",
-                    c("payment_status_date") < c("invoice_received_date"),
-                    _detail("status date ", _s("payment_status_date"), " received ", _s("invoice_received_date")),
-                ),
-                ("paid_unposted_invoice", paid & c("posting_date").isNull(), F.lit("invoice not posted")),
-                (
-                    "paid_before_posting",
-                    paid & (c("payment_date") < c("posting_date")),
-                    _detail("paid ", _s("payment_date"), " posted ", _s("posting_date")),
-                ),
-            ],
-        )
-    )
+    return _audit("audit_payment_dates", source, root, DEFAULT_POLICY)
 
 
 def audit_overpayments(source, root: str | None = None) -> DataFrame:
     """Single paid amounts, or their sum per invoice, above the invoice total."""
-    t = as_tables(source, root)
-    paid = t.payments.filter(F.col("payment_status") == "paid").select("payment_id", "invoice_id", "payment_amount")
-    totals = t.invoices.select("invoice_id", "invoice_total_amount")
-    single = flag_rows(
-        paid.join(totals, "invoice_id", "inner"),
-        "payments",
-        "payment_id",
-        [
-            (
-                "single_overpayment",
-                F.col("payment_amount") > F.col("invoice_total_amount"),
-                _detail("paid ", _s("payment_amount"), " total ", _s("invoice_total_amount")),
-            )
-        ],
-    )
-    summed = paid.groupBy("invoice_id").agg(F.sum("payment_amount").alias("paid_total")).join(totals, "invoice_id", "inner")
-    whole = flag_rows(
-        summed,
-        "invoices",
-        "invoice_id",
-        [
-            (
-                "total_overpayment",
-                F.col("paid_total") > F.col("invoice_total_amount"),
-                _detail("paid ", _s("paid_total"), " total ", _s("invoice_total_amount")),
-            )
-        ],
-    )
-    return collapse(single.unionByName(whole))
-
-
-def _task_dates(t: Tables) -> DataFrame:
-    return t.project_tasks.select(
-        F.col("task_id").alias("related_task_id"),
-        F.col("activate_phase").alias("task_phase"),
-        "planned_start_date",
-        "planned_finish_date",
-        F.lit(True).alias("task_found"),
-    )
+    return _audit("audit_overpayments", source, root, DEFAULT_POLICY)
 
 
 def audit_change_request_alignment(source, root: str | None = None) -> DataFrame:
     """Change requests whose task is missing, in another phase, or whose
     request date falls outside the task's planned dates."""
-    t = as_tables(source, root)
-    rows = t.change_requests.filter(F.col("related_task_id").isNotNull()).join(_task_dates(t), "related_task_id", "left")
-    c = F.col
-    found = c("task_found").isNotNull()
-    return collapse(
-        flag_rows(
-            rows,
-            "change_requests",
-            "change_request_id",
-            [
-                ("cr_task_missing", ~found, _detail("task ", _s("related_task_id"), " not found")),
-                (
-                    "cr_phase_mismatch",
-                    found & (c("activate_phase") != c("task_phase")),
-                    _detail("phase ", _s("activate_phase"), " task phase ", _s("task_phase")),
-                ),
-                (
-                    "cr_outside_task_dates",
-                    found & ~c("requested_date").between(c("planned_start_date"), c("planned_finish_date")),
-                    _detail("requested ", _s("requested_date"), " task ", _s("planned_start_date"), " to ", _s("planned_finish_date")),
-                ),
-            ],
-        )
-    )
+    return _audit("audit_change_request_alignment", source, root, DEFAULT_POLICY)
 
 
 def audit_dq_alignment(source, root: str | None = None) -> DataFrame:
     """Data quality issues whose task is missing or whose detection date
     falls outside the task's planned dates."""
-    t = as_tables(source, root)
-    rows = t.data_quality_issues.filter(F.col("related_task_id").isNotNull()).join(
-        _task_dates(t), "related_task_id", "left"
-    )
-    c = F.col
-    found = c("task_found").isNotNull()
-    return collapse(
-        flag_rows(
-            rows,
-            "data_quality_issues",
-            "data_quality_issue_id",
-            [
-                ("dq_task_missing", ~found, _detail("task ", _s("related_task_id"), " not found")),
-                (
-                    "dq_outside_task_dates",
-                    found & ~c("detected_date").between(c("planned_start_date"), c("planned_finish_date")),
-                    _detail("detected ", _s("detected_date"), " task ", _s("planned_start_date"), " to ", _s("planned_finish_date")),
-                ),
-            ],
-        )
-    )
-
-
-ENTITY_TABLES = (
-    ("vendor", "vendor_master", "vendor_id"),
-    ("material", "materials", "material_id"),
-    ("purchase order", "purchase_orders", "po_id"),
-    ("invoice", "invoices", "invoice_id"),
-    ("project task", "project_tasks", "task_id"),
-)
+    return _audit("audit_dq_alignment", source, root, DEFAULT_POLICY)
 
 
 def audit_dq_entity_references(source, root: str | None = None) -> DataFrame:
     """Data quality issues naming an entity ID missing from the table its
-    entity type points to; one anti join against the union of all keys."""
-    t = as_tables(source, root)
-    known = union_all(
-        [
-            t.table(table).select(F.lit(kind).alias("affected_entity_type"), F.col(key).alias("affected_entity_id"))
-            for kind, table, key in ENTITY_TABLES
-        ]
-    )
-    issues = t.data_quality_issues.filter(
-        F.col("affected_entity_id").isNotNull()
-        & F.col("affected_entity_type").isin(*[k for k, _, _ in ENTITY_TABLES])
-    )
-    missing = issues.join(known, ["affected_entity_type", "affected_entity_id"], "left_anti")
-    return collapse(
-        missing.select(
-            F.lit("dq_entity_missing").alias("rule_id"),
-            F.lit("data_quality_issues").alias("table_name"),
-            F.col("data_quality_issue_id").alias("record_key"),
-            _detail(_s("affected_entity_type"), " ", _s("affected_entity_id"), " not found").alias("detail"),
-        )
-    )
+    entity type points to (vendor, material, purchase order, invoice,
+    project task)."""
+    return _audit("audit_dq_entity_references", source, root, DEFAULT_POLICY)
+
+
+def vendor_material_fit_flags(t: Tables, policy: Policy) -> DataFrame:
+    """PO items with their vendor-material fit verdict (``misfit``)."""
+    return po_item_context(t, policy).select("po_item_id", vendor_material_misfit().alias("misfit"))
+
+
+def purchasing_group_fit_flags(t: Tables, policy: Policy) -> DataFrame:
+    """PO items with their purchasing-group fit verdict (``misfit``)."""
+    return po_item_context(t, policy).select("po_item_id", purchasing_group_misfit().alias("misfit"))
