@@ -193,3 +193,33 @@ progress AS (
 
 INVOICE_PAYMENT_PROGRESS_SQL = f"""WITH {PAYMENT_PROGRESS_SQL_CTES}
 SELECT * FROM progress"""
+
+# Candidates: payments with a status date after 2026-03-31.
+PAYMENT_ADMISSION_SQL = f"""WITH {THREE_WAY_MATCH_SQL_CTES},
+opening AS (
+    SELECT invoice_id, sum(payment_amount) AS amt FROM payments
+    WHERE payment_status_date <= DATE '2026-03-31' AND payment_status = 'paid' GROUP BY invoice_id
+),
+cand AS (
+    SELECT c.payment_id, c.invoice_id, c.payment_status, c.payment_amount, s.invoice_total_amount, s.invoice_status,
+        s.blocked_flag, s.invoice_matching_status,
+        CAST(coalesce(o.amt, 0) + coalesce(sum(CASE WHEN c.payment_status = 'paid' THEN c.payment_amount ELSE 0 END) OVER (
+            PARTITION BY c.invoice_id
+            ORDER BY c.payment_status_date NULLS FIRST, c.payment_date NULLS FIRST, c.payment_id NULLS FIRST
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS DECIMAL(18,2)) AS paid_before
+    FROM payments c JOIN match_summary s ON s.invoice_id = c.invoice_id
+    LEFT JOIN opening o ON o.invoice_id = c.invoice_id
+    WHERE c.payment_status_date > DATE '2026-03-31'
+),
+reasoned AS (
+    SELECT *, CAST(invoice_total_amount - paid_before AS DECIMAL(18,2)) AS outstanding_before,
+        concat_ws('; ',
+            CASE WHEN payment_status <> 'paid' THEN 'status not paid' END,
+            CASE WHEN invoice_status NOT IN ('posted', 'approved') THEN 'invoice not posted or approved' END,
+            CASE WHEN blocked_flag = 1 THEN 'invoice blocked' END,
+            CASE WHEN invoice_matching_status <> 'matched' THEN 'invoice not matched' END,
+            CASE WHEN invoice_total_amount - paid_before <= 0 THEN 'no open balance' END,
+            CASE WHEN payment_amount > invoice_total_amount - paid_before THEN 'exceeds open balance' END) AS reasons
+    FROM cand
+)
+SELECT payment_id, invoice_id, paid_before, outstanding_before, reasons = '' AS admitted, reasons FROM reasoned"""

@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 from procurelens.functions.numeric import MONEY
 from procurelens.functions.predicates import backlog_item, committed, due_item, valid_invoice
-from procurelens.operators.fulfillment import po_lines
-from procurelens.operators.matching import three_way_match_lines
-from procurelens.operators.payments import invoice_payment_progress
+from procurelens.operators.fulfillment import PO_LINES_SQL_CTES, po_lines
+from procurelens.operators.matching import THREE_WAY_MATCH_SQL_CTES, three_way_match_lines
+from procurelens.operators.payments import PAYMENT_PROGRESS_SQL_CTES, invoice_payment_progress
 from procurelens.operators.readiness import (
+    ACTION_REGISTER_SQL_CTE,
+    PHASE_WORKLOAD_SQL,
+    PROJECT_READINESS_SUMMARY_SQL,
     READINESS_COLUMNS,
     actions_with_blockers,
     phase_workload_with_sequence,
@@ -26,6 +29,7 @@ from procurelens.operators.readiness import (
 )
 from procurelens.params import DEFAULT_PARAMS, Params
 from procurelens.plans.backlog import due_status
+from procurelens.sources.schemas import PHASES
 from procurelens.sources.tables import as_tables
 
 
@@ -303,3 +307,62 @@ def build_extracts(source, root: str | None = None, p: Params = DEFAULT_PARAMS)
         "project_phases": extract_project_phases(t),
         "project_actions": extract_project_actions(t),
     }
+
+
+# Reference SQL (DuckDB) for the extracts, with the default dates.
+EXTRACT_PROCUREMENT_ITEMS_SQL = f"""WITH {PO_LINES_SQL_CTES},
+x AS (
+    SELECT l.*, v.vendor_name, v.preferred_vendor_flag, m.material_name, m.material_group_id, m.base_unit_of_measure,
+        coalesce(l.po_lifecycle_status = 'active' AND l.po_item_lifecycle_status = 'active'
+                 AND l.planned_delivery_date <= DATE '2026-03-31', false) AS due,
+        coalesce(l.po_lifecycle_status = 'active' AND l.po_item_lifecycle_status = 'active'
+                 AND l.fulfillment_status IN ('open', 'partial'), false) AS backlog,
+        CAST(date_diff('day', l.planned_delivery_date, DATE '2026-03-31') AS INTEGER) AS age
+    FROM po_lines l JOIN vendor_master v ON v.vendor_id = l.vendor_id JOIN materials m ON m.material_id = l.material_id
+    WHERE l.po_created_date BETWEEN DATE '2026-01-01' AND DATE '2026-03-31'
+      AND l.po_lifecycle_status <> 'cancelled' AND l.po_item_lifecycle_status <> 'cancelled'
+)
+SELECT DATE '2026-03-31' AS reporting_date, po_id, po_number, po_item_id, po_item_number, po_created_date,
+    po_lifecycle_status, po_item_lifecycle_status, document_currency, vendor_id, vendor_name, preferred_vendor_flag,
+    plant_id, purchasing_group_id, material_id, material_name, material_group_id, base_unit_of_measure, pr_item_id,
+    CAST(CASE WHEN pr_item_id IS NULL THEN 1 ELSE 0 END AS INTEGER) AS direct_po_flag, ordered_quantity, unit_price,
+    net_value, planned_delivery_date, total_accepted_quantity, open_quantity, fulfillment_status, fulfillment_date,
+    delivery_performance_status, CAST(CASE WHEN due THEN 1 ELSE 0 END AS INTEGER) AS otif_eligible_flag,
+    CAST(CASE WHEN due AND delivery_performance_status = 'on time in full' THEN 1 ELSE 0 END AS INTEGER) AS otif_flag,
+    CAST(CASE WHEN backlog THEN round(open_quantity * unit_price, 2) ELSE 0 END AS DECIMAL(18,2))
+        AS remaining_commitment_value,
+    CASE WHEN backlog THEN CASE WHEN age > 0 THEN 'overdue' WHEN age = 0 THEN 'due today' ELSE 'not yet due' END END
+        AS backlog_due_status,
+    CASE WHEN backlog THEN age END AS backlog_age_days
+FROM x"""
+
+EXTRACT_INVOICE_MATCHING_SQL = f"""WITH {THREE_WAY_MATCH_SQL_CTES}
+SELECT invoice_id, invoice_number, invoice_item_id, invoice_item_number, invoice_date, invoice_received_date,
+    posting_date, invoice_currency, po_currency, invoice_status, blocked_flag, block_reason, l.vendor_id,
+    v.vendor_name, po_id, po_number, po_item_id, po_item_number, l.material_id, m.material_name, ordered_quantity,
+    eligible_posted_accepted_quantity, invoiced_quantity, invoiced_amount, po_unit_price, invoiced_unit_price,
+    quantity_variance, price_variance, monetary_price_variance_impact, matching_status,
+    CAST(CASE WHEN matching_status <> 'matched' THEN 1 ELSE 0 END AS INTEGER) AS exception_flag
+FROM match_lines l LEFT JOIN vendor_master v ON v.vendor_id = l.vendor_id
+LEFT JOIN materials m ON m.material_id = l.material_id"""
+
+EXTRACT_PAYMENT_PROGRESS_SQL = f"""WITH {PAYMENT_PROGRESS_SQL_CTES}
+SELECT p.invoice_id, h.invoice_number, h.invoice_date, h.invoice_received_date, h.posting_date, p.vendor_id,
+    v.vendor_name, p.invoice_currency, p.invoice_total_amount, p.invoice_status, p.blocked_flag, h.block_reason,
+    p.invoice_matching_status, p.eligible_for_payment_flag, p.successful_paid_amount, p.outstanding_amount,
+    p.payment_progress_status,
+    CAST(CASE WHEN p.payment_progress_status = 'paid' THEN 1 ELSE 0 END AS INTEGER) AS fully_paid_flag,
+    p.successful_payment_count, p.latest_successful_payment_date, CAST(1 AS INTEGER) AS valid_payment_kpi_flag
+FROM progress p JOIN invoices h ON h.invoice_id = p.invoice_id
+LEFT JOIN vendor_master v ON v.vendor_id = p.vendor_id
+WHERE p.invoice_status IN ('posted', 'approved') AND p.invoice_matching_status NOT IN ('excluded', 'invalid')"""
+
+EXTRACT_PROJECT_READINESS_SQL = PROJECT_READINESS_SUMMARY_SQL
+
+EXTRACT_PROJECT_PHASES_SQL = f"""WITH w AS ({PHASE_WORKLOAD_SQL.replace("ORDER BY ph.seq", "")})
+SELECT CAST(list_position(['{"', '".join(PHASES)}'], activate_phase) AS INTEGER) AS phase_sequence, w.* FROM w"""
+
+EXTRACT_PROJECT_ACTIONS_SQL = f"""WITH {ACTION_REGISTER_SQL_CTE}
+SELECT action_source, action_id, activate_phase, priority_or_severity, action_status, action_description,
+    CAST(hard_blocker_flag AS INTEGER) AS hard_blocker_flag
+FROM actions"""

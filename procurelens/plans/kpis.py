@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from procurelens.functions.numeric import MONEY, count_where, mean_1dp, rate_pct
-from procurelens.functions.predicates import committed, due_item
+from procurelens.functions.numeric import MONEY, count_where, mean_1dp, mean_1dp_sql, rate_pct, rate_pct_sql
+from procurelens.functions.predicates import due_item
 from procurelens.operators.audits import purchasing_group_fit_flags, vendor_material_fit_flags
 from procurelens.operators.constraints import union_all
-from procurelens.operators.fulfillment import po_fulfillment, po_lines
+from procurelens.operators.fulfillment import PO_LINES_SQL_CTES, po_fulfillment, po_lines
 from procurelens.operators.matching import invoice_matching_summary, three_way_match_lines
-from procurelens.operators.payments import invoice_payment_progress
+from procurelens.operators.payments import PAYMENT_PROGRESS_SQL_CTES, invoice_payment_progress
 from procurelens.params import DEFAULT_PARAMS, DEFAULT_POLICY, Params, Policy
 from procurelens.plans.commitment import committed_items
 from procurelens.plans.delivery import receipt_events
@@ -332,3 +332,67 @@ def approx_vendor_material_reach(source, root: str | None = None, rsd: float = 0
     return out.select(
         "vendor_id", "po_item_count", F.least(F.col("_estimate"), F.col("po_item_count")).alias("distinct_material_estimate")
     ).orderBy("vendor_id")
+
+
+# Reference SQL (DuckDB) for the KPIs with a fixed result, default dates.
+PO_VOLUME_BY_MONTH_SQL = """
+SELECT CAST(date_trunc('month', po_created_date) AS DATE) AS created_month, po_lifecycle_status,
+    CAST(count(*) AS BIGINT) AS po_count
+FROM purchase_orders GROUP BY 1, 2"""
+
+_LINKED_SQL = """linked AS (
+    SELECT i.po_item_id, i.pr_item_id, i.po_id, r.requisition_date, r.approval_date, o.po_created_date,
+        o.po_approval_date, o.purchasing_group_id
+    FROM purchase_order_items i JOIN requisition_lines r ON r.pr_item_id = i.pr_item_id
+    JOIN purchase_orders o ON o.po_id = i.po_id
+)"""
+
+PR_TO_PO_CONVERSION_TIME_SQL = f"""WITH {_LINKED_SQL}
+SELECT po_item_id, pr_item_id, po_id, CAST(date_diff('day', approval_date, po_created_date) AS INTEGER) AS conversion_days
+FROM linked"""
+
+PURCHASING_GROUP_EFFICIENCY_SQL = f"""WITH {PO_LINES_SQL_CTES}, {_LINKED_SQL},
+po_status AS (
+    SELECT h.po_id, h.purchasing_group_id,
+        CASE WHEN h.po_lifecycle_status IS DISTINCT FROM 'active' OR coalesce(c.a, 0) = 0 THEN NULL
+             WHEN c.o = c.a THEN 'open' WHEN c.c = c.a THEN 'complete' ELSE 'partial' END AS status
+    FROM purchase_orders h LEFT JOIN (
+        SELECT po_id,
+            count(*) FILTER (WHERE po_item_lifecycle_status = 'active') AS a,
+            count(*) FILTER (WHERE po_item_lifecycle_status = 'active' AND fulfillment_status = 'open') AS o,
+            count(*) FILTER (WHERE po_item_lifecycle_status = 'active' AND fulfillment_status = 'complete') AS c
+        FROM po_lines GROUP BY po_id) c ON c.po_id = h.po_id
+),
+days AS (
+    SELECT purchasing_group_id, sum(date_diff('day', approval_date, po_created_date)) AS total,
+        count(date_diff('day', approval_date, po_created_date)) AS n
+    FROM linked GROUP BY purchasing_group_id
+)
+SELECT s.purchasing_group_id, CAST(count(*) AS BIGINT) AS po_count,
+    CAST(count(*) FILTER (WHERE status IN ('open', 'partial')) AS BIGINT) AS open_po_count,
+    {mean_1dp_sql("any_value(d.total)", "any_value(d.n)")} AS average_conversion_days
+FROM po_status s LEFT JOIN days d ON d.purchasing_group_id = s.purchasing_group_id
+GROUP BY s.purchasing_group_id"""
+
+LATE_RATE_BY_MATERIAL_GROUP_SQL = f"""WITH {PO_LINES_SQL_CTES}
+SELECT m.material_group_id, CAST(count(*) AS BIGINT) AS due_item_count,
+    CAST(count(*) FILTER (WHERE delivery_performance_status IN ('late in full', 'not fulfilled')) AS BIGINT)
+        AS late_item_count,
+    {rate_pct_sql("count(*) FILTER (WHERE delivery_performance_status IN ('late in full', 'not fulfilled'))", "count(*)")}
+        AS late_rate_pct
+FROM po_lines l JOIN materials m ON m.material_id = l.material_id
+WHERE l.po_lifecycle_status = 'active' AND l.po_item_lifecycle_status = 'active'
+  AND l.planned_delivery_date <= DATE '2026-03-31'
+GROUP BY m.material_group_id"""
+
+INVOICE_PROCESSING_TIME_SQL = f"""
+SELECT vendor_id, CAST(count(*) AS BIGINT) AS posted_invoice_count,
+    {mean_1dp_sql("sum(date_diff('day', invoice_received_date, posting_date))", "count(*)")} AS average_processing_days
+FROM invoices WHERE posting_date IS NOT NULL AND invoice_status <> 'cancelled'
+GROUP BY vendor_id"""
+
+DAYS_TO_PAYMENT_SQL = f"""WITH {PAYMENT_PROGRESS_SQL_CTES}
+SELECT p.invoice_id, p.vendor_id, p.invoice_currency,
+    CAST(date_diff('day', h.invoice_received_date, p.latest_successful_payment_date) AS INTEGER) AS days_to_payment
+FROM progress p JOIN invoices h ON h.invoice_id = p.invoice_id
+WHERE p.payment_progress_status = 'paid'"""

@@ -13,9 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from procurelens.functions.numeric import MONEY, rate_pct
+from procurelens.functions.numeric import MONEY, rate_pct, rate_pct_sql
 from procurelens.params import DEFAULT_PARAMS, Params
 from procurelens.plans.extracts import (
+    EXTRACT_INVOICE_MATCHING_SQL,
+    EXTRACT_PAYMENT_PROGRESS_SQL,
+    EXTRACT_PROCUREMENT_ITEMS_SQL,
+    EXTRACT_PROJECT_ACTIONS_SQL,
     extract_invoice_matching,
     extract_payment_progress,
     extract_procurement_items,
@@ -124,3 +128,40 @@ def blocked_invoice_matching_lines(source, root: str | None = None) -> DataFrame
     return lines.select("invoice_item_id", "invoice_id", "matching_status", "exception_flag").orderBy(
         "invoice_id", "invoice_item_id"
     )
+
+
+# Reference SQL (DuckDB) for the measures, over the extracts' reference SQL.
+OTIF_RATE_BY_VENDOR_SQL = f"""WITH x AS ({EXTRACT_PROCUREMENT_ITEMS_SQL})
+SELECT vendor_id, CAST(sum(otif_flag) AS BIGINT) AS otif_item_count,
+    CAST(sum(otif_eligible_flag) AS BIGINT) AS otif_eligible_item_count,
+    {rate_pct_sql("sum(otif_flag)", "sum(otif_eligible_flag)")} AS otif_rate_pct
+FROM x GROUP BY vendor_id"""
+
+EXCEPTION_RATE_BY_VENDOR_SQL = f"""WITH x AS ({EXTRACT_INVOICE_MATCHING_SQL})
+SELECT vendor_id, CAST(count(*) AS BIGINT) AS line_count, CAST(sum(exception_flag) AS BIGINT) AS exception_line_count,
+    {rate_pct_sql("sum(exception_flag)", "count(*)")} AS exception_rate_pct
+FROM x GROUP BY vendor_id"""
+
+PAYMENT_COMPLETION_BY_CURRENCY_SQL = f"""WITH x AS ({EXTRACT_PAYMENT_PROGRESS_SQL})
+SELECT invoice_currency, CAST(sum(valid_payment_kpi_flag) AS BIGINT) AS valid_invoice_count,
+    CAST(sum(fully_paid_flag) AS BIGINT) AS fully_paid_invoice_count,
+    {rate_pct_sql("sum(fully_paid_flag)", "sum(valid_payment_kpi_flag)")} AS payment_completion_rate_pct
+FROM x GROUP BY invoice_currency"""
+
+EXCEPTION_REASON_COUNTS_SQL = f"""WITH x AS ({EXTRACT_INVOICE_MATCHING_SQL})
+SELECT matching_status, CAST(count(*) AS BIGINT) AS line_count FROM x WHERE exception_flag = 1 GROUP BY matching_status"""
+
+PAYMENT_STATUS_MIX_SQL = f"""WITH x AS ({EXTRACT_PAYMENT_PROGRESS_SQL}),
+g AS (SELECT payment_progress_status, count(DISTINCT invoice_id) AS n FROM x GROUP BY payment_progress_status)
+SELECT payment_progress_status, CAST(n AS BIGINT) AS invoice_count,
+    {rate_pct_sql("n", "(SELECT count(DISTINCT invoice_id) FROM x)")} AS share_pct
+FROM g"""
+
+DQ_RISK_MATRIX_SQL = f"""WITH x AS ({EXTRACT_PROJECT_ACTIONS_SQL})
+SELECT priority_or_severity, action_status, CAST(count(*) AS BIGINT) AS action_count
+FROM x WHERE action_source = 'data quality risk' GROUP BY priority_or_severity, action_status"""
+
+BLOCKED_INVOICE_MATCHING_LINES_SQL = f"""WITH x AS ({EXTRACT_INVOICE_MATCHING_SQL}),
+p AS ({EXTRACT_PAYMENT_PROGRESS_SQL})
+SELECT invoice_item_id, invoice_id, matching_status, exception_flag FROM x
+WHERE invoice_id IN (SELECT invoice_id FROM p WHERE blocked_flag = 1)"""

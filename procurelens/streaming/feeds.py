@@ -189,3 +189,12 @@ def payment_progress_table(spark: SparkSession, output: str) -> DataFrame:
         F.col("latest").alias("latest_successful_payment_date"),
     )
 
+
+# Reference SQL (DuckDB): what the payment stream's table holds once the whole
+# feed has arrived.  The receipt stream's table equals po_item_fulfillment.
+PAYMENT_STREAM_PROGRESS_SQL = """
+SELECT invoice_id, CAST(sum(payment_amount) AS DECIMAL(18,2)) AS successful_paid_amount,
+    CAST(count(*) AS BIGINT) AS successful_payment_count, max(payment_date) AS latest_successful_payment_date
+FROM (SELECT DISTINCT ON (payment_id) * FROM payments ORDER BY payment_id, entered_at)
+WHERE payment_status = 'paid' GROUP BY invoice_id"""
+

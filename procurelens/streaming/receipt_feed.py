@@ -61,3 +61,12 @@ def receipt_feed_upsert(source, root: str | None = None, target: str | None = No
     t = as_tables(source, root)
     target = target or shared_scratch(t.spark, "receipts")
     return merge_receipt_feed(t.goods_receipts, target)
+
+
+# Reference SQL (DuckDB) for the merged table of one whole feed.
+RECEIPT_FEED_UPSERT_SQL = """
+SELECT DISTINCT ON (goods_receipt_id) goods_receipt_id, po_item_id, receipt_number, receipt_date, received_quantity,
+    accepted_quantity, rejected_quantity, receipt_status, entered_at
+FROM goods_receipts
+ORDER BY goods_receipt_id, entered_at DESC, po_item_id DESC, receipt_number DESC, receipt_date DESC,
+    received_quantity DESC, accepted_quantity DESC, rejected_quantity DESC, receipt_status DESC"""
