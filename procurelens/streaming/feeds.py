@@ -9,8 +9,10 @@ never counts a row twice.  The current table is the newest row per key
 across the committed batches.
 
 Late rows (receipts keyed long after their receipt date) are not late in
-``entered_at`` terms, so they are never dropped; only a copy of a row that
-was already seen falls behind the watermark.
+``entered_at`` terms, so they are never dropped.  A row is dropped only when
+it arrives more than ``watermark`` behind the newest ``entered_at`` of an
+earlier trigger, which in a feed delivered in ``entered_at`` order happens
+only to re-sent copies of rows already counted.
 """
 
 from __future__ import annotations
@@ -67,12 +69,15 @@ def newest_per_key(output: str, spark: SparkSession, key: str) -> DataFrame:
     return rows.join(newest, [key, "_batch"], "inner").drop("_batch")
 
 
-def _stream(spark: SparkSession, feed: str, table: str, max_files: int) -> DataFrame:
-    return (
-        spark.readStream.schema(TABLES[table].schema)
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(feed)
-    )
+def _stream(spark: SparkSession, feed: str, table: str, max_files: int | None) -> DataFrame:
+    """The feed as a file stream.  By default a trigger takes every file that
+    has arrived, so the watermark only moves between deliveries and rows of
+    one delivery are never compared with a watermark raised by their own
+    delivery."""
+    reader = spark.readStream.schema(TABLES[table].schema)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(feed)
 
 
 def run_receipt_totals_stream(
@@ -81,7 +86,7 @@ def run_receipt_totals_stream(
     checkpoint: str,
     output: str,
     watermark: str = "7 days",
-    max_files: int = 1,
+    max_files: int | None = None,
     available_now: bool = True,
 ):
     """Start the receipt-totals stream; returns the StreamingQuery.
@@ -151,7 +156,7 @@ def run_payment_totals_stream(
     checkpoint: str,
     output: str,
     watermark: str = "7 days",
-    max_files: int = 1,
+    max_files: int | None = None,
     available_now: bool = True,
 ):
     """Start the successful-payment stream; returns the StreamingQuery.
