@@ -7,10 +7,10 @@ comparison involves a null does not flag unless stated.
 Plan shape: every audited table has one *context*, its rows left-joined once
 to everything its rules look at (the PO header, vendor, material, linked
 requisition line, policy lookups, receipt and payment totals), with a
-``*_found`` flag per joined side.  An audit is a list of column predicates
-over a context, evaluated in one scan with ``flag_rows``; ``audit_all``
-evaluates every rule of a context, the row-level constraint checks of its
-table included, in a single pass.  Small fixed policy tables are broadcast.
+``*_found`` flag per joined side.  An audit is a list of SQL predicates over
+a context, evaluated in one scan with ``flag_rows``; ``audit_all`` evaluates
+every rule of a context, the row-level constraint checks of its table
+included, in a single pass.  Small fixed policy tables are broadcast.
 """
 
 from __future__ import annotations
@@ -18,40 +18,34 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from procurelens.functions.predicates import active_item
-from procurelens.operators.constraints import Rule, collapse, flag_rows, union_all
+from procurelens.operators.constraints import Rule, V, collapse, detail, flag_rows, union_all
 from procurelens.operators.fulfillment import po_lines
 from procurelens.operators.matching import invoice_matching_summary
 from procurelens.params import DEFAULT_POLICY, PO_PRICE_BAND, REQUISITION_PRICE_BAND, Policy
 from procurelens.sources.tables import Tables, as_tables
 
 
-def _s(c: str) -> Column:
-    return F.coalesce(F.col(c).cast("string"), F.lit("null"))
-
-
-def _detail(*parts) -> Column:
-    return F.concat(*[p if isinstance(p, Column) else F.lit(p) for p in parts])
-
-
 def _found(df: DataFrame, name: str) -> DataFrame:
     return df.withColumn(name, F.lit(True))
 
 
-def _is(name: str) -> Column:
-    return F.coalesce(F.col(name), F.lit(False))
+def found(name: str) -> str:
+    return f"coalesce({name}, false)"
 
 
-def _band(price: Column, standard: Column, factor: Column, band: tuple[str, str, str]) -> tuple[Column, Column]:
-    low, high, allowance = (F.lit(v).cast("decimal(9,4)") for v in band)
-    lower = F.round(standard * low * factor, 2) - allowance
-    upper = F.round(standard * high * factor, 2) + allowance
-    return (price < lower) | (price > upper), _detail(
-        "price ", price.cast("string"), " outside ", lower.cast("string"), " to ", upper.cast("string")
-    )
+ACTIVE = "(po_lifecycle_status = 'active' AND po_item_lifecycle_status = 'active')"
+
+
+def band(price: str, standard: str, factor: str, limits: tuple[str, str, str]) -> tuple[str, str]:
+    """Predicate and detail for a price outside [round(standard × low × factor, 2)
+    − allowance, round(standard × high × factor, 2) + allowance]."""
+    low, high, allowance = (f"CAST('{v}' AS DECIMAL(9,4))" for v in limits)
+    lower = f"(round({standard} * {low} * {factor}, 2) - {allowance})"
+    upper = f"(round({standard} * {high} * {factor}, 2) + {allowance})"
+    return f"({price} < {lower} OR {price} > {upper})", detail("price ", V(price), " outside ", V(lower), " to ", V(upper))
 
 
 # ---------------------------------------------------------------- contexts
@@ -240,22 +234,20 @@ def dq_context(t: Tables, policy: Policy) -> DataFrame:
 
 # ------------------------------------------------------------------- rules
 
-c = F.col
-
 
 def pr_header_date_rules(policy: Policy) -> list[Rule]:
-    approved = c("pr_status").isin("approved", "converted")
+    approved = "pr_status IN ('approved', 'converted')"
     return [
-        ("pr_approval_missing", approved & c("approval_date").isNull(), _detail("status ", _s("pr_status"))),
+        ("pr_approval_missing", f"{approved} AND approval_date IS NULL", detail("status ", V("pr_status"))),
         (
             "pr_approval_unexpected",
-            ~approved & c("approval_date").isNotNull(),
-            _detail("status ", _s("pr_status"), " approved ", _s("approval_date")),
+            f"NOT {approved} AND approval_date IS NOT NULL",
+            detail("status ", V("pr_status"), " approved ", V("approval_date")),
         ),
         (
             "pr_approval_before_request",
-            c("approval_date") < c("requisition_date"),
-            _detail("approved ", _s("approval_date"), " requested ", _s("requisition_date")),
+            "approval_date < requisition_date",
+            detail("approved ", V("approval_date"), " requested ", V("requisition_date")),
         ),
     ]
 
@@ -264,17 +256,17 @@ def pr_delivery_rules(policy: Policy) -> list[Rule]:
     return [
         (
             "pr_delivery_not_after_request",
-            c("requested_delivery_date") <= c("requisition_date"),
-            _detail("delivery ", _s("requested_delivery_date"), " requested ", _s("requisition_date")),
+            "requested_delivery_date <= requisition_date",
+            detail("delivery ", V("requested_delivery_date"), " requested ", V("requisition_date")),
         )
     ]
 
 
 def requisition_price_rules(policy: Policy) -> list[Rule]:
-    outside, detail = _band(c("requested_unit_price"), c("standard_price"), F.lit(1), REQUISITION_PRICE_BAND)
+    outside, text = band("requested_unit_price", "standard_price", "1", REQUISITION_PRICE_BAND)
     return [
-        ("price_band", outside, detail),
-        ("price_band_no_standard", c("standard_price").isNull(), F.lit("no standard price")),
+        ("price_band", outside, text),
+        ("price_band_no_standard", "standard_price IS NULL", detail("no standard price")),
     ]
 
 
@@ -282,47 +274,39 @@ def pr_material_rules(policy: Policy) -> list[Rule]:
     return [
         (
             "pr_material_not_active",
-            _is("material_found") & (c("material_status") != "active"),
-            _detail("material ", _s("material_id"), " is ", _s("material_status")),
+            f"{found('material_found')} AND material_status <> 'active'",
+            detail("material ", V("material_id"), " is ", V("material_status")),
         )
     ]
 
 
 def pr_conversion_rules(policy: Policy) -> list[Rule]:
-    o = F.coalesce(c("ordered_against"), F.lit(0))
-    q = c("requested_quantity")
-    status = c("pr_item_status")
-    tolerance = F.lit(0.01).cast("decimal(4,2)")
-    bad = (
-        F.when(status == "converted", F.abs(o - q) > tolerance)
-        .when(status == "partially converted", ~((o > 0) & (o < q)))
-        .otherwise(o > tolerance)
-    )
-    return [("pr_conversion", bad, _detail("status ", _s("pr_item_status"), " ordered ", o.cast("string"), " of ", _s("requested_quantity")))]
+    o = "coalesce(ordered_against, 0)"
+    bad = f"""CASE WHEN pr_item_status = 'converted' THEN abs({o} - requested_quantity) > 0.01
+                   WHEN pr_item_status = 'partially converted' THEN NOT ({o} > 0 AND {o} < requested_quantity)
+                   ELSE {o} > 0.01 END"""
+    return [("pr_conversion", bad, detail("status ", V("pr_item_status"), " ordered ", V(o), " of ", V("requested_quantity")))]
 
 
 def pr_status_rules(policy: Policy) -> list[Rule]:
-    header, line = c("pr_status"), c("pr_item_status")
-    allowed = (
-        F.when(header == "approved", line.isin("approved", "partially converted"))
-        .when(header.isin("draft", "submitted"), line == "open")
-        .when(header.isin("rejected", "converted", "cancelled"), line == header)
-        .otherwise(F.when(header.isNotNull() & line.isNotNull(), F.lit(False)))
-    )
-    return [("pr_item_status", ~allowed, _detail("line ", _s("pr_item_status"), " under requisition ", _s("pr_status")))]
+    allowed = """CASE WHEN pr_status = 'approved' THEN pr_item_status IN ('approved', 'partially converted')
+                      WHEN pr_status IN ('draft', 'submitted') THEN pr_item_status = 'open'
+                      WHEN pr_status IN ('rejected', 'converted', 'cancelled') THEN pr_item_status = pr_status
+                      WHEN pr_status IS NOT NULL AND pr_item_status IS NOT NULL THEN false END"""
+    return [("pr_item_status", f"NOT ({allowed})", detail("line ", V("pr_item_status"), " under requisition ", V("pr_status")))]
 
 
 def po_item_date_rules(policy: Policy) -> list[Rule]:
     return [
         (
             "po_delivery_not_after_creation",
-            c("planned_delivery_date") <= c("po_created_date"),
-            _detail("planned ", _s("planned_delivery_date"), " created ", _s("po_created_date")),
+            "planned_delivery_date <= po_created_date",
+            detail("planned ", V("planned_delivery_date"), " created ", V("po_created_date")),
         ),
         (
             "po_delivery_before_approval",
-            c("planned_delivery_date") < c("po_approval_date"),
-            _detail("planned ", _s("planned_delivery_date"), " approved ", _s("po_approval_date")),
+            "planned_delivery_date < po_approval_date",
+            detail("planned ", V("planned_delivery_date"), " approved ", V("po_approval_date")),
         ),
     ]
 
@@ -331,29 +315,29 @@ def po_header_date_rules(policy: Policy) -> list[Rule]:
     return [
         (
             "po_approval_before_creation",
-            c("po_approval_date") < c("po_created_date"),
-            _detail("approved ", _s("po_approval_date"), " created ", _s("po_created_date")),
+            "po_approval_date < po_created_date",
+            detail("approved ", V("po_approval_date"), " created ", V("po_created_date")),
         )
     ]
 
 
 def po_net_value_rules(policy: Policy) -> list[Rule]:
-    expected = F.round(c("ordered_quantity") * c("unit_price"), 2)
+    expected = "round(ordered_quantity * unit_price, 2)"
     return [
         (
             "po_net_value",
-            F.abs(c("net_value") - expected) > F.lit(0.01).cast("decimal(4,2)"),
-            _detail("net value ", _s("net_value"), " expected ", expected.cast("string")),
+            f"abs(net_value - {expected}) > 0.01",
+            detail("net value ", V("net_value"), " expected ", V(expected)),
         )
     ]
 
 
 def po_price_rules(policy: Policy) -> list[Rule]:
-    factor = F.coalesce(c("price_factor"), F.lit(1).cast("decimal(9,4)"))
-    outside, detail = _band(c("unit_price"), c("standard_price"), factor, PO_PRICE_BAND)
+    factor = "coalesce(price_factor, CAST(1 AS DECIMAL(9,4)))"
+    outside, text = band("unit_price", "standard_price", factor, PO_PRICE_BAND)
     return [
-        ("po_price_band", _is("po_found") & outside, detail),
-        ("po_price_band_no_standard", _is("po_found") & c("standard_price").isNull(), F.lit("no standard price")),
+        ("po_price_band", f"{found('po_found')} AND {outside}", text),
+        ("po_price_band_no_standard", f"{found('po_found')} AND standard_price IS NULL", detail("no standard price")),
     ]
 
 
@@ -361,8 +345,8 @@ def pr_po_plant_rules(policy: Policy) -> list[Rule]:
     return [
         (
             "pr_po_plant",
-            _is("pr_found") & (c("plant_id") != c("pr_plant_id")),
-            _detail("PO plant ", _s("plant_id"), " requisition plant ", _s("pr_plant_id")),
+            f"{found('pr_found')} AND plant_id <> pr_plant_id",
+            detail("PO plant ", V("plant_id"), " requisition plant ", V("pr_plant_id")),
         )
     ]
 
@@ -371,149 +355,137 @@ def pr_po_material_rules(policy: Policy) -> list[Rule]:
     return [
         (
             "pr_po_material",
-            _is("pr_found") & (c("material_id") != c("pr_material_id")),
-            _detail("PO material ", _s("material_id"), " requisition material ", _s("pr_material_id")),
+            f"{found('pr_found')} AND material_id <> pr_material_id",
+            detail("PO material ", V("material_id"), " requisition material ", V("pr_material_id")),
         )
     ]
 
 
-def vendor_material_misfit() -> Column:
-    fits = F.array_contains(c("allowed_groups"), c("material_group_id")) | F.array_contains(
-        c("allowed_types"), c("material_type")
-    )
-    known = _is("po_found") & _is("vendor_found") & _is("material_found")
-    return known & (c("allowed_groups").isNull() | ~fits)
+VENDOR_MATERIAL_MISFIT = f"""({found('po_found')} AND {found('vendor_found')} AND {found('material_found')}
+    AND (allowed_groups IS NULL
+         OR NOT (array_contains(allowed_groups, material_group_id) OR array_contains(allowed_types, material_type))))"""
+
+PURCHASING_GROUP_MISFIT = f"""({found('po_found')} AND {found('material_found')}
+    AND (assigned_group_id IS NULL OR NOT (purchasing_group_id <=> assigned_group_id)))"""
 
 
 def vendor_material_fit_rules(policy: Policy) -> list[Rule]:
     return [
         (
             "vendor_material_fit",
-            vendor_material_misfit(),
-            _detail("category ", _s("vendor_category"), " group ", _s("material_group_id"), " type ", _s("material_type")),
+            VENDOR_MATERIAL_MISFIT,
+            detail("category ", V("vendor_category"), " group ", V("material_group_id"), " type ", V("material_type")),
         )
     ]
 
 
-def purchasing_group_misfit() -> Column:
-    known = _is("po_found") & _is("material_found")
-    return known & (
-        c("assigned_group_id").isNull() | ~c("purchasing_group_id").eqNullSafe(c("assigned_group_id"))
-    )
-
-
 def purchasing_group_fit_rules(policy: Policy) -> list[Rule]:
     return [
         (
             "purchasing_group_fit",
-            purchasing_group_misfit(),
-            _detail("group ", _s("purchasing_group_id"), " type ", _s("material_type"), " expects ", _s("assigned_group_id")),
+            PURCHASING_GROUP_MISFIT,
+            detail("group ", V("purchasing_group_id"), " type ", V("material_type"), " expects ", V("assigned_group_id")),
         )
     ]
 
 
 def vendor_currency_rules(policy: Policy) -> list[Rule]:
-    bad = _is("vendor_found") & (
-        c("country_currency").isNull() | ~c("document_currency").eqNullSafe(c("country_currency"))
-    )
+    bad = f"{found('vendor_found')} AND (country_currency IS NULL OR NOT (document_currency <=> country_currency))"
     return [
         (
             "vendor_currency",
             bad,
-            _detail("currency ", _s("document_currency"), " country ", _s("country"), " expects ", _s("country_currency")),
+            detail("currency ", V("document_currency"), " country ", V("country"), " expects ", V("country_currency")),
         )
     ]
 
 
 def po_without_items_rules(policy: Policy) -> list[Rule]:
-    return [("po_without_items", c("item_count").isNull(), F.lit("order has no items"))]
+    return [("po_without_items", "item_count IS NULL", detail("order has no items"))]
 
 
 def cancelled_po_item_rules(policy: Policy) -> list[Rule]:
     return [
         (
             "cancelled_po_open_item",
-            (c("po_lifecycle_status") == "cancelled") & (c("po_item_lifecycle_status") != "cancelled"),
-            _detail("item is ", _s("po_item_lifecycle_status"), " on a cancelled order"),
+            "po_lifecycle_status = 'cancelled' AND po_item_lifecycle_status <> 'cancelled'",
+            detail("item is ", V("po_item_lifecycle_status"), " on a cancelled order"),
         )
     ]
 
 
 def po_after_pr_approval_rules(policy: Policy) -> list[Rule]:
-    bad = _is("pr_found") & _is("po_found") & (
-        c("pr_approval_date").isNull() | (c("pr_approval_date") > c("po_created_date"))
-    )
-    return [("po_before_pr_approval", bad, _detail("approved ", _s("pr_approval_date"), " PO created ", _s("po_created_date")))]
+    bad = f"{found('pr_found')} AND (pr_approval_date IS NULL OR pr_approval_date > po_created_date)"
+    return [("po_before_pr_approval", bad, detail("approved ", V("pr_approval_date"), " PO created ", V("po_created_date")))]
 
 
 def over_delivery_rules(policy: Policy) -> list[Rule]:
     return [
         (
             "over_delivery",
-            c("total_accepted_quantity") > c("ordered_quantity"),
-            _detail("accepted ", _s("total_accepted_quantity"), " ordered ", _s("ordered_quantity")),
+            "total_accepted_quantity > ordered_quantity",
+            detail("accepted ", V("total_accepted_quantity"), " ordered ", V("ordered_quantity")),
         )
     ]
 
 
 def receipt_quantity_rules(policy: Policy) -> list[Rule]:
     return [
-        ("receipt_not_positive", c("received_quantity") <= 0, _detail("received ", _s("received_quantity"))),
+        ("receipt_not_positive", "received_quantity <= 0", detail("received ", V("received_quantity"))),
         (
             "receipt_negative_part",
-            (c("accepted_quantity") < 0) | (c("rejected_quantity") < 0),
-            _detail("accepted ", _s("accepted_quantity"), " rejected ", _s("rejected_quantity")),
+            "accepted_quantity < 0 OR rejected_quantity < 0",
+            detail("accepted ", V("accepted_quantity"), " rejected ", V("rejected_quantity")),
         ),
         (
             "receipt_unbalanced",
-            (c("receipt_status") != "under review")
-            & (c("received_quantity") != c("accepted_quantity") + c("rejected_quantity")),
-            _detail("received ", _s("received_quantity"), " accepted ", _s("accepted_quantity"), " rejected ", _s("rejected_quantity")),
+            "receipt_status <> 'under review' AND received_quantity <> accepted_quantity + rejected_quantity",
+            detail("received ", V("received_quantity"), " accepted ", V("accepted_quantity"), " rejected ", V("rejected_quantity")),
         ),
     ]
 
 
 def receipt_date_rules(policy: Policy) -> list[Rule]:
-    known = _is("item_found") & _is("po_found")
+    known = f"{found('item_found')} AND {found('po_found')}"
     return [
-        ("receipt_unapproved_po", known & c("po_approval_date").isNull(), F.lit("order not approved")),
+        ("receipt_unapproved_po", f"{known} AND po_approval_date IS NULL", detail("order not approved")),
         (
             "receipt_before_po",
-            c("receipt_date") < c("po_created_date"),
-            _detail("received ", _s("receipt_date"), " created ", _s("po_created_date")),
+            "receipt_date < po_created_date",
+            detail("received ", V("receipt_date"), " created ", V("po_created_date")),
         ),
         (
             "receipt_before_approval",
-            c("receipt_date") < c("po_approval_date"),
-            _detail("received ", _s("receipt_date"), " approved ", _s("po_approval_date")),
+            "receipt_date < po_approval_date",
+            detail("received ", V("receipt_date"), " approved ", V("po_approval_date")),
         ),
     ]
 
 
 def receipt_lifecycle_rules(policy: Policy) -> list[Rule]:
-    known = _is("item_found") & _is("po_found")
+    known = f"{found('item_found')} AND {found('po_found')}"
     return [
         (
             "receipt_inactive_item",
-            known & ~active_item(),
-            _detail("order ", _s("po_lifecycle_status"), " item ", _s("po_item_lifecycle_status")),
+            f"{known} AND NOT {ACTIVE}",
+            detail("order ", V("po_lifecycle_status"), " item ", V("po_item_lifecycle_status")),
         )
     ]
 
 
 def invoice_line_amount_rules(policy: Policy) -> list[Rule]:
-    expected = F.round(c("invoiced_quantity") * c("invoiced_unit_price"), 2)
-    return [("line_amount", c("invoiced_amount") != expected, _detail("amount ", _s("invoiced_amount"), " expected ", expected.cast("string")))]
+    expected = "round(invoiced_quantity * invoiced_unit_price, 2)"
+    return [("line_amount", f"invoiced_amount <> {expected}", detail("amount ", V("invoiced_amount"), " expected ", V(expected)))]
 
 
 def invoice_total_rules(policy: Policy) -> list[Rule]:
     return [
         (
             "header_total",
-            c("invoice_total_amount") != c("lines_total"),
-            _detail("total ", _s("invoice_total_amount"), " lines ", _s("lines_total")),
+            "invoice_total_amount <> lines_total",
+            detail("total ", V("invoice_total_amount"), " lines ", V("lines_total")),
         ),
-        ("invoice_without_lines", c("lines_total").isNull(), F.lit("invoice has no lines")),
+        ("invoice_without_lines", "lines_total IS NULL", detail("invoice has no lines")),
     ]
 
 
@@ -521,64 +493,66 @@ def invoice_date_rules(policy: Policy) -> list[Rule]:
     return [
         (
             "received_before_invoice_date",
-            c("invoice_received_date") < c("invoice_date"),
-            _detail("received ", _s("invoice_received_date"), " dated ", _s("invoice_date")),
+            "invoice_received_date < invoice_date",
+            detail("received ", V("invoice_received_date"), " dated ", V("invoice_date")),
         ),
         (
             "posted_before_received",
-            c("posting_date") < c("invoice_received_date"),
-            _detail("posted ", _s("posting_date"), " received ", _s("invoice_received_date")),
+            "posting_date < invoice_received_date",
+            detail("posted ", V("posting_date"), " received ", V("invoice_received_date")),
         ),
     ]
 
 
 def invoice_po_rules(policy: Policy) -> list[Rule]:
-    known = _is("invoice_found") & _is("item_found") & _is("po_found")
+    known = f"{found('invoice_found')} AND {found('item_found')} AND {found('po_found')}"
     return [
-        ("invoice_vendor", known & (c("vendor_id") != c("po_vendor_id")), _detail("invoice vendor ", _s("vendor_id"), " PO vendor ", _s("po_vendor_id"))),
+        ("invoice_vendor", f"{known} AND vendor_id <> po_vendor_id", detail("invoice vendor ", V("vendor_id"), " PO vendor ", V("po_vendor_id"))),
         (
             "invoice_currency",
-            known & (c("invoice_currency") != c("document_currency")),
-            _detail("invoice currency ", _s("invoice_currency"), " PO currency ", _s("document_currency")),
+            f"{known} AND invoice_currency <> document_currency",
+            detail("invoice currency ", V("invoice_currency"), " PO currency ", V("document_currency")),
         ),
-        ("invoice_item_inactive", known & ~active_item(), _detail("order ", _s("po_lifecycle_status"), " item ", _s("po_item_lifecycle_status"))),
+        ("invoice_item_inactive", f"{known} AND NOT {ACTIVE}", detail("order ", V("po_lifecycle_status"), " item ", V("po_item_lifecycle_status"))),
         (
             "invoice_line_over_ordered",
-            known & (c("invoiced_quantity") > c("ordered_quantity")),
-            _detail("invoiced ", _s("invoiced_quantity"), " ordered ", _s("ordered_quantity")),
+            f"{known} AND invoiced_quantity > ordered_quantity",
+            detail("invoiced ", V("invoiced_quantity"), " ordered ", V("ordered_quantity")),
         ),
     ]
 
 
 def invoice_blocking_rules(policy: Policy) -> list[Rule]:
-    blank = c("block_reason").isNull() | (F.trim(c("block_reason")) == "")
     return [
         (
             "matched_but_blocked",
-            (c("invoice_matching_status") == "matched") & ((c("blocked_flag") == 1) | c("block_reason").isNotNull()),
-            _detail("matched with blocked_flag ", _s("blocked_flag")),
+            "invoice_matching_status = 'matched' AND (blocked_flag = 1 OR block_reason IS NOT NULL)",
+            detail("matched with blocked_flag ", V("blocked_flag")),
         ),
         (
             "exception_not_blocked",
-            (c("invoice_matching_status") == "exception") & ((c("blocked_flag") == 0) | blank),
-            _detail("exception with blocked_flag ", _s("blocked_flag")),
+            "invoice_matching_status = 'exception' AND (blocked_flag = 0 OR block_reason IS NULL OR trim(block_reason) = '')",
+            detail("exception with blocked_flag ", V("blocked_flag")),
         ),
     ]
 
 
 def payment_date_rules(policy: Policy) -> list[Rule]:
-    paid = c("payment_status") == "paid"
     return [
         (
             "payment_before_invoice_receipt",
-            c("payment_status_date") < c("invoice_received_date"),
-            _detail("status date ", _s("payment_status_date"), " received ", _s("invoice_received_date")),
+            "payment_status_date < invoice_received_date",
+            detail("status date ", V("payment_status_date"), " received ", V("invoice_received_date")),
+        ),
+        (
+            "paid_unposted_invoice",
+            f"{found('invoice_found')} AND payment_status = 'paid' AND posting_date IS NULL",
+            detail("invoice not posted"),
         ),
-        ("paid_unposted_invoice", _is("invoice_found") & paid & c("posting_date").isNull(), F.lit("invoice not posted")),
         (
             "paid_before_posting",
-            paid & (c("payment_date") < c("posting_date")),
-            _detail("paid ", _s("payment_date"), " posted ", _s("posting_date")),
+            "payment_status = 'paid' AND payment_date < posting_date",
+            detail("paid ", V("payment_date"), " posted ", V("posting_date")),
         ),
     ]
 
@@ -587,8 +561,8 @@ def single_overpayment_rules(policy: Policy) -> list[Rule]:
     return [
         (
             "single_overpayment",
-            (c("payment_status") == "paid") & (c("payment_amount") > c("invoice_total_amount")),
-            _detail("paid ", _s("payment_amount"), " total ", _s("invoice_total_amount")),
+            "payment_status = 'paid' AND payment_amount > invoice_total_amount",
+            detail("paid ", V("payment_amount"), " total ", V("invoice_total_amount")),
         )
     ]
 
@@ -597,50 +571,48 @@ def total_overpayment_rules(policy: Policy) -> list[Rule]:
     return [
         (
             "total_overpayment",
-            c("paid_total") > c("invoice_total_amount"),
-            _detail("paid ", _s("paid_total"), " total ", _s("invoice_total_amount")),
+            "paid_total > invoice_total_amount",
+            detail("paid ", V("paid_total"), " total ", V("invoice_total_amount")),
         )
     ]
 
 
 def cr_alignment_rules(policy: Policy) -> list[Rule]:
-    linked = c("related_task_id").isNotNull()
-    found = _is("task_found")
+    task = found("task_found")
     return [
-        ("cr_task_missing", linked & ~found, _detail("task ", _s("related_task_id"), " not found")),
+        ("cr_task_missing", f"related_task_id IS NOT NULL AND NOT {task}", detail("task ", V("related_task_id"), " not found")),
         (
             "cr_phase_mismatch",
-            found & (c("activate_phase") != c("task_phase")),
-            _detail("phase ", _s("activate_phase"), " task phase ", _s("task_phase")),
+            f"{task} AND activate_phase <> task_phase",
+            detail("phase ", V("activate_phase"), " task phase ", V("task_phase")),
         ),
         (
             "cr_outside_task_dates",
-            found & ~c("requested_date").between(c("planned_start_date"), c("planned_finish_date")),
-            _detail("requested ", _s("requested_date"), " task ", _s("planned_start_date"), " to ", _s("planned_finish_date")),
+            f"{task} AND NOT (requested_date BETWEEN planned_start_date AND planned_finish_date)",
+            detail("requested ", V("requested_date"), " task ", V("planned_start_date"), " to ", V("planned_finish_date")),
         ),
     ]
 
 
 def dq_alignment_rules(policy: Policy) -> list[Rule]:
-    linked = c("related_task_id").isNotNull()
-    found = _is("task_found")
+    task = found("task_found")
     return [
-        ("dq_task_missing", linked & ~found, _detail("task ", _s("related_task_id"), " not found")),
+        ("dq_task_missing", f"related_task_id IS NOT NULL AND NOT {task}", detail("task ", V("related_task_id"), " not found")),
         (
             "dq_outside_task_dates",
-            found & ~c("detected_date").between(c("planned_start_date"), c("planned_finish_date")),
-            _detail("detected ", _s("detected_date"), " task ", _s("planned_start_date"), " to ", _s("planned_finish_date")),
+            f"{task} AND NOT (detected_date BETWEEN planned_start_date AND planned_finish_date)",
+            detail("detected ", V("detected_date"), " task ", V("planned_start_date"), " to ", V("planned_finish_date")),
         ),
     ]
 
 
 def dq_entity_rules(policy: Policy) -> list[Rule]:
-    checked = c("affected_entity_id").isNotNull() & c("affected_entity_type").isin(*[k for k, _, _ in ENTITY_TABLES])
+    kinds = ", ".join(f"'{k}'" for k, _, _ in ENTITY_TABLES)
     return [
         (
             "dq_entity_missing",
-            checked & ~_is("entity_found"),
-            _detail(_s("affected_entity_type"), " ", _s("affected_entity_id"), " not found"),
+            f"affected_entity_id IS NOT NULL AND affected_entity_type IN ({kinds}) AND NOT {found('entity_found')}",
+            detail(V("affected_entity_type"), " ", V("affected_entity_id"), " not found"),
         )
     ]
 
@@ -737,28 +709,24 @@ def audit_item_sequences(source, root: str | None = None) -> DataFrame:
         ("purchase_order_items", "po_id", "po_item_number"),
         ("invoice_items", "invoice_id", "invoice_item_number"),
     ):
-        n = F.col(number)
         per_parent = (
             t.table(table)
-            .filter(F.col(parent).isNotNull() & n.isNotNull())
+            .filter(F.col(parent).isNotNull() & F.col(number).isNotNull())
             .groupBy(parent)
             .agg(
-                F.count(n).alias("k"),
-                F.countDistinct(n).alias("d"),
-                F.min(n).alias("lo"),
-                F.max(n).alias("hi"),
-                F.count(F.when(F.pmod(n, F.lit(10)) != 0, 1)).alias("off_step"),
+                F.count(number).alias("k"),
+                F.countDistinct(number).alias("d"),
+                F.min(number).alias("lo"),
+                F.max(number).alias("hi"),
+                F.count(F.when(F.pmod(F.col(number), F.lit(10)) != 0, 1)).alias("off_step"),
             )
         )
-        bad = (F.col("d") != F.col("k")) | (F.col("lo") != 10) | (F.col("hi") != F.col("k") * 10) | (
-            F.col("off_step") > 0
-        )
         frames.append(
-            per_parent.filter(bad).select(
-                F.lit("item_sequence").alias("rule_id"),
-                F.lit(table).alias("table_name"),
-                F.col(parent).alias("record_key"),
-                _detail(_s("k"), " items, ", _s("d"), " distinct, numbered ", _s("lo"), " to ", _s("hi")).alias("detail"),
+            per_parent.filter("d <> k OR lo <> 10 OR hi <> k * 10 OR off_step > 0").selectExpr(
+                "'item_sequence' AS rule_id",
+                f"'{table}' AS table_name",
+                f"{parent} AS record_key",
+                f"{detail(V('k'), ' items, ', V('d'), ' distinct, numbered ', V('lo'), ' to ', V('hi'))} AS detail",
             )
         )
     return collapse(union_all(frames))
@@ -930,9 +898,9 @@ def audit_dq_entity_references(source, root: str | None = None) -> DataFrame:
 
 def vendor_material_fit_flags(t: Tables, policy: Policy) -> DataFrame:
     """PO items with their vendor-material fit verdict (``misfit``)."""
-    return po_item_context(t, policy).select("po_item_id", vendor_material_misfit().alias("misfit"))
+    return po_item_context(t, policy).select("po_item_id", F.expr(VENDOR_MATERIAL_MISFIT).alias("misfit"))
 
 
 def purchasing_group_fit_flags(t: Tables, policy: Policy) -> DataFrame:
     """PO items with their purchasing-group fit verdict (``misfit``)."""
-    return po_item_context(t, policy).select("po_item_id", purchasing_group_misfit().alias("misfit"))
+    return po_item_context(t, policy).select("po_item_id", F.expr(PURCHASING_GROUP_MISFIT).alias("misfit"))

@@ -2,9 +2,12 @@
 
 Parquet enforces no constraint, so each class of constraint becomes a query
 that returns its violations as (rule_id, table_name, record_key, detail).
-Row-level checks of one table share a single scan: every rule contributes a
-conditional struct to an array, and the non-null entries are exploded.  A
-rule whose predicate is null passes (only the required-column check looks at
+
+A rule is a SQL predicate over a row plus a SQL expression for its detail
+text.  Row-level checks of one table share a single scan: every rule
+contributes ``CASE WHEN predicate THEN named_struct(...) END`` to an array,
+and the non-null entries are exploded, all in one ``selectExpr``.  A rule
+whose predicate is null passes (only the required-column check looks at
 nulls).  Output rows are collapsed per (rule, table, record key), so rows
 repeated in every column give one violation.
 """
@@ -13,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from procurelens.sources.schemas import TABLES, Table
@@ -21,7 +24,26 @@ from procurelens.sources.tables import Tables, as_tables
 
 VIOLATION_COLUMNS = ("rule_id", "table_name", "record_key", "detail")
 
-Rule = tuple[str, Column, Column]
+# (rule_id, SQL predicate that is true for a violating row, SQL detail expression)
+Rule = tuple[str, str, str]
+
+
+def quote(text: str) -> str:
+    """``text`` as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+class V:
+    """A column value inside a detail text (null shows as 'null')."""
+
+    def __init__(self, sql: str):
+        self.sql = sql
+
+
+def detail(*parts) -> str:
+    """A detail text from literal strings and ``V`` values."""
+    rendered = [f"coalesce(CAST({p.sql} AS STRING), 'null')" if isinstance(p, V) else quote(p) for p in parts]
+    return rendered[0] if len(rendered) == 1 else f"concat({', '.join(rendered)})"
 
 
 def collapse(violations: DataFrame) -> DataFrame:
@@ -29,29 +51,18 @@ def collapse(violations: DataFrame) -> DataFrame:
     return violations.groupBy("rule_id", "table_name", "record_key").agg(F.min("detail").alias("detail"))
 
 
-def flag_rows(df: DataFrame, table: str, key: Column | str, rules: Iterable[Rule]) -> DataFrame:
+def flag_rows(df: DataFrame, table: str, key: str, rules: Iterable[Rule]) -> DataFrame:
     """Violations of several row rules of one table from a single scan."""
     rules = list(rules)
     if not rules:
         return empty_violations(df.sparkSession)
-    key_col = F.col(key) if isinstance(key, str) else key
-    hits = F.array_compact(
-        F.array(
-            *[
-                F.when(cond, F.struct(F.lit(rule_id).alias("rule_id"), detail.cast("string").alias("detail")))
-                for rule_id, cond, detail in rules
-            ]
-        )
-    )
-    return (
-        df.select(key_col.cast("string").alias("record_key"), F.explode(hits).alias("hit"))
-        .select(
-            F.col("hit.rule_id").alias("rule_id"),
-            F.lit(table).alias("table_name"),
-            "record_key",
-            F.col("hit.detail").alias("detail"),
-        )
+    cases = ", ".join(
+        f"CASE WHEN {cond} THEN named_struct('rule_id', {quote(rule_id)}, 'detail', CAST({text} AS STRING)) END"
+        for rule_id, cond, text in rules
     )
+    return df.selectExpr(
+        f"CAST({key} AS STRING) AS record_key", f"explode(array_compact(array({cases}))) AS hit"
+    ).selectExpr("hit.rule_id AS rule_id", f"{quote(table)} AS table_name", "record_key", "hit.detail AS detail")
 
 
 def empty_violations(spark) -> DataFrame:
@@ -59,19 +70,16 @@ def empty_violations(spark) -> DataFrame:
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
+    """Stack frames with the same columns (matched by name)."""
     out = frames[0]
     for f in frames[1:]:
-        out = out.unionByName(f)
+        out = out.union(f) if f.columns == out.columns else out.unionByName(f)
     return out
 
 
-def _text(c: str) -> Column:
-    return F.coalesce(F.col(c).cast("string"), F.lit("null"))
-
-
 def required_rules(spec: Table) -> list[Rule]:
     return [
-        (f"required:{c.name}", F.col(c.name).isNull(), F.lit(f"{c.name} is null"))
+        (f"required:{c.name}", f"{c.name} IS NULL", detail(f"{c.name} is null"))
         for c in spec.columns
         if not c.nullable
     ]
@@ -82,25 +90,29 @@ def domain_rules(spec: Table) -> list[Rule]:
     for c in spec.columns:
         if c.allowed is None:
             continue
-        values = [int(v) for v in c.allowed] if c.name.endswith("_flag") else list(c.allowed)
-        cond = F.col(c.name).isNotNull() & ~F.col(c.name).isin(values)
-        rules.append((f"domain:{c.name}", cond, F.concat(F.lit(f"{c.name} = '"), _text(c.name), F.lit("'"))))
+        values = ", ".join(c.allowed if c.name.endswith("_flag") else [quote(v) for v in c.allowed])
+        rules.append(
+            (
+                f"domain:{c.name}",
+                f"{c.name} IS NOT NULL AND {c.name} NOT IN ({values})",
+                detail(f"{c.name} = '", V(c.name), "'"),
+            )
+        )
     return rules
 
 
 def range_rules(spec: Table) -> list[Rule]:
     rules = []
     for c in spec.columns:
-        col = F.col(c.name)
         if c.sign == "positive":
-            cond, text = col <= 0, "must be above 0"
+            cond, text = f"{c.name} <= 0", "must be above 0"
         elif c.sign == "non_negative":
-            cond, text = col < 0, "must not be negative"
+            cond, text = f"{c.name} < 0", "must not be negative"
         elif c.sign == "percent":
-            cond, text = (col < 0) | (col > 100), "must lie in 0 to 100"
+            cond, text = f"({c.name} < 0 OR {c.name} > 100)", "must lie in 0 to 100"
         else:
             continue
-        rules.append((f"range:{c.name}", cond, F.concat(F.lit(f"{c.name} = "), _text(c.name), F.lit(f" {text}"))))
+        rules.append((f"range:{c.name}", cond, detail(f"{c.name} = ", V(c.name), f" {text}")))
     return rules
 
 
@@ -114,65 +126,48 @@ FORMAT_COLUMNS = {
 def format_rules(spec: Table) -> list[Rule]:
     rules = []
     for name, kind in FORMAT_COLUMNS.get(spec.name, ()):
-        col = F.col(name)
         if kind == "currency":
             rules.append(
-                (
-                    f"format:{name}",
-                    F.length(col) != 3,
-                    F.concat(F.lit(f"{name} '"), _text(name), F.lit("' is not 3 characters")),
-                )
+                (f"format:{name}", f"length({name}) <> 3", detail(f"{name} '", V(name), "' is not 3 characters"))
             )
         else:
-            rules.append((f"format:{name}", F.trim(col) == "", F.lit(f"{name} is blank")))
+            rules.append((f"format:{name}", f"trim({name}) = ''", detail(f"{name} is blank")))
     return rules
 
 
-def _blank(c: str) -> Column:
-    return F.col(c).isNull() | (F.trim(F.col(c)) == "")
-
-
-def invariant_condition(table: str) -> Column | None:
-    """The multi-column rule of a table as a 'fails' predicate (null passes)."""
-    c = F.col
-    if table == "goods_receipts":
-        balanced = c("received_quantity") == c("accepted_quantity") + c("rejected_quantity")
-        return (c("receipt_status").isin("posted", "reversed") & ~balanced) | (
-            (c("receipt_status") == "under review") & ((c("accepted_quantity") != 0) | (c("rejected_quantity") != 0))
-        )
-    if table == "invoices":
-        return (
-            (c("invoice_date") > c("invoice_received_date"))
-            | (c("posting_date") < c("invoice_received_date"))
-            | ((c("blocked_flag") == 1) & _blank("block_reason"))
-            | ((c("blocked_flag") == 0) & c("block_reason").isNotNull())
-        )
-    if table == "invoice_items":
-        return c("invoiced_amount") != F.round(c("invoiced_quantity") * c("invoiced_unit_price"), 2)
-    if table == "payments":
-        paid = c("payment_status") == "paid"
-        paid_ok = (
-            c("payment_date").isNotNull()
-            & (c("payment_date") == c("payment_status_date"))
-            & ~_blank("clearing_reference")
-        )
-        other_ok = c("payment_date").isNull() & c("clearing_reference").isNull()
-        return (paid & ~paid_ok) | ((c("payment_status") != "paid") & ~other_ok)
-    if table == "change_requests":
-        pending = c("status").isin("submitted", "under review")
-        return (c("decision_date").isNull() != pending) | (c("decision_date") < c("requested_date"))
-    if table == "data_quality_issues":
-        return (c("resolved_date").isNotNull() != (c("issue_status") == "resolved")) | (
-            c("resolved_date") < c("detected_date")
-        )
-    return None
+def blank(c: str) -> str:
+    return f"({c} IS NULL OR trim({c}) = '')"
+
+
+# The multi-column rule of each table as a 'fails' predicate (null passes).
+INVARIANTS = {
+    "goods_receipts": """
+        (receipt_status IN ('posted', 'reversed') AND NOT (received_quantity = accepted_quantity + rejected_quantity))
+        OR (receipt_status = 'under review' AND (accepted_quantity <> 0 OR rejected_quantity <> 0))""",
+    "invoices": f"""
+        invoice_date > invoice_received_date
+        OR posting_date < invoice_received_date
+        OR (blocked_flag = 1 AND {blank("block_reason")})
+        OR (blocked_flag = 0 AND block_reason IS NOT NULL)""",
+    "invoice_items": "invoiced_amount <> round(invoiced_quantity * invoiced_unit_price, 2)",
+    "payments": f"""
+        (payment_status = 'paid' AND NOT (payment_date IS NOT NULL AND payment_date = payment_status_date
+                                          AND NOT {blank("clearing_reference")}))
+        OR (payment_status <> 'paid' AND NOT (payment_date IS NULL AND clearing_reference IS NULL))""",
+    "change_requests": """
+        ((decision_date IS NULL) <> (status IN ('submitted', 'under review')))
+        OR decision_date < requested_date""",
+    "data_quality_issues": """
+        ((resolved_date IS NOT NULL) <> (issue_status = 'resolved'))
+        OR resolved_date < detected_date""",
+}
 
 
 def invariant_rules(spec: Table) -> list[Rule]:
-    cond = invariant_condition(spec.name)
+    cond = INVARIANTS.get(spec.name)
     if cond is None:
         return []
-    return [(f"{spec.name}:invariant", cond, F.lit(f"breaks the {spec.name} row rule"))]
+    return [(f"{spec.name}:invariant", f"({cond})", detail(f"breaks the {spec.name} row rule"))]
 
 
 RULE_KINDS = {
@@ -220,11 +215,7 @@ def check_formats(source, root: str | None = None) -> DataFrame:
 
 def check_row_invariants(source, root: str | None = None) -> DataFrame:
     """Rows that break their table's multi-column rule ('<table>:invariant')."""
-    return row_checks(
-        as_tables(source, root),
-        ["invariant"],
-        ["goods_receipts", "invoices", "invoice_items", "payments", "change_requests", "data_quality_issues"],
-    )
+    return row_checks(as_tables(source, root), ["invariant"], INVARIANTS)
 
 
 def unique_key_sets(spec: Table) -> list[tuple[str, ...]]:
@@ -244,10 +235,10 @@ def check_unique_keys(source, root: str | None = None) -> DataFrame:
             frames.append(
                 t.table(name)
                 .dropna(subset=list(cols))
-                .select(
-                    F.lit("unique:" + ",".join(cols)).alias("rule_id"),
-                    F.lit(name).alias("table_name"),
-                    F.array(*[F.col(c).cast("string") for c in cols]).alias("key_values"),
+                .selectExpr(
+                    f"{quote('unique:' + ','.join(cols))} AS rule_id",
+                    f"{quote(name)} AS table_name",
+                    f"array({', '.join(f'CAST({c} AS STRING)' for c in cols)}) AS key_values",
                 )
             )
     repeated = (
@@ -256,11 +247,11 @@ def check_unique_keys(source, root: str | None = None) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
         .filter(F.col("n") > 1)
     )
-    return repeated.select(
+    return repeated.selectExpr(
         "rule_id",
         "table_name",
-        F.array_join("key_values", "|").alias("record_key"),
-        F.concat(F.lit("held by "), F.col("n").cast("string"), F.lit(" rows")).alias("detail"),
+        "array_join(key_values, '|') AS record_key",
+        "concat('held by ', CAST(n AS STRING), ' rows') AS detail",
     )
 
 
@@ -278,34 +269,34 @@ def check_foreign_keys(source, root: str | None = None) -> DataFrame:
             references.append(
                 t.table(name)
                 .filter(F.col(column).isNotNull())
-                .select(
-                    F.lit(f"reference:{column}").alias("rule_id"),
-                    F.lit(name).alias("table_name"),
-                    F.col(spec.key).cast("string").alias("record_key"),
-                    F.lit(parent).alias("parent_table"),
-                    F.col(column).cast("string").alias("ref"),
+                .selectExpr(
+                    f"{quote('reference:' + column)} AS rule_id",
+                    f"{quote(name)} AS table_name",
+                    f"CAST({spec.key} AS STRING) AS record_key",
+                    f"{quote(parent)} AS parent_table",
+                    f"CAST({column} AS STRING) AS ref",
                 )
             )
     keys = union_all(
         [
-            t.table(parent).select(F.lit(parent).alias("parent_table"), F.col(column).cast("string").alias("ref"))
+            t.table(parent).selectExpr(f"{quote(parent)} AS parent_table", f"CAST({column} AS STRING) AS ref")
             for parent, column in parents.items()
         ]
     )
     orphans = union_all(references).join(keys, ["parent_table", "ref"], "left_anti")
     return collapse(
-        orphans.select(
+        orphans.selectExpr(
             "rule_id",
             "table_name",
             "record_key",
-            F.concat(F.lit("'"), F.col("ref"), F.lit("' not in "), F.col("parent_table")).alias("detail"),
+            f"concat({quote(chr(39))}, ref, {quote(chr(39) + ' not in ')}, parent_table) AS detail",
         )
     )
 
 
 def table_row_counts(t: Tables) -> DataFrame:
     """Rows per table, repeated rows included."""
-    names = union_all([t.table(name).select(F.lit(name).alias("table_name")) for name in TABLES])
+    names = union_all([t.table(name).selectExpr(f"{quote(name)} AS table_name") for name in TABLES])
     return names.groupBy("table_name").agg(F.count(F.lit(1)).cast("long").alias("actual_count"))
 
 
