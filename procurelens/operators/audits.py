@@ -64,7 +64,12 @@ def requisition_context(t: Tables, policy: Policy) -> DataFrame:
             .groupBy("pr_item_id")
             .agg(F.sum("ordered_quantity").alias("ordered_against"))
         )
-        return t.requisition_lines.join(materials, "material_id", "left").join(ordered, "pr_item_id", "left")
+        lines_per_pr = t.requisition_lines.groupBy("pr_id").agg(F.count(F.lit(1)).alias("pr_line_count"))
+        return (
+            t.requisition_lines.join(materials, "material_id", "left")
+            .join(ordered, "pr_item_id", "left")
+            .join(lines_per_pr, "pr_id", "left")
+        )
 
     return t.derived("audit:requisition", build)
 
@@ -673,6 +678,63 @@ AUDIT_RULES: dict[str, tuple[RuleGroup, ...]] = {
 }
 
 
+def pr_size_strict_rules(policy: Policy) -> list[Rule]:
+    return [("pr_too_many_items", "pr_line_count > 3", detail(V("pr_line_count"), " lines"))]
+
+
+def po_lifecycle_strict_rules(policy: Policy) -> list[Rule]:
+    return [
+        (
+            "po_item_not_active",
+            "po_lifecycle_status IN ('active', 'blocked') AND po_item_lifecycle_status <> 'active'",
+            detail("item is ", V("po_item_lifecycle_status"), " on a ", V("po_lifecycle_status"), " order"),
+        )
+    ]
+
+
+def po_closed_strict_rules(policy: Policy) -> list[Rule]:
+    return [("po_closed", "po_lifecycle_status = 'closed'", detail("order is closed"))]
+
+
+def receipt_strict_rules(policy: Policy) -> list[Rule]:
+    return [
+        ("receipt_not_posted", "receipt_status <> 'posted'", detail("status ", V("receipt_status"))),
+        (
+            "receipt_unbalanced_under_review",
+            "receipt_status = 'under review' AND received_quantity <> accepted_quantity + rejected_quantity",
+            detail("received ", V("received_quantity"), " accepted ", V("accepted_quantity"), " rejected ", V("rejected_quantity")),
+        ),
+    ]
+
+
+def complete_with_rejection_rules(policy: Policy) -> list[Rule]:
+    return [
+        (
+            "complete_with_rejection",
+            "fulfillment_status = 'complete' AND total_rejected_quantity > 0",
+            detail("rejected ", V("total_rejected_quantity")),
+        )
+    ]
+
+
+# Clauses that hold for carefully prepared data but reject schema-valid real
+# data; they run only when an audit is called with strict=True.
+STRICT_RULES: dict[str, tuple[RuleGroup, ...]] = {
+    "audit_pr_statuses": (("requisition", "pr_id", pr_size_strict_rules),),
+    "audit_po_lifecycle": (("po_items", "po_item_id", po_lifecycle_strict_rules), ("po_headers", "po_id", po_closed_strict_rules)),
+    "audit_receipt_quantities": (("receipts", "goods_receipt_id", receipt_strict_rules),),
+    "audit_over_delivery": (("po_items", "po_item_id", complete_with_rejection_rules),),
+}
+
+
+def audit_groups(strict: bool = False) -> list[RuleGroup]:
+    """Every audit rule group, the strict clauses included when asked."""
+    groups = [g for name in AUDIT_RULES for g in AUDIT_RULES[name]]
+    if strict:
+        groups += [g for name in STRICT_RULES for g in STRICT_RULES[name]]
+    return groups
+
+
 def run_rule_groups(t: Tables, groups, policy: Policy, extra: dict | None = None) -> DataFrame:
     """Evaluate rule groups, one ``flag_rows`` pass per (context, key).
 
@@ -690,9 +752,10 @@ def run_rule_groups(t: Tables, groups, policy: Policy, extra: dict | None = None
     return collapse(union_all(frames))
 
 
-def _audit(name: str, source, root: str | None, policy: Policy) -> DataFrame:
+def _audit(name: str, source, root: str | None, policy: Policy, strict: bool = False) -> DataFrame:
     t = as_tables(source, root)
-    return run_rule_groups(t, AUDIT_RULES[name], policy)
+    groups = AUDIT_RULES[name] + (STRICT_RULES.get(name, ()) if strict else ())
+    return run_rule_groups(t, groups, policy)
 
 
 def audit_item_sequences(source, root: str | None = None) -> DataFrame:
@@ -802,17 +865,19 @@ def audit_purchasing_group_fit(source, root: str | None = None, policy: Policy =
     return _audit("audit_purchasing_group_fit", source, root, policy)
 
 
-def audit_pr_statuses(source, root: str | None = None) -> DataFrame:
+def audit_pr_statuses(source, root: str | None = None, strict: bool = False) -> DataFrame:
     """Requisition lines whose status is not allowed by their requisition's
     status: approved allows approved or partially converted; draft and
     submitted allow open; rejected, converted and cancelled allow only the
-    same word; any other status allows nothing."""
-    return _audit("audit_pr_statuses", source, root, DEFAULT_POLICY)
+    same word; any other status allows nothing.  Strict: requisitions with
+    more than three lines."""
+    return _audit("audit_pr_statuses", source, root, DEFAULT_POLICY, strict)
 
 
-def audit_po_lifecycle(source, root: str | None = None) -> DataFrame:
-    """Orders without items, and cancelled orders with non-cancelled items."""
-    return _audit("audit_po_lifecycle", source, root, DEFAULT_POLICY)
+def audit_po_lifecycle(source, root: str | None = None, strict: bool = False) -> DataFrame:
+    """Orders without items, and cancelled orders with non-cancelled items.
+    Strict: non-active items on active or blocked orders, and closed orders."""
+    return _audit("audit_po_lifecycle", source, root, DEFAULT_POLICY, strict)
 
 
 def audit_po_after_pr_approval(source, root: str | None = None) -> DataFrame:
@@ -821,10 +886,11 @@ def audit_po_after_pr_approval(source, root: str | None = None) -> DataFrame:
     return _audit("audit_po_after_pr_approval", source, root, DEFAULT_POLICY)
 
 
-def audit_receipt_quantities(source, root: str | None = None) -> DataFrame:
+def audit_receipt_quantities(source, root: str | None = None, strict: bool = False) -> DataFrame:
     """Receipts with non-positive received quantity, a negative part, or
-    accepted plus rejected unlike received (except under review)."""
-    return _audit("audit_receipt_quantities", source, root, DEFAULT_POLICY)
+    accepted plus rejected unlike received (except under review).  Strict:
+    any receipt not posted, and the balance test on receipts under review."""
+    return _audit("audit_receipt_quantities", source, root, DEFAULT_POLICY, strict)
 
 
 def audit_receipt_dates(source, root: str | None = None) -> DataFrame:
@@ -838,9 +904,10 @@ def audit_receipt_lifecycle(source, root: str | None = None) -> DataFrame:
     return _audit("audit_receipt_lifecycle", source, root, DEFAULT_POLICY)
 
 
-def audit_over_delivery(source, root: str | None = None) -> DataFrame:
-    """PO items whose accepted posted quantity exceeds the ordered quantity."""
-    return _audit("audit_over_delivery", source, root, DEFAULT_POLICY)
+def audit_over_delivery(source, root: str | None = None, strict: bool = False) -> DataFrame:
+    """PO items whose accepted posted quantity exceeds the ordered quantity.
+    Strict: complete items with any rejected quantity."""
+    return _audit("audit_over_delivery", source, root, DEFAULT_POLICY, strict)
 
 
 def audit_invoice_amounts(source, root: str | None = None) -> DataFrame:

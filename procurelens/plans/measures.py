@@ -95,29 +95,39 @@ def exception_reason_counts(source, root: str | None = None, by: Sequence[str] =
     )
 
 
+def status_mix(x3: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Distinct invoices of a payment extract per payment progress status
+    (and slicers ``by``) with their share of the slice's distinct invoices.
+    The share window runs over the per-status rows, a handful per slice."""
+    per_status = x3.groupBy(*by, "payment_progress_status").agg(
+        F.countDistinct("invoice_id").cast("long").alias("invoice_count")
+    )
+    total = F.sum("invoice_count").over(Window.partitionBy(*by))
+    return per_status.withColumn("share_pct", rate_pct(F.col("invoice_count"), total))
+
+
 def payment_status_mix(source, root: str | None = None) -> DataFrame:
     """Distinct valid invoices per payment progress status and their share of
-    all valid invoices.  The share is taken over the per-status rows (at most
-    a handful), so the window is tiny."""
+    all valid invoices."""
     x3 = extract_payment_progress(as_tables(source, root))
-    per_status = x3.groupBy("payment_progress_status").agg(F.countDistinct("invoice_id").cast("long").alias("invoice_count"))
-    total = F.sum("invoice_count").over(Window.partitionBy())
-    return per_status.withColumn("share_pct", rate_pct(F.col("invoice_count"), total)).orderBy(
-        F.col("payment_progress_status").asc_nulls_first()
-    )
+    return status_mix(x3).orderBy(F.col("payment_progress_status").asc_nulls_first())
 
 
-def dq_risk_matrix(source, root: str | None = None) -> DataFrame:
-    """Severe data quality risk actions counted by severity and status."""
-    x6 = extract_project_actions(as_tables(source, root))
+def risk_matrix(x6: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """'data quality risk' actions counted by severity and status (and slicers ``by``)."""
     return (
         x6.filter(F.col("action_source") == "data quality risk")
-        .groupBy("priority_or_severity", "action_status")
+        .groupBy(*by, "priority_or_severity", "action_status")
         .agg(F.count(F.lit(1)).cast("long").alias("action_count"))
-        .orderBy("priority_or_severity", "action_status")
     )
 
 
+def dq_risk_matrix(source, root: str | None = None) -> DataFrame:
+    """Severe data quality risk actions counted by severity and status."""
+    x6 = extract_project_actions(as_tables(source, root))
+    return risk_matrix(x6).orderBy("priority_or_severity", "action_status")
+
+
 def blocked_invoice_matching_lines(source, root: str | None = None) -> DataFrame:
     """Invoice matching lines narrowed to valid invoices that are blocked in
     the payment progress extract."""

@@ -393,3 +393,26 @@ def test_backlog_rank_with_ties_is_stable_across_partitionings(spark, partitions
         ("POI-016", 3, "due today"),
         ("POI-017", 4, "not yet due"),
     ]
+
+
+def test_strict_clauses(spark):
+    from procurelens.operators.audits import audit_over_delivery, audit_po_lifecycle, audit_receipt_quantities
+
+    def changes(rows):
+        rows["purchase_orders"] = [r[:8] + ("closed",) if r[0] == "PO-006" else r for r in rows["purchase_orders"]]
+        rows["goods_receipts"] += [
+            ("GR-011", "POI-009", "R-11", d("03-11"), q(5), q(1), q(1), "under review", ts(d("03-11"))),
+            ("GR-012", "POI-005", "R-12", d("03-01"), q(1), q(0), q(1), "posted", ts(d("03-01"))),
+        ]
+
+    t = scenario_tables(spark, changes)
+    assert audit_po_lifecycle(t).count() == 0
+    assert {(r.rule_id, r.record_key) for r in audit_po_lifecycle(t, strict=True).collect()} == {("po_closed", "PO-006")}
+    assert {r.rule_id for r in audit_receipt_quantities(t, strict=True).collect()} == {
+        "receipt_not_posted",
+        "receipt_unbalanced_under_review",
+    }
+    assert audit_over_delivery(t).count() == 0
+    assert {(r.rule_id, r.record_key) for r in audit_over_delivery(t, strict=True).collect()} == {
+        ("complete_with_rejection", "POI-005")
+    }

@@ -93,3 +93,32 @@ def test_cluster_settings_scale_with_input():
     large = cluster_conf(100, 8, 1000, "s3://shared/ckpt")
     assert int(large["spark.sql.shuffle.partitions"]) > int(small["spark.sql.shuffle.partitions"]) >= 80
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true" and large["spark.checkpoint.dir"] == "s3://shared/ckpt"
+
+
+def test_views_answer_sql_with_named_dates(spark, t):
+    from procurelens.sources.views import register_views, run_sql
+
+    names = register_views(t)
+    assert "vw_invoice_item_three_way_match" in names and "purchase_orders" in names
+    due = run_sql(
+        spark,
+        """SELECT count(*) AS n FROM vw_po_item_delivery_performance
+           WHERE po_lifecycle_status = 'active' AND po_item_lifecycle_status = 'active'
+             AND planned_delivery_date <= :reporting_date""",
+    ).first().n
+    assert due == 12
+    committed = run_sql(
+        spark,
+        "SELECT count(DISTINCT po_id) AS n FROM purchase_orders WHERE po_created_date BETWEEN :period_start AND :period_end",
+    ).first().n
+    assert committed == 8
+
+
+def test_sliced_measures(t):
+    from procurelens.plans.measures import risk_matrix, status_mix
+
+    extracts = build_extracts(t)
+    mix = {(r.invoice_currency, r.payment_progress_status): r.share_pct for r in status_mix(extracts["payment_progress"], ["invoice_currency"]).collect()}
+    assert mix == {("TRY", "paid"): 33.3, ("TRY", "unpaid"): 66.7, ("EUR", "unpaid"): 100.0}
+    matrix = {(r.activate_phase, r.priority_or_severity, r.action_status): r.action_count for r in risk_matrix(extracts["project_actions"], ["activate_phase"]).collect()}
+    assert matrix == {("realize", "high", "in progress"): 1, ("realize", "high", "accepted risk"): 1, ("deploy", "critical", "open"): 1}

@@ -174,3 +174,8 @@ def test_payment_admission_accepts_both_payments(t, spark):
 def test_clean_scenario_has_no_violations(t):
     found = all_violations(t, POLICY).collect()
     assert found == [], found[:5]
+
+
+def test_clean_scenario_passes_strict_audits(t):
+    found = all_violations(t, POLICY, strict=True).collect()
+    assert found == [], found[:5]
