@@ -49,24 +49,34 @@ def _batch_writer(output: str):
         log = _committed(spark, output)
         if log is not None and log.filter(F.col(BATCH_COLUMN) == batch_id).limit(1).count() > 0:
             return
-        location = f"{output}/{BATCH_COLUMN}={batch_id}/attempt={uuid.uuid4().hex}"
-        batch.withColumn("_batch", F.lit(batch_id)).write.parquet(location)
-        spark.createDataFrame([(batch_id, location)], f"{BATCH_COLUMN} long, location string").coalesce(1).write.mode(
-            "append"
-        ).parquet(f"{output}/{COMMITTED}")
+        attempt = uuid.uuid4().hex
+        batch.write.parquet(f"{output}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={attempt}")
+        spark.createDataFrame([(batch_id, attempt)], f"{BATCH_COLUMN} long, {ATTEMPT_COLUMN} string").coalesce(
+            1
+        ).write.mode("append").parquet(f"{output}/{COMMITTED}")
 
     return write
 
 
+ATTEMPT_COLUMN = "attempt"
+
+
 def newest_per_key(output: str, spark: SparkSession, key: str) -> DataFrame:
-    """The newest row per ``key`` across all committed batches under ``output``."""
+    """The newest row per ``key`` across all committed batches under ``output``.
+
+    Every attempt folder is read at once (batch and attempt come from the
+    folder names) and only committed attempts are kept with a semi join, so
+    nothing about the batches is gathered on the driver."""
     log = _committed(spark, output)
     if log is None:
         raise FileNotFoundError(f"no committed batch under {output}")
-    locations = [r["location"] for r in log.dropDuplicates([BATCH_COLUMN]).collect()]
-    rows = spark.read.parquet(*locations)
-    newest = rows.groupBy(key).agg(F.max("_batch").alias("_batch"))
-    return rows.join(newest, [key, "_batch"], "inner").drop("_batch")
+    written = spark.read.option("basePath", output).parquet(f"{output}/{BATCH_COLUMN}=*/{ATTEMPT_COLUMN}=*")
+    committed = log.select(F.col(BATCH_COLUMN).cast("long"), ATTEMPT_COLUMN).dropDuplicates([BATCH_COLUMN])
+    rows = written.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("long")).join(
+        committed, [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi"
+    )
+    newest = rows.groupBy(key).agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
+    return rows.join(newest, [key, BATCH_COLUMN], "inner").drop(BATCH_COLUMN, ATTEMPT_COLUMN)
 
 
 def _stream(spark: SparkSession, feed: str, table: str, max_files: int | None) -> DataFrame:
