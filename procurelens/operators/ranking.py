@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from procurelens.sources.storage import checkpoint_dir
+
 _PART = "__seq_part"
 _ID = "__seq_id"
 _N = "__seq_n"
@@ -27,12 +29,7 @@ _BEFORE = "__seq_before"
 
 
 def checkpoint_dir_required(df: DataFrame) -> None:
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        raise RuntimeError(
-            "set a shared checkpoint directory (spark.checkpoint.dir or "
-            "SparkContext.setCheckpointDir) before ranking large groups"
-        )
+    checkpoint_dir(df.sparkSession)
 
 
 def sequence_within(

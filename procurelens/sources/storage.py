@@ -9,6 +9,7 @@ leaves the previous publication readable and unchanged.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from datetime import datetime, timezone
 
@@ -35,13 +36,29 @@ def new_version() -> str:
     return f"v{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint directory, the shared location the cluster
+    names for intermediate data (``spark.checkpoint.dir``).
+
+    A local-mode session with none configured gets a fresh temporary folder;
+    on a cluster a shared directory must be configured."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+    elif sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-procurelens-"))
+    else:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+    return sc.getCheckpointDir()
+
+
 def shared_scratch(spark: SparkSession, purpose: str) -> str:
-    """A new folder under the session's checkpoint directory, the shared
-    location the cluster names for intermediate data."""
-    base = spark.sparkContext.getCheckpointDir()
-    if base is None:
-        raise RuntimeError("no checkpoint directory is set; pass an explicit target folder")
-    return f"{base.rstrip('/')}/procurelens/{purpose}/{new_version()}"
+    """A new folder under the session's checkpoint directory."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/procurelens/{purpose}/{new_version()}"
 
 
 def readable(spark: SparkSession, path: str) -> bool:
