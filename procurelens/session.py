@@ -30,7 +30,8 @@ def cluster_conf(
     * streaming state lives in RocksDB, so per-item and per-invoice state can
       exceed executor memory;
     * ``checkpoint_dir`` must be shared storage; the rankings and the
-      multi-output jobs write their lineage cuts there.
+      multi-output jobs write their lineage cuts there, and Spark removes a
+      ranking's checkpoint files once the ranked frame is no longer used.
     """
     slots = executor_cores * executors
     by_size = math.ceil(input_terabytes * 1024 * 1024 / target_partition_mb)
@@ -51,5 +52,6 @@ def cluster_conf(
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         "spark.checkpoint.dir": checkpoint_dir,
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
