@@ -204,7 +204,7 @@ def supplier_reliability_score(source, root: str | None = None, p: Params = DEFA
     * rejection-free rate of items with receipts (fulfillment consistency).
 
     A rate with no population is left out and the remaining weights are
-    rescaled.  All five populations are stacked and folded by one aggregation
+    rescaled; a vendor with no population at all has no row.  All five populations are stacked and folded by one aggregation
     keyed by vendor.
     """
     t = as_tables(source, root)

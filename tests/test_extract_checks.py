@@ -114,6 +114,19 @@ def test_views_answer_sql_with_named_dates(spark, t):
     assert committed == 8
 
 
+def test_supplier_reliability_score(t):
+    from procurelens.plans.kpis import supplier_reliability_score
+
+    rows = {r.vendor_id: r for r in supplier_reliability_score(t).collect()}
+    # VEN-001: OTIF 1 of 2, receipts on time 2 of 3, lines matched 2 of 2,
+    # invoices unblocked 1 of 1, items without rejections 2 of 2.
+    v1 = rows["VEN-001"]
+    assert (v1.otif_rate_pct, v1.receipt_on_time_rate_pct, v1.match_rate_pct) == (50.0, 66.7, 100.0)
+    assert (v1.unblocked_invoice_rate_pct, v1.rejection_free_rate_pct, v1.reliability_score) == (100.0, 100.0, 75.8)
+    # VEN-005 has only a cancelled order: no population, so no row.
+    assert "VEN-005" not in rows
+
+
 def test_sliced_measures(t):
     from procurelens.plans.measures import risk_matrix, status_mix
 
