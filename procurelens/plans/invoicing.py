@@ -214,15 +214,84 @@ def outstanding_by_currency_all_invoices(source, root: str | None = None) -> Dat
     )
 
 
+# Age buckets of an open balance: (sequence, label, lowest day, highest day).
+AGING_BUCKETS = (
+    (1, "not yet due for ageing", None, -1),
+    (2, "0-30 days", 0, 30),
+    (3, "31-60 days", 31, 60),
+    (4, "61-90 days", 61, 90),
+    (5, "over 90 days", 91, None),
+)
+
+
+def _aging_bucket(age: F.Column) -> tuple[F.Column, F.Column]:
+    seq = None
+    label = None
+    for number, name, low, high in AGING_BUCKETS:
+        cond = F.lit(True)
+        if low is not None:
+            cond = cond & (age >= low)
+        if high is not None:
+            cond = cond & (age <= high)
+        seq = F.when(cond, number) if seq is None else seq.when(cond, number)
+        label = F.when(cond, name) if label is None else label.when(cond, name)
+    return seq, label
+
+
+def outstanding_aging_by_currency(source, root: str | None = None, p: Params = DEFAULT_PARAMS) -> DataFrame:
+    """Accounts-payable ageing: the open balance of valid invoices per
+    currency and age bucket, the age being days from invoice receipt to the
+    reporting date (invoices received after it are 'not yet due for
+    ageing').  Only invoices with a positive balance count."""
+    t = as_tables(source, root)
+    received = t.invoices.select("invoice_id", "invoice_received_date")
+    rows = (
+        valid_invoice_progress(t)
+        .filter(F.col("outstanding_amount") > 0)
+        .join(received, "invoice_id", "inner")
+        .withColumn("_age", F.datediff(F.lit(p.reporting_date), F.col("invoice_received_date")))
+    )
+    seq, label = _aging_bucket(F.col("_age"))
+    return (
+        rows.withColumn("bucket_sequence", seq.cast("int"))
+        .withColumn("aging_bucket", label)
+        .groupBy("invoice_currency", "bucket_sequence", "aging_bucket")
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("invoice_count"),
+            F.sum("outstanding_amount").cast(MONEY).alias("outstanding_amount"),
+        )
+        .orderBy(F.col("invoice_currency").asc_nulls_first(), "bucket_sequence")
+    )
+
+
+def price_variance_by_vendor(source, root: str | None = None) -> DataFrame:
+    """Per invoice vendor and currency: matched invoice lines, lines whose
+    price differs from the PO price, and the summed money impact of the
+    differences (positive when invoiced above the PO price)."""
+    t = as_tables(source, root)
+    lines = three_way_match_lines(t)
+    return (
+        lines.groupBy("vendor_id", "invoice_currency")
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("line_count"),
+            count_where(F.col("price_variance") != 0).alias("price_variance_line_count"),
+            F.sum("monetary_price_variance_impact").cast(MONEY).alias("price_variance_impact"),
+        )
+        .orderBy("vendor_id", F.col("invoice_currency").asc_nulls_first())
+    )
+
+
 __all__ = [
     "INVOICE_PAYMENT_COLUMNS",
     "blocked_invoices_by_currency",
     "matching_exceptions",
     "matching_headline",
+    "outstanding_aging_by_currency",
     "outstanding_by_currency_all_invoices",
     "outstanding_invoice_ranking",
     "payment_headline",
     "payment_progress_by_currency",
+    "price_variance_by_vendor",
 ]
 
 
@@ -294,3 +363,24 @@ SELECT invoice_currency, CAST(count(*) AS BIGINT) AS invoice_count,
     CAST(sum(successful_paid_amount) AS DECIMAL(18,2)) AS successful_paid_amount,
     CAST(sum(outstanding_amount) AS DECIMAL(18,2)) AS outstanding_amount
 FROM progress WHERE outstanding_amount IS NOT NULL GROUP BY invoice_currency"""
+
+OUTSTANDING_AGING_BY_CURRENCY_SQL = f"""WITH {PAYMENT_PROGRESS_SQL_CTES},
+aged AS (
+    SELECT p.invoice_currency, p.outstanding_amount,
+        date_diff('day', h.invoice_received_date, DATE '2026-03-31') AS age
+    FROM (SELECT * FROM progress WHERE {_VALID_SQL}) p JOIN invoices h ON h.invoice_id = p.invoice_id
+    WHERE p.outstanding_amount > 0
+)
+SELECT invoice_currency,
+    CAST(CASE WHEN age < 0 THEN 1 WHEN age <= 30 THEN 2 WHEN age <= 60 THEN 3 WHEN age <= 90 THEN 4 ELSE 5 END AS INTEGER)
+        AS bucket_sequence,
+    CASE WHEN age < 0 THEN 'not yet due for ageing' WHEN age <= 30 THEN '0-30 days' WHEN age <= 60 THEN '31-60 days'
+         WHEN age <= 90 THEN '61-90 days' ELSE 'over 90 days' END AS aging_bucket,
+    CAST(count(*) AS BIGINT) AS invoice_count, CAST(sum(outstanding_amount) AS DECIMAL(18,2)) AS outstanding_amount
+FROM aged GROUP BY 1, 2, 3"""
+
+PRICE_VARIANCE_BY_VENDOR_SQL = f"""WITH {THREE_WAY_MATCH_SQL_CTES}
+SELECT vendor_id, invoice_currency, CAST(count(*) AS BIGINT) AS line_count,
+    CAST(count(*) FILTER (WHERE price_variance <> 0) AS BIGINT) AS price_variance_line_count,
+    CAST(sum(monetary_price_variance_impact) AS DECIMAL(18,2)) AS price_variance_impact
+FROM match_lines GROUP BY vendor_id, invoice_currency"""
