@@ -52,33 +52,56 @@ def cross_filter(parent: DataFrame, child: DataFrame, key: str | Sequence[str],
     return child.join(parent.filter(predicate).select(*keys), keys, "left_semi")
 
 
+def otif_rate(x1: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """OTIF rate over a procurement items extract: on-time-in-full items over
+    items due, per slicers ``by``."""
+    return ratio_of_sums(x1, "otif_flag", "otif_eligible_flag", by, ("otif_item_count", "otif_eligible_item_count", "otif_rate_pct"))
+
+
+def exception_rate(x2: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Share of invoice matching lines with an exception, per slicers ``by``."""
+    lines = x2.withColumn("_line", F.lit(1))
+    return ratio_of_sums(lines, "exception_flag", "_line", by, ("exception_line_count", "line_count", "exception_rate_pct"))
+
+
+def payment_completion_rate(x3: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Share of valid invoices fully paid, per slicers ``by``."""
+    return ratio_of_sums(
+        x3,
+        "fully_paid_flag",
+        "valid_payment_kpi_flag",
+        by,
+        ("fully_paid_invoice_count", "valid_invoice_count", "payment_completion_rate_pct"),
+    )
+
+
+def reason_counts(x2: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Invoice matching lines with an exception, counted per matching status
+    and slicers ``by``."""
+    return (
+        x2.filter(F.col("exception_flag") == 1)
+        .groupBy("matching_status", *by)
+        .agg(F.count(F.lit(1)).cast("long").alias("line_count"))
+    )
+
+
 def otif_rate_by_vendor(source, root: str | None = None, p: Params = DEFAULT_PARAMS) -> DataFrame:
     """OTIF rate per vendor over the procurement items extract."""
     x1 = extract_procurement_items(as_tables(source, root), p=p)
-    return ratio_of_sums(
-        x1, "otif_flag", "otif_eligible_flag", ["vendor_id"], ("otif_item_count", "otif_eligible_item_count", "otif_rate_pct")
-    ).orderBy("vendor_id")
+    return otif_rate(x1, ["vendor_id"]).orderBy("vendor_id")
 
 
 def exception_rate_by_vendor(source, root: str | None = None) -> DataFrame:
     """Share of invoice lines with a matching exception, per invoice vendor."""
-    x2 = extract_invoice_matching(as_tables(source, root)).withColumn("_line", F.lit(1))
-    out = ratio_of_sums(
-        x2, "exception_flag", "_line", ["vendor_id"], ("exception_line_count", "line_count", "exception_rate_pct")
-    )
+    x2 = extract_invoice_matching(as_tables(source, root))
+    out = exception_rate(x2, ["vendor_id"])
     return out.select("vendor_id", "line_count", "exception_line_count", "exception_rate_pct").orderBy("vendor_id")
 
 
 def payment_completion_by_currency(source, root: str | None = None) -> DataFrame:
     """Share of valid invoices fully paid, per invoice currency."""
     x3 = extract_payment_progress(as_tables(source, root))
-    out = ratio_of_sums(
-        x3,
-        "fully_paid_flag",
-        "valid_payment_kpi_flag",
-        ["invoice_currency"],
-        ("fully_paid_invoice_count", "valid_invoice_count", "payment_completion_rate_pct"),
-    )
+    out = payment_completion_rate(x3, ["invoice_currency"])
     return out.select(
         "invoice_currency", "valid_invoice_count", "fully_paid_invoice_count", "payment_completion_rate_pct"
     ).orderBy(F.col("invoice_currency").asc_nulls_first())
@@ -87,12 +110,7 @@ def payment_completion_by_currency(source, root: str | None = None) -> DataFrame
 def exception_reason_counts(source, root: str | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Invoice lines with a matching exception, counted per matching status."""
     x2 = extract_invoice_matching(as_tables(source, root))
-    return (
-        x2.filter(F.col("exception_flag") == 1)
-        .groupBy("matching_status", *by)
-        .agg(F.count(F.lit(1)).cast("long").alias("line_count"))
-        .orderBy("matching_status", *by)
-    )
+    return reason_counts(x2, by).orderBy("matching_status", *by)
 
 
 def status_mix(x3: DataFrame, by: Sequence[str] = ()) -> DataFrame:
