@@ -238,18 +238,33 @@ def supplier_reliability_score(source, root: str | None = None, p: Params = DEFA
         "rejection_free_rate": "rejection_free",
     }
 
-    def rate(kind: str) -> Column:
-        n = F.count(F.when(F.col("k") == kind, 1))
-        hits = F.sum(F.when(F.col("k") == kind, F.col("hit")))
-        return F.when(n > 0, hits / n)
-
-    per_vendor = stacked.groupBy("vendor_id").agg(*[rate(k).alias(name) for name, k in rates.items()])
-    weighted = sum(F.coalesce(F.col(n) * RELIABILITY_WEIGHTS[n], F.lit(0.0)) for n in rates)
-    weight = sum(F.when(F.col(n).isNotNull(), F.lit(RELIABILITY_WEIGHTS[n])).otherwise(F.lit(0.0)) for n in rates)
-    score = F.when(weight > 0, F.round(weighted / weight * 100, 1))
+    counts = []
+    for name, kind in rates.items():
+        of_kind = F.col("k") == kind
+        counts += [
+            F.count(F.when(of_kind, 1)).cast("long").alias(f"{name}_n"),
+            F.coalesce(F.sum(F.when(of_kind, F.col("hit"))), F.lit(0)).cast("long").alias(f"{name}_hits"),
+        ]
+    per_vendor = stacked.groupBy("vendor_id").agg(*counts)
+    # The score is computed in decimal arithmetic so that it rounds half up exactly.
+    exact = "decimal(20,0)"
+    weighted = F.lit(0).cast("decimal(38,18)")
+    weight = F.lit(0).cast("decimal(9,2)")
+    for name in rates:
+        n, hits = F.col(f"{name}_n"), F.col(f"{name}_hits")
+        w = F.lit(str(RELIABILITY_WEIGHTS[name])).cast("decimal(9,2)")
+        share = F.when(n > 0, hits.cast(exact) / n.cast(exact))
+        weighted = weighted + F.coalesce(share * w, F.lit(0))
+        weight = weight + F.when(n > 0, w).otherwise(F.lit(0))
+    score = F.when(weight > 0, F.round(weighted / weight * 100, 1)).cast("double")
     return (
         per_vendor.join(t.vendor_master.select("vendor_id", "vendor_name"), "vendor_id", "left")
-        .select("vendor_id", "vendor_name", *[F.round(F.col(n) * 100, 1).alias(f"{n}_pct") for n in rates], score.alias("reliability_score"))
+        .select(
+            "vendor_id",
+            "vendor_name",
+            *[rate_pct(F.col(f"{n}_hits"), F.col(f"{n}_n")).alias(f"{n}_pct") for n in rates],
+            score.alias("reliability_score"),
+        )
         .orderBy(F.col("reliability_score").desc_nulls_last(), "vendor_id")
     )
 
