@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from procurelens.llm import quality_rules
+from procurelens.llm import decontaminate, quality_rules, secrets, simhash
 
 
 def read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
@@ -17,3 +18,44 @@ def document_rule_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
         quality_rules.ledger(read(spark, sf_dir, "documents").select("doc_id", "text"))
     )
     return entries.drop("text", "n_capitals", "n_lines")
+
+
+def document_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate class of every document."""
+    return simhash.near_duplicates(spark, read(spark, sf_dir, "documents"))
+
+
+def documents_holding_benchmark_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every benchmark item found inside a document, with the share of it found."""
+    return decontaminate.contained_items(
+        read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark")
+    )
+
+
+def span_list(spans: Column) -> Column:
+    """Spans as kind:start:end, comma-joined in their order."""
+    return F.array_join(
+        F.transform(
+            spans,
+            lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string")),
+        ),
+        ",",
+    )
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Credentials found in every document, counted by kind and by who else holds them."""
+    found = secrets.scan(spark, read(spark, sf_dir, "documents"))
+    base = F.filter("spans", lambda s: s["kind"].isin(*secrets.BASE_KINDS))
+    counts = [
+        F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+        for kind in secrets.BASE_KINDS
+    ]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(span_list(base), 256).alias("base_sha256"),
+        span_list(F.col("spans")).alias("spans"),
+        "n_live",
+        "n_example",
+    )
