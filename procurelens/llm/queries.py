@@ -47,8 +47,9 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Credentials found in every document, counted by kind and by who else holds them."""
     found = secrets.scan(spark, read(spark, sf_dir, "documents"))
     base = F.filter("spans", lambda s: s["kind"].isin(*secrets.BASE_KINDS))
+    kinds = F.transform("spans", lambda s: s["kind"])
     counts = [
-        F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+        (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}")
         for kind in secrets.BASE_KINDS
     ]
     return found.select(
