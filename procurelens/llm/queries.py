@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelens.llm import decontaminate, quality_rules, secrets, simhash
+from procurelens.llm import decontaminate, html_text, quality_model, quality_rules, secrets, simhash
 
 
 def read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
@@ -60,3 +60,23 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
         "n_live",
         "n_example",
     )
+
+
+def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    pages = read(spark, sf_dir, "pages")
+    return pages.select("page_id", "url", html_text.extracted(F.col("html")).alias("text")).withColumn(
+        "n_chars", F.length("text").cast("bigint")
+    )
+
+
+def document_quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Chance that each document is of good quality, learnt from three quarters of the keys.
+
+    The remaining quarter is held out for measuring the model.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs, labels = read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels")
+    trees = quality_model.fitted(docs, labels.where(~held_out), "doc_id", "quality")
+    scores = quality_model.scored(docs, trees, {"doc_id": F.col("doc_id"), "held_out": held_out})
+    return scores.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
