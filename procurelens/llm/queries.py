@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelens.llm import decontaminate, html_text, quality_model, quality_rules, secrets, simhash
+from procurelens.llm import decontaminate, html_text, quality_model, quality_rules, secrets, simhash, warc
+from procurelens.sources.storage import shared_scratch
 
 
 def read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
@@ -80,3 +81,21 @@ def document_quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     trees = quality_model.fitted(docs, labels.where(~held_out), "doc_id", "quality")
     scores = quality_model.scored(docs, trees, {"doc_id": F.col("doc_id"), "held_out": held_out})
     return scores.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def page_archive_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive all web pages, read the archives back and report every record."""
+    path = shared_scratch(spark, "archives")
+    warc.write_archives(spark, read(spark, sf_dir, "pages"), path)
+
+    def page(column: str) -> Column:
+        return F.regexp_extract(column, r"<urn:page:(-?\d+)>", 1).try_cast("bigint")
+
+    return warc.read_archives(spark, path).select(
+        page("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        page("refers_to").alias("refers_to"),
+        "intact",
+    )
