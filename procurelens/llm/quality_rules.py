@@ -143,6 +143,12 @@ def apply_policy(entries: DataFrame, policy: str = "prose-1") -> DataFrame:
     return entries.withColumns({"base_failed": base, "kept": ~(base | own)})
 
 
+def passing(docs: DataFrame, policy: str = "prose-1", text: str = "text") -> DataFrame:
+    """The documents that a policy keeps, all columns unchanged."""
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col(text).alias("text"))
+    return apply_policy(ledger(rows), policy).where("kept").select("doc.*")
+
+
 def ablation(entries: DataFrame, policy: str = "prose-1") -> DataFrame:
     """Per rule of a policy: documents that fail it, and those that only it rejects.
 

@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelens.llm import decontaminate, html_text, quality_model, quality_rules, secrets, simhash, warc
+from procurelens.llm import (
+    bpe,
+    decontaminate,
+    html_text,
+    quality_model,
+    quality_rules,
+    secrets,
+    simhash,
+    warc,
+)
 from procurelens.sources.storage import shared_scratch
 
 
@@ -99,3 +110,19 @@ def page_archive_records(spark: SparkSession, sf_dir: str) -> DataFrame:
         page("refers_to").alias("refers_to"),
         "intact",
     )
+
+
+def document_tokens(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token counts and digests of every document, encoded and decoded again.
+
+    ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    ranks = bpe.read_ranks(f"{folder}/byte_bpe_multi_50k.tiktoken")
+    tokens = bpe.encode(read(spark, sf_dir, "documents"), ranks)
+    return tokens.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(bpe.decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+    )

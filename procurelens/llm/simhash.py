@@ -291,3 +291,25 @@ def near_duplicates(
         F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
         "component_id",
     )
+
+
+def representatives(
+    spark: SparkSession,
+    docs: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    words: int = 4,
+    distance: int = MOST_BITS,
+) -> DataFrame:
+    """One document of each near-duplicate class, the one with the smallest key.
+
+    Rows that repeat that key are copies too, so one of them stays.
+    """
+    classes = near_duplicates(spark, docs, key, text, words, distance)
+    first = stored(
+        spark,
+        classes.where(F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("first")).distinct(),
+        "representatives",
+    )
+    kept = docs.join(first, docs[key].eqNullSafe(first["first"]), "left_semi")
+    return kept.dropDuplicates([key])
