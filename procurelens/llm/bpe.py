@@ -38,7 +38,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from procurelens.llm.pretokens import starts
-from procurelens.llm.words import mixed, powers, text_bytes
+from procurelens.llm.words import Reading, span_hashes, text_bytes
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 6 << 20
@@ -89,10 +89,7 @@ class Block:
         self.per_text = np.diff(np.searchsorted(at, first))
         begin = head[at]
         end = np.append(begin[1:], len(data))[: len(begin)]
-        up, down = powers(max(1 << 21, 1 << len(data).bit_length()))
-        total = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(mixed(data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=total[1:])
-        hashes = mixed((total[end] - total[begin]) * down[begin])
+        hashes = span_hashes(Reading().tables()[0], data, begin, end)
         distinct, where, number, count = np.unique(
             hashes, return_index=True, return_inverse=True, return_counts=True
         )
@@ -189,9 +186,11 @@ def reassembled(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator
             )
             count, begin = np.zeros(len(bucket), np.int64), np.zeros(len(bucket), np.int64)
             pool, size, filled = [np.zeros(0, np.int64)], 0, 0
-            for part in batch.column("parts")[k].as_py() or []:
-                own = np.flatnonzero(bucket == part["bucket"])
-                values = unpacked(part["ids"])[0]
+            # Blocks of equal content have one name and send equal parts.
+            parts = {part["bucket"]: part["ids"] for part in batch.column("parts")[k].as_py() or []}
+            for which, blob in parts.items():
+                own = np.flatnonzero(bucket == which)
+                values = unpacked(blob)[0]
                 count[own] = values[: len(own)]
                 begin[own] = size + np.cumsum(count[own]) - count[own]
                 pool.append(values[len(own) :])
@@ -214,7 +213,6 @@ def encode(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text
     ids = (
         words.repartition("bucket")
         .mapInArrow(lambda rows: encoded_words(rows, ranks), "block long, bucket int, ids binary")
-        .dropDuplicates(["block", "bucket"])
         .groupBy("block")
         .agg(F.collect_list(F.struct("bucket", "ids")).alias("parts"))
     )

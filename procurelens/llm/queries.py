@@ -11,8 +11,10 @@ from procurelens.llm import (
     bpe,
     decontaminate,
     html_text,
+    pii,
     quality_model,
     quality_rules,
+    repeats,
     secrets,
     simhash,
     warc,
@@ -126,3 +128,26 @@ def document_tokens(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(bpe.decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"),
     )
+
+
+def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data found in every document, counted by kind for what the patterns find."""
+    docs = read(spark, sf_dir, "documents")
+    found = pii.personal_data(docs, pii.trained(pii.training_windows(docs)))
+    base = F.filter("spans", lambda s: s["by_pattern"])
+    kinds = F.transform(base, lambda s: s["kind"])
+    counts = [
+        (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}")
+        for kind in pii.KINDS
+    ]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(span_list(base), 256).alias("base_sha256"),
+        span_list(F.col("spans")).alias("spans"),
+    )
+
+
+def document_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every passage of 50 words or more that a document shares with another."""
+    return repeats.repeated_passages(spark, read(spark, sf_dir, "documents"))

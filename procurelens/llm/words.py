@@ -17,7 +17,7 @@ SPACES = (9, 10, 11, 12, 13, 32)
 PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 BASE = 0x9E3779B97F4A7C15
 SPREAD = np.uint64(0xD6E8FEB86659FD93)
-STEP = 1 << 21
+STEP = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -64,6 +64,21 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def span_hashes(values: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each span of ``data``, given a value per byte and ordered spans."""
+    hashes = np.empty(len(starts), np.uint64)
+    at = 0
+    while at < len(starts):
+        to = max(at + 1, int(np.searchsorted(ends, starts[at] + STEP, "right")))
+        base, size = starts[at], ends[to - 1] - starts[at]
+        up, down = powers(max(STEP, 1 << int(size - 1).bit_length()))
+        total = np.zeros(size + 1, np.uint64)
+        np.cumsum(values[data[base : base + size]] * up[:size], out=total[1:])
+        hashes[at:to] = (total[ends[at:to] - base] - total[starts[at:to] - base]) * down[starts[at:to] - base]
+        at = to
+    return mixed(hashes)
+
+
 def hashed_words(column: pa.Array, reading: Reading) -> tuple[np.ndarray, np.ndarray]:
     """A hash per word of the column, and the index of each text's first word
     (with the number of words at the end)."""
@@ -75,17 +90,7 @@ def hashed_words(column: pa.Array, reading: Reading) -> tuple[np.ndarray, np.nda
     edge[bounds] = True
     starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | edge[:-1]))
     ends = np.flatnonzero(inside[1:-1] & (~inside[2:] | edge[1:])) + 1
-    hashes = np.empty(len(starts), np.uint64)
-    at = 0
-    while at < len(starts):
-        to = max(at + 1, int(np.searchsorted(ends, starts[at] + STEP, "right")))
-        base, size = starts[at], ends[to - 1] - starts[at]
-        up, down = powers(max(STEP, 1 << int(size - 1).bit_length()))
-        total = np.zeros(size + 1, np.uint64)
-        np.cumsum(values[data[base : base + size]] * up[:size], out=total[1:])
-        hashes[at:to] = (total[ends[at:to] - base] - total[starts[at:to] - base]) * down[starts[at:to] - base]
-        at = to
-    return mixed(hashes), np.searchsorted(starts, bounds)
+    return span_hashes(values, data, starts, ends), np.searchsorted(starts, bounds)
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
