@@ -43,12 +43,12 @@ def documents_without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def document_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, n_tokens, ids, decoded_sha256): the tokens, and a digest of what they decode to."""
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
-    tokens = bpe.encode(docs, ranks)
+    tokens = bpe.encode(docs, ranks, verify=True)
     return tokens.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         "ids",
-        F.sha2(bpe.decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        "decoded_sha256",
     )
 
 

@@ -22,6 +22,7 @@ decoded and stop the job.
 from __future__ import annotations
 
 import base64
+import hashlib
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -35,13 +36,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
 from procurelens.llm.pretokens import starts
 from procurelens.llm.words import Reading, span_hashes, text_bytes
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 3 << 20
 BUCKETS = 256
 
 
@@ -176,8 +177,11 @@ def gathered(begin: np.ndarray, count: np.ndarray) -> np.ndarray:
     return np.repeat(begin - ends + count, count) + np.arange(ends[-1] if len(ends) else 0)
 
 
-def reassembled(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
-    """(key, ids) per text from the positions of its block and the joined ids."""
+def reassembled(
+    batches: Iterator[pa.RecordBatch], names: list[str], ranks: bytes | None
+) -> Iterator[pa.RecordBatch]:
+    """(key, ids) per text from the positions of its block and the joined ids; given
+    the ranks, the digest of the decoded text as well."""
     for batch in batches:
         for k in range(batch.num_rows):
             keys = batch.column("keys").slice(k, 1).flatten()
@@ -204,11 +208,21 @@ def reassembled(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator
             data = pa.LargeBinaryArray.from_buffers(
                 pa.large_binary(), len(keys), [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(ids)]
             )
-            yield pa.RecordBatch.from_arrays([keys, data.cast(pa.binary())], names)
+            columns = [keys, data.cast(pa.binary())]
+            if ranks is not None:
+                texts = (text_of(ids[a:b], ranks) for a, b in zip(bounds[:-1] // 4, bounds[1:] // 4, strict=True))
+                columns.append(pa.array([hashlib.sha256(text).hexdigest() for text in texts], pa.string()))
+            yield pa.RecordBatch.from_arrays(columns, names)
 
 
-def encode(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, ids) for every text; ``ids`` holds little-endian unsigned 32-bit integers."""
+def encode(
+    docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text", verify: bool = False
+) -> DataFrame:
+    """(key, ids) for every text; ``ids`` holds little-endian unsigned 32-bit integers.
+
+    With ``verify``, the ids are decoded again where they are put together, and
+    ``decoded_sha256`` is the digest of the bytes they stand for.
+    """
     words = docs.select(text).mapInArrow(sent_words, "block long, bucket int, words binary")
     ids = (
         words.repartition("bucket")
@@ -224,17 +238,34 @@ def encode(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text
     names = [field.name for field in fields]
     positions = docs.select(key, text).mapInArrow(lambda rows: kept_positions(rows, names), StructType(fields))
     result = StructType([docs.schema[key], StructField("ids", BinaryType())])
+    if verify:
+        result = result.add("decoded_sha256", StringType())
+    table = ranks if verify else None
     return positions.join(ids, "block", "left").mapInArrow(
-        lambda rows: reassembled(rows, result.names), result
+        lambda rows: reassembled(rows, result.names, table), result
     )
 
 
+@lru_cache(maxsize=2)
+def token_bytes(ranks: bytes) -> list[bytes]:
+    """The token-byte table: the bytes of every id."""
+    known = vocabulary(ranks)
+    table = [b""] * (max(known.values(), default=-1) + 1)
+    for token, number in known.items():
+        table[number] = token
+    return table
+
+
+def text_of(ids: np.ndarray, ranks: bytes) -> bytes:
+    """The bytes that ids stand for."""
+    return b"".join(map(token_bytes(ranks).__getitem__, ids.tolist()))
+
+
 def decoded(ids: Column, ranks: bytes) -> Column:
     """The bytes that a column of ids stands for, looked up in the token-byte table."""
 
     @pandas_udf(BinaryType())
     def decode(rows: pd.Series) -> pd.Series:
-        table = {number: token for token, number in vocabulary(ranks).items()}
-        return rows.map(lambda row: b"".join(map(table.__getitem__, np.frombuffer(row, "<u4").tolist())))
+        return rows.map(lambda row: text_of(np.frombuffer(row, "<u4"), ranks))
 
     return decode(ids)

@@ -121,12 +121,12 @@ def document_tokens(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     ranks = bpe.read_ranks(f"{folder}/byte_bpe_multi_50k.tiktoken")
-    tokens = bpe.encode(read(spark, sf_dir, "documents"), ranks)
+    tokens = bpe.encode(read(spark, sf_dir, "documents"), ranks, verify=True)
     return tokens.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        "decoded_sha256",
     )
 
 
