@@ -120,7 +120,7 @@ def _build_match_lines(t: Tables) -> DataFrame:
     over = (cum > e) | (cum > F.col("ordered_quantity"))
     priced_off = F.col("price_variance") != 0
     status = (
-        F.when(e <= 0, "missing goods receipt")
+        F.when(e == 0, "missing goods receipt")
         .when(over & priced_off, "quantity and price mismatch")
         .when(over, "quantity mismatch")
         .when(priced_off, "price mismatch")
@@ -190,67 +190,3 @@ def _build_matching_summary(t: Tables) -> DataFrame:
         .otherwise("exception")
     )
     return out.withColumn("invoice_matching_status", status)
-
-
-# Reference SQL (DuckDB): the as-of receipt sum as a correlated subquery and
-# the cumulative invoiced quantity as a row-level running window.
-THREE_WAY_MATCH_SQL_CTES = """
-match_base AS (
-    SELECT ii.*, inv.vendor_id, inv.invoice_number, inv.invoice_date, inv.invoice_received_date, inv.posting_date,
-        inv.invoice_currency, inv.invoice_total_amount, inv.invoice_status, inv.blocked_flag, inv.block_reason,
-        poi.po_id, po.po_number, po.vendor_id AS po_vendor_id, po.document_currency AS po_currency,
-        po.po_lifecycle_status, poi.po_item_number, poi.po_item_lifecycle_status, poi.ordered_quantity,
-        poi.unit_price AS po_unit_price, poi.material_id,
-        CAST(coalesce((SELECT sum(gr.accepted_quantity) FROM (SELECT DISTINCT * FROM goods_receipts) gr
-                       WHERE gr.po_item_id = ii.po_item_id AND gr.receipt_status = 'posted'
-                         AND gr.receipt_date <= inv.invoice_received_date), 0) AS DECIMAL(18,3))
-            AS eligible_posted_accepted_quantity
-    FROM invoice_items ii
-    JOIN invoices inv ON inv.invoice_id = ii.invoice_id
-    JOIN purchase_order_items poi ON poi.po_item_id = ii.po_item_id
-    JOIN purchase_orders po ON po.po_id = poi.po_id
-    WHERE inv.invoice_status <> 'cancelled'
-),
-match_cum AS (
-    SELECT *, CAST(sum(invoiced_quantity) OVER (
-            PARTITION BY po_item_id
-            ORDER BY invoice_received_date, invoice_id, invoice_item_number, invoice_item_id
-            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(18,3))
-            AS cumulative_non_cancelled_invoiced_quantity,
-        CAST(round(invoiced_unit_price - po_unit_price, 2) AS DECIMAL(18,2)) AS price_variance
-    FROM match_base
-),
-match_lines AS (
-    SELECT *,
-        CAST(cumulative_non_cancelled_invoiced_quantity - eligible_posted_accepted_quantity AS DECIMAL(18,3))
-            AS quantity_variance,
-        CAST(round(price_variance * invoiced_quantity, 2) AS DECIMAL(18,2)) AS monetary_price_variance_impact,
-        CASE WHEN eligible_posted_accepted_quantity <= 0 THEN 'missing goods receipt'
-             WHEN (cumulative_non_cancelled_invoiced_quantity > eligible_posted_accepted_quantity
-                   OR cumulative_non_cancelled_invoiced_quantity > ordered_quantity) AND price_variance <> 0
-                 THEN 'quantity and price mismatch'
-             WHEN cumulative_non_cancelled_invoiced_quantity > eligible_posted_accepted_quantity
-                   OR cumulative_non_cancelled_invoiced_quantity > ordered_quantity THEN 'quantity mismatch'
-             WHEN price_variance <> 0 THEN 'price mismatch'
-             ELSE 'matched' END AS matching_status
-    FROM match_cum
-),
-match_summary AS (
-    SELECT h.invoice_id, h.vendor_id, h.invoice_date, h.invoice_currency, h.invoice_total_amount,
-        h.invoice_status, h.blocked_flag,
-        CAST(coalesce(n, 0) AS BIGINT) AS total_item_count,
-        CAST(coalesce(m, 0) AS BIGINT) AS matched_item_count,
-        CAST(coalesce(x, 0) AS BIGINT) AS exception_item_count,
-        CASE WHEN h.invoice_status = 'cancelled' THEN 'excluded' WHEN coalesce(n, 0) = 0 THEN 'invalid'
-             WHEN coalesce(x, 0) = 0 THEN 'matched' ELSE 'exception' END AS invoice_matching_status
-    FROM invoices h LEFT JOIN (
-        SELECT invoice_id, count(*) AS n, count(*) FILTER (WHERE matching_status = 'matched') AS m,
-            count(*) FILTER (WHERE matching_status <> 'matched') AS x
-        FROM match_lines GROUP BY invoice_id) c ON c.invoice_id = h.invoice_id
-)"""
-
-INVOICE_ITEM_THREE_WAY_MATCH_SQL = f"""WITH {THREE_WAY_MATCH_SQL_CTES}
-SELECT {", ".join(THREE_WAY_MATCH_COLUMNS)} FROM match_lines"""
-
-INVOICE_MATCHING_SUMMARY_SQL = f"""WITH {THREE_WAY_MATCH_SQL_CTES}
-SELECT * FROM match_summary"""

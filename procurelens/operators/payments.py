@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from procurelens.functions.numeric import MONEY
-from procurelens.operators.matching import THREE_WAY_MATCH_SQL_CTES, invoice_matching_summary
+from procurelens.operators.matching import invoice_matching_summary
 from procurelens.sources.tables import Tables, as_tables
 
 
@@ -164,39 +164,9 @@ def payment_admission(
     )
 
 
-# Reference SQL (DuckDB) for the per-invoice payment progress.
-PAYMENT_PROGRESS_SQL_CTES = f"""{THREE_WAY_MATCH_SQL_CTES},
-paid AS (
-    SELECT invoice_id, sum(payment_amount) AS amt, count(*) AS n, max(payment_date) AS latest
-    FROM payments WHERE payment_status = 'paid' GROUP BY invoice_id
-),
-progress AS (
-    SELECT h.invoice_id, h.vendor_id, h.invoice_currency, h.invoice_total_amount, h.invoice_status, h.blocked_flag,
-        s.invoice_matching_status,
-        CAST(CASE WHEN h.invoice_status IN ('posted', 'approved') AND h.blocked_flag = 0
-                   AND s.invoice_matching_status = 'matched'
-                   AND h.invoice_total_amount - coalesce(p.amt, 0) > 0 THEN 1 ELSE 0 END AS INTEGER)
-            AS eligible_for_payment_flag,
-        CAST(coalesce(p.amt, 0) AS DECIMAL(18,2)) AS successful_paid_amount,
-        CAST(CASE WHEN s.invoice_matching_status IN ('excluded', 'invalid') THEN NULL
-                  ELSE greatest(h.invoice_total_amount - coalesce(p.amt, 0), 0) END AS DECIMAL(18,2))
-            AS outstanding_amount,
-        CAST(coalesce(p.n, 0) AS BIGINT) AS successful_payment_count,
-        p.latest AS latest_successful_payment_date,
-        CASE WHEN s.invoice_matching_status IN ('excluded', 'invalid') THEN NULL
-             WHEN coalesce(p.amt, 0) = 0 THEN 'unpaid'
-             WHEN coalesce(p.amt, 0) < h.invoice_total_amount THEN 'partially paid'
-             ELSE 'paid' END AS payment_progress_status
-    FROM invoices h LEFT JOIN match_summary s ON s.invoice_id = h.invoice_id
-    LEFT JOIN paid p ON p.invoice_id = h.invoice_id
-)"""
-
-INVOICE_PAYMENT_PROGRESS_SQL = f"""WITH {PAYMENT_PROGRESS_SQL_CTES}
-SELECT * FROM progress"""
-
+# Reference SQL (DuckDB), reading the matching summary as ``match_summary``.
 # Candidates: payments with a status date after 2026-03-31.
-PAYMENT_ADMISSION_SQL = f"""WITH {THREE_WAY_MATCH_SQL_CTES},
-opening AS (
+PAYMENT_ADMISSION_SQL = f"""WITH opening AS (
     SELECT invoice_id, sum(payment_amount) AS amt FROM payments
     WHERE payment_status_date <= DATE '2026-03-31' AND payment_status = 'paid' GROUP BY invoice_id
 ),

@@ -18,7 +18,6 @@ from procurelens.operators.fulfillment import po_lines
 from procurelens.params import DEFAULT_PARAMS, Params
 from procurelens.sources.tables import Tables, as_tables
 from procurelens.functions.numeric import mean_1dp_sql, rate_pct_sql
-from procurelens.operators.fulfillment import PO_LINES_SQL_CTES
 
 
 def due_items(t: Tables, p: Params) -> DataFrame:
@@ -176,8 +175,7 @@ def delivery_headline(source, root: str | None = None, p: Params = DEFAULT_PARAM
 _DUE_SQL = """po_lifecycle_status = 'active' AND po_item_lifecycle_status = 'active'
     AND planned_delivery_date <= DATE '2026-03-31'"""
 
-SUPPLIER_OTIF_SQL = f"""WITH {PO_LINES_SQL_CTES},
-per_vendor AS (
+SUPPLIER_OTIF_SQL = f"""WITH per_vendor AS (
     SELECT vendor_id, count(*) AS n,
         count(*) FILTER (WHERE delivery_performance_status = 'on time in full') AS otif,
         count(*) FILTER (WHERE delivery_performance_status = 'late in full') AS late,
@@ -221,7 +219,7 @@ SELECT p.vendor_id, m.vendor_name, CAST(n AS BIGINT) AS posted_receipt_event_cou
     {mean_1dp_sql("late_days", "late_n")} AS average_late_receipt_delay_days
 FROM per_vendor p LEFT JOIN vendor_master m ON m.vendor_id = p.vendor_id"""
 
-DELIVERY_HEADLINE_SQL = f"""WITH {PO_LINES_SQL_CTES}, {_EVENTS_SQL},
+DELIVERY_HEADLINE_SQL = f"""WITH {_EVENTS_SQL},
 items AS (
     SELECT count(*) AS n, count(*) FILTER (WHERE delivery_performance_status = 'on time in full') AS otif
     FROM po_lines WHERE {_DUE_SQL}

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from procurelens.functions.numeric import MONEY
 from procurelens.functions.predicates import backlog_item, committed, due_item, valid_invoice
-from procurelens.operators.fulfillment import PO_LINES_SQL_CTES, po_lines
-from procurelens.operators.matching import THREE_WAY_MATCH_SQL_CTES, three_way_match_lines
-from procurelens.operators.payments import PAYMENT_PROGRESS_SQL_CTES, invoice_payment_progress
+from procurelens.operators.fulfillment import po_lines
+from procurelens.operators.matching import three_way_match_lines
+from procurelens.operators.payments import invoice_payment_progress
 from procurelens.operators.readiness import (
     ACTION_REGISTER_SQL_CTE,
     PHASE_WORKLOAD_SQL,
@@ -310,8 +310,7 @@ def build_extracts(source, root: str | None = None, p: Params = DEFAULT_PARAMS)
 
 
 # Reference SQL (DuckDB) for the extracts, with the default dates.
-EXTRACT_PROCUREMENT_ITEMS_SQL = f"""WITH {PO_LINES_SQL_CTES},
-x AS (
+EXTRACT_PROCUREMENT_ITEMS_SQL = f"""WITH x AS (
     SELECT l.*, v.vendor_name, v.preferred_vendor_flag, m.material_name, m.material_group_id, m.base_unit_of_measure,
         coalesce(l.po_lifecycle_status = 'active' AND l.po_item_lifecycle_status = 'active'
                  AND l.planned_delivery_date <= DATE '2026-03-31', false) AS due,
@@ -336,8 +335,7 @@ SELECT DATE '2026-03-31' AS reporting_date, po_id, po_number, po_item_id, po_ite
     CASE WHEN backlog THEN age END AS backlog_age_days
 FROM x"""
 
-EXTRACT_INVOICE_MATCHING_SQL = f"""WITH {THREE_WAY_MATCH_SQL_CTES}
-SELECT invoice_id, invoice_number, invoice_item_id, invoice_item_number, invoice_date, invoice_received_date,
+EXTRACT_INVOICE_MATCHING_SQL = f"""SELECT invoice_id, invoice_number, invoice_item_id, invoice_item_number, invoice_date, invoice_received_date,
     posting_date, invoice_currency, po_currency, invoice_status, blocked_flag, block_reason, l.vendor_id,
     v.vendor_name, po_id, po_number, po_item_id, po_item_number, l.material_id, m.material_name, ordered_quantity,
     eligible_posted_accepted_quantity, invoiced_quantity, invoiced_amount, po_unit_price, invoiced_unit_price,
@@ -346,8 +344,7 @@ SELECT invoice_id, invoice_number, invoice_item_id, invoice_item_number, invoice
 FROM match_lines l LEFT JOIN vendor_master v ON v.vendor_id = l.vendor_id
 LEFT JOIN materials m ON m.material_id = l.material_id"""
 
-EXTRACT_PAYMENT_PROGRESS_SQL = f"""WITH {PAYMENT_PROGRESS_SQL_CTES}
-SELECT p.invoice_id, h.invoice_number, h.invoice_date, h.invoice_received_date, h.posting_date, p.vendor_id,
+EXTRACT_PAYMENT_PROGRESS_SQL = f"""SELECT p.invoice_id, h.invoice_number, h.invoice_date, h.invoice_received_date, h.posting_date, p.vendor_id,
     v.vendor_name, p.invoice_currency, p.invoice_total_amount, p.invoice_status, p.blocked_flag, h.block_reason,
     p.invoice_matching_status, p.eligible_for_payment_flag, p.successful_paid_amount, p.outstanding_amount,
     p.payment_progress_status,

@@ -12,13 +12,11 @@ from pyspark.sql import functions as F
 from procurelens.functions.numeric import MONEY, count_where, rate_pct, rate_pct_sql
 from procurelens.functions.predicates import blocked_invoice, valid_invoice
 from procurelens.operators.matching import (
-    THREE_WAY_MATCH_SQL_CTES,
     invoice_matching_summary,
     three_way_match_lines,
 )
 from procurelens.operators.payments import (
     INVOICE_PAYMENT_COLUMNS,
-    PAYMENT_PROGRESS_SQL_CTES,
     invoice_payment_progress,
 )
 from procurelens.operators.ranking import sequence_within
@@ -299,14 +297,12 @@ __all__ = [
 _VALID_SQL = """invoice_status IN ('posted', 'approved')
     AND invoice_matching_status NOT IN ('excluded', 'invalid')"""
 
-BLOCKED_INVOICES_BY_CURRENCY_SQL = f"""WITH {THREE_WAY_MATCH_SQL_CTES}
-SELECT invoice_currency, CAST(count(*) AS BIGINT) AS blocked_invoice_count,
+BLOCKED_INVOICES_BY_CURRENCY_SQL = f"""SELECT invoice_currency, CAST(count(*) AS BIGINT) AS blocked_invoice_count,
     CAST(sum(invoice_total_amount) AS DECIMAL(18,2)) AS blocked_invoice_amount
 FROM match_summary WHERE blocked_flag = 1 AND invoice_matching_status IN ('matched', 'exception')
 GROUP BY invoice_currency"""
 
-MATCHING_EXCEPTIONS_SQL = f"""WITH {THREE_WAY_MATCH_SQL_CTES}
-SELECT invoice_currency, invoice_id, invoice_number, invoice_item_id, l.vendor_id, v.vendor_name, po_number,
+MATCHING_EXCEPTIONS_SQL = f"""SELECT invoice_currency, invoice_id, invoice_number, invoice_item_id, l.vendor_id, v.vendor_name, po_number,
     po_item_id, m.material_name, invoiced_quantity, eligible_posted_accepted_quantity, quantity_variance,
     po_unit_price, invoiced_unit_price, price_variance, monetary_price_variance_impact, matching_status,
     block_reason
@@ -314,8 +310,7 @@ FROM match_lines l LEFT JOIN vendor_master v ON v.vendor_id = l.vendor_id
 LEFT JOIN materials m ON m.material_id = l.material_id
 WHERE matching_status <> 'matched'"""
 
-MATCHING_HEADLINE_SQL = f"""WITH {THREE_WAY_MATCH_SQL_CTES},
-l AS (SELECT count(*) AS n, count(*) FILTER (WHERE matching_status = 'matched') AS m FROM match_lines),
+MATCHING_HEADLINE_SQL = f"""WITH l AS (SELECT count(*) AS n, count(*) FILTER (WHERE matching_status = 'matched') AS m FROM match_lines),
 b AS (SELECT count(*) AS n FROM match_summary
       WHERE blocked_flag = 1 AND invoice_matching_status IN ('matched', 'exception'))
 SELECT CAST(l.n AS BIGINT) AS eligible_invoice_item_count, CAST(l.m AS BIGINT) AS matched_item_count,
@@ -323,8 +318,7 @@ SELECT CAST(l.n AS BIGINT) AS eligible_invoice_item_count, CAST(l.m AS BIGINT) A
     CAST(b.n AS BIGINT) AS blocked_invoice_count
 FROM l, b"""
 
-PAYMENT_PROGRESS_BY_CURRENCY_SQL = f"""WITH {PAYMENT_PROGRESS_SQL_CTES}
-SELECT invoice_currency, CAST(count(*) AS BIGINT) AS valid_invoice_count,
+PAYMENT_PROGRESS_BY_CURRENCY_SQL = f"""SELECT invoice_currency, CAST(count(*) AS BIGINT) AS valid_invoice_count,
     CAST(count(*) FILTER (WHERE payment_progress_status = 'paid') AS BIGINT) AS fully_paid_invoice_count,
     CAST(count(*) FILTER (WHERE payment_progress_status = 'partially paid') AS BIGINT)
         AS partially_paid_invoice_count,
@@ -337,16 +331,14 @@ SELECT invoice_currency, CAST(count(*) AS BIGINT) AS valid_invoice_count,
     CAST(sum(successful_payment_count) AS BIGINT) AS successful_payment_count
 FROM progress WHERE {_VALID_SQL} GROUP BY invoice_currency"""
 
-OUTSTANDING_INVOICE_RANKING_SQL = f"""WITH {PAYMENT_PROGRESS_SQL_CTES}
-SELECT invoice_currency, invoice_id, p.vendor_id, v.vendor_name, invoice_total_amount, successful_paid_amount,
+OUTSTANDING_INVOICE_RANKING_SQL = f"""SELECT invoice_currency, invoice_id, p.vendor_id, v.vendor_name, invoice_total_amount, successful_paid_amount,
     outstanding_amount, payment_progress_status, invoice_matching_status, blocked_flag,
     eligible_for_payment_flag, successful_payment_count, latest_successful_payment_date,
     CAST(row_number() OVER (PARTITION BY invoice_currency ORDER BY outstanding_amount DESC, invoice_id)
          AS BIGINT) AS currency_outstanding_rank
 FROM progress p LEFT JOIN vendor_master v ON v.vendor_id = p.vendor_id WHERE {_VALID_SQL}"""
 
-PAYMENT_HEADLINE_SQL = f"""WITH {PAYMENT_PROGRESS_SQL_CTES},
-g AS (
+PAYMENT_HEADLINE_SQL = f"""WITH g AS (
     SELECT count(*) AS n, count(*) FILTER (WHERE payment_progress_status = 'paid') AS paid,
         sum(CASE WHEN invoice_currency = 'TRY' THEN outstanding_amount ELSE 0 END) AS try_o,
         sum(CASE WHEN invoice_currency = 'EUR' THEN outstanding_amount ELSE 0 END) AS eur_o
@@ -357,15 +349,13 @@ SELECT CAST(n AS BIGINT) AS valid_invoice_count, CAST(paid AS BIGINT) AS fully_p
     CAST(try_o AS DECIMAL(18,2)) AS try_outstanding_amount, CAST(eur_o AS DECIMAL(18,2)) AS eur_outstanding_amount
 FROM g"""
 
-OUTSTANDING_BY_CURRENCY_ALL_INVOICES_SQL = f"""WITH {PAYMENT_PROGRESS_SQL_CTES}
-SELECT invoice_currency, CAST(count(*) AS BIGINT) AS invoice_count,
+OUTSTANDING_BY_CURRENCY_ALL_INVOICES_SQL = f"""SELECT invoice_currency, CAST(count(*) AS BIGINT) AS invoice_count,
     CAST(sum(invoice_total_amount) AS DECIMAL(18,2)) AS invoice_amount,
     CAST(sum(successful_paid_amount) AS DECIMAL(18,2)) AS successful_paid_amount,
     CAST(sum(outstanding_amount) AS DECIMAL(18,2)) AS outstanding_amount
 FROM progress WHERE outstanding_amount IS NOT NULL GROUP BY invoice_currency"""
 
-OUTSTANDING_AGING_BY_CURRENCY_SQL = f"""WITH {PAYMENT_PROGRESS_SQL_CTES},
-aged AS (
+OUTSTANDING_AGING_BY_CURRENCY_SQL = f"""WITH aged AS (
     SELECT p.invoice_currency, p.outstanding_amount,
         date_diff('day', h.invoice_received_date, DATE '2026-03-31') AS age
     FROM (SELECT * FROM progress WHERE {_VALID_SQL}) p JOIN invoices h ON h.invoice_id = p.invoice_id
@@ -379,8 +369,7 @@ SELECT invoice_currency,
     CAST(count(*) AS BIGINT) AS invoice_count, CAST(sum(outstanding_amount) AS DECIMAL(18,2)) AS outstanding_amount
 FROM aged GROUP BY 1, 2, 3"""
 
-PRICE_VARIANCE_BY_VENDOR_SQL = f"""WITH {THREE_WAY_MATCH_SQL_CTES}
-SELECT vendor_id, invoice_currency, CAST(count(*) AS BIGINT) AS line_count,
+PRICE_VARIANCE_BY_VENDOR_SQL = f"""SELECT vendor_id, invoice_currency, CAST(count(*) AS BIGINT) AS line_count,
     CAST(count(*) FILTER (WHERE price_variance <> 0) AS BIGINT) AS price_variance_line_count,
     CAST(sum(monetary_price_variance_impact) AS DECIMAL(18,2)) AS price_variance_impact
 FROM match_lines GROUP BY vendor_id, invoice_currency"""

@@ -15,9 +15,9 @@ from procurelens.functions.numeric import MONEY, count_where, mean_1dp, mean_1dp
 from procurelens.functions.predicates import due_item
 from procurelens.operators.audits import purchasing_group_fit_flags, vendor_material_fit_flags
 from procurelens.operators.constraints import union_all
-from procurelens.operators.fulfillment import PO_LINES_SQL_CTES, po_fulfillment, po_lines
+from procurelens.operators.fulfillment import po_fulfillment, po_lines
 from procurelens.operators.matching import invoice_matching_summary, three_way_match_lines
-from procurelens.operators.payments import PAYMENT_PROGRESS_SQL_CTES, invoice_payment_progress
+from procurelens.operators.payments import invoice_payment_progress
 from procurelens.params import DEFAULT_PARAMS, DEFAULT_POLICY, Params, Policy
 from procurelens.plans.commitment import committed_items
 from procurelens.plans.delivery import receipt_events
@@ -366,7 +366,7 @@ PR_TO_PO_CONVERSION_TIME_SQL = f"""WITH {_LINKED_SQL}
 SELECT po_item_id, pr_item_id, po_id, CAST(date_diff('day', approval_date, po_created_date) AS INTEGER) AS conversion_days
 FROM linked"""
 
-PURCHASING_GROUP_EFFICIENCY_SQL = f"""WITH {PO_LINES_SQL_CTES}, {_LINKED_SQL},
+PURCHASING_GROUP_EFFICIENCY_SQL = f"""WITH {_LINKED_SQL},
 po_status AS (
     SELECT h.po_id, h.purchasing_group_id,
         CASE WHEN h.po_lifecycle_status IS DISTINCT FROM 'active' OR coalesce(c.a, 0) = 0 THEN NULL
@@ -389,8 +389,7 @@ SELECT s.purchasing_group_id, CAST(count(*) AS BIGINT) AS po_count,
 FROM po_status s LEFT JOIN days d ON d.purchasing_group_id = s.purchasing_group_id
 GROUP BY s.purchasing_group_id"""
 
-LATE_RATE_BY_MATERIAL_GROUP_SQL = f"""WITH {PO_LINES_SQL_CTES}
-SELECT m.material_group_id, CAST(count(*) AS BIGINT) AS due_item_count,
+LATE_RATE_BY_MATERIAL_GROUP_SQL = f"""SELECT m.material_group_id, CAST(count(*) AS BIGINT) AS due_item_count,
     CAST(count(*) FILTER (WHERE delivery_performance_status IN ('late in full', 'not fulfilled')) AS BIGINT)
         AS late_item_count,
     {rate_pct_sql("count(*) FILTER (WHERE delivery_performance_status IN ('late in full', 'not fulfilled'))", "count(*)")}
@@ -406,8 +405,7 @@ SELECT vendor_id, CAST(count(*) AS BIGINT) AS posted_invoice_count,
 FROM invoices WHERE posting_date IS NOT NULL AND invoice_status <> 'cancelled'
 GROUP BY vendor_id"""
 
-DAYS_TO_PAYMENT_SQL = f"""WITH {PAYMENT_PROGRESS_SQL_CTES}
-SELECT p.invoice_id, p.vendor_id, p.invoice_currency,
+DAYS_TO_PAYMENT_SQL = f"""SELECT p.invoice_id, p.vendor_id, p.invoice_currency,
     CAST(date_diff('day', h.invoice_received_date, p.latest_successful_payment_date) AS INTEGER) AS days_to_payment
 FROM progress p JOIN invoices h ON h.invoice_id = p.invoice_id
 WHERE p.payment_progress_status = 'paid'"""

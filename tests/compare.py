@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 import math
+import os
 from datetime import date, datetime
 from decimal import Decimal
 
 import duckdb
 
 from procurelens.sources.schemas import TABLE_NAMES
+from tests.base_rows import relations
 
 
 def duck_connection(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for name in TABLE_NAMES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+        pattern = f"{folder}/{name}.parquet"
+        pattern += "/*.parquet" if os.path.isdir(pattern) else ""
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{pattern}')")
+    for name, rows in relations(folder).items():
+        con.register(name, rows)
     return con
 
 
