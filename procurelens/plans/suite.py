@@ -169,7 +169,7 @@ def dashboard_extract_export(
     rows_per_file: int = 1_000_000,
 ) -> DataFrame:
     """Build the six extracts, check them, and write them as CSV with a
-    manifest (extract_name, row_count, sha256).
+    manifest (extract_name, row_count, sha256, published).
 
     The files are always staged in a new version folder with their manifest;
     they are published (appended to the target's publication log) only when
@@ -219,13 +219,16 @@ def dashboard_extract_export(
             location,
             extract_order(spec.name),
             row_counts.get(spec.name, 0),
-            spec.money,
+            (*spec.money, *[c for c in spec.columns if c.endswith("unit_price")]),
             spec.percent,
             rows_per_file,
         )
         manifest.append((spec.name, row_counts.get(spec.name, 0), extract_digest(spark, location)))
         locations[spec.name] = location
-    manifest_df = spark.createDataFrame(manifest, "extract_name string, row_count bigint, sha256 string")
+    manifest_df = spark.createDataFrame(
+        [(*row, problems == 0) for row in manifest],
+        "extract_name string, row_count bigint, sha256 string, published boolean",
+    )
     manifest_df.coalesce(1).write.parquet(f"{folder}/_manifest.parquet")
     if problems == 0:
         publish(spark, target, version, locations)

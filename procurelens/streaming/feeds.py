@@ -1,25 +1,24 @@
 """Structured Streaming jobs over the receipt and payment feeds.
 
-Both read their feed as a file stream in arrival (``entered_at``) order,
-drop re-delivered rows with a watermark-bounded de-duplication, keep running
-aggregates in the state store, and write every micro-batch's changed groups
-to a folder of its own, committed by an append to a commit log.  A replayed
-batch that is already committed is skipped, so a restart from the checkpoint
-never counts a row twice.  The current table is the newest row per key
-across the committed batches.
-
-Late rows (receipts keyed long after their receipt date) are not late in
-``entered_at`` terms, so they are never dropped.  A row is dropped only when
-it arrives more than ``watermark`` behind the newest ``entered_at`` of an
-earlier trigger, which in a feed delivered in ``entered_at`` order happens
-only to re-sent copies of rows already counted.
+A batch first drops what it has seen before: rows that repeat an ID inside the
+batch, and rows accepted in an earlier one.  A re-sent copy carries the
+``entered_at`` of the original, so only the accepted IDs of the days present in
+the batch are read.  Nothing is dropped for being late, however long a delivery
+was held up.
+
+The remaining rows are summed per item or invoice and written as changes, and an
+append to the commit log makes them count.  The current totals are the sum of
+all committed changes.  A batch that is replayed after a restart is skipped if
+committed, and what a crashed attempt wrote is never read.  ``compact`` replaces
+the changes of all batches so far by their sum.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelens.functions.numeric import MONEY, QUANTITY
@@ -28,62 +27,96 @@ from procurelens.sources.schemas import TABLES
 from procurelens.sources.storage import readable
 from procurelens.sources.tables import Tables
 
-BATCH_COLUMN = "batch_id"
+COMMITTED, ACCEPTED, CHANGES = "_committed", "accepted", "changes"
+LOG_SCHEMA = "batch_id long, attempt string, compacted boolean"
 
 
-COMMITTED = "_committed"
+def _log(spark: SparkSession, output: str) -> DataFrame:
+    path = f"{output}/{COMMITTED}"
+    if not readable(spark, path):
+        return spark.createDataFrame([], LOG_SCHEMA)
+    return spark.read.schema(LOG_SCHEMA).parquet(path)
 
 
-def _committed(spark: SparkSession, output: str) -> DataFrame | None:
-    path = f"{output}/{COMMITTED}"
-    return spark.read.parquet(path) if readable(spark, path) else None
+def _commit(spark: SparkSession, output: str, batch_id: int, attempt: str, compacted: bool) -> None:
+    row = spark.createDataFrame([(batch_id, attempt, compacted)], LOG_SCHEMA)
+    row.coalesce(1).write.mode("append").parquet(f"{output}/{COMMITTED}")
+
 
+def _unseen(rows: DataFrame, output: str, key: str) -> DataFrame:
+    """The rows whose ID no committed batch has accepted."""
+    spark, path = rows.sparkSession, f"{output}/{ACCEPTED}"
+    if not readable(spark, path):
+        return rows
+    days = [r.entered_on for r in rows.select("entered_on").distinct().collect()]
+    known = spark.read.parquet(path).where(F.col("entered_on").isin(days))
+    committed = known.join(_log(spark, output).select("attempt"), "attempt", "left_semi")
+    return rows.join(committed.select("entered_on", key), ["entered_on", key], "left_anti")
 
-def _batch_writer(output: str):
-    """Write each micro-batch once: into its own attempt folder, then commit
-    it by appending (batch ID, folder) to the commit log.  A replayed batch
-    that is already committed is skipped; a crashed attempt is never read."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+def _take_batch(output: str, key: str, group: str, totals: dict[str, Column]) -> Callable[[DataFrame, int], None]:
+    def take(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        log = _committed(spark, output)
-        if log is not None and log.filter(F.col(BATCH_COLUMN) == batch_id).limit(1).count() > 0:
+        if _log(spark, output).where((F.col("batch_id") == batch_id) & ~F.col("compacted")).limit(1).count():
             return
         attempt = uuid.uuid4().hex
-        batch.write.parquet(f"{output}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={attempt}")
-        spark.createDataFrame([(batch_id, attempt)], f"{BATCH_COLUMN} long, {ATTEMPT_COLUMN} string").coalesce(
-            1
-        ).write.mode("append").parquet(f"{output}/{COMMITTED}")
+        rows = batch.dropDuplicates([key]).withColumn("entered_on", F.to_date("entered_at"))
+        place = f"{output}/{ACCEPTED}/attempt={attempt}"
+        _unseen(rows, output, key).write.partitionBy("entered_on").parquet(place)
+        if readable(spark, place):
+            fresh = spark.read.parquet(place)
+            changes = fresh.groupBy(group).agg(*[total.alias(name) for name, total in totals.items()])
+            changes.write.parquet(f"{output}/{CHANGES}/attempt={attempt}")
+        _commit(spark, output, batch_id, attempt, False)
+
+    return take
+
+
+def _changes(spark: SparkSession, output: str) -> DataFrame:
+    """The committed changes: the newest compaction and all batches after it."""
+    log = _log(spark, output)
+    last = log.where("compacted").orderBy(F.desc("batch_id")).first()
+    if last is not None:
+        later = (F.col("batch_id") > last.batch_id) & ~F.col("compacted")
+        log = log.where(later | (F.col("attempt") == last.attempt))
+    if not readable(spark, f"{output}/{CHANGES}"):
+        raise FileNotFoundError(f"no committed batch under {output}")
+    return spark.read.parquet(f"{output}/{CHANGES}").join(log.select("attempt"), "attempt", "left_semi").drop("attempt")
 
-    return write
 
+def current_totals(spark: SparkSession, output: str, group: str) -> DataFrame:
+    """The sum of all committed changes per ``group``; dates take their latest."""
+    changes = _changes(spark, output)
+    return changes.groupBy(group).agg(
+        *[(F.max if kind == "date" else F.sum)(name).alias(name) for name, kind in changes.dtypes if name != group]
+    )
 
-ATTEMPT_COLUMN = "attempt"
 
+def compact(spark: SparkSession, output: str, group: str) -> None:
+    """Replace the changes of all committed batches by their sum.  Run it between
+    triggers; the replaced files stay until the folder's owner removes them."""
+    newest = _log(spark, output).agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return
+    attempt = uuid.uuid4().hex
+    types = dict(_changes(spark, output).dtypes)
+    totals = current_totals(spark, output, group)
+    totals.select(*[F.col(c).cast(types[c]) for c in totals.columns]).write.parquet(
+        f"{output}/{CHANGES}/attempt={attempt}"
+    )
+    _commit(spark, output, newest, attempt, True)
 
-def newest_per_key(output: str, spark: SparkSession, key: str) -> DataFrame:
-    """The newest row per ``key`` across all committed batches under ``output``.
 
-    Every attempt folder is read at once (batch and attempt come from the
-    folder names) and only committed attempts are kept with a semi join, so
-    nothing about the batches is gathered on the driver."""
-    log = _committed(spark, output)
-    if log is None:
-        raise FileNotFoundError(f"no committed batch under {output}")
-    written = spark.read.option("basePath", output).parquet(f"{output}/{BATCH_COLUMN}=*/{ATTEMPT_COLUMN}=*")
-    committed = log.select(F.col(BATCH_COLUMN).cast("long"), ATTEMPT_COLUMN).dropDuplicates([BATCH_COLUMN])
-    rows = written.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("long")).join(
-        committed, [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi"
-    )
-    newest = rows.groupBy(key).agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
-    return rows.join(newest, [key, BATCH_COLUMN], "inner").drop(BATCH_COLUMN, ATTEMPT_COLUMN)
+def _start(
+    rows: DataFrame, checkpoint: str, take: Callable[[DataFrame, int], None], available_now: bool
+):
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(take)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def _stream(spark: SparkSession, feed: str, table: str, max_files: int | None) -> DataFrame:
-    """The feed as a file stream.  By default a trigger takes every file that
-    has arrived, so the watermark only moves between deliveries and rows of
-    one delivery are never compared with a watermark raised by their own
-    delivery."""
+    """The feed as a file stream; by default a trigger takes every file that has arrived."""
     reader = spark.readStream.schema(TABLES[table].schema)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -95,41 +128,34 @@ def run_receipt_totals_stream(
     feed: str,
     checkpoint: str,
     output: str,
-    watermark: str = "7 days",
     max_files: int | None = None,
     available_now: bool = True,
 ):
     """Start the receipt-totals stream; returns the StreamingQuery.
 
-    State per PO item: received (not reversed), accepted and rejected
-    (posted), and under-review quantities.  Re-delivered receipts are
-    dropped by receipt ID within the watermark."""
-    receipts = (
-        _stream(spark, feed, "goods_receipts", max_files)
-        .withWatermark("entered_at", watermark)
-        .dropDuplicatesWithinWatermark(["goods_receipt_id"])
-    )
+    Per PO item: received (not reversed), accepted and rejected (posted), and
+    under-review quantities."""
     status = F.col("receipt_status")
-    posted = status == "posted"
-    zero = F.lit(0)
-    totals = receipts.groupBy("po_item_id").agg(
-        F.sum(F.when(status != "reversed", F.col("received_quantity")).otherwise(zero)).alias("received"),
-        F.sum(F.when(posted, F.col("accepted_quantity")).otherwise(zero)).alias("accepted"),
-        F.sum(F.when(posted, F.col("rejected_quantity")).otherwise(zero)).alias("rejected"),
-        F.sum(F.when(status == "under review", F.col("received_quantity")).otherwise(zero)).alias("under_review"),
-    )
-    writer = (
-        totals.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_batch_writer(output))
+
+    def total(condition: Column, quantity: str) -> Column:
+        return F.sum(F.when(condition, F.col(quantity)).otherwise(F.lit(0))).cast("decimal(38,3)")
+
+    totals = {
+        "received": total(status != "reversed", "received_quantity"),
+        "accepted": total(status == "posted", "accepted_quantity"),
+        "rejected": total(status == "posted", "rejected_quantity"),
+        "under_review": total(status == "under review", "received_quantity"),
+    }
+    rows = _stream(spark, feed, "goods_receipts", max_files).select(
+        "goods_receipt_id", "po_item_id", "receipt_status", "received_quantity", "accepted_quantity",
+        "rejected_quantity", "entered_at",
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(rows, checkpoint, _take_batch(output, "goods_receipt_id", "po_item_id", totals), available_now)
 
 
 def receipt_fulfillment_table(t: Tables, output: str) -> DataFrame:
     """po_item_fulfillment columns from the stream's current totals."""
-    totals = newest_per_key(output, t.spark, "po_item_id")
+    totals = current_totals(t.spark, output, "po_item_id")
     items = t.purchase_order_items.select(
         "po_item_id", "po_id", "po_item_number", "po_item_lifecycle_status", "ordered_quantity"
     )
@@ -165,38 +191,28 @@ def run_payment_totals_stream(
     feed: str,
     checkpoint: str,
     output: str,
-    watermark: str = "7 days",
     max_files: int | None = None,
     available_now: bool = True,
 ):
     """Start the successful-payment stream; returns the StreamingQuery.
 
-    State per invoice: sum and count of 'paid' payments and their latest
-    payment date.  Re-delivered payments are dropped by payment ID within the
-    watermark."""
-    payments = (
+    Per invoice: sum and count of 'paid' payments and their latest payment date."""
+    totals = {
+        "paid": F.sum("payment_amount").cast("decimal(38,2)"),
+        "n": F.count(F.lit(1)),
+        "latest": F.max("payment_date"),
+    }
+    rows = (
         _stream(spark, feed, "payments", max_files)
-        .withWatermark("entered_at", watermark)
-        .dropDuplicatesWithinWatermark(["payment_id"])
-        .filter(F.col("payment_status") == "paid")
-    )
-    totals = payments.groupBy("invoice_id").agg(
-        F.sum("payment_amount").alias("paid"),
-        F.count(F.lit(1)).alias("n"),
-        F.max("payment_date").alias("latest"),
-    )
-    writer = (
-        totals.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_batch_writer(output))
+        .where("payment_status = 'paid'")
+        .select("payment_id", "invoice_id", "payment_amount", "payment_date", "entered_at")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(rows, checkpoint, _take_batch(output, "payment_id", "invoice_id", totals), available_now)
 
 
 def payment_progress_table(spark: SparkSession, output: str) -> DataFrame:
     """Current successful payment totals per invoice from the stream's output."""
-    totals = newest_per_key(output, spark, "invoice_id")
+    totals = current_totals(spark, output, "invoice_id")
     return totals.select(
         "invoice_id",
         F.col("paid").cast(MONEY).alias("successful_paid_amount"),

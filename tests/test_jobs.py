@@ -16,6 +16,7 @@ from procurelens.sources.schemas import TABLES
 from procurelens.sources.snapshot import TargetExists, published_snapshot, validated_snapshot_load
 from procurelens.sources.tables import Tables
 from procurelens.streaming.feeds import (
+    compact,
     payment_progress_table,
     receipt_fulfillment_table,
     run_payment_totals_stream,
@@ -121,14 +122,14 @@ def test_dashboard_export_is_repeatable_and_splits_large_extracts(spark, scenari
     two = {r.extract_name: r.sha256 for r in dashboard_extract_export(scenario_tables(spark), target=fresh()).collect()}
     assert one == two
     target = fresh()
-    dashboard_extract_export(scenario_tables(spark), target=target, rows_per_file=4)
+    split = dashboard_extract_export(scenario_tables(spark), target=target, rows_per_file=4).collect()
+    assert {r.extract_name: r.sha256 for r in split} == one and all(r.published for r in split)
     location = {r.item: r.location for r in spark.read.parquet(f"{target}/_publications").collect()}["procurement_items"]
     parts = sorted(f for f in os.listdir(location) if f.endswith(".csv"))
     assert len(parts) >= 2
-    ids = []
-    for part in parts:
-        rows = open(os.path.join(location, part), encoding="utf-8").read().strip().split("\n")[1:]
-        ids += [r.split(",")[3] for r in rows]
+    data = b"".join(open(os.path.join(location, part), "rb").read() for part in parts)
+    assert hashlib.sha256(data).hexdigest() == one["procurement_items"]
+    ids = [row.split(",")[3] for row in data.decode().strip().split("\n")[1:]]
     assert len(ids) == 14 and ids[0] == "POI-008" and ids[-1] == "POI-013"
 
 
@@ -138,7 +139,7 @@ def test_export_with_a_foreign_currency_is_not_published(spark):
 
     target = fresh()
     manifest = dashboard_extract_export(scenario_tables(spark, usd), target=target).collect()
-    assert len(manifest) == 6
+    assert len(manifest) == 6 and not any(r.published for r in manifest)
     assert not os.path.exists(f"{target}/_publications")
     findings = spark.read.parquet(next(iter(sorted(os.scandir(f"{target}/versions"), key=lambda e: e.name))).path + "/_findings.parquet")
     assert findings.filter(F.col("check") == "currency").count() == 1
@@ -204,3 +205,40 @@ def test_payment_stream_matches_the_batch_totals(spark, scenario):
     batch = successful_payments(payments)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     assert streamed.first().successful_paid_amount == Decimal("2770.20")
+
+
+def payments_entered(spark, rows):
+    """Made-up payments: (payment_id, invoice_id, amount, days after 2026-01-01 when entered)."""
+    columns = {f.name: f.dataType.simpleString() for f in TABLES["payments"].schema.fields}
+    filled = spark.createDataFrame(rows, "payment_id string, invoice_id string, amount int, days int")
+    values = {
+        "payment_id": "payment_id",
+        "invoice_id": "invoice_id",
+        "payment_amount": "amount",
+        "payment_status": "'paid'",
+        "entered_at": "timestamp'2026-01-01' + make_interval(0, 0, 0, days)",
+    }
+    return filled.selectExpr(*[f"CAST({values.get(c, 'NULL')} AS {kind}) AS {c}" for c, kind in columns.items()])
+
+
+def test_payments_count_however_late_they_arrive(spark):
+    base = fresh()
+    feed, checkpoint, output = f"{base}/feed", f"{base}/checkpoint", f"{base}/output"
+    deliveries = [
+        [("P1", "I1", 10, 200), ("P2", "I1", 20, 200)],
+        [("P3", "I1", 5, 185), ("P4", "I2", 7, 0)],
+        [("P1", "I1", 10, 200), ("P3", "I1", 5, 185), ("P3", "I1", 5, 185)],
+    ]
+
+    def totals():
+        return {r.invoice_id: (int(r.successful_paid_amount), r.successful_payment_count) for r in payment_progress_table(spark, output).collect()}
+
+    for number, rows in enumerate(deliveries):
+        payments_entered(spark, rows).write.parquet(f"{feed}/slice={number}")
+        run_payment_totals_stream(spark, f"{feed}/slice=*", checkpoint, output).awaitTermination()
+    assert totals() == {"I1": (35, 3), "I2": (7, 1)}
+    compact(spark, output, "invoice_id")
+    assert totals() == {"I1": (35, 3), "I2": (7, 1)}
+    payments_entered(spark, [("P5", "I2", 1, 3), ("P4", "I2", 7, 0)]).write.parquet(f"{feed}/slice=9")
+    run_payment_totals_stream(spark, f"{feed}/slice=*", checkpoint, output).awaitTermination()
+    assert totals() == {"I1": (35, 3), "I2": (8, 2)}
