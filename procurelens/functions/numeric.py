@@ -14,17 +14,19 @@ from pyspark.sql.types import DecimalType
 
 MONEY = DecimalType(18, 2)
 QUANTITY = DecimalType(18, 3)
+# Sums of cents over any number of rows, with room for a factor of 2,000.
+WHOLE = DecimalType(30, 0)
 
 
 def _floor_div(a: Column, b: Column) -> Column:
-    """Floor of a / b for a >= 0 and b > 0, exact for 64-bit integers."""
-    return ((a - F.pmod(a, b)) / b).cast("long")
+    """Floor of a / b for a >= 0 and b > 0, exact for decimals of up to 38 digits."""
+    return F.call_function("div", a, F.when(b > 0, b))
 
 
 def rate_pct(numerator: Column, denominator: Column) -> Column:
     """round(100 * n / d, 1) half up as a double; null when d is 0 or null."""
-    n = numerator.cast("long")
-    d = denominator.cast("long")
+    n = numerator.cast(WHOLE)
+    d = denominator.cast(WHOLE)
     tenths = _floor_div(n * 2000 + d, d * 2)
     return F.when(d > 0, tenths / F.lit(10.0)).cast("double")
 
@@ -35,8 +37,8 @@ def mean_1dp(total: Column, count: Column, scale: int = 1) -> Column:
     Rounds half away from zero; null when ``count`` is 0 or null.  ``scale``
     lets decimal sums be passed as integers (e.g. cents with ``scale=100``).
     """
-    t = total.cast("long")
-    c = count.cast("long") * F.lit(scale)
+    t = total.cast(WHOLE)
+    c = count.cast(WHOLE) * F.lit(scale)
     tenths = _floor_div(F.abs(t) * 20 + c, c * 2)
     signed = F.when(t < 0, -tenths).otherwise(tenths)
     return F.when(count.cast("long") > 0, signed / F.lit(10.0)).cast("double")

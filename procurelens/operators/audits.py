@@ -15,6 +15,7 @@ included, in a single pass.  Small fixed policy tables are broadcast.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -22,9 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from procurelens.operators.constraints import Rule, V, collapse, detail, flag_rows, union_all
-from procurelens.operators.fulfillment import po_lines
+from procurelens.operators.fulfillment import HEADER_COLUMNS, po_lines
 from procurelens.operators.matching import invoice_matching_summary
 from procurelens.params import DEFAULT_POLICY, PO_PRICE_BAND, REQUISITION_PRICE_BAND, Policy
+from procurelens.sources.storage import readable
 from procurelens.sources.tables import Tables, as_tables
 
 
@@ -51,7 +53,7 @@ def band(price: str, standard: str, factor: str, limits: tuple[str, str, str]) -
 # ---------------------------------------------------------------- contexts
 
 
-def requisition_context(t: Tables, policy: Policy) -> DataFrame:
+def requisition_context(t: Tables, policy: Policy, uses: str | None = None) -> DataFrame:
     """Requisition lines with their material and the quantity ordered against
     them on non-cancelled PO items."""
 
@@ -74,41 +76,87 @@ def requisition_context(t: Tables, policy: Policy) -> DataFrame:
     return t.derived("audit:requisition", build)
 
 
-def po_item_context(t: Tables, policy: Policy) -> DataFrame:
-    """PO items with header, receipt totals, vendor, material, linked
-    requisition line and the policy lookups."""
+TOTALS = (
+    "total_received_quantity",
+    "total_accepted_quantity",
+    "total_rejected_quantity",
+    "total_under_review_quantity",
+    "open_quantity",
+    "fulfillment_status",
+    "fulfillment_date",
+    "delivery_performance_status",
+)
+# Columns that can only be reached through the order's vendor.
+VENDOR_COLUMNS = ("vendor_category", "vendor_found", "allowed_groups", "allowed_types", "price_factor")
 
-    def build():
-        vendors = _found(t.vendor_master.select("vendor_id", "vendor_category"), "vendor_found")
-        materials = _found(
-            t.materials.select("material_id", "material_group_id", "material_type", "standard_price"), "material_found"
-        )
-        req = _found(
-            t.requisition_lines.select(
-                "pr_item_id",
-                F.col("plant_id").alias("pr_plant_id"),
-                F.col("material_id").alias("pr_material_id"),
-                F.col("approval_date").alias("pr_approval_date"),
-            ),
-            "pr_found",
-        )
-        rules = F.broadcast(policy.category_rules_df(t.spark))
-        groups = F.broadcast(policy.type_group_df(t.spark))
-        factors = F.broadcast(policy.vendor_factor_df(t.spark))
-        return (
-            po_lines(t)
-            .join(vendors, "vendor_id", "left")
-            .join(materials, "material_id", "left")
-            .join(req, "pr_item_id", "left")
-            .join(rules, "vendor_category", "left")
-            .join(groups, "material_type", "left")
-            .join(factors, "vendor_id", "left")
-        )
 
-    return t.derived(f"audit:po_items:{id(policy)}", build)
+def names_any(uses: str | None, columns: tuple[str, ...] | list[str]) -> bool:
+    """Whether the SQL ``uses`` names one of the columns; without SQL, all count as named."""
+    return uses is None or any(re.search(rf"\b{c}\b", uses) for c in columns)
+
+
+def vendor_factors(t: Tables, policy: Policy) -> DataFrame:
+    """The price factor of each vendor: the policy's, or else the table that came with the others."""
+    path = f"{t.root}/vendor_price_factors.parquet"
+    if policy.vendor_price_factors or t.root is None or not readable(t.spark, path):
+        return policy.vendor_factor_df(t.spark)
+    return t.spark.read.parquet(path).select("vendor_id", F.col("price_factor").cast("decimal(9,4)"))
+
+
+def with_sides(rows: DataFrame, t: Tables, policy: Policy, uses: str | None = None) -> DataFrame:
+    """PO items joined to vendor, material, requisition line and policy lookups.
+
+    ``uses`` is the SQL of the rules to evaluate; a side of which it names no
+    column is left out."""
 
+    def needed(side: DataFrame, key: str) -> bool:
+        return names_any(uses, [c for c in side.columns if c != key])
 
-def po_header_context(t: Tables, policy: Policy) -> DataFrame:
+    rules, groups = policy.category_rules_df(t.spark), policy.type_group_df(t.spark)
+    vendors = _found(t.vendor_master.select("vendor_id", "vendor_category"), "vendor_found")
+    materials = _found(
+        t.materials.select("material_id", "material_group_id", "material_type", "standard_price"), "material_found"
+    )
+    factors = vendor_factors(t, policy)
+    with_rules, with_groups = needed(rules, "vendor_category"), needed(groups, "material_type")
+    if with_rules or needed(vendors, "vendor_id"):
+        rows = rows.join(vendors, "vendor_id", "left")
+    if with_groups or needed(materials, "material_id"):
+        rows = rows.join(materials, "material_id", "left")
+    if with_rules:
+        rows = rows.join(F.broadcast(rules), "vendor_category", "left")
+    if with_groups:
+        rows = rows.join(F.broadcast(groups), "material_type", "left")
+    if needed(factors, "vendor_id"):
+        rows = rows.join(factors, "vendor_id", "left")
+    req = _found(
+        t.requisition_lines.select(
+            F.col("pr_item_id").alias("_pr_item_id"),
+            F.col("plant_id").alias("pr_plant_id"),
+            F.col("material_id").alias("pr_material_id"),
+            F.col("approval_date").alias("pr_approval_date"),
+        ),
+        "pr_found",
+    )
+    if needed(req, "_pr_item_id"):
+        # Direct orders have no requisition; a key of their own spreads them over all tasks.
+        link = F.coalesce("pr_item_id", F.concat(F.lit("direct "), "po_item_id"))
+        rows = rows.join(req, link == F.col("_pr_item_id"), "left").drop("_pr_item_id")
+    return rows
+
+
+def po_item_context(t: Tables, policy: Policy, uses: str | None = None) -> DataFrame:
+    """PO items with what the rules in ``uses`` look at: header, receipt totals,
+    vendor, material, linked requisition line and the policy lookups."""
+    if names_any(uses, TOTALS):
+        return with_sides(po_lines(t), t, policy, uses)
+    rows = t.purchase_order_items
+    if names_any(uses, (*HEADER_COLUMNS, "po_found", *VENDOR_COLUMNS)):
+        rows = rows.join(_found(t.purchase_orders.select("po_id", *HEADER_COLUMNS), "po_found"), "po_id", "left")
+    return with_sides(rows, t, policy, uses)
+
+
+def po_header_context(t: Tables, policy: Policy, uses: str | None = None) -> DataFrame:
     """Orders with vendor country, its currency and their item count."""
 
     def build():
@@ -123,7 +171,7 @@ def po_header_context(t: Tables, policy: Policy) -> DataFrame:
     return t.derived(f"audit:po_headers:{id(policy)}", build)
 
 
-def receipt_context(t: Tables, policy: Policy) -> DataFrame:
+def receipt_context(t: Tables, policy: Policy, uses: str | None = None) -> DataFrame:
     """Receipt rows with their PO item and order."""
 
     def build():
@@ -138,7 +186,7 @@ def receipt_context(t: Tables, policy: Policy) -> DataFrame:
     return t.derived("audit:receipts", build)
 
 
-def invoice_context(t: Tables, policy: Policy) -> DataFrame:
+def invoice_context(t: Tables, policy: Policy, uses: str | None = None) -> DataFrame:
     """Invoices with their line total, matching status and paid total."""
 
     def build():
@@ -154,7 +202,7 @@ def invoice_context(t: Tables, policy: Policy) -> DataFrame:
     return t.derived("audit:invoices", build)
 
 
-def invoice_line_context(t: Tables, policy: Policy) -> DataFrame:
+def invoice_line_context(t: Tables, policy: Policy, uses: str | None = None) -> DataFrame:
     """Invoice lines with their invoice, PO item and order."""
 
     def build():
@@ -178,7 +226,7 @@ def invoice_line_context(t: Tables, policy: Policy) -> DataFrame:
     return t.derived("audit:invoice_lines", build)
 
 
-def payment_context(t: Tables, policy: Policy) -> DataFrame:
+def payment_context(t: Tables, policy: Policy, uses: str | None = None) -> DataFrame:
     """Payments with their invoice."""
 
     def build():
@@ -203,7 +251,7 @@ def _tasks(t: Tables) -> DataFrame:
     )
 
 
-def change_request_context(t: Tables, policy: Policy) -> DataFrame:
+def change_request_context(t: Tables, policy: Policy, uses: str | None = None) -> DataFrame:
     return t.derived("audit:change_requests", lambda: t.change_requests.join(_tasks(t), "related_task_id", "left"))
 
 
@@ -216,7 +264,7 @@ ENTITY_TABLES = (
 )
 
 
-def dq_context(t: Tables, policy: Policy) -> DataFrame:
+def dq_context(t: Tables, policy: Policy, uses: str | None = None) -> DataFrame:
     """Issues with their task and whether the named entity exists (one join
     against the union of all entity keys)."""
 
@@ -468,11 +516,10 @@ def receipt_date_rules(policy: Policy) -> list[Rule]:
 
 
 def receipt_lifecycle_rules(policy: Policy) -> list[Rule]:
-    known = f"{found('item_found')} AND {found('po_found')}"
     return [
         (
             "receipt_inactive_item",
-            f"{known} AND NOT {ACTIVE}",
+            f"{found('item_found')} AND NOT coalesce({ACTIVE}, false)",
             detail("order ", V("po_lifecycle_status"), " item ", V("po_item_lifecycle_status")),
         )
     ]
@@ -744,8 +791,12 @@ def run_rule_groups(t: Tables, groups, policy: Policy, extra: dict | None = None
         passes.setdefault((context, key), []).extend(rules(policy))
     for k, rules in (extra or {}).items():
         passes.setdefault(k, []).extend(rules)
+    texts: dict[str, str] = {}
+    for (context, _), rules in passes.items():
+        texts[context] = texts.get(context, "") + str(rules)
+    built = {context: CONTEXTS[context].build(t, policy, text) for context, text in texts.items()}
     frames = [
-        flag_rows(CONTEXTS[context].build(t, policy), CONTEXTS[context].table, key, rules)
+        flag_rows(built[context], CONTEXTS[context].table, key, rules)
         for (context, key), rules in passes.items()
         if rules
     ]
@@ -961,13 +1012,3 @@ def audit_dq_entity_references(source, root: str | None = None) -> DataFrame:
     entity type points to (vendor, material, purchase order, invoice,
     project task)."""
     return _audit("audit_dq_entity_references", source, root, DEFAULT_POLICY)
-
-
-def vendor_material_fit_flags(t: Tables, policy: Policy) -> DataFrame:
-    """PO items with their vendor-material fit verdict (``misfit``)."""
-    return po_item_context(t, policy).select("po_item_id", F.expr(VENDOR_MATERIAL_MISFIT).alias("misfit"))
-
-
-def purchasing_group_fit_flags(t: Tables, policy: Policy) -> DataFrame:
-    """PO items with their purchasing-group fit verdict (``misfit``)."""
-    return po_item_context(t, policy).select("po_item_id", F.expr(PURCHASING_GROUP_MISFIT).alias("misfit"))

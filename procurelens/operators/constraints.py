@@ -295,8 +295,9 @@ def check_foreign_keys(source, root: str | None = None) -> DataFrame:
 
 
 def table_row_counts(t: Tables) -> DataFrame:
-    """Rows per table, repeated rows included."""
-    names = union_all([t.table(name).selectExpr(f"{quote(name)} AS table_name") for name in TABLES])
+    """Rows per table.  Receipts that were sent twice count once."""
+    rows = {name: t.receipts if name == "goods_receipts" else t.table(name) for name in TABLES}
+    names = union_all([df.selectExpr(f"{quote(name)} AS table_name") for name, df in rows.items()])
     return names.groupBy("table_name").agg(F.count(F.lit(1)).cast("long").alias("actual_count"))
 
 
@@ -313,3 +314,12 @@ def check_row_counts(source, expected: DataFrame, root: str | None = None) -> Da
         (F.coalesce(F.col("actual_count"), F.lit(0)) - F.col("expected_count")).cast("long").alias("difference"),
         (F.coalesce(F.col("actual_count"), F.lit(0)) == F.col("expected_count")).alias("matches"),
     ).orderBy("table_name")
+
+
+def manifest_row_counts(source, root: str | None = None) -> DataFrame:
+    """Each table's row count against the counts that the sending systems state
+    in ``row_count_manifest``, summed over a table's batches."""
+    t = as_tables(source, root)
+    stated = t.spark.read.parquet(f"{t.root}/row_count_manifest.parquet")
+    totals = stated.groupBy("table_name").agg(F.sum("stated_row_count").alias("expected_count"))
+    return check_row_counts(t, totals)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from procurelens.functions.numeric import MONEY
 from procurelens.functions.predicates import active_item
 from procurelens.params import DEFAULT_POLICY, Policy
-from procurelens.sources.tables import Tables
+from procurelens.operators.audits import vendor_factors
+from procurelens.sources.tables import Tables, as_tables
 
 
 def _reasons(*pairs: tuple[Column, str]) -> Column:
@@ -54,10 +55,12 @@ def derive_po_items(t: Tables, order_lines: DataFrame, policy: Policy = DEFAULT_
     materials = t.materials.select(F.col("material_id").alias("resolved_material_id"), "standard_price")
     vendors = t.vendor_master.select("vendor_id", "country")
     countries = F.broadcast(policy.country_currency_df(t.spark))
-    factors = F.broadcast(policy.vendor_factor_df(t.spark))
+    factors = vendor_factors(t, policy)
     lines = (
         order_lines.select(*ORDER_LINE_COLUMNS)
-        .join(req, ["pr_id", "pr_item_number"], "left")
+        # Direct lines name no requisition; a key of their own spreads them over all tasks.
+        .withColumn("_direct", F.when(F.col("pr_id").isNull(), F.col("line_id").cast("string")).otherwise(F.lit("")))
+        .join(req.withColumn("_direct", F.lit("")), ["pr_id", "pr_item_number", "_direct"], "left")
         .withColumn("resolved_material_id", F.coalesce(F.col("pr_material_id"), F.col("material_id")))
         .join(materials, "resolved_material_id", "left")
         .join(vendors, "vendor_id", "left")
@@ -91,6 +94,14 @@ def derive_po_items(t: Tables, order_lines: DataFrame, policy: Policy = DEFAULT_
     )
 
 
+def priced_order_lines(source, root: str | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """PO items derived from the table ``order_lines``: lines still to be numbered and priced."""
+    t = as_tables(source, root)
+    lines = t.spark.read.parquet(f"{t.root}/order_lines.parquet")
+    named = {"line_id": "order_line_id", "po_id": "order_id", "line_sequence": "order_line_id"}
+    return derive_po_items(t, lines.select(*[F.col(named.get(c, c)).alias(c) for c in ORDER_LINE_COLUMNS]), policy)
+
+
 RECEIPT_LINE_COLUMNS = (
     "line_id",
     "po_id",

@@ -59,11 +59,7 @@ def invoice_payment_progress(source, root: str | None = None) -> DataFrame:
 
 
 def _build_payment_progress(t: Tables) -> DataFrame:
-    summary = invoice_matching_summary(t).select("invoice_id", "invoice_matching_status")
-    headers = t.invoices.select(
-        "invoice_id", "vendor_id", "invoice_currency", "invoice_total_amount", "invoice_status", "blocked_flag"
-    )
-    out = headers.join(summary, "invoice_id", "left").join(successful_payments(t.payments), "invoice_id", "left")
+    out = invoice_matching_summary(t).join(successful_payments(t.payments), "invoice_id", "left")
     out = out.withColumn(
         "successful_paid_amount", F.coalesce(F.col("successful_paid_amount"), F.lit(0)).cast(MONEY)
     ).withColumn("successful_payment_count", F.coalesce(F.col("successful_payment_count"), F.lit(0)).cast("long"))

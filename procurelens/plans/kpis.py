@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from procurelens.functions.numeric import MONEY, count_where, mean_1dp, mean_1dp_sql, rate_pct, rate_pct_sql
 from procurelens.functions.predicates import due_item
-from procurelens.operators.audits import purchasing_group_fit_flags, vendor_material_fit_flags
+from procurelens.operators.audits import PURCHASING_GROUP_MISFIT, VENDOR_MATERIAL_MISFIT, with_sides
 from procurelens.operators.constraints import union_all
 from procurelens.operators.fulfillment import po_fulfillment, po_lines
 from procurelens.operators.matching import invoice_matching_summary, three_way_match_lines
@@ -165,15 +165,10 @@ def maverick_buying(
     categories allowed for the vendor; their count, value and share."""
     t = as_tables(source, root)
     vendors = t.vendor_master.select("vendor_id", "preferred_vendor_flag")
-    rows = committed_items(t, p).join(vendors, "vendor_id", "inner")
-    group_misfit = purchasing_group_fit_flags(t, policy).select("po_item_id", F.col("misfit").alias("group_misfit"))
-    category_misfit = vendor_material_fit_flags(t, policy).select("po_item_id", F.col("misfit").alias("category_misfit"))
-    rows = rows.join(group_misfit, "po_item_id", "left").join(category_misfit, "po_item_id", "left")
-    maverick = (
-        ~F.col("preferred_vendor_flag").eqNullSafe(F.lit(1))
-        | F.coalesce(F.col("group_misfit"), F.lit(False))
-        | F.coalesce(F.col("category_misfit"), F.lit(False))
-    )
+    misfits = f"{VENDOR_MATERIAL_MISFIT} OR {PURCHASING_GROUP_MISFIT}"
+    rows = committed_items(t, p).join(vendors, "vendor_id", "inner").withColumn("po_found", F.lit(True))
+    rows = with_sides(rows, t, policy, misfits)
+    maverick = ~F.col("preferred_vendor_flag").eqNullSafe(F.lit(1)) | F.coalesce(F.expr(misfits), F.lit(False))
     out = rows.groupBy("document_currency").agg(
         F.count(F.lit(1)).cast("long").alias("committed_item_count"),
         count_where(maverick).alias("maverick_item_count"),
