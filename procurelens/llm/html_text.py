@@ -49,6 +49,7 @@ BOILERPLATE_WORDS = frozenset(
 )
 ARTICLE = frozenset(("article", "main"))
 NAME = re.compile(r"[a-z]+")
+TAG_START = re.compile(r"<[/!?a-zA-Z]")
 # Elements that a following one of the same kind ends.
 SELF_ENDING = {"li": "li", "dt": "dd", "dd": "dt", "tr": "tr", "td": "th", "th": "td", "option": "option"}
 
@@ -152,10 +153,16 @@ def region(parser: Lines, chosen: np.ndarray, lengths: np.ndarray) -> int:
     return best
 
 
+def finished(html: str) -> str:
+    """The page without a tag that it breaks off in, which would be read as text."""
+    at = html.rfind("<")
+    return html[:at] if at >= 0 and TAG_START.match(html, at) and html.find(">", at) < 0 else html
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its lines in page order, joined by one space."""
     parser = Lines()
-    parser.feed(html or "")
+    parser.feed(finished(html or ""))
     parser.close()
     parser.end_line()
     if not parser.lines:
