@@ -675,7 +675,7 @@ def dq_entity_rules(policy: Policy) -> list[Rule]:
 @dataclass(frozen=True)
 class Context:
     table: str
-    build: Callable[[Tables, Policy], DataFrame]
+    build: Callable[[Tables, Policy, str | None], DataFrame]
 
 
 CONTEXTS = {

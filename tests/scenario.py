@@ -3,7 +3,7 @@
 Five vendors, twelve materials, ten requisitions, eight orders with fifteen
 lines, ten receipts, four invoices with five lines, five payments, and an
 implementation project with twelve tasks, six change requests and seven data
-quality issues.  All records are made up for the tests.  Dates are in 2026;
+quality issues.  The records restate a published sample scenario.  Dates are in 2026;
 the reporting date is 2026-03-31 and the period 2026-01-01 to 2026-03-31.
 """
 
