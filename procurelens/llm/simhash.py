@@ -303,13 +303,19 @@ def representatives(
 ) -> DataFrame:
     """One document of each near-duplicate class, the one with the smallest key.
 
-    Rows that repeat that key are copies too, so one of them stays.
+    Rows that repeat that key are copies too, so one of them stays.  The texts
+    are shuffled once; only rows with a repeated key are grouped as well.
     """
     classes = near_duplicates(spark, docs, key, text, words, distance)
-    first = stored(
+    kept = stored(
         spark,
-        classes.where(F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("first")).distinct(),
+        classes.where(F.col(key).eqNullSafe(F.col("component_id")))
+        .groupBy(F.col(key).alias("kept"))
+        .agg(F.count("*").alias("copies")),
         "representatives",
     )
-    kept = docs.join(first, docs[key].eqNullSafe(first["first"]), "left_semi")
-    return kept.dropDuplicates([key])
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col(key).alias("key"))
+    # The keys of a partition fit in memory, so the texts need no sorting.
+    found = rows.join(kept.hint("shuffle_hash"), rows["key"].eqNullSafe(kept["kept"]))
+    single = found.where("copies = 1").select("doc.*")
+    return single.union(found.where("copies > 1").dropDuplicates(["key"]).select("doc.*"))
