@@ -87,6 +87,40 @@ HEADLINES = (
 )
 
 
+def detail_figures(p: Params) -> dict[str, tuple[str, dict[str, str]]]:
+    """Per headline: the detail result it must agree with, and how each figure follows from it."""
+
+    def per_currency(currency: str, amount: str, suffix: str) -> dict[str, str]:
+        return {
+            f"{c.lower()}_{suffix}": f"sum(IF({currency} = '{c}', {amount}, 0))" for c in p.headline_currencies
+        }
+
+    scores = ("pre_go_live_task_count", "completed_pre_go_live_task_count", "open_change_request_count")
+    return {
+        "commitment_headline": (
+            "commitment_by_currency",
+            {"non_cancelled_po_item_count": "sum(po_item_count)"}
+            | per_currency("document_currency", "po_commitment_value", "commitment_value"),
+        ),
+        "delivery_headline": (
+            "supplier_otif",
+            {"eligible_active_due_po_items": "sum(eligible_due_item_count)", "otif_item_count": "sum(otif_item_count)"},
+        ),
+        "backlog_headline": (
+            "backlog_items",
+            {"open_partial_item_count": "count(*)"}
+            | per_currency("document_currency", "remaining_commitment_value", "remaining_commitment"),
+        ),
+        "matching_headline": ("matching_exceptions", {"exception_item_count": "count(*)"}),
+        "payment_headline": (
+            "payment_progress_by_currency",
+            {"valid_invoice_count": "sum(valid_invoice_count)", "fully_paid_invoice_count": "sum(fully_paid_invoice_count)"}
+            | per_currency("invoice_currency", "outstanding_amount", "outstanding_amount"),
+        ),
+        "readiness_headline": ("readiness_scorecard", {c: f"max({c})" for c in scores}),
+    }
+
+
 class HeadlineMismatch(AssertionError):
     """A headline result differs from its expected figures."""
 
@@ -103,8 +137,8 @@ def report_suite_run(
     Results go to ``target/<reporting date>/<run version>/<name>.parquet`` and
     are published under ``<reporting date>/<name>``, so a rerun for the same
     date replaces the earlier results for readers without deleting them.
-    Each headline must be one row; with ``expected_headlines`` its figures are
-    compared too.  Returns (result_name, row_count) read back from the
+    Each headline must be one row and agree with the detail results of the same
+    run, and with the figures in ``expected_headlines`` where given.  Returns (result_name, row_count) read back from the
     written tables.
     """
     t = as_tables(source, root)
@@ -130,8 +164,12 @@ def report_suite_run(
     for name in HEADLINES:
         if seen.get(name, 0) != 1:
             raise HeadlineMismatch(f"{name} has {seen.get(name, 0)} rows, expected one")
-    for name, figures in (expected_headlines or {}).items():
-        row = spark.read.parquet(locations[name]).first().asDict()
+    wanted = dict(expected_headlines or {})
+    for name, (detail, figures) in detail_figures(p).items():
+        found = spark.read.parquet(locations[detail]).selectExpr(*[f"coalesce({sql}, 0) AS {c}" for c, sql in figures.items()])
+        wanted[name] = found.first().asDict() | wanted.get(name, {})
+    for name, figures in wanted.items():
+        row = {k: 0 if v is None else v for k, v in spark.read.parquet(locations[name]).first().asDict().items()}
         wrong = {k: (row.get(k), v) for k, v in figures.items() if row.get(k) != v}
         if wrong:
             raise HeadlineMismatch(f"{name}: {wrong}")

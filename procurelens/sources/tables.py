@@ -86,6 +86,12 @@ class Tables:
         """Serve derived frame ``key`` from ``frame`` (e.g. a written copy)."""
         self._derived[key] = frame
 
+    def copy(self) -> "Tables":
+        """The same tables and derived frames, to which a job can add its own."""
+        other = Tables(self.spark, self.root, self.fmt, self._frames, self.apply_defaults)
+        other._derived = dict(self._derived)
+        return other
+
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "Tables":
         """Bundle DataFrames, conforming each to its table's schema and column order."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from procurelens.operators.fulfillment import po_item_fulfillment
 from procurelens.operators.payments import successful_payments
+from procurelens.plans import suite
 from procurelens.plans.suite import HeadlineMismatch, dashboard_extract_export, report_suite_run
 from procurelens.sources.schemas import TABLES
 from procurelens.sources.snapshot import TargetExists, published_snapshot, validated_snapshot_load
@@ -84,6 +85,18 @@ def test_report_suite_writes_twenty_results(spark, scenario):
         report_suite_run(scenario_tables(spark), target=target, expected_headlines={"payment_headline": {"valid_invoice_count": 5}})
 
 
+def test_headlines_must_agree_with_their_details(spark, monkeypatch):
+    reports = suite.suite_reports
+
+    def one_item_short(p):
+        found = reports(p)
+        return found | {"backlog_items": lambda t: found["backlog_items"](t).limit(4)}
+
+    monkeypatch.setattr(suite, "suite_reports", one_item_short)
+    with pytest.raises(HeadlineMismatch, match="backlog_headline"):
+        report_suite_run(scenario_tables(spark), target=fresh())
+
+
 def test_dashboard_export_files_and_manifest(spark, scenario):
     target = fresh()
     manifest = {r.extract_name: r for r in dashboard_extract_export(scenario, target=target).collect()}
