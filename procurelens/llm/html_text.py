@@ -42,13 +42,15 @@ BOILERPLATE_ROLES = frozenset(
 )
 # Words in class names and ids that mark furniture around an article.
 BOILERPLATE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
-    "consent cookie cookies disqus footer gdpr login menu modal nav navbar navigation newsletter notice "
-    "notification pagination pager popup promo promotion recommended related replies respond share sharing "
-    "sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs comment "
+    "commentlist comments consent cookie cookies disqus footer gdpr login masthead menu modal nav navbar "
+    "navigation newsletter notice notices notification notifications pagination pager popup promo promotion "
+    "recommended related replies respond share sharing sidebar signup skyscraper social sponsor sponsored "
+    "subscribe toolbar topbar widget".split()
 )
 ARTICLE = frozenset(("article", "main"))
-NAME = re.compile(r"[a-z]+")
+# The words of a name such as "cookieBanner" or "side-bar".
+NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 TAG_START = re.compile(r"<[/!?a-zA-Z]")
 # Elements that a following one of the same kind ends.
 SELF_ENDING = {"li": "li", "dt": "dd", "dd": "dt", "tr": "tr", "td": "th", "th": "td", "option": "option"}
@@ -82,7 +84,7 @@ class Lines(HTMLParser):
             return False
         for name, value in attrs:
             if name in ("class", "id") and value:
-                if not BOILERPLATE_WORDS.isdisjoint(NAME.findall(value.lower())):
+                if not BOILERPLATE_WORDS.isdisjoint(map(str.lower, NAME.findall(value))):
                     return True
             elif name == "role" and value in BOILERPLATE_ROLES or name == "hidden":
                 return True

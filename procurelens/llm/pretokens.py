@@ -19,7 +19,7 @@ LETTER, NUMBER, SPACE, OTHER = range(4)
 # Characters with the Unicode property White_Space.
 WHITE_SPACE = (
     *range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
-)
+)
 ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 

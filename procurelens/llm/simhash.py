@@ -40,7 +40,7 @@ GOLAY_BITS = 23
 
 # (blocks as (first bit, width), bits that may differ in them)
 COVER = ((((0, 23),), 1), (((23, 23),), 1), (((46, 18),), 0))
-# Far more anchors, and about sixteen times the copies: for billions of documents.
+# Far more anchors, and about fifty times the copies: for billions of documents.
 WIDE_COVER = (
     (((0, 23), (23, 23)), 2),
     (((0, 23), (46, 18)), 2),

@@ -35,4 +35,4 @@ def odd_texts():
     return [
         (1, None), (2, ""), (3, " \n\t "), (4, long), (5, same), (6, same), (6, same), (None, same),
         (7, "a b c d e f g h i j " * 9), (8, "Zażółć gęślą jaźń 中文 😀 it's  fine\n\nyes"),
-    ]
+    ]

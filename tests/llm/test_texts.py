@@ -25,6 +25,7 @@ ARTICLE = "<h1>Head &amp; line</h1><p>First <b>bo</b>ld   text.<br>More<p class=
         (f"<header>Site</header><nav><a>x</a></nav><article>{ARTICLE}</article><footer>&copy; me</footer>", None),
         (f"<main><div class='post'>{ARTICLE}</div></main><aside>{prose(1, 300)}</aside>", None),
         (f"<article>{ARTICLE}<section id='comments'><p>{prose(2, 90)}</section></article>", None),
+        (f"<div id='cookieBanner'>We use cookies</div><div id='page'><div class='text'>{ARTICLE}</div></div>", None),
         (f"<article>{ARTICLE}<form>Name <input></form><script>var a='</p>';</script></article", None),
     ],
 )
