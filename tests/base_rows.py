@@ -56,7 +56,7 @@ def receipts_by_item(source):
 HEADER = (
     "vendor_id", "plant_id", "purchasing_group_id", "po_number", "po_created_date", "po_approval_date",
     "document_currency", "po_lifecycle_status",
-)
+)
 
 
 def po_line(item, header, receipts):
@@ -160,7 +160,7 @@ def match_lines(source, receipts):
             "price_variance": price,
             "monetary_price_variance_impact": cents(price * line["invoiced_quantity"]),
             "matching_status": status,
-        }
+        }
 
 
 def match_summary(source, lines):
@@ -203,7 +203,7 @@ def progress(source, summaries):
             "successful_payment_count": len(own),
             "latest_successful_payment_date": max((p["payment_date"] for p in own if p["payment_date"]), default=None),
             "payment_progress_status": stage if counted else None,
-        }
+        }
 
 
 @lru_cache(maxsize=6)
@@ -218,7 +218,7 @@ def relations(folder):
     quantities = (
         "total_received_quantity", "total_accepted_quantity", "total_rejected_quantity", "total_under_review_quantity",
         "open_quantity", "eligible_posted_accepted_quantity", "cumulative_non_cancelled_invoiced_quantity", "quantity_variance",
-    )
+    )
     amounts = ("price_variance", "monetary_price_variance_impact", "successful_paid_amount", "outstanding_amount")
     types = dict.fromkeys(quantities, QUANTITY) | dict.fromkeys(amounts, MONEY)
     types |= {"po_unit_price": pa.decimal128(18, 4), "fulfillment_date": pa.date32()}

@@ -166,7 +166,7 @@ def test_text_intake_sets_malformed_rows_aside(spark):
     assert set(found) == {
         ("payment_status_date", "2026-02-30"), ("payment_status_date", "2026-2-03"), ("payment_date", "2026/01/01"),
         ("payment_amount", "1,5"), ("payment_amount", "1e3"),
-    } and set(found.values()) == {1}
+    } and set(found.values()) == {1}
     accepted = spark.read.parquet(f"{target}/accepted/payments.parquet").collect()
     assert [(r.payment_id, r.payment_status_date, r.payment_amount) for r in accepted] == [("P1", date(2026, 2, 28), Decimal("-10.50"))]
     assert spark.read.parquet(f"{target}/quarantined/payments.parquet").count() == 4

@@ -153,7 +153,7 @@ FAULTS = {
             "data_quality_issues", {"data_quality_issue_id": "DQ-003"}, {"affected_entity_id": "PO-404"},
         ),
     },
-}
+}
 
 
 def planted(faults):
