@@ -17,9 +17,12 @@ def connected(spark: SparkSession, links: DataFrame) -> DataFrame:
     chain.  Labels only ever fall, so an unchanged sum ends the loop; it is the
     one figure that reaches the driver.  Links of a node or root that many rows
     share are joined from stored tables, where adaptive execution splits them.
+
+    ``links`` is evaluated once: links that are only some of those possible may
+    come out differently each time, and both directions must be of the same ones.
     """
-    real = links.where("a <> b")
-    both = stored(spark, real.union(real.select("b", "a")).distinct(), "links")
+    real = stored(spark, links.where("a <> b"), "links")
+    both = stored(spark, real.union(real.select("b", "a")).distinct(), "both-ways")
     labels = stored(
         spark,
         both.groupBy(F.col("a").alias("node")).agg(F.min(F.least("a", "b")).alias("root")),

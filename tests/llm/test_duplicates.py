@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 from procurelens.llm import decontaminate, repeats, simhash
@@ -79,6 +80,17 @@ def test_components_of_a_long_chain(spark):
     assert roots == dict.fromkeys(range(41), 0) | {80: 80, 90: 80}
 
 
+def test_links_may_differ_between_evaluations(spark):
+    def turned(batches):
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            swap = np.random.default_rng().random(len(ids)) < 0.5
+            yield pa.RecordBatch.from_arrays([pa.array(ids + swap), pa.array(ids + ~swap)], ["a", "b"])
+
+    chain = spark.range(60).mapInArrow(turned, "a long, b long")
+    assert {r.root for r in connected(spark, chain).collect()} == {0}
+
+
 def shared_words(pairs, size=50):
     """Positions in a run of ``size`` words that another document holds too."""
     owners, words = defaultdict(set), {}
