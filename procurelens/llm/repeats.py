@@ -4,12 +4,12 @@ A suffix is kept only where a document's own words choose it: at the smallest
 five-word hash (the minimiser) of every 25 consecutive ones.  Two documents that
 share 50 words choose the same place in them, with 26 shared words after it.
 
-1. Suffixes whose first 26 words occur in one document only are set aside; the
-   rest mark stretches of each document that occur elsewhere.
-2. For the ends of these stretches, the remaining suffixes are sorted twice: by
-   the words that follow the 26 and by the words before them, read backwards.
-   A suffix shares most with its neighbours in the order, so comparing neighbours
-   tells how far the stretch extends to the right and to the left.
+1. Suffixes whose first 26 words occur in one document only are set aside.
+2. The remaining suffixes are sorted twice: by the words that follow the 26 and
+   by the words before them, read backwards.  Suffixes that share their next
+   words then stand together, which tells how far each one's passage extends to
+   the right and to the left.
+3. Passages of 50 words or more that overlap are joined into one stretch.
 
 Only hashes of words are sorted: 64 bits for the 26 words, 24 bits for each
 word beyond.  Equal suffixes of one group stay in one partition; the few groups
@@ -81,33 +81,20 @@ def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def context_rows(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
-    """Each repeated suffix once per direction, with the words beyond its core.
-
-    ``start`` and ``end`` bound the stretch of overlapping cores that the suffix
-    closes in that direction; they are null where the stretch goes on.
-    """
+    """Each repeated suffix once per direction, with the words beyond its core."""
     for batch in batches:
         words, first = hashed_words(batch.column("text"), Reading())
         parts: list[list[np.ndarray]] = []
         for row in range(batch.num_rows):
             own = words[first[row] : first[row + 1]]
             hits = batch.column("hits")[row].values
-            order = np.argsort(hits.field("at").to_numpy())
-            at = hits.field("at").to_numpy()[order].astype(np.int64)
-            crowded = hits.field("crowded").to_numpy(zero_copy_only=False)[order]
-            opens = np.ones(len(at), bool)
-            opens[1:] = at[1:] > at[:-1] + CORE
-            closes = np.append(opens[1:], True)
-            stretch = np.cumsum(opens) - 1
-            start, end = at[opens][stretch], at[closes][stretch] + CORE
+            at = hits.field("at").to_numpy().astype(np.int64)
+            crowded = hits.field("crowded").to_numpy(zero_copy_only=False)
             short = np.zeros(len(own) + 2 * AROUND, np.uint32)
             short[AROUND:-AROUND] = (own >> np.uint64(40)) | np.uint64(1)
             windows = sliding_window_view(short, AROUND)
             core = shingles(own, CORE)[at].view(np.int64)
-            for side, beyond, edge in (
-                (RIGHT, windows[at + CORE + AROUND], closes),
-                (LEFT, windows[at][:, ::-1], opens),
-            ):
+            for side, beyond in ((RIGHT, windows[at + CORE + AROUND]), (LEFT, windows[at][:, ::-1])):
                 data = np.ascontiguousarray(beyond.astype(">u4")).view(np.uint8).reshape(len(at), AROUND, 4)
                 parts.append(
                     [
@@ -116,32 +103,35 @@ def context_rows(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterato
                         np.ascontiguousarray(data[:, :, 1:]).reshape(len(at), -1),
                         np.full(len(at), row),
                         crowded,
-                        np.where(edge, start, -1),
-                        np.where(edge, end, -1),
+                        at.astype(np.int32),
                     ]
                 )
         if parts:
-            side, core, beyond, row, crowded, start, end = (np.concatenate(c) for c in zip(*parts, strict=True))
+            side, core, beyond, row, crowded, at = (np.concatenate(c) for c in zip(*parts, strict=True))
             width = beyond.shape[1]
             offsets = np.arange(len(side) + 1, dtype=np.int32) * width
             context = pa.Array.from_buffers(
                 pa.binary(), len(side), [None, pa.py_buffer(offsets), pa.py_buffer(beyond)]
             )
+            doc = batch.column("doc").take(pa.array(row))
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(side),
-                    pa.array(core),
-                    context,
-                    batch.column("doc").take(pa.array(row)),
-                    pa.array(crowded),
-                    *[pa.array(v.astype(np.int32), mask=v < 0) for v in (start, end)],
-                ],
-                names,
+                [pa.array(side), pa.array(core), context, doc, pa.array(crowded), pa.array(at)], names
             )
 
 
+def common(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """How many words two columns of contexts have in common from the start."""
+    out = np.zeros(len(one), np.int64)
+    for at in range(0, len(one), 100_000):
+        part = slice(at, at + 100_000)
+        same = (one[part] == other[part]).all(axis=2) & one[part].any(axis=2)
+        out[part] = np.where(same.all(axis=1), AROUND, same.argmin(axis=1))
+    return out
+
+
 def extensions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many words each edge shares beyond its core with a neighbour of another document."""
+    """How many words each suffix shares beyond its core with any other document
+    (``beyond``) and with one of a smaller key (``known``, -1 if none has the core)."""
     rows = [batch for batch in batches if batch.num_rows]
     if not rows:
         return
@@ -149,32 +139,58 @@ def extensions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     side, core, doc = (table.column(c).to_numpy() for c in ("side", "core", "doc"))
     data = b"".join(table.column("context").to_pylist())
     context = np.frombuffer(data, np.uint8).reshape(len(table), AROUND, 3)
-    group = np.ones(len(table), bool)
-    group[1:] = (side[1:] != side[:-1]) | (core[1:] != core[:-1])
-    run = group.copy()
-    run[1:] |= doc[1:] != doc[:-1]
-    number, group = np.cumsum(run) - 1, np.cumsum(group)
-    begin = np.flatnonzero(run)
-    bounds = np.append(begin, len(table))
-    edges = np.flatnonzero(table.column("start").is_valid().to_numpy())
-    most = np.zeros(len(edges), np.int64)
-    for other in (bounds[number[edges]] - 1, bounds[number[edges] + 1]):
-        there = (other >= 0) & (other < len(table))
-        other = np.where(there, other, 0)
-        there &= group[other] == group[edges]
-        for at in range(0, len(edges), 100_000):
-            part = slice(at, at + 100_000)
-            mine = context[edges[part]]
-            same = (mine == context[other[part]]).all(axis=2) & mine.any(axis=2)
-            shared = np.where(same.all(axis=1), AROUND, same.argmin(axis=1))
-            most[part] = np.maximum(most[part], shared * there[part])
-    found = table.take(pa.array(edges))
+    # Words shared with the row before; -1 where another core begins.
+    shared = np.full(len(table), -1)
+    shared[1:] = np.where((side[1:] == side[:-1]) & (core[1:] == core[:-1]), common(context[1:], context[:-1]), -1)
+    beyond, known = np.zeros(len(table), np.int32), np.full(len(table), -1, np.int32)
+    for words in range(AROUND + 1):
+        begin = np.flatnonzero(shared < words)
+        size = np.diff(np.append(begin, len(table)))
+        least, most = (np.repeat(f.reduceat(doc, begin), size) for f in (np.minimum, np.maximum))
+        beyond[least < most] = words
+        known[least < doc] = words
     yield pa.RecordBatch.from_arrays(
-        [*[found.column(c).combine_chunks() for c in ("doc", "start", "end", "side")], pa.array(most.astype(np.int32))],
-        ["doc", "start", "end", "side", "beyond"],
+        [*[table.column(c).combine_chunks() for c in ("doc", "at", "side")], pa.array(beyond), pa.array(known)],
+        ["doc", "at", "side", "beyond", "known"],
     )
 
 
+def covered(at: np.ndarray, reach: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` words lie in a passage of ``WORDS`` or more around a core."""
+    start, end = at - reach[LEFT], at + CORE + reach[RIGHT]
+    long = (reach.min(axis=0) >= 0) & (end - start >= WORDS)
+    change = np.bincount(start[long], minlength=size + 1) - np.bincount(end[long], minlength=size + 1)
+    return np.cumsum(change)[:size] > 0
+
+
+def stretches(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """The stretches of each document that its suffixes' passages cover."""
+    for batch in batches:
+        parts = []
+        for row in range(batch.num_rows):
+            found = batch.column("found")[row].values
+            at, place = np.unique(found.field("at").to_numpy(), return_inverse=True)
+            side = found.field("side").to_numpy()
+            size = int(at[-1]) + CORE + AROUND
+            shared, known = np.full((2, 2, len(at)), -1)
+            shared[side, place] = found.field("beyond").to_numpy()
+            known[side, place] = found.field("known").to_numpy()
+            inside, seen = covered(at, shared, size), covered(at, known, size)
+            state = inside.astype(np.int8)
+            begin = np.flatnonzero(np.diff(state, prepend=0))
+            length = np.diff(np.append(begin, size))
+            kept = state[begin] > 0
+            if kept.any():
+                first = ~np.logical_or.reduceat(seen, begin)
+                parts.append([np.full(kept.sum(), row), begin[kept], length[kept], first[kept]])
+        if parts:
+            row, begin, length, first = (np.concatenate(c) for c in zip(*parts, strict=True))
+            doc = batch.column("doc").take(pa.array(row))
+            yield pa.RecordBatch.from_arrays(
+                [doc, pa.array(begin.astype(np.int32)), pa.array(length.astype(np.int32)), pa.array(first)], names
+            )
+
+
 def repeated_passages(
     spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -192,7 +208,7 @@ def repeated_passages(
         kept.groupBy("core")
         .agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.count("*").alias("members"))
         .where("first <> last")
-        .select("core", "first", (F.col("members") > CROWD).alias("crowded")),
+        .select("core", (F.col("members") > CROWD).alias("crowded")),
         "shared-suffixes",
     )
     hits = stored(
@@ -200,31 +216,23 @@ def repeated_passages(
         kept.join(shared, "core")
         .distinct()
         .groupBy("doc")
-        .agg(
-            F.collect_list(F.struct("at", "crowded")).alias("hits"),
-            F.sort_array(F.collect_set(F.when(F.col("first") < F.col("doc"), F.col("at")))).alias("seen"),
-        ),
+        .agg(F.collect_list(F.struct("at", "crowded")).alias("hits")),
         "shared-places",
     )
-    schema = "side byte, core long, context binary, doc long, crowded boolean, start int, end int"
+    schema = "side byte, core long, context binary, doc long, crowded boolean, at int"
     names = [part.split()[0] for part in schema.split(", ")]
-    rows = texts.join(hits.select("doc", "hits"), "doc").mapInArrow(lambda b: context_rows(b, names), schema)
+    rows = texts.join(hits, "doc").mapInArrow(lambda b: context_rows(b, names), schema)
     order = ["side", "core", "context", "doc"]
     spread = [F.when(F.col("crowded"), F.col(c)) for c in ("context", "doc")]
-    edges = (
+    found = (
         rows.repartitionByRange("side", "core", *spread)
         .sortWithinPartitions(*order)
-        .mapInArrow(extensions, "doc long, start int, end int, side byte, beyond int")
+        .mapInArrow(extensions, "doc long, at int, side byte, beyond int, known int")
     )
-    beyond = [F.max(F.when(F.col("side") == side, F.col("beyond"))) for side in (LEFT, RIGHT)]
-    stretches = edges.groupBy("doc", "start", "end").agg(beyond[0].alias("left"), beyond[1].alias("right"))
+    columns = ["doc", "first_word", "n_words", "first_seen"]
     return (
-        stretches.join(hits.select("doc", "seen"), "doc")
-        .select(
-            F.col("doc").alias(key),
-            F.expr("start - left").alias("first_word"),
-            F.expr("end + right - start + left").alias("n_words"),
-            F.expr("NOT exists(seen, at -> at >= start AND at < end)").alias("first_seen"),
-        )
-        .where(F.col("n_words") >= WORDS)
+        found.groupBy("doc")
+        .agg(F.collect_list(F.struct("at", "side", "beyond", "known")).alias("found"))
+        .mapInArrow(lambda b: stretches(b, columns), "doc long, first_word int, n_words int, first_seen boolean")
+        .withColumnRenamed("doc", key)
     )

@@ -122,6 +122,20 @@ def test_shared_passages_match_all_runs(spark, docs, odd_texts):
     assert repeats.repeated_passages(spark, docs(pairs).limit(0)).count() == 0
 
 
+def test_near_copies_hide_no_shared_passage(spark, docs):
+    """Copies of 36 words that start at every place of a passage of 50 words."""
+    pairs = []
+    for n in range(40):
+        words = prose(700 + n, 50).split()
+        near = " ".join(words[5 + n % 10 : 41 + n % 10])
+        pairs += [(10 * n, " ".join(words)), (10 * n + 1, f"{prose(800 + n, 30)} {' '.join(words)} {prose(900 + n, 9)}")]
+        pairs.append((10 * n + 2, f"{prose(1000 + n, 40)} {near} {prose(1100 + n, 40)}"))
+    got = defaultdict(set)
+    for r in repeats.repeated_passages(spark, docs(pairs)).collect():
+        got[r.doc_id].update(range(r.first_word, r.first_word + r.n_words))
+    assert got == shared_words(pairs)
+
+
 def test_items_are_found_by_containment(spark, docs, odd_texts, monkeypatch):
     items = {1: prose(80, 30), 2: prose(81, 12), 3: "too short", 4: None, 5: prose(80, 30), 6: prose(82, 5)}
     near = items[1].split()
