@@ -9,7 +9,8 @@ share 50 words choose the same place in them, with 26 shared words after it.
    by the words before them, read backwards.  Suffixes that share their next
    words then stand together, which tells how far each one's passage extends to
    the right and to the left.
-3. Passages of 50 words or more that overlap are joined into one stretch.
+3. Passages of 50 words or more that overlap are joined into one stretch, which
+   is then cut into parts that an earlier document holds and parts new in this one.
 
 Only hashes of words are sorted: 64 bits for the 26 words, 24 bits for each
 word beyond.  Equal suffixes of one group stay in one partition; the few groups
@@ -164,7 +165,8 @@ def covered(at: np.ndarray, reach: np.ndarray, size: int) -> np.ndarray:
 
 
 def stretches(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
-    """The stretches of each document that its suffixes' passages cover."""
+    """The stretches of each document that its suffixes' passages cover, cut where
+    passages that a smaller key holds too begin or end."""
     for batch in batches:
         parts = []
         for row in range(batch.num_rows):
@@ -176,13 +178,12 @@ def stretches(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[p
             shared[side, place] = found.field("beyond").to_numpy()
             known[side, place] = found.field("known").to_numpy()
             inside, seen = covered(at, shared, size), covered(at, known, size)
-            state = inside.astype(np.int8)
+            state = inside.astype(np.int8) + (inside & seen)
             begin = np.flatnonzero(np.diff(state, prepend=0))
             length = np.diff(np.append(begin, size))
             kept = state[begin] > 0
             if kept.any():
-                first = ~np.logical_or.reduceat(seen, begin)
-                parts.append([np.full(kept.sum(), row), begin[kept], length[kept], first[kept]])
+                parts.append([np.full(kept.sum(), row), begin[kept], length[kept], state[begin][kept] == 1])
         if parts:
             row, begin, length, first = (np.concatenate(c) for c in zip(*parts, strict=True))
             doc = batch.column("doc").take(pa.array(row))
@@ -198,8 +199,10 @@ def repeated_passages(
     words that occurs in other documents too.
 
     ``key`` must be a bigint.  ``first_word`` counts from zero.  ``first_seen`` is
-    true where no document with a smaller key holds any part of the stretch; the
-    other stretches can be cut without losing a passage.
+    false where a document with a smaller key holds the words in such a passage too.
+    A stretch that is only partly held there comes as several adjoining rows, which
+    can be shorter than ``WORDS``.  All rows with false can be cut at once: the
+    first copy of every part stays.
     """
     texts = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.col(text).alias("text"))
     kept = texts.mapInArrow(suffixes, "core long, doc long, at int")

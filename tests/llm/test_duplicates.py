@@ -136,6 +136,12 @@ def test_near_copies_hide_no_shared_passage(spark, docs):
     assert got == shared_words(pairs)
 
 
+def test_first_copy_of_every_part_stays(spark, docs):
+    a, b, c = (prose(n, 30) for n in (61, 62, 63))
+    rows = repeats.repeated_passages(spark, docs([(1, f"{a} {b}"), (2, f"{a} {b} {c}"), (3, f"{b} {c}")])).collect()
+    assert sorted(map(tuple, rows)) == [(1, 0, 60, True), (2, 0, 60, False), (2, 60, 30, True), (3, 0, 60, False)]
+
+
 def test_items_are_found_by_containment(spark, docs, odd_texts, monkeypatch):
     items = {1: prose(80, 30), 2: prose(81, 12), 3: "too short", 4: None, 5: prose(80, 30), 6: prose(82, 5)}
     near = items[1].split()
