@@ -13,9 +13,11 @@ share 50 words choose the same place in them, with 26 shared words after it.
    is then cut into parts that an earlier document holds and parts new in this one.
 
 Only hashes of words are sorted: 64 bits for the 26 words, 24 bits for each
-word beyond.  Equal suffixes of one group stay in one partition; the few groups
-with more than ``CROWD`` members are sorted across partitions, where a suffix
-next to a cut may lose the extension but never its 26 words.
+word beyond.  Suffixes with the same 26 words stay in one partition, except for
+the few groups with more than ``CROWD`` members.  Those are sorted across
+partitions, and a second pass compares their suffixes with what lies beyond the
+cuts: what two suffixes share is the least that any two neighbours between them
+share, so a few figures per cut stand for all rows behind it.
 
 A reported stretch is covered by repeated runs of 26 words or more, so it may
 join passages that come from different documents.  Words are runs without ASCII
@@ -33,7 +35,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from procurelens.llm.stored import stored
@@ -46,6 +49,25 @@ GRAM = 5
 AROUND = WINDOW
 CROWD = 20_000
 RIGHT, LEFT = 0, 1
+LEVELS = np.arange(AROUND + 1)
+# The smallest and largest key of no documents, per number of shared words.
+NOBODY = np.repeat([[np.iinfo(np.int64).max], [np.iinfo(np.int64).min]], AROUND + 1, axis=1)
+FOUND = pa.schema(
+    [
+        ("doc", pa.int64()),
+        ("at", pa.int32()),
+        ("side", pa.int8()),
+        ("beyond", pa.int32()),
+        ("known", pa.int32()),
+        ("part", pa.int32()),
+        ("to_first", pa.int32()),
+        ("to_last", pa.int32()),
+        ("last", pa.bool_()),
+        ("core", pa.int64()),
+        ("context", pa.binary()),
+        ("holders", pa.binary()),
+    ]
+)
 
 
 def chosen(words: np.ndarray) -> np.ndarray:
@@ -132,7 +154,13 @@ def common(one: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 def extensions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many words each suffix shares beyond its core with any other document
-    (``beyond``) and with one of a smaller key (``known``, -1 if none has the core)."""
+    (``beyond``) and with one of a smaller key (``known``, -1 if none has the core).
+
+    Where a crowded core reaches an end of the partition, ``to_first`` and ``to_last``
+    tell how many words its suffixes share with the row at that end.  A row without
+    ``doc`` describes the end itself: ``holders`` has the smallest and largest key
+    among the rows that share at least 0, 1, 2, ... words with it.
+    """
     rows = [batch for batch in batches if batch.num_rows]
     if not rows:
         return
@@ -150,10 +178,75 @@ def extensions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         least, most = (np.repeat(f.reduceat(doc, begin), size) for f in (np.minimum, np.maximum))
         beyond[least < most] = words
         known[least < doc] = words
-    yield pa.RecordBatch.from_arrays(
-        [*[table.column(c).combine_chunks() for c in ("doc", "at", "side")], pa.array(beyond), pa.array(known)],
-        ["doc", "at", "side", "beyond", "known"],
-    )
+    part, crowded = TaskContext.get().partitionId(), table.column("crowded").to_numpy()
+    ends, reach = [], np.full((2, len(table)), -1, np.int32)
+    for last, end in enumerate((0, len(table) - 1)):
+        holders = NOBODY
+        if crowded[end]:
+            own = np.flatnonzero((side == side[end]) & (core == core[end]))
+            reach[last, own] = common(context[own], np.broadcast_to(context[end], (len(own), AROUND, 3)))
+            near = [doc[own[reach[last, own] >= words]] for words in LEVELS]
+            holders = np.array([[n.min(initial=none) for n, none in zip(near, NOBODY[0], strict=True)],
+                                [n.max(initial=none) for n, none in zip(near, NOBODY[1], strict=True)]])
+        ends.append({"side": side[end], "part": part, "last": bool(last), "core": core[end],
+                     "context": context[end].tobytes(), "holders": holders.tobytes()})
+    made = [table.column(c).combine_chunks() for c in ("doc", "at", "side")]
+    made += [pa.array(v) for v in (beyond, known, np.full(len(table), part, np.int32), *reach)]
+    made += [pa.nulls(len(table), kind) for kind in FOUND.types[len(made) :]]
+    yield pa.RecordBatch.from_arrays(made, schema=FOUND)
+    if crowded[0] or crowded[-1]:
+        yield pa.RecordBatch.from_pylist(ends, schema=FOUND)
+
+
+def behind(ends: list[Row]) -> dict[tuple[int, bool], np.ndarray]:
+    """For each end of a partition, the ``holders`` in all partitions on its other side."""
+    pairs: dict[int, dict[bool, Row]] = {}
+    for end in ends:
+        pairs.setdefault(end.part, {})[end.last] = end
+    order = sorted(pairs.values(), key=lambda p: [(p[k].side, p[k].core, bytes(p[k].context), p[k].part) for k in (False, True)])
+
+    def passed(holders: np.ndarray, one: Row, other: Row) -> np.ndarray:
+        """What is known at one row, as seen from the other."""
+        if (one.side, one.core) != (other.side, other.core):
+            return NOBODY
+        rows = [np.frombuffer(r.context, np.uint8).reshape(1, AROUND, 3) for r in (one, other)]
+        return np.where(LEVELS <= common(*rows), holders, NOBODY)
+
+    out = {}
+    for near, line in ((False, order), (True, order[::-1])):
+        holders, before = NOBODY, None
+        for pair in line:
+            if before is not None:
+                holders = passed(holders, before, pair[near])
+            out[pair[near].part, near] = holders
+            before = pair[not near]
+            own = np.frombuffer(before.holders, np.int64).reshape(2, -1)
+            holders = passed(holders, pair[near], before)
+            holders = np.stack([np.minimum(holders[0], own[0]), np.maximum(holders[1], own[1])])
+    return out
+
+
+def over_cuts(
+    batches: Iterator[pa.RecordBatch], others: dict[tuple[int, bool], np.ndarray]
+) -> Iterator[pa.RecordBatch]:
+    """The extensions, raised to what suffixes share with those in other partitions."""
+    for batch in batches:
+        doc, part = (batch.column(c).to_numpy() for c in ("doc", "part"))
+        beyond, known = (batch.column(c).to_numpy().copy() for c in ("beyond", "known"))
+        for last, name in enumerate(("to_first", "to_last")):
+            reach = batch.column(name).to_numpy()
+            for one in np.unique(part[reach >= 0]).tolist():
+                rows = np.flatnonzero((part == one) & (reach >= 0))
+                for words, (least, most) in enumerate(others[one, bool(last)].T):
+                    near = rows[reach[rows] >= words]
+                    other = near[(least < doc[near]) | (most > doc[near])]
+                    beyond[other] = np.maximum(beyond[other], words)
+                    earlier = near[least < doc[near]]
+                    known[earlier] = np.maximum(known[earlier], words)
+        yield pa.RecordBatch.from_arrays(
+            [*[batch.column(c) for c in ("doc", "at", "side")], pa.array(beyond), pa.array(known)],
+            FOUND.names[:5],
+        )
 
 
 def covered(at: np.ndarray, reach: np.ndarray, size: int) -> np.ndarray:
@@ -227,11 +320,22 @@ def repeated_passages(
     rows = texts.join(hits, "doc").mapInArrow(lambda b: context_rows(b, names), schema)
     order = ["side", "core", "context", "doc"]
     spread = [F.when(F.col("crowded"), F.col(c)) for c in ("context", "doc")]
-    found = (
+    extended = "doc long, at int, side byte, beyond int, known int"
+    placed = stored(
+        spark,
         rows.repartitionByRange("side", "core", *spread)
         .sortWithinPartitions(*order)
-        .mapInArrow(extensions, "doc long, at int, side byte, beyond int, known int")
+        .mapInArrow(
+            extensions,
+            f"{extended}, part int, to_first int, to_last int, last boolean, core long, context binary, holders binary",
+        ),
+        "extended-suffixes",
     )
+    ends = placed.where("doc IS NULL").select("part", "last", "side", "core", "context", "holders").collect()
+    found = placed.where("doc IS NOT NULL").select(*FOUND.names[:8])
+    if ends:
+        others = behind(ends)
+        found = found.mapInArrow(lambda b: over_cuts(b, others), extended)
     columns = ["doc", "first_word", "n_words", "first_seen"]
     return (
         found.groupBy("doc")

@@ -142,6 +142,29 @@ def test_first_copy_of_every_part_stays(spark, docs):
     assert sorted(map(tuple, rows)) == [(1, 0, 60, True), (2, 0, 60, False), (2, 60, 30, True), (3, 0, 60, False)]
 
 
+def test_common_words_hide_no_shared_passage(spark, docs, monkeypatch):
+    """Pairs that share six more words than the 45 that all documents have, sorted over many partitions."""
+    monkeypatch.setattr(repeats, "CROWD", 5)
+    common = prose(64, 45)
+    pairs = [(n, f"{prose(2000 + n, 20)} {n} {prose(3000 + n % 60, 6)} {common} {n} {prose(4000 + n, 20)}") for n in range(120)]
+    pairs += [(n, f"{prose(2000 + n, 20)} {n} {common} {prose(65, 30)}") for n in range(120, 180)]
+    got, first = defaultdict(set), defaultdict(set)
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "60"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = repeats.repeated_passages(spark, docs(pairs)).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    for r in rows:
+        got[r.doc_id].update(range(r.first_word, r.first_word + r.n_words))
+        first[r.doc_id].add(r.first_seen)
+    assert got == shared_words(pairs)
+    assert first == {n: {n < 60 or n == 120} for n in range(180)}
+
+
 def test_items_are_found_by_containment(spark, docs, odd_texts, monkeypatch):
     items = {1: prose(80, 30), 2: prose(81, 12), 3: "too short", 4: None, 5: prose(80, 30), 6: prose(82, 5)}
     near = items[1].split()
