@@ -10,7 +10,8 @@ and headings between long ones are kept.
 
 Elements that are never part of an article (menus, forms, scripts, page headers
 and footers, adverts, notices, reader comments) are known by tag, role or class
-and take no part in any of this.
+and take no part in any of this.  Layout wrappers often carry such class names
+too, so a name alone never removes an element around the article.
 
 Defined results for odd input: a null, empty or tag-only page gives an empty
 text; unclosed and misnested elements end with their parent; repeated rows each
@@ -48,6 +49,8 @@ BOILERPLATE_WORDS = frozenset(
     "recommended related replies respond share sharing sidebar signup skyscraper social sponsor sponsored "
     "subscribe toolbar topbar widget".split()
 )
+# Those that can hold more text than the article itself.
+LONG_WORDS = frozenset("comment commentlist comments disqus recommended related replies respond".split())
 ARTICLE = frozenset(("article", "main"))
 # The words of a name such as "cookieBanner" or "side-bar".
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -64,6 +67,7 @@ class Lines(HTMLParser):
         self.open: list[tuple[str, int, bool]] = [("", 0, False)]
         self.parents = [0]
         self.names = [""]
+        self.marks: dict[int, set[str]] = {}
         self.lines: list[tuple[str, int, int]] = []
         self.pieces: list[str] = []
         self.tags = 0
@@ -82,13 +86,14 @@ class Lines(HTMLParser):
             return not any(name in ARTICLE for name, _, _ in self.open)
         if tag in ("html", "body", *ARTICLE) and not any(n == "article" for n, _, _ in self.open):
             return False
-        for name, value in attrs:
-            if name in ("class", "id") and value:
-                if not BOILERPLATE_WORDS.isdisjoint(map(str.lower, NAME.findall(value))):
-                    return True
-            elif name == "role" and value in BOILERPLATE_ROLES or name == "hidden":
-                return True
-        return False
+        return any(name == "role" and value in BOILERPLATE_ROLES or name == "hidden" for name, value in attrs)
+
+    def marked(self, tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
+        """The boilerplate words in an element's class and id."""
+        if tag in ("html", "body", *ARTICLE) and not any(n == "article" for n, _, _ in self.open):
+            return set()
+        named = [value for name, value in attrs if name in ("class", "id") and value]
+        return {word.lower() for value in named for word in NAME.findall(value)} & BOILERPLATE_WORDS
 
     def close_to(self, at: int) -> None:
         if any(name not in INLINE for name, _, _ in self.open[at:]):
@@ -111,10 +116,15 @@ class Lines(HTMLParser):
                 self.close_to(at)
         _, element, skipped = self.open[-1]
         skipped = skipped or (bool(attrs) or tag not in INLINE) and self.unwanted(tag, attrs)
+        marks = self.marked(tag, attrs) if attrs and not skipped else None
         if tag not in INLINE:
             self.parents.append(element)
             self.names.append(tag)
             element = len(self.parents) - 1
+            if marks:
+                self.marks[element] = marks
+        elif marks:
+            skipped = True
         self.open.append((tag, element, skipped))
 
     def handle_endtag(self, tag: str) -> None:
@@ -129,6 +139,49 @@ class Lines(HTMLParser):
             self.pieces.append(data)
 
 
+def without_furniture(parser: Lines) -> list[tuple[str, int, int]]:
+    """The lines outside elements that their class or id marks as boilerplate.
+
+    An element around the page's main element or longest article is a wrapper, and
+    so is one with most of its text, unless it is of a kind that can be that long.
+    """
+    if not parser.marks:
+        return parser.lines
+    parents, names = parser.parents, parser.names
+
+    def inside(roots: set[int]) -> list[bool]:
+        out = [False] * len(parents)
+        for element in range(1, len(parents)):
+            out[element] = element in roots or out[parents[element]]
+        return out
+
+    def weights(outside: list[bool]) -> list[int]:
+        out = [0] * len(parents)
+        for text, _, element in parser.lines:
+            out[element] += 0 if outside[element] else len(text)
+        for element in range(len(parents) - 1, 0, -1):
+            out[parents[element]] += out[element]
+        return out
+
+    long = {element for element, words in parser.marks.items() if words & LONG_WORDS}
+    weight = weights([False] * len(parents))
+    article = max((e for e, name in enumerate(names) if name == "main"), key=weight.__getitem__, default=0)
+    if not weight[article] or not article:
+        hidden = inside(long)
+        own = [e for e, name in enumerate(names) if name == "article" and not hidden[e]]
+        article = max(own, key=weight.__getitem__, default=0)
+    around, at = set(), article
+    while at:
+        around.add(at)
+        at = parents[at]
+    long -= around
+    weight, within = weights(inside(long)), inside({article})
+    most = {e for e in parser.marks if 2 * weight[e] > weight[article] and (within[e] or not article)}
+    out = inside(long | parser.marks.keys() - around - most)
+    # Where names would remove everything, they say nothing.
+    return [line for line in parser.lines if not out[line[2]]] or parser.lines
+
+
 def content_lines(lengths: np.ndarray, tags: np.ndarray, sigma: float = 1.0) -> np.ndarray:
     """Which lines lie in a cluster of high text-to-tag ratio."""
     ratio = lengths / np.maximum(tags, 1)
@@ -167,6 +220,7 @@ def main_text(html: str | None) -> str:
     parser.feed(finished(html or ""))
     parser.close()
     parser.end_line()
+    parser.lines = without_furniture(parser)
     if not parser.lines:
         return ""
     lengths = np.array([len(text) for text, _, _ in parser.lines], float)

@@ -26,6 +26,9 @@ ARTICLE = "<h1>Head &amp; line</h1><p>First <b>bo</b>ld   text.<br>More<p class=
         (f"<main><div class='post'>{ARTICLE}</div></main><aside>{prose(1, 300)}</aside>", None),
         (f"<article>{ARTICLE}<section id='comments'><p>{prose(2, 90)}</section></article>", None),
         (f"<div id='cookieBanner'>We use cookies</div><div id='page'><div class='text'>{ARTICLE}</div></div>", None),
+        (f"<div class='content-sidebar-wrap'><main><article>{ARTICLE}</article></main><div class=sidebar>{prose(3, 90)}</div></div>", None),
+        (f"<div id=page class=has-sidebar><article>{ARTICLE}</article><div class=related><article>More</article></div></div>", None),
+        (f"<main><div class=elementor-widget>{ARTICLE}</div><div id=comments>{prose(4, 90)}</div></main>", None),
         (f"<article>{ARTICLE}<form>Name <input></form><script>var a='</p>';</script></article", None),
     ],
 )
