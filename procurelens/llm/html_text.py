@@ -5,8 +5,8 @@ of text between block elements, each with the number of tags met in it.  The
 ratio of text to tags is high in running prose and low in menus and link lists.
 The ratios are smoothed with a Gaussian over neighbouring lines, and lines at or
 above one standard deviation form the clusters that mark the content region.
-The region then grows to the element that encloses it, so that short paragraphs
-and headings between long ones are kept.
+The region then grows to the element that encloses all of them, so that short
+paragraphs and headings around long ones are kept.
 
 Elements that are never part of an article (menus, forms, scripts, page headers
 and footers, adverts, notices, reader comments) are known by tag, role or class
@@ -54,6 +54,8 @@ LONG_WORDS = frozenset("comment commentlist comments disqus recommended related
 ARTICLE = frozenset(("article", "main"))
 # The words of a name such as "cookieBanner" or "side-bar".
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Elements that are a part of a text, never a whole one.
+PARTS = frozenset("p li ul ol dl dt dd td th tr tbody thead table blockquote pre h1 h2 h3 h4 h5 h6 figure figcaption".split())
 TAG_START = re.compile(r"<[/!?a-zA-Z]")
 # Elements that a following one of the same kind ends.
 SELF_ENDING = {"li": "li", "dt": "dd", "dd": "dt", "tr": "tr", "td": "th", "th": "td", "option": "option"}
@@ -192,20 +194,29 @@ def content_lines(lengths: np.ndarray, tags: np.ndarray, sigma: float = 1.0) ->
     return smooth >= min(smooth.std(), smooth.max())
 
 
-def region(parser: Lines, chosen: np.ndarray, lengths: np.ndarray) -> int:
-    """The innermost element around most of the chosen text, or the article it lies in."""
-    weight = np.zeros(len(parser.parents))
-    for (_, _, element), length in zip(parser.lines, lengths * chosen, strict=True):
-        weight[element] += length
-    for element in range(len(weight) - 1, 0, -1):
-        weight[parser.parents[element]] += weight[element]
-    enough = np.flatnonzero(weight >= 0.8 * weight[0])
-    best = at = int(enough[-1])
-    while at:
-        if parser.names[at] in ARTICLE:
-            return at
-        at = parser.parents[at]
-    return best
+def regions(parser: Lines, chosen: np.ndarray) -> set[int]:
+    """The innermost element around all chosen lines of each article, or of a page without one."""
+    parents, names = parser.parents, parser.names
+    outermost = [0] * len(parents)
+    for element in range(1, len(parents)):
+        outermost[element] = outermost[parents[element]] or (element if names[element] in ARTICLE else 0)
+    around: dict[int, int] = {}
+    for (_, _, element), wanted in zip(parser.lines, chosen, strict=True):
+        if wanted:
+            article = outermost[element]
+            other = around.get(article, element)
+            # Elements are numbered in page order, so a parent has the smaller number.
+            while element != other:
+                element, other = min(element, other), parents[max(element, other)]
+            around[article] = element
+    if len(around) > 1:
+        around.pop(0, None)
+    found = set()
+    for article, at in around.items():
+        while at and (names[at] not in ARTICLE if article else names[at] in PARTS):
+            at = parents[at]
+        found.add(at)
+    return found
 
 
 def finished(html: str) -> str:
@@ -225,11 +236,10 @@ def main_text(html: str | None) -> str:
         return ""
     lengths = np.array([len(text) for text, _, _ in parser.lines], float)
     tags = np.array([count for _, count, _ in parser.lines], float)
-    root = region(parser, content_lines(lengths, tags), lengths)
-    inside = np.zeros(len(parser.parents), bool)
-    inside[root] = True
-    for element in range(root + 1, len(inside)):
-        inside[element] = inside[parser.parents[element]]
+    roots = regions(parser, content_lines(lengths, tags))
+    inside = [0 in roots] * len(parser.parents)
+    for element in range(1, len(inside)):
+        inside[element] = element in roots or inside[parser.parents[element]]
     return " ".join(t for t, _, at in parser.lines if inside[at] or parser.names[at] == "h1")
 
 

@@ -37,6 +37,13 @@ def test_main_text(page, text):
     assert html_text.main_text(page) == want
 
 
+def test_no_part_of_an_article_is_cut_off():
+    long, short = prose(5, 170), prose(6, 17)
+    assert html_text.main_text(f"<body><h2>Title</h2><p>{long}</p><p>{short}</p></body>") == f"Title {long} {short}"
+    both = f"<article><p>{long}</p></article><article><p>{short}</p></article>"
+    assert html_text.main_text(f"<main>{both}</main>") == html_text.main_text(both) == f"{long} {short}"
+
+
 def test_page_texts_in_a_table(spark):
     pages = spark.createDataFrame([(1, None), (1, None), (2, f"<article>{ARTICLE}</article>")], "page_id long, html string")
     texts = pages.select("page_id", html_text.extracted(F.col("html")).alias("text")).collect()
