@@ -102,7 +102,7 @@ def page_archive_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     warc.write_archives(spark, read(spark, sf_dir, "pages"), path)
 
     def page(column: str) -> Column:
-        return F.regexp_extract(column, r"<urn:page:(-?\d+)>", 1).try_cast("bigint")
+        return F.regexp_extract(column, r"<urn:page:(-?\d+)[:>]", 1).try_cast("bigint")
 
     return warc.read_archives(spark, path).select(
         page("record_id").alias("page_id"),

@@ -8,7 +8,8 @@ Archives are read by splitting the files at the version line that starts every
 record, so one large archive is shared out over many tasks.  The writer keeps
 that line out of payloads by ending a transfer chunk in its middle.  Segments
 are grouped by the record they continue, ordered by number and verified against
-the stated total length; a group is never more than one record.
+the stated total length; a group is never more than one record, because pages
+that repeat a key are numbered in their record ids.
 
 Defined results for odd input: a null page has an empty payload; equal payloads
 under ``SHARED_BYTES`` are all stored in full; repeated rows are each archived; a
@@ -38,8 +39,26 @@ CHUNK_BYTES = 16 << 10
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
+def named(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The rows with a ``name`` of their own: the key, and a number where the key was used before."""
+    again = stored(spark, rows.groupBy("key").count().where("count > 1").select(F.col("key").alias("again")), "repeated-keys")
+    name = F.coalesce(F.col("key").cast("string"), F.lit("None"))
+    if again.isEmpty():
+        return rows.withColumn("name", name)
+    same = F.col("key").eqNullSafe(F.col("again"))
+    # Stored, so that every later step sees the same numbers.
+    many = stored(
+        spark, rows.join(again, same, "left_semi").withColumn("number", F.monotonically_increasing_id()), "numbered-pages"
+    )
+    plain = many.groupBy("key").agg(F.min("number").alias("number")).select("number", F.lit(True).alias("plain"))
+    numbered = many.join(plain, "number", "left").withColumn(
+        "name", F.when(F.col("plain"), name).otherwise(F.concat(name, F.lit(":copy:"), F.col("number")))
+    )
+    return rows.join(again, same, "left_anti").withColumn("name", name).unionByName(numbered.drop("number", "plain"))
+
+
 def roles(spark: SparkSession, pages: DataFrame, key: str, url: str, html: str) -> DataFrame:
-    """(key, url, html, digest, refers_to): which page each repeated payload refers to."""
+    """(name, url, html, digest, refers_to): which page each repeated payload refers to."""
     payload = F.coalesce(F.col(html), F.lit(""))
     rows = pages.select(
         F.col(key).alias("key"),
@@ -47,17 +66,18 @@ def roles(spark: SparkSession, pages: DataFrame, key: str, url: str, html: str)
         payload.alias("html"),
         F.sha2(payload, 256).alias("digest"),
     )
+    rows = named(spark, rows)
     repeated = stored(
         spark,
         rows.where(F.octet_length("html") >= SHARED_BYTES)
         .groupBy("digest")
-        .agg(F.min("key").alias("first"), F.count("*").alias("pages"))
+        .agg(F.min(F.expr("IF(key IS NULL, NULL, struct(key, name))")).alias("first"), F.count("*").alias("pages"))
         .where("pages > 1")
         .select("digest", "first"),
         "repeated-payloads",
     )
     return rows.join(repeated, "digest", "left").select(
-        "key", "url", "html", "digest", F.expr("IF(key <=> first, NULL, first)").alias("refers_to")
+        "name", "url", "html", "digest", F.expr("IF(key <=> first.key, NULL, first.name)").alias("refers_to")
     )
 
 
@@ -84,10 +104,10 @@ def header(fields: dict[str, object]) -> bytes:
     return "\r\n".join([*lines, "", ""]).encode()
 
 
-def page_records(key: object, url: str | None, html: str, digest: str, first: object, date: str) -> Iterator[bytes]:
+def page_records(name: str, url: str | None, html: str, digest: str, first: str | None, date: str) -> Iterator[bytes]:
     """The record of one page, or its segments."""
     payload = html.encode()
-    identity = f"<urn:page:{key}>"
+    identity = f"<urn:page:{name}>"
     target = None if url is None else re.sub(r"[\x00-\x20]", "%20", url).replace(VERSION, "WARC%2F1.1")
     common = {"WARC-Date": date, "WARC-Target-URI": target, "WARC-Payload-Digest": f"sha256:{digest}"}
     status = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
@@ -107,7 +127,7 @@ def page_records(key: object, url: str | None, html: str, digest: str, first: ob
         else:
             fields = {
                 "WARC-Type": "continuation",
-                "WARC-Record-ID": f"<urn:page:{key}:segment:{number}>",
+                "WARC-Record-ID": f"<urn:page:{name}:segment:{number}>",
                 "WARC-Date": date,
                 "WARC-Segment-Origin-ID": identity,
                 "WARC-Segment-Number": number,

@@ -173,6 +173,19 @@ def test_archives_give_every_page_back(spark):
     assert warc.read_archives(spark, empty).count() == 0
 
 
+def test_long_pages_with_one_key_stay_apart(spark):
+    long = [letter * 90_000 for letter in "abcd"]
+    pages = [(1, long[0]), (1, long[0]), (2, long[1]), (2, long[2]), (None, long[2] + "x"), (None, long[3]), (3, long[2])]
+    path = shared_scratch(spark, "test-archives")
+    table = spark.createDataFrame([(key, "u", html) for key, html in pages], "page_id long, url string, html string")
+    warc.write_archives(spark, table, path)
+    rows = warc.read_archives(spark, path).collect()
+    assert len({r.record_id for r in rows}) == len(pages) and all(r.intact for r in rows)
+    assert Counter(bytes(r.payload).decode() for r in rows if r.payload) == Counter(html for _, html in pages[:-1])
+    target = next(r.refers_to for r in rows if r.record_type == "revisit")
+    assert [bytes(r.payload).decode() for r in rows if r.record_id == target] == [long[2]]
+
+
 @pytest.fixture(scope="module")
 def ranks():
     folder = os.environ.get("TOKENIZER_DIR")
