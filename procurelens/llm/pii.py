@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -110,7 +111,7 @@ def window_starts(text: str) -> list[int]:
 
 
 def training_windows(docs: DataFrame, text: str = "text") -> list[tuple[str, list[Span]]]:
-    """At most ``SAMPLE_WINDOWS`` windows with their labelled spans, drawn by hash."""
+    """At most ``SAMPLE_WINDOWS`` different windows with their labelled spans, drawn by hash."""
     schema = "rank long, window string, kinds array<int>, starts array<int>, ends array<int>"
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +143,14 @@ def training_windows(docs: DataFrame, text: str = "text") -> list[tuple[str, lis
                 ["rank", "window", "kinds", "starts", "ends"],
             )
 
-    sample = docs.select(text).mapInArrow(windows, schema).orderBy("rank", "window").limit(SAMPLE_WINDOWS)
+    different = (
+        docs.select(text)
+        .mapInArrow(windows, schema)
+        .groupBy("rank", "window")
+        .agg(F.min(F.struct("kinds", "starts", "ends")).alias("spans"))
+        .select("rank", "window", "spans.*")
+    )
+    sample = different.orderBy("rank", "window").limit(SAMPLE_WINDOWS)
     return [
         (row.window, list(zip(row.kinds, row.starts, row.ends, strict=True))) for row in sample.collect()
     ]

@@ -108,6 +108,12 @@ def test_personal_data(spark, docs, odd_texts):
     assert pii.trained(pii.training_windows(docs([(1, None), (2, "none")]))) is None
 
 
+def test_copied_windows_are_learnt_from_once(docs):
+    copies = docs([(n, TEXTS[0]) for n in range(40)]).repartition(4)
+    windows = [window for window, _ in pii.training_windows(copies.union(docs([(50, TEXTS[3])])))]
+    assert windows and len(windows) == len(set(windows))
+
+
 def test_tagger_slopes_match_differences():
     tagger = pii.Tagger.new(5)
     draw = np.random.default_rng(0)
