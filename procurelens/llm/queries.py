@@ -11,12 +11,15 @@ from procurelens.llm import (
     bpe,
     decontaminate,
     html_text,
+    infill,
+    neighbours,
     pii,
     quality_model,
     quality_rules,
     repeats,
     secrets,
     simhash,
+    vector_codes,
     warc,
 )
 from procurelens.sources.storage import shared_scratch
@@ -151,3 +154,35 @@ def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every passage of 50 words or more that a document shares with another."""
     return repeats.repeated_passages(spark, read(spark, sf_dir, "documents"))
+
+
+def document_infill_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with its middle moved to the end, and put together again."""
+    examples = infill.infill_examples(read(spark, sf_dir, "documents"))
+    return examples.select(
+        "doc_id",
+        F.col("n_tokens").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infill.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def embedding_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A 16-byte code of every embedding, and how far codes are from what they stand for."""
+    rows = read(spark, sf_dir, "embeddings")
+    books = vector_codes.fitted(rows)
+    if books is None:
+        return spark.createDataFrame(
+            [], "vec_id long, code string, error long, label_error long, codebooks_sha256 string"
+        )
+    codes = vector_codes.with_label_error(spark, vector_codes.encoded(rows, books))
+    return codes.select("vec_id", "code", "error", "label_error", F.lit(books.sha256()).alias("codebooks_sha256"))
+
+
+def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest embeddings to every hundredth one."""
+    rows = read(spark, sf_dir, "embeddings")
+    return neighbours.nearest(spark, rows, rows.where("vec_id % 100 = 0"))
