@@ -294,9 +294,9 @@ def check_foreign_keys(source, root: str | None = None) -> DataFrame:
     )
 
 
-def table_row_counts(t: Tables) -> DataFrame:
-    """Rows per table.  Receipts that were sent twice count once."""
-    rows = {name: t.receipts if name == "goods_receipts" else t.table(name) for name in TABLES}
+def table_row_counts(t: Tables, resent: bool = False) -> DataFrame:
+    """Rows per table.  Receipts that were sent twice count once, unless ``resent`` rows are wanted."""
+    rows = {name: t.receipts if name == "goods_receipts" and not resent else t.table(name) for name in TABLES}
     names = union_all([df.selectExpr(f"{quote(name)} AS table_name") for name, df in rows.items()])
     return names.groupBy("table_name").agg(F.count(F.lit(1)).cast("long").alias("actual_count"))
 

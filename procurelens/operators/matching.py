@@ -120,7 +120,7 @@ def _build_match_lines(t: Tables) -> DataFrame:
     over = (cum > e) | (cum > F.col("ordered_quantity"))
     priced_off = F.col("price_variance") != 0
     status = (
-        F.when(e == 0, "missing goods receipt")
+        F.when(e <= 0, "missing goods receipt")
         .when(over & priced_off, "quantity and price mismatch")
         .when(over, "quantity mismatch")
         .when(priced_off, "price mismatch")
@@ -147,7 +147,8 @@ def invoice_item_three_way_match(source, root: str | None = None) -> DataFrame:
     """Each line of a non-cancelled invoice against its PO line and the
     receipts accepted by the invoice's receipt date.
 
-    Status, first match wins: 'missing goods receipt' (nothing accepted yet),
+    Status, first match wins: 'missing goods receipt' (nothing accepted yet, or
+    less than nothing after corrections),
     'quantity and price mismatch', 'quantity mismatch' (cumulative invoiced
     above accepted or above ordered), 'price mismatch', 'matched'.
     """

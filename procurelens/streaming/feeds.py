@@ -1,9 +1,9 @@
 """Structured Streaming jobs over the receipt and payment feeds.
 
 A batch first drops what it has seen before: rows that repeat an ID inside the
-batch, and rows accepted in an earlier one.  A re-sent copy carries the
-``entered_at`` of the original, so only the accepted IDs of the days present in
-the batch are read.  Nothing is dropped for being late, however long a delivery
+batch, and rows accepted in an earlier one, whatever else a re-sent copy says.
+Accepted IDs lie in buckets by their hash, and only the buckets of the batch's
+own IDs are read.  Nothing is dropped for being late, however long a delivery
 was held up.
 
 The remaining rows are summed per item or invoice and written as changes, and an
@@ -28,6 +28,7 @@ from procurelens.sources.storage import readable
 from procurelens.sources.tables import Tables
 
 COMMITTED, ACCEPTED, CHANGES = "_committed", "accepted", "changes"
+BUCKETS = 64
 LOG_SCHEMA = "batch_id long, attempt string, compacted boolean"
 
 
@@ -48,10 +49,10 @@ def _unseen(rows: DataFrame, output: str, key: str) -> DataFrame:
     spark, path = rows.sparkSession, f"{output}/{ACCEPTED}"
     if not readable(spark, path):
         return rows
-    days = [r.entered_on for r in rows.select("entered_on").distinct().collect()]
-    known = spark.read.parquet(path).where(F.col("entered_on").isin(days))
+    buckets = [r.bucket for r in rows.select("bucket").distinct().collect()]
+    known = spark.read.parquet(path).where(F.col("bucket").isin(buckets))
     committed = known.join(_log(spark, output).select("attempt"), "attempt", "left_semi")
-    return rows.join(committed.select("entered_on", key), ["entered_on", key], "left_anti")
+    return rows.join(committed.select(key), key, "left_anti")
 
 
 def _take_batch(output: str, key: str, group: str, totals: dict[str, Column]) -> Callable[[DataFrame, int], None]:
@@ -60,9 +61,9 @@ def _take_batch(output: str, key: str, group: str, totals: dict[str, Column]) ->
         if _log(spark, output).where((F.col("batch_id") == batch_id) & ~F.col("compacted")).limit(1).count():
             return
         attempt = uuid.uuid4().hex
-        rows = batch.dropDuplicates([key]).withColumn("entered_on", F.to_date("entered_at"))
+        rows = batch.dropDuplicates([key]).withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int"))
         place = f"{output}/{ACCEPTED}/attempt={attempt}"
-        _unseen(rows, output, key).write.partitionBy("entered_on").parquet(place)
+        _unseen(rows, output, key).repartition("bucket").write.partitionBy("bucket").parquet(place)
         if readable(spark, place):
             fresh = spark.read.parquet(place)
             changes = fresh.groupBy(group).agg(*[total.alias(name) for name, total in totals.items()])
@@ -148,7 +149,7 @@ def run_receipt_totals_stream(
     }
     rows = _stream(spark, feed, "goods_receipts", max_files).select(
         "goods_receipt_id", "po_item_id", "receipt_status", "received_quantity", "accepted_quantity",
-        "rejected_quantity", "entered_at",
+        "rejected_quantity",
     )
     return _start(rows, checkpoint, _take_batch(output, "goods_receipt_id", "po_item_id", totals), available_now)
 
@@ -205,7 +206,7 @@ def run_payment_totals_stream(
     rows = (
         _stream(spark, feed, "payments", max_files)
         .where("payment_status = 'paid'")
-        .select("payment_id", "invoice_id", "payment_amount", "payment_date", "entered_at")
+        .select("payment_id", "invoice_id", "payment_amount", "payment_date")
     )
     return _start(rows, checkpoint, _take_batch(output, "payment_id", "invoice_id", totals), available_now)
 

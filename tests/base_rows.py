@@ -148,7 +148,7 @@ def match_lines(source, receipts):
             *(["quantity"] if so_far > min(usable, item["ordered_quantity"]) else []),
             *(["price"] if price else []),
         ]
-        status = "missing goods receipt" if usable == 0 else f"{' and '.join(faults)} mismatch" if faults else "matched"
+        status = "missing goods receipt" if usable <= 0 else f"{' and '.join(faults)} mismatch" if faults else "matched"
         yield {
             **order, **item, **invoice, **line,
             "po_vendor_id": order["vendor_id"],

@@ -62,6 +62,12 @@ def test_later_receipt_never_repairs_a_match(spark):
     assert row.eligible_posted_accepted_quantity == 0 and row.matching_status == "missing goods receipt"
 
 
+def test_less_than_nothing_accepted_is_a_missing_receipt(spark):
+    t = with_rows(spark, goods_receipts=[receipt("GR-011", "POI-014", "02-20", -5)])
+    row = match(t)["INVI-005"]
+    assert row.eligible_posted_accepted_quantity == -5 and row.matching_status == "missing goods receipt"
+
+
 def test_cumulative_quantity_over_two_invoices(spark):
     t = with_rows(
         spark,

@@ -234,6 +234,28 @@ def payments_entered(spark, rows):
     return filled.selectExpr(*[f"CAST({values.get(c, 'NULL')} AS {kind}) AS {c}" for c, kind in columns.items()])
 
 
+def test_copies_count_once_whatever_their_entry_time(spark):
+    base = fresh()
+    feed, checkpoint, output = f"{base}/feed", f"{base}/checkpoint", f"{base}/output"
+    deliveries = [[("P1", "I1", 10, 0), ("P1", "I1", 10, 1)], [("P1", "I1", 10, 2), ("P2", "I1", 5, 2)], [("P2", "I1", 5, 400)]]
+    for number, rows in enumerate(deliveries):
+        payments_entered(spark, rows).write.parquet(f"{feed}/slice={number}")
+        run_payment_totals_stream(spark, f"{feed}/slice=*", checkpoint, output).awaitTermination()
+    assert [tuple(r)[:3] for r in payment_progress_table(spark, output).collect()] == [("I1", Decimal(15), 2)]
+
+
+def test_receipts_entered_again_later_count_once(spark, scenario):
+    base = fresh()
+    feed, checkpoint, output = f"{base}/feed", f"{base}/checkpoint", f"{base}/output"
+    receipts = scenario.goods_receipts
+    for days in (0, 1, 365):
+        moved = F.col("entered_at") + F.make_interval(days=F.lit(days))
+        _deliver(receipts.withColumn("entered_at", moved), feed, days)
+        run_receipt_totals_stream(spark, f"{feed}/slice=*", checkpoint, output).awaitTermination()
+    streamed, batch = receipt_fulfillment_table(scenario, output), po_item_fulfillment(scenario)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
 def test_payments_count_however_late_they_arrive(spark):
     base = fresh()
     feed, checkpoint, output = f"{base}/feed", f"{base}/checkpoint", f"{base}/output"

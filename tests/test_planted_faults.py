@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from procurelens.operators import audits
 from procurelens.operators.constraints import check_row_counts
+from procurelens.operators.fulfillment import po_lines
+from procurelens.operators.matching import invoice_matching_summary, three_way_match_lines
 from procurelens.operators.payments import invoice_payment_progress
 from procurelens.operators.receipt_checks import audit_derived_views
 from procurelens.params import Policy
-from procurelens.plans.audit_suite import audit_all, audit_summary
+from procurelens.plans.audit_suite import audit_all, audit_summary, with_written_derivations
 from procurelens.plans.kpis import maverick_buying
 from procurelens.sources.schemas import TABLES
 from tests.scenario import POLICY, d, scenario_tables
@@ -202,6 +204,13 @@ def test_all_audits_together(spark):
     assert counts == {r.rule_id: r.rule_violation_count for r in rows}
 
 
+def test_audits_read_the_shared_derivations_from_their_written_copies(spark, tmp_path):
+    own = with_written_derivations(scenario_tables(spark), str(tmp_path / "shared"))
+    for derived in (po_lines(own), three_way_match_lines(own), invoice_matching_summary(own)):
+        plan = derived._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.startswith("Relation [") and plan.count("Relation [") == 1
+
+
 def test_derived_views_are_recomputed(spark):
     t = scenario_tables(spark)
     wrong = F.when(F.col("invoice_id") == "INV-001", F.lit(1)).otherwise(F.col("successful_paid_amount"))
