@@ -9,6 +9,8 @@ is bounded by the vendor master.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -131,6 +133,52 @@ def supplier_receipt_timing(source, root: str | None = None, p: Params = DEFAULT
     ).orderBy(F.col("receipt_event_on_time_rate_pct").desc_nulls_last(), "vendor_id")
 
 
+def daily_vendor_otif(
+    source, root: str | None = None, p: Params = DEFAULT_PARAMS, after: date | None = None
+) -> DataFrame:
+    """Per vendor and planned day: DUE items, and those on time in full.
+
+    An item's class is settled once its planned day has passed, so these rows can be
+    stored.  ``after`` limits the work to items planned later than a stored day."""
+    t = as_tables(source, root)
+    if after is not None:
+        items = t.purchase_order_items.where(F.col("planned_delivery_date") > F.lit(after))
+        receipts = t.goods_receipts.join(items.select("po_item_id"), "po_item_id", "left_semi")
+        t = t.replaced(purchase_order_items=items, goods_receipts=receipts)
+    return (
+        po_lines(t)
+        .where(due_item(p))
+        .groupBy("vendor_id", "planned_delivery_date")
+        .agg(
+            F.count(F.lit(1)).alias("due_items"),
+            count_where(F.col("delivery_performance_status") == "on time in full").alias("otif_items"),
+        )
+    )
+
+
+def rolling_rates(days: DataFrame, window_days: int = 30) -> DataFrame:
+    """OTIF rates over the ``window_days`` that end with each row's day, and over as
+    many days before, from ``daily_vendor_otif`` rows.  A vendor has one row a day at most."""
+    by_day = Window.partitionBy("vendor_id").orderBy(F.unix_date("planned_delivery_date"))
+    now = by_day.rangeBetween(1 - window_days, 0)
+    before = by_day.rangeBetween(1 - 2 * window_days, -window_days)
+    due, otif = F.sum("due_items"), F.sum("otif_items")
+    return days.select(
+        "vendor_id",
+        "planned_delivery_date",
+        due.over(now).alias("due_item_count"),
+        otif.over(now).alias("otif_item_count"),
+        rate_pct(otif.over(now), due.over(now)).alias("otif_rate_pct"),
+        rate_pct(otif.over(before), due.over(before)).alias("previous_otif_rate_pct"),
+    )
+
+
+def rolling_vendor_otif(source, root: str | None = None, p: Params = DEFAULT_PARAMS) -> DataFrame:
+    """Each vendor's on-time-in-full rate over the last 30 days, for every day with a
+    DUE item, beside the rate of the 30 days before."""
+    return rolling_rates(daily_vendor_otif(source, root, p))
+
+
 def delivery_headline(source, root: str | None = None, p: Params = DEFAULT_PARAMS) -> DataFrame:
     """One row: DUE items, OTIF count and rate, receipt on-time rate, mean late delay.
 

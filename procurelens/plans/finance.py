@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from procurelens.functions.numeric import MONEY, QUANTITY, WHOLE
+from procurelens.operators.payments import invoice_payment_progress
 from procurelens.params import DEFAULT_PARAMS, Params
 from procurelens.plans.invoicing import valid_invoice_progress
+from procurelens.sources.schemas import TABLES
 from procurelens.sources.storage import shared_scratch
-from procurelens.sources.tables import as_tables
+from procurelens.sources.tables import Tables, as_tables
 
 UNASSIGNED = "unassigned"
 
@@ -56,21 +58,25 @@ def received_not_invoiced_accrual(source, root: str | None = None, p: Params = D
     )
 
 
+def with_due_date(progress: DataFrame, t: Tables) -> DataFrame:
+    """Invoices with ``due_date``: the vendor's net days after the invoice date."""
+    terms = F.regexp_replace(F.upper("payment_terms"), r"\s", "")
+    days = F.coalesce(F.regexp_extract(terms, "NET([0-9]+)", 1).try_cast("int"), F.lit(0))
+    vendors = t.vendor_master.select("vendor_id", days.alias("_days"))
+    dated = progress.join(t.invoices.select("invoice_id", "invoice_date"), "invoice_id")
+    dated = dated.join(vendors, "vendor_id", "left")
+    return dated.withColumn("due_date", F.date_add("invoice_date", F.coalesce("_days", F.lit(0)))).drop("_days")
+
+
 def cash_outflow_forecast(source, root: str | None = None, p: Params = DEFAULT_PARAMS) -> DataFrame:
     """Open balances per currency and week in which they fall due.
 
     An invoice is due its vendor's net days after the invoice date, and what is
     overdue counts in the week of the reporting date."""
     t = as_tables(source, root)
-    terms = F.regexp_replace(F.upper("payment_terms"), r"\s", "")
-    days = F.coalesce(F.regexp_extract(terms, "NET([0-9]+)", 1).try_cast("int"), F.lit(0))
-    vendors = t.vendor_master.select("vendor_id", days.alias("days"))
-    due = F.greatest(F.date_add("invoice_date", F.coalesce("days", F.lit(0))), F.lit(p.reporting_date))
+    due = F.greatest("due_date", F.lit(p.reporting_date))
     weeks = (
-        valid_invoice_progress(t)
-        .where("outstanding_amount > 0")
-        .join(t.invoices.select("invoice_id", "invoice_date"), "invoice_id")
-        .join(vendors, "vendor_id", "left")
+        with_due_date(valid_invoice_progress(t).where("outstanding_amount > 0"), t)
         .groupBy("invoice_currency", F.date_trunc("week", due).cast("date").alias("due_week_start"))
         .agg(F.count("*").alias("invoice_count"), F.sum("outstanding_amount").cast(MONEY).alias("due_amount"))
     )
@@ -78,6 +84,45 @@ def cash_outflow_forecast(source, root: str | None = None, p: Params = DEFAULT_P
     return weeks.withColumn("cumulative_amount", F.sum("due_amount").over(so_far).cast(MONEY))
 
 
+def payment_run_proposal(
+    source, root: str | None = None, p: Params = DEFAULT_PARAMS, target: str | None = None
+) -> DataFrame:
+    """The next payment run: what may and must be paid now, per vendor and currency.
+
+    Paid in full are invoices that are eligible for payment, due by the reporting
+    date and not scheduled yet.  One scheduled payment for each is written to
+    ``target``/payments.parquet (by default under the checkpoint directory), in the
+    shape of the payments table; added to that table, they keep another run for the
+    same date from proposing anything."""
+    t = as_tables(source, root)
+    run_date = F.lit(p.reporting_date)
+    scheduled = t.payments.where("payment_status = 'scheduled'").select("invoice_id")
+    eligible = invoice_payment_progress(t).where("eligible_for_payment_flag = 1")
+    due = with_due_date(eligible.join(scheduled, "invoice_id", "left_anti"), t).where(F.col("due_date") <= run_date)
+    path = f"{(target or shared_scratch(t.spark, 'payment-runs')).rstrip('/')}/payments.parquet"
+    spec = TABLES["payments"]
+    known = {
+        "payment_id": F.concat(F.lit(f"RUN-{p.reporting_date:%Y%m%d}-"), "invoice_id"),
+        "invoice_id": F.col("invoice_id"),
+        "payment_status_date": run_date,
+        "payment_amount": F.col("outstanding_amount"),
+        "payment_method": F.lit("bank transfer"),
+        "payment_status": F.lit("scheduled"),
+        "entered_at": run_date,
+    }
+    payments = [known.get(c.name, F.lit(None)).cast(c.dtype).alias(c.name) for c in spec.columns]
+    due.select(*payments, "vendor_id", "invoice_currency", "due_date").write.parquet(path)
+    return (
+        t.spark.read.parquet(path)
+        .groupBy("vendor_id", "invoice_currency")
+        .agg(
+            F.count(F.lit(1)).alias("invoice_count"),
+            F.sum("payment_amount").cast(MONEY).alias("payment_amount"),
+            F.min("due_date").alias("earliest_due_date"),
+        )
+    )
+
+
 def payment_splits(source, root: str | None = None) -> DataFrame:
     """Every 'paid' payment split over its invoice's lines in whole cents.
 

@@ -8,7 +8,7 @@ than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from procurelens.functions.numeric import MONEY, count_where, mean_1dp, mean_1dp_sql, rate_pct, rate_pct_sql
@@ -327,6 +327,36 @@ def approx_receipt_delay_quantiles(source, root: str | None = None, accuracy: in
     ).orderBy("vendor_id")
 
 
+def exact_delay_percentiles(
+    source, root: str | None = None, percentiles: tuple[int, ...] = (50, 90, 99)
+) -> DataFrame:
+    """Per vendor: exact percentiles of receipt delay in days (negative when early)
+    over distinct posted receipts of items with a planned date.
+
+    The n-th percentile is the smallest delay that n % of the receipts do not exceed.
+    Receipts are counted per delay before the shuffle, so a vendor has as many rows
+    as there are different delays, and no receipts are sorted."""
+    t = as_tables(source, root)
+    planned = t.purchase_order_items.where("planned_delivery_date IS NOT NULL")
+    counts = (
+        t.receipts.where("receipt_status = 'posted'")
+        .select("po_item_id", "receipt_date")
+        .join(planned.select("po_item_id", "po_id", "planned_delivery_date"), "po_item_id")
+        .join(t.purchase_orders.select("po_id", "vendor_id"), "po_id")
+        .groupBy("vendor_id", F.datediff("receipt_date", "planned_delivery_date").alias("delay"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    vendor = Window.partitionBy("vendor_id")
+    ranked = counts.withColumn("upto", F.sum("n").over(vendor.orderBy("delay"))).withColumn("all", F.sum("n").over(vendor))
+    return ranked.groupBy("vendor_id").agg(
+        F.max("all").alias("receipt_count"),
+        *[
+            F.min(F.when(F.col("upto") * 100 >= F.col("all") * n, F.col("delay"))).alias(f"p{n}_delay_days")
+            for n in percentiles
+        ],
+    )
+
+
 def approx_vendor_material_reach(source, root: str | None = None, rsd: float = 0.02) -> DataFrame:
     """Per vendor: exact PO item count and an approximate count of distinct
     materials ordered (HyperLogLog++, relative standard deviation ``rsd``),

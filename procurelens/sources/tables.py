@@ -92,6 +92,10 @@ class Tables:
         other._derived = dict(self._derived)
         return other
 
+    def replaced(self, **frames: DataFrame) -> "Tables":
+        """The same tables but for ``frames``; derived frames are built anew."""
+        return Tables(self.spark, self.root, self.fmt, self._frames | frames, self.apply_defaults)
+
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "Tables":
         """Bundle DataFrames, conforming each to its table's schema and column order."""
