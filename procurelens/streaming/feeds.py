@@ -55,7 +55,17 @@ def _unseen(rows: DataFrame, output: str, key: str) -> DataFrame:
     return rows.join(committed.select(key), key, "left_anti")
 
 
-def _take_batch(output: str, key: str, group: str, totals: dict[str, Column]) -> Callable[[DataFrame, int], None]:
+def summed(group: str, totals: dict[str, Column]) -> Callable[[DataFrame], DataFrame]:
+    """The changes of a batch as totals per ``group``."""
+    return lambda rows: rows.groupBy(group).agg(*[total.alias(name) for name, total in totals.items()])
+
+
+def take_batch(
+    output: str, key: str, changes_of: Callable[[DataFrame], DataFrame]
+) -> Callable[[DataFrame, int], None]:
+    """What to do with each micro-batch: keep the rows whose ``key`` is new, and write
+    what ``changes_of`` makes of them."""
+
     def take(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if _log(spark, output).where((F.col("batch_id") == batch_id) & ~F.col("compacted")).limit(1).count():
@@ -65,15 +75,13 @@ def _take_batch(output: str, key: str, group: str, totals: dict[str, Column]) ->
         place = f"{output}/{ACCEPTED}/attempt={attempt}"
         _unseen(rows, output, key).repartition("bucket").write.partitionBy("bucket").parquet(place)
         if readable(spark, place):
-            fresh = spark.read.parquet(place)
-            changes = fresh.groupBy(group).agg(*[total.alias(name) for name, total in totals.items()])
-            changes.write.parquet(f"{output}/{CHANGES}/attempt={attempt}")
+            changes_of(spark.read.parquet(place)).write.parquet(f"{output}/{CHANGES}/attempt={attempt}")
         _commit(spark, output, batch_id, attempt, False)
 
     return take
 
 
-def _changes(spark: SparkSession, output: str) -> DataFrame:
+def committed_changes(spark: SparkSession, output: str) -> DataFrame:
     """The committed changes: the newest compaction and all batches after it."""
     log = _log(spark, output)
     last = log.where("compacted").orderBy(F.desc("batch_id")).first()
@@ -87,7 +95,7 @@ def _changes(spark: SparkSession, output: str) -> DataFrame:
 
 def current_totals(spark: SparkSession, output: str, group: str) -> DataFrame:
     """The sum of all committed changes per ``group``; dates take their latest."""
-    changes = _changes(spark, output)
+    changes = committed_changes(spark, output)
     return changes.groupBy(group).agg(
         *[(F.max if kind == "date" else F.sum)(name).alias(name) for name, kind in changes.dtypes if name != group]
     )
@@ -96,19 +104,22 @@ def current_totals(spark: SparkSession, output: str, group: str) -> DataFrame:
 def compact(spark: SparkSession, output: str, group: str) -> None:
     """Replace the changes of all committed batches by their sum.  Run it between
     triggers; the replaced files stay until the folder's owner removes them."""
+    if _log(spark, output).limit(1).count():
+        replace_changes(spark, output, current_totals(spark, output, group))
+
+
+def replace_changes(spark: SparkSession, output: str, merged: DataFrame) -> None:
+    """Put ``merged`` in the place of the changes of all committed batches."""
     newest = _log(spark, output).agg(F.max("batch_id")).first()[0]
-    if newest is None:
-        return
     attempt = uuid.uuid4().hex
-    types = dict(_changes(spark, output).dtypes)
-    totals = current_totals(spark, output, group)
-    totals.select(*[F.col(c).cast(types[c]) for c in totals.columns]).write.parquet(
+    types = dict(committed_changes(spark, output).dtypes)
+    merged.select(*[F.col(c).cast(types[c]) for c in merged.columns]).write.parquet(
         f"{output}/{CHANGES}/attempt={attempt}"
     )
     _commit(spark, output, newest, attempt, True)
 
 
-def _start(
+def start(
     rows: DataFrame, checkpoint: str, take: Callable[[DataFrame, int], None], available_now: bool
 ):
     writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(take)
@@ -116,7 +127,7 @@ def _start(
     return writer.start()
 
 
-def _stream(spark: SparkSession, feed: str, table: str, max_files: int | None) -> DataFrame:
+def file_stream(spark: SparkSession, feed: str, table: str, max_files: int | None) -> DataFrame:
     """The feed as a file stream; by default a trigger takes every file that has arrived."""
     reader = spark.readStream.schema(TABLES[table].schema)
     if max_files is not None:
@@ -147,11 +158,11 @@ def run_receipt_totals_stream(
         "rejected": total(status == "posted", "rejected_quantity"),
         "under_review": total(status == "under review", "received_quantity"),
     }
-    rows = _stream(spark, feed, "goods_receipts", max_files).select(
+    rows = file_stream(spark, feed, "goods_receipts", max_files).select(
         "goods_receipt_id", "po_item_id", "receipt_status", "received_quantity", "accepted_quantity",
         "rejected_quantity",
     )
-    return _start(rows, checkpoint, _take_batch(output, "goods_receipt_id", "po_item_id", totals), available_now)
+    return start(rows, checkpoint, take_batch(output, "goods_receipt_id", summed("po_item_id", totals)), available_now)
 
 
 def receipt_fulfillment_table(t: Tables, output: str) -> DataFrame:
@@ -204,11 +215,11 @@ def run_payment_totals_stream(
         "latest": F.max("payment_date"),
     }
     rows = (
-        _stream(spark, feed, "payments", max_files)
+        file_stream(spark, feed, "payments", max_files)
         .where("payment_status = 'paid'")
         .select("payment_id", "invoice_id", "payment_amount", "payment_date")
     )
-    return _start(rows, checkpoint, _take_batch(output, "payment_id", "invoice_id", totals), available_now)
+    return start(rows, checkpoint, take_batch(output, "payment_id", summed("invoice_id", totals)), available_now)
 
 
 def payment_progress_table(spark: SparkSession, output: str) -> DataFrame:
