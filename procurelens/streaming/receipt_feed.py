@@ -3,21 +3,22 @@
 A receipt may arrive several times.  Per ``goods_receipt_id`` the row with
 the greatest ``entered_at`` wins, ties broken by the row's other values, so
 the merge is a maximum over a total order: merging the same feed again, or
-overlapping slices in any order, gives the same table.  Each merge writes a
-new version of the table and publishes it last; nothing is deleted.
+overlapping slices in any order, gives the same table.  A merge writes the slice
+and publishes it last; readers take the newest row per receipt, and compaction
+now and then writes the whole table anew.  Nothing is deleted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelens.sources.schemas import TABLES
-from procurelens.sources.storage import latest_published, new_version, publish, shared_scratch
+from procurelens.sources.storage import new_version, publications, publish, shared_scratch
 from procurelens.sources.tables import as_tables
 
 RECEIPT_COLUMNS = tuple(c.name for c in TABLES["goods_receipts"].columns)
-CURRENT = "current_receipts"
+WHOLE, SLICE = "whole_table", "slice"
 
 
 def latest_per_receipt(rows: DataFrame) -> DataFrame:
@@ -32,26 +33,37 @@ def latest_per_receipt(rows: DataFrame) -> DataFrame:
     )
 
 
-def current_receipts(spark, target: str) -> DataFrame | None:
-    """The published current receipts table under ``target``, if any."""
-    rows = latest_published(spark, target).filter(F.col("item") == CURRENT).collect()
-    if not rows:
+def current_receipts(spark: SparkSession, target: str) -> DataFrame | None:
+    """The current receipts table under ``target``, if anything was merged: the newest
+    row per receipt of the last whole table and the slices since."""
+    log = publications(spark, target)
+    whole = log.where(F.col("item") == WHOLE).agg(F.max("version")).first()[0] or ""
+    paths = [r.location for r in log.where(F.col("version") >= whole).collect()]
+    if not paths:
         return None
-    return spark.read.schema(TABLES["goods_receipts"].schema).parquet(rows[0]["location"])
+    return latest_per_receipt(spark.read.schema(TABLES["goods_receipts"].schema).parquet(*paths))
 
 
-def merge_receipt_feed(feed: DataFrame, target: str) -> DataFrame:
-    """Merge ``feed`` into the current receipts table under ``target`` and
-    return the new current table."""
-    spark = feed.sparkSession
-    incoming = feed.select(*RECEIPT_COLUMNS)
-    existing = current_receipts(spark, target)
-    merged = latest_per_receipt(incoming if existing is None else existing.unionByName(incoming))
+def _add(rows: DataFrame, target: str, item: str) -> None:
     version = new_version()
-    location = f"{target.rstrip('/')}/versions/{version}/{CURRENT}.parquet"
-    merged.write.parquet(location)
-    publish(spark, target, version, {CURRENT: location})
-    return spark.read.schema(TABLES["goods_receipts"].schema).parquet(location)
+    location = f"{target.rstrip('/')}/versions/{version}/{item}.parquet"
+    rows.write.parquet(location)
+    publish(rows.sparkSession, target, version, {item: location})
+
+
+def merge_receipt_feed(feed: DataFrame, target: str) -> DataFrame:
+    """Merge ``feed`` into the current receipts table under ``target`` and return the new
+    current table.  Only the feed's own rows are written."""
+    _add(latest_per_receipt(feed.select(*RECEIPT_COLUMNS)), target, SLICE)
+    return current_receipts(feed.sparkSession, target)
+
+
+def compact_receipts(spark: SparkSession, target: str) -> None:
+    """Write the current table as one, so that readers have few slices to merge.  Run it
+    now and then, between merges."""
+    current = current_receipts(spark, target)
+    if current is not None:
+        _add(current, target, WHOLE)
 
 
 def receipt_feed_upsert(source, root: str | None = None, target: str | None = None) -> DataFrame:

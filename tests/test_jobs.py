@@ -23,7 +23,7 @@ from procurelens.streaming.feeds import (
     run_payment_totals_stream,
     run_receipt_totals_stream,
 )
-from procurelens.streaming.receipt_feed import merge_receipt_feed
+from procurelens.streaming.receipt_feed import compact_receipts, current_receipts, merge_receipt_feed
 from tests.scenario import POLICY, scenario_tables
 
 
@@ -173,6 +173,18 @@ def test_receipt_feed_merge_is_idempotent_and_order_free(spark, scenario):
         assert other.count() == 10 and other.exceptAll(once).count() == 0 and once.exceptAll(other).count() == 0
 
 
+def test_compaction_keeps_the_current_receipts(spark, scenario):
+    target, receipts = fresh(), scenario.goods_receipts
+    merge_receipt_feed(receipts.where("goods_receipt_id < 'GR-004'"), target)
+    compact_receipts(spark, target)
+    merged = merge_receipt_feed(receipts.where("goods_receipt_id > 'GR-002'"), target)
+    assert merged.count() == 10 and merged.exceptAll(receipts).count() == 0
+    paths = {path.split("/")[-2] for path in merged.inputFiles()}
+    assert paths == {"whole_table.parquet", "slice.parquet"}
+    compact_receipts(spark, target)
+    assert {path.split("/")[-2] for path in current_receipts(spark, target).inputFiles()} == {"whole_table.parquet"}
+
+
 def test_receipt_feed_keeps_the_latest_version_of_a_receipt(spark, scenario):
     later = scenario.goods_receipts.filter(F.col("goods_receipt_id") == "GR-005").withColumn(
         "entered_at", F.col("entered_at") + F.expr("INTERVAL 1 DAY")
