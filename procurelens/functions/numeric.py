@@ -73,6 +73,11 @@ def days_between(later: Column, earlier: Column) -> Column:
     return F.datediff(later, earlier).cast("int")
 
 
+def utc_day(at: Column) -> Column:
+    """The day of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(at) / 86400).cast("int"))
+
+
 def rate_pct_sql(n: str, d: str) -> str:
     """SQL (DuckDB) for round(100 * n / d, 1) half up, null when d is 0."""
     return f"(CASE WHEN ({d}) > 0 THEN CAST((2000 * ({n}) + ({d})) // (2 * ({d})) AS DOUBLE) / 10 END)"

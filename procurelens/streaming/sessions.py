@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from procurelens.functions.numeric import utc_day
 from procurelens.sources.tables import Tables
 from procurelens.streaming.feeds import committed_changes, file_stream, replace_changes, start, take_batch
 
@@ -20,10 +21,6 @@ GAP_MINUTES = 30
 COUNTS = ("receipt_count", "catch_up_count")
 
 
-def utc_day(at: Column) -> Column:
-    return F.date_from_unix_date(F.floor(F.unix_seconds(at) / 86400).cast("int"))
-
-
 def merged_sessions(sessions: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
     """Sessions of a plant joined where less than the gap lies between them."""
     in_order = Window.partitionBy("plant_id").orderBy("session_start", "session_end")
