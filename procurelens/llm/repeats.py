@@ -309,10 +309,9 @@ def repeated_passages(
     )
     hits = stored(
         spark,
-        kept.join(shared, "core")
-        .distinct()
-        .groupBy("doc")
-        .agg(F.collect_list(F.struct("at", "crowded")).alias("hits")),
+        # Repeated rows go with the set, not before: so nothing above the join needs the
+        # rows of a core together, and Spark can split a crowded one over tasks.
+        kept.join(shared, "core").groupBy("doc").agg(F.collect_set(F.struct("at", "crowded")).alias("hits")),
         "shared-places",
     )
     schema = "side byte, core long, context binary, doc long, crowded boolean, at int"
