@@ -14,9 +14,11 @@ shuffled, so a passage found in a third of all documents costs no more than any
 other.  Items are sent to the tasks in blocks of bounded size, with one pass
 over the documents per block.
 
-Defined results for odd input: null and empty documents contain nothing; items
-of fewer than five words match nothing, since they occur in ordinary speech;
-repeated documents and repeated items are each reported; empty tables give an
+An item of fewer than five words has no shingle; it counts as contained where all its
+words stand in a row.
+
+Defined results for odd input: null and empty documents contain nothing, and
+items without a word are contained nowhere; repeated documents and repeated items are each reported; empty tables give an
 empty result.  Letter case of A-Z and ASCII punctuation are ignored.
 """
 
@@ -39,12 +41,28 @@ BLOCK_BYTES = 8 << 20
 READING = Reading(fold=True)
 
 
+def whole_items(words: np.ndarray, first: np.ndarray, size: int, items: list[tuple[int, int]]) -> list[list[int]]:
+    """(row, item) for every item of ``size`` words that stands in a text."""
+    runs = shingles(words, size)
+    hashes = np.array([h for h, _ in items], np.uint64)
+    at = np.flatnonzero(np.isin(runs, hashes) & within_texts(first, size, len(runs)))
+    rows = np.searchsorted(first, at, "right") - 1
+    pairs = [np.stack([own := np.unique(rows[runs[at] == h]), np.full(len(own), item)], axis=1) for h, item in items]
+    return np.concatenate(pairs).tolist()
+
+
 class ItemIndex:
     """Sketches and full shingle sets of one block of items."""
 
     def __init__(self, texts: list[str | None]) -> None:
         words, first = hashed_words(pa.array(texts, pa.large_string()), READING)
-        self.sets = [np.unique(shingles(words[a:b], WORDS)) for a, b in zip(first[:-1], first[1:], strict=True)]
+        spans = list(zip(first[:-1].tolist(), first[1:].tolist(), strict=True))
+        self.sets = [np.unique(shingles(words[a:b], WORDS)) for a, b in spans]
+        # Short items by their number of words: the hash of all of them, and the item.
+        self.short: dict[int, list[tuple[int, int]]] = {}
+        for number, (a, b) in enumerate(spans):
+            if 0 < b - a < WORDS:
+                self.short.setdefault(b - a, []).append((int(shingles(words[a:b], b - a)[0]), number))
         hashes, items = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for number, full in enumerate(self.sets):
             if len(full):
@@ -78,6 +96,8 @@ class ItemIndex:
             share = float((own[place] == full).mean())
             if share >= CONTAINED:
                 found.append((row, item, share))
+        for size, items in self.short.items():
+            found += [(row, item, 1.0) for row, item in whole_items(words, first, size, items)]
         columns = list(zip(*found, strict=True)) or [(), (), ()]
         return np.array(columns[0], np.int64), np.array(columns[1], np.int64), np.array(columns[2], float)
 

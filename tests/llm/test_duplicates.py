@@ -176,10 +176,11 @@ def test_items_are_found_by_containment(spark, docs, odd_texts, monkeypatch):
         (500, f"{prose(90, 5000)} {items[1].upper()}, {prose(91, 300)}"),
         (501, " ".join(near)),
         (502, " ".join(far)),
+        (504, "short, too"),
         (503, f"too short {items[2].replace(' ', ', ')} {items[6]}"),
     ]
     table = spark.createDataFrame(list(items.items()), "item_id long, text string")
-    want = {(500, 1), (500, 5), (501, 1), (501, 5), (503, 2), (503, 6)}
+    want = {(500, 1), (500, 5), (501, 1), (501, 5), (503, 2), (503, 3), (503, 6)}
     for size in (8 << 20, 100):
         monkeypatch.setattr(decontaminate, "BLOCK_BYTES", size)
         found = decontaminate.contained_items(docs(pairs), table).collect()
