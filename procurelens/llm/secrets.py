@@ -16,6 +16,7 @@ table gives an empty result; other columns of the documents are kept by
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,6 +55,18 @@ BASE_KINDS = ("assign", "access", "hex")
 # Owners and repositories from which on a value is a copied example.
 WIDELY = 5
 MARK = "[SECRET]"
+SLICE = 256
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed only once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def shifted(span: Column, by: Column) -> Column:
+    return span.withField("start", span["start"] + by).withField("end", span["end"] + by).withField(
+        "value_start", span["value_start"] + by
+    )
 
 
 def matches(body: Column, pattern: Pattern, rank: int) -> Column:
@@ -62,6 +75,7 @@ def matches(body: Column, pattern: Pattern, rank: int) -> Column:
     The text between matches and the matches themselves alternate, so their
     lengths add up to the positions, in code points.
     """
+    # Matches are added up in slices: one growing list would be copied for every match.
     whole = F.regexp_extract_all(body, F.lit(pattern.regex), F.lit(0))
     values = F.regexp_extract_all(body, F.lit(pattern.regex), F.lit(pattern.value))
     between = F.split(body, pattern.regex)
@@ -86,7 +100,20 @@ def matches(body: Column, pattern: Pattern, rank: int) -> Column:
             .alias("found"),
         )
 
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("found")), add)["found"]
+    def sliced(parts: Column) -> Column:
+        """Per slice its length in characters and its spans, counted from its start."""
+        starts = F.sequence(F.lit(1), F.size(parts), F.lit(SLICE))
+        empty = F.struct(F.lit(0).alias("at"), none.alias("found"))
+        return F.transform(starts, lambda at: F.aggregate(F.slice(parts, at, SLICE), empty, add))
+
+    def moved(slices: Column) -> Column:
+        """All spans, counted from the start of the text."""
+        begins = F.aggregate(
+            slices, F.array(F.lit(0)), lambda done, part: F.concat(done, F.array(F.element_at(done, -1) + part["at"]))
+        )
+        return once(begins, lambda begins: F.flatten(F.transform(slices, lambda part, n: F.transform(part["found"], lambda s: shifted(s, F.get(begins, n))))))
+
+    found = once(once(parts, sliced), moved)
     long_enough = F.filter(found, lambda s: F.length(s["value"]) >= pattern.shortest)
     return F.when(body.rlike(pattern.regex), long_enough).otherwise(none)
 

@@ -69,6 +69,12 @@ def test_secret_spans_match_the_patterns(spark, docs, odd_texts):
     assert secrets.scan(spark, docs([(1, "a")]).limit(0)).count() == 0
 
 
+def test_spans_of_a_text_with_very_many_secrets(spark, docs):
+    text = " é ".join(f"{n:032x} token={n:08}" for n in range(8000))
+    [row] = secrets.scan(spark, docs([(1, text)])).collect()
+    assert [(s.start, s.rank, s.kind, s.end) for s in row.spans] == spans(text)
+
+
 def test_copied_examples_stay_and_own_credentials_are_masked(spark, docs):
     own = [(1, f"start password={HEX[:20]} end {HEX}"), (2, None), (3, "nothing here")]
     copied = [(10 + n, f"manual says {KEY} number {n}") for n in range(7)]
