@@ -6,7 +6,8 @@ ratio of text to tags is high in running prose and low in menus and link lists.
 The ratios are smoothed with a Gaussian over neighbouring lines, and lines at or
 above one standard deviation form the clusters that mark the content region.
 The region then grows to the element that encloses all of them, so that short
-paragraphs and headings around long ones are kept.
+paragraphs and headings around long ones are kept.  Blocks of links in it that no
+cluster reaches are menus, whatever they are called, and are left out.
 
 Elements that are never part of an article (menus, forms, scripts, page headers
 and footers, adverts, notices, reader comments) are known by tag, role or class
@@ -21,7 +22,9 @@ get their own text; an empty table gives an empty result.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -61,38 +64,48 @@ TAG_START = re.compile(r"<[/!?a-zA-Z]")
 SELF_ENDING = {"li": "li", "dt": "dd", "dd": "dt", "tr": "tr", "td": "th", "th": "td", "option": "option"}
 
 
+class Line(NamedTuple):
+    text: str
+    tags: int
+    element: int
+    links: int  # how many, if the line holds nothing else
+
+
 class Lines(HTMLParser):
-    """Collects (text, tags, element) per line outside boilerplate."""
+    """Collects the lines outside boilerplate."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = [("", 0, False)]
+        self.depth: Counter[str] = Counter()  # open elements by name
         self.parents = [0]
         self.names = [""]
         self.marks: dict[int, set[str]] = {}
-        self.lines: list[tuple[str, int, int]] = []
+        self.lines: list[Line] = []
         self.pieces: list[str] = []
-        self.tags = 0
+        self.tags = self.links = 0
+        self.unlinked = False
 
     def end_line(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            self.lines.append((text, self.tags, self.open[-1][1]))
+            self.lines.append(Line(text, self.tags, self.open[-1][1], 0 if self.unlinked else max(1, self.links)))
         self.pieces.clear()
-        self.tags = 0
+        self.tags = self.links = 0
+        self.unlinked = False
 
     def unwanted(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in BOILERPLATE_TAGS:
             return True
         if tag == "header":
-            return not any(name in ARTICLE for name, _, _ in self.open)
-        if tag in ("html", "body", *ARTICLE) and not any(n == "article" for n, _, _ in self.open):
+            return not any(self.depth[name] for name in ARTICLE)
+        if tag in ("html", "body", *ARTICLE) and not self.depth["article"]:
             return False
         return any(name == "role" and value in BOILERPLATE_ROLES or name == "hidden" for name, value in attrs)
 
     def marked(self, tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
         """The boilerplate words in an element's class and id."""
-        if tag in ("html", "body", *ARTICLE) and not any(n == "article" for n, _, _ in self.open):
+        if tag in ("html", "body", *ARTICLE) and not self.depth["article"]:
             return set()
         named = [value for name, value in attrs if name in ("class", "id") and value]
         return {word.lower() for value in named for word in NAME.findall(value)} & BOILERPLATE_WORDS
@@ -100,6 +113,7 @@ class Lines(HTMLParser):
     def close_to(self, at: int) -> None:
         if any(name not in INLINE for name, _, _ in self.open[at:]):
             self.end_line()
+        self.depth.subtract(name for name, _, _ in self.open[at:])
         del self.open[at:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -127,10 +141,14 @@ class Lines(HTMLParser):
                 self.marks[element] = marks
         elif marks:
             skipped = True
+        self.links += tag == "a"
         self.open.append((tag, element, skipped))
+        self.depth[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
+        if not self.depth[tag]:
+            return
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at][0] == tag:
                 self.close_to(at)
@@ -139,9 +157,10 @@ class Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.open[-1][2]:
             self.pieces.append(data)
+            self.unlinked = self.unlinked or not (self.depth["a"] or data.isspace())
 
 
-def without_furniture(parser: Lines) -> list[tuple[str, int, int]]:
+def without_furniture(parser: Lines) -> list[Line]:
     """The lines outside elements that their class or id marks as boilerplate.
 
     An element around the page's main element or longest article is a wrapper, and
@@ -159,8 +178,8 @@ def without_furniture(parser: Lines) -> list[tuple[str, int, int]]:
 
     def weights(outside: list[bool]) -> list[int]:
         out = [0] * len(parents)
-        for text, _, element in parser.lines:
-            out[element] += 0 if outside[element] else len(text)
+        for line in parser.lines:
+            out[line.element] += 0 if outside[line.element] else len(line.text)
         for element in range(len(parents) - 1, 0, -1):
             out[parents[element]] += out[element]
         return out
@@ -181,7 +200,7 @@ def without_furniture(parser: Lines) -> list[tuple[str, int, int]]:
     most = {e for e in parser.marks if 2 * weight[e] > weight[article] and (within[e] or not article)}
     out = inside(long | parser.marks.keys() - around - most)
     # Where names would remove everything, they say nothing.
-    return [line for line in parser.lines if not out[line[2]]] or parser.lines
+    return [line for line in parser.lines if not out[line.element]] or parser.lines
 
 
 def content_lines(lengths: np.ndarray, tags: np.ndarray, sigma: float = 1.0) -> np.ndarray:
@@ -201,8 +220,9 @@ def regions(parser: Lines, chosen: np.ndarray) -> set[int]:
     for element in range(1, len(parents)):
         outermost[element] = outermost[parents[element]] or (element if names[element] in ARTICLE else 0)
     around: dict[int, int] = {}
-    for (_, _, element), wanted in zip(parser.lines, chosen, strict=True):
+    for line, wanted in zip(parser.lines, chosen, strict=True):
         if wanted:
+            element = line.element
             article = outermost[element]
             other = around.get(article, element)
             # Elements are numbered in page order, so a parent has the smaller number.
@@ -219,6 +239,22 @@ def regions(parser: Lines, chosen: np.ndarray) -> set[int]:
     return found
 
 
+def menus(parser: Lines, chosen: np.ndarray) -> list[bool]:
+    """Which elements lie in one that holds several links, no other text and no chosen line."""
+    links = [0] * len(parser.parents)
+    prose = [False] * len(links)
+    for line, wanted in zip(parser.lines, chosen, strict=True):
+        links[line.element] += line.links
+        prose[line.element] = prose[line.element] or bool(wanted) or not line.links
+    for element in range(len(links) - 1, 0, -1):
+        links[parser.parents[element]] += links[element]
+        prose[parser.parents[element]] = prose[parser.parents[element]] or prose[element]
+    out = [False] * len(links)
+    for element in range(1, len(links)):
+        out[element] = out[parser.parents[element]] or (links[element] > 1 and not prose[element])
+    return out
+
+
 def finished(html: str) -> str:
     """The page without a tag that it breaks off in, which would be read as text."""
     at = html.rfind("<")
@@ -234,13 +270,18 @@ def main_text(html: str | None) -> str:
     parser.lines = without_furniture(parser)
     if not parser.lines:
         return ""
-    lengths = np.array([len(text) for text, _, _ in parser.lines], float)
-    tags = np.array([count for _, count, _ in parser.lines], float)
-    roots = regions(parser, content_lines(lengths, tags))
+    lengths = np.array([len(line.text) for line in parser.lines], float)
+    tags = np.array([line.tags for line in parser.lines], float)
+    chosen = content_lines(lengths, tags)
+    roots, aside = regions(parser, chosen), menus(parser, chosen)
     inside = [0 in roots] * len(parser.parents)
     for element in range(1, len(inside)):
         inside[element] = element in roots or inside[parser.parents[element]]
-    return " ".join(t for t, _, at in parser.lines if inside[at] or parser.names[at] == "h1")
+    return " ".join(
+        line.text
+        for line in parser.lines
+        if (inside[line.element] and not aside[line.element]) or parser.names[line.element] == "h1"
+    )
 
 
 @pandas_udf(StringType())

@@ -44,6 +44,19 @@ def test_no_part_of_an_article_is_cut_off():
     assert html_text.main_text(f"<main>{both}</main>") == html_text.main_text(both) == f"{long} {short}"
 
 
+MENU = "<div><a href=1>Home</a> <a href=2>Our shop</a></div><ul><li><a href=3>News</a><li><a href=4>About us</a></ul>"
+
+
+@pytest.mark.parametrize("page", ["<body>{0}<h1>Title</h1>{1}{0}</body>", "<article><h1>Title</h1>{1}{0}</article>"])
+def test_menus_without_a_telling_name_are_known_by_their_ratio(page, monkeypatch):
+    prose_lines = [prose(7, 60), prose(8, 40), "See <a href=5>the first</a> and <a href=6>the second</a> report."]
+    body = "".join(f"<p>{line}</p>" for line in [*prose_lines, prose(9, 50), "Short.", prose(10, 70), "Bye.", "So long.", "The end."])
+    want = re.sub("<[^>]+>", "", page.format("", f" {body.replace('</p>', ' ')}").replace("</h1>", " "))
+    assert html_text.main_text(page.format(MENU, body)) == " ".join(want.split())
+    monkeypatch.setattr(html_text, "content_lines", lambda lengths, tags: np.ones(len(lengths), bool))
+    assert "Our shop" in html_text.main_text(page.format(MENU, body))
+
+
 def test_page_texts_in_a_table(spark):
     pages = spark.createDataFrame([(1, None), (1, None), (2, f"<article>{ARTICLE}</article>")], "page_id long, html string")
     texts = pages.select("page_id", html_text.extracted(F.col("html")).alias("text")).collect()
