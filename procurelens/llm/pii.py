@@ -19,6 +19,7 @@ patterns alone; other columns are not looked at.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -187,12 +188,19 @@ def reconciled(text: str, base: list[Span], found: list[tuple[int, int, int, int
     """Spans of all windows of a text that overlap neither each other nor ``base``.
 
     ``found`` holds (distance from the window's edge, kind, start, end)."""
-    taken = [(a, b) for _, a, b in base]
+    # Taken stretches never overlap, so only the one that ends next after ``start`` matters.
+    taken: list[tuple[int, int]] = []  # (end, start)
+    for a, b in sorted((a, b) for _, a, b in base):
+        if taken and a < taken[-1][0]:
+            a, b = taken[-1][1], max(b, taken.pop()[0])
+        taken.append((b, a))
     out = []
     for edge, kind, start, end in sorted(found, key=lambda s: (-s[0], s[2], s[3], s[1])):
-        if edge > 0 and plausible(kind, text, start, end) and all(end <= a or start >= b for a, b in taken):
-            taken.append((start, end))
-            out.append((kind, start, end))
+        if edge > 0 and plausible(kind, text, start, end):
+            at = bisect_right(taken, (start, end))
+            if at == len(taken) or taken[at][1] >= end:
+                taken.insert(at, (end, start))
+                out.append((kind, start, end))
     return out
 
 

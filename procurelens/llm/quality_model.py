@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from procurelens.llm.words import Reading, hashed_words, shingles, text_bytes
 
@@ -168,22 +168,25 @@ def fitted(docs: DataFrame, labels: DataFrame, key: str, label: str, text: str =
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = pa.array(list(statistics(batch.column(1))), pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), rows], ["label", "facts"])
-
-    # At most SAMPLE_ROWS rows are broadcast, and as many come back.
+            rows = pa.array(list(statistics(batch.column(2))), pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], rows], ["place", "label", "facts"])
+
+    # At most SAMPLE_ROWS rows are broadcast, and as many come back.  Texts are measured
+    # where they are read, so only numbers are put in order.
+    facts = StructType(
+        [
+            StructField("place", LongType()),
+            StructField("label", DoubleType()),
+            StructField("facts", ArrayType(DoubleType())),
+        ]
+    )
     learnt = (
         docs.select(key, text)
         .join(F.broadcast(sample), key)
-        .orderBy(F.xxhash64(key), key)
-        .select("_label", text)
+        .select(F.xxhash64(key), "_label", text)
+        .mapInArrow(measured, facts)
+        .orderBy("place", "label", "facts")
         .limit(SAMPLE_ROWS)
-        .mapInArrow(
-            measured,
-            StructType(
-                [StructField("label", DoubleType()), StructField("facts", ArrayType(DoubleType()))]
-            ),
-        )
         .toArrow()
     )
     rows = np.array(learnt.column("facts").to_pylist(), float).reshape(-1, len(FEATURES))
