@@ -194,6 +194,48 @@ def scan(
     )
 
 
+def masked(body: Column, stretches: Column) -> Column:
+    """``body`` with a mark in place of its ``stretches`` (start, end), which come in order and may overlap.
+
+    The text is cut before it is marked, one piece per slice of stretches: a text that
+    grew with every mark would be copied for each."""
+
+    def cut(piece: Column, begin: Column) -> Callable[[Column, Column], Column]:
+        def add(done: Column, stretch: Column) -> Column:
+            kept = F.substring(piece, done["at"] - begin + 1, stretch["start"] - done["at"])
+            return F.struct(
+                F.when(stretch["start"] >= done["at"], F.concat(done["out"], kept, F.lit(MARK)))
+                .otherwise(done["out"])
+                .alias("out"),
+                F.greatest(done["at"], stretch["end"]).alias("at"),
+            )
+
+        return add
+
+    def marked(part: Column, begin: Column, end: Column) -> Column:
+        start = F.struct(F.lit("").alias("out"), begin.alias("at"))
+        piece = F.substring(body, begin + 1, end - begin)
+        return once(piece, lambda piece: F.aggregate(part, start, cut(piece, begin), lambda done: done["out"]))
+
+    def joined(parts: Column) -> Column:
+        """All slices marked, each from where those before it end, and the rest of the text."""
+        ends = F.aggregate(
+            parts,
+            F.array(F.lit(0)),
+            lambda done, part: F.concat(done, F.array(F.greatest(F.element_at(done, -1), F.array_max(part["end"])))),
+        )
+        return once(
+            ends,
+            lambda ends: F.concat(
+                F.array_join(F.transform(parts, lambda part, n: marked(part, F.get(ends, n), F.get(ends, n + 1))), ""),
+                F.substring(body, F.element_at(ends, -1) + 1, F.length(body)),
+            ),
+        )
+
+    starts = F.sequence(F.lit(1), F.greatest(F.size(stretches), F.lit(1)), F.lit(SLICE))
+    return once(F.transform(starts, lambda at: F.slice(stretches, at, SLICE)), joined)
+
+
 def redacted(
     spark: SparkSession,
     docs: DataFrame,
@@ -218,24 +260,9 @@ def redacted(
         ),
         "secret-documents",
     )
-    body = F.col("doc")[text]
-
-    def cut(done: Column, judgement: Column) -> Column:
-        start, end = judgement["span"]["value_start"], judgement["span"]["end"]
-        new = start >= done["at"]
-        before = F.concat(done["out"], F.substring(body, done["at"] + 1, start - done["at"]), F.lit(MARK))
-        return F.struct(
-            F.when(new, before).otherwise(done["out"]).alias("out"),
-            F.greatest(done["at"], end).alias("at"),
-        )
-
     live = F.filter(F.coalesce("judged", F.array()), lambda j: ~j["example"])
-    clean = F.aggregate(
-        live,
-        F.struct(F.lit("").alias("out"), F.lit(0).alias("at")),
-        cut,
-        lambda done: F.concat(done["out"], F.substring(body, done["at"] + 1, F.length(body))),
-    )
+    values = F.transform(live, lambda j: F.struct(j["span"]["value_start"].alias("start"), j["span"]["end"].alias("end")))
+    clean = masked(F.col("doc")[text], F.sort_array(values))
     mended = (
         found.join(judged(found), "row", "left")
         .select("doc", clean.alias("clean"))

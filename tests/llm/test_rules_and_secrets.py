@@ -3,6 +3,8 @@
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from procurelens.llm import quality_rules, secrets
 
 WORD = re.compile(r"[^ \x09-\x0D]+")
@@ -85,3 +87,18 @@ def test_copied_examples_stay_and_own_credentials_are_masked(spark, docs):
     assert masked.columns == docs(own).columns
     found = {r.doc_id: (r.n_live, r.n_example) for r in secrets.scan(spark, docs(own + copied)).collect()}
     assert found[1] == (2, 0) and found[10] == (0, 1)
+
+
+def test_a_text_with_very_many_credentials_is_masked_throughout(spark, docs):
+    text = "".join(f"é{n} {n:032x} " for n in range(20_000))
+    masked = secrets.redacted(spark, docs([(1, text + "end")])).first().text
+    assert masked == "".join(f"é{n} [SECRET] " for n in range(20_000)) + "end"
+
+
+def test_overlapping_stretches_get_one_mark(spark):
+    rows = spark.createDataFrame(
+        [("abcdefghij", [(1, 3), (2, 5), (7, 8)]), ("abc", []), ("abc", [(0, 3)])],
+        "body string, cuts array<struct<start:int,end:int>>",
+    )
+    got = [r[0] for r in rows.select(secrets.masked(F.col("body"), F.col("cuts"))).collect()]
+    assert got == ["a[SECRET]fg[SECRET]ij", "abc", "[SECRET]"]
