@@ -8,7 +8,9 @@ and the ids are joined back and put in the order of the positions.
 One row per pre-token would make the shuffles larger than the corpus.  The rows
 are therefore packed per block of neighbouring texts: a block sends its distinct
 pre-tokens out in compressed buckets, and keeps its positions as numbers into
-that list.  Common pre-tokens leave a block once, however often they occur.
+that list.  Common pre-tokens leave a block once, however often they occur.  A bucket
+that outgrows one task is split by Spark, and each of its tasks encodes a
+pre-token once, so tasks stay small however large the corpus is.
 
 The texts are read twice, so they must come from a stored table; a block is
 named after its content, and a block without its ids stops the job.
@@ -131,10 +133,17 @@ def sent_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def encoded_words(batches: Iterator[pa.RecordBatch], ranks: bytes) -> Iterator[pa.RecordBatch]:
-    """The ids of each bucket's pre-tokens; a pre-token is encoded when first met."""
+    """The ids of each bucket's pre-tokens; a pre-token is encoded when first met.
+
+    Blocks of equal content send equal rows, and only the first is answered."""
     encode = encoder(ranks).encode_ordinary
     known: dict[bytes, bytes] = {}
+    answered: set[tuple[int, int]] = set()
     for batch in batches:
+        sent = list(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True))
+        first = {place: k for k, place in reversed(list(enumerate(sent))) if place not in answered}
+        answered.update(first)
+        batch = batch.take(pa.array(sorted(first.values()), pa.int64()))
         rows = []
         for blob in batch.column(2).to_pylist():
             lengths, data = unpacked(blob)
@@ -225,7 +234,7 @@ def encode(
     """
     words = docs.select(text).mapInArrow(sent_words, "block long, bucket int, words binary")
     ids = (
-        words.repartition("bucket")
+        words.hint("rebalance", F.col("bucket"))
         .mapInArrow(lambda rows: encoded_words(rows, ranks), "block long, bucket int, ids binary")
         .groupBy("block")
         .agg(F.collect_list(F.struct("bucket", "ids")).alias("parts"))

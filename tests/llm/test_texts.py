@@ -5,10 +5,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from procurelens.llm import bpe, html_text, pii, quality_model, warc
+from procurelens.llm.stored import stored
 from procurelens.sources.storage import shared_scratch
 from tests.llm.conftest import prose
 
@@ -221,3 +223,25 @@ def test_tokens_match_the_tokenizer_library(docs, odd_texts, ranks):
     want = Counter((k, np.array(library.encode_ordinary(t or ""), "<u4").tobytes(), (t or "").encode()) for k, t in pairs)
     assert got == want
     assert bpe.encode(docs(pairs).limit(0), ranks).count() == 0
+
+
+def test_repeated_blocks_are_answered_once(ranks):
+    """Blocks of equal content are encoded and sent back once, whatever their number."""
+    texts = pa.RecordBatch.from_pydict({"text": ["one two three"]})
+    [sent] = bpe.sent_words([texts])
+    answers = bpe.encoded_words([pa.concat_batches([sent, sent]), sent], ranks)
+    assert [batch.num_rows for batch in answers] == [sent.num_rows, 0]
+
+
+def test_crowded_buckets_are_split(spark, docs, ranks):
+    """A bucket larger than a task should read goes to several, with the same ids."""
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    pairs = [(n, prose(n, 3_000)) for n in range(40)]
+    library = bpe.encoder(ranks)
+    texts = stored(spark, docs(pairs).repartition(20), "texts")
+    spark.conf.set(setting, "10k")
+    try:
+        got = {r.doc_id: bytes(r.ids) for r in bpe.encode(texts, ranks).collect()}
+    finally:
+        spark.conf.unset(setting)
+    assert got == {n: np.array(library.encode_ordinary(text), "<u4").tobytes() for n, text in pairs}
