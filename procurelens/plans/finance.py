@@ -10,7 +10,7 @@ from procurelens.operators.payments import invoice_payment_progress
 from procurelens.params import DEFAULT_PARAMS, Params
 from procurelens.plans.invoicing import valid_invoice_progress
 from procurelens.sources.schemas import TABLES
-from procurelens.sources.storage import shared_scratch
+from procurelens.sources.storage import new_version, readable, shared_scratch
 from procurelens.sources.tables import Tables, as_tables
 
 UNASSIGNED = "unassigned"
@@ -93,16 +93,24 @@ def payment_run_proposal(
     date and not scheduled yet.  One scheduled payment for each is written to
     ``target``/payments.parquet (by default under the checkpoint directory), in the
     shape of the payments table; added to that table, they keep another run for the
-    same date from proposing anything."""
+    same date from proposing anything.
+
+    Runs can share a ``target``: each adds its payments, and those of earlier runs
+    that the payments table does not know yet count as scheduled."""
     t = as_tables(source, root)
     run_date = F.lit(p.reporting_date)
     scheduled = t.payments.where("payment_status = 'scheduled'").select("invoice_id")
+    path = f"{(target or shared_scratch(t.spark, 'payment-runs')).rstrip('/')}/payments.parquet"
+    if readable(t.spark, path):
+        proposed = t.spark.read.parquet(path).select("payment_id", "invoice_id")
+        scheduled = scheduled.unionByName(proposed.join(t.payments, "payment_id", "left_anti").select("invoice_id"))
     eligible = invoice_payment_progress(t).where("eligible_for_payment_flag = 1")
     due = with_due_date(eligible.join(scheduled, "invoice_id", "left_anti"), t).where(F.col("due_date") <= run_date)
-    path = f"{(target or shared_scratch(t.spark, 'payment-runs')).rstrip('/')}/payments.parquet"
+    run = new_version()
+    path = f"{path}/run={run}"
     spec = TABLES["payments"]
     known = {
-        "payment_id": F.concat(F.lit(f"RUN-{p.reporting_date:%Y%m%d}-"), "invoice_id"),
+        "payment_id": F.concat(F.lit(f"RUN-{run}-"), "invoice_id"),
         "invoice_id": F.col("invoice_id"),
         "payment_status_date": run_date,
         "payment_amount": F.col("outstanding_amount"),

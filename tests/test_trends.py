@@ -187,6 +187,9 @@ def test_payment_run(spark, odd, source):
     written = spark.read.parquet(f"{target}/payments.parquet").select(*t.payments.columns)
     assert written.count() == sum(map(len, runs.values()))
     assert payment_run_proposal(t.replaced(payments=t.payments.unionByName(written))).count() == 0
+    assert payment_run_proposal(t, target=target).count() == 0
+    failed = written.withColumn("payment_status", F.lit("failed"))
+    assert rows(payment_run_proposal(t.replaced(payments=t.payments.unionByName(failed)), target=target)) == want
 
 
 def test_burndown(spark, odd, source):
