@@ -40,7 +40,7 @@ def po_volume_by_month(source, root: str | None = None) -> DataFrame:
 def _linked_lines(t: Tables) -> DataFrame:
     """PO items linked to an existing requisition line, with both sides' dates."""
     req = t.requisition_lines.select("pr_item_id", "requisition_date", "approval_date")
-    headers = t.purchase_orders.select("po_id", "po_created_date", "po_approval_date", "purchasing_group_id")
+    headers = t.keyed("purchase_orders").select("po_id", "po_created_date", "po_approval_date", "purchasing_group_id")
     return (
         t.purchase_order_items.select("po_item_id", "pr_item_id", "po_id")
         .filter(F.col("pr_item_id").isNotNull())
@@ -83,7 +83,7 @@ def purchasing_group_efficiency(source, root: str | None = None) -> DataFrame:
     aggregation keyed by the group."""
     t = as_tables(source, root)
     orders = po_fulfillment(t).select("po_id", "fulfillment_status").join(
-        t.purchase_orders.select("po_id", "purchasing_group_id"), "po_id", "inner"
+        t.keyed("purchase_orders").select("po_id", "purchasing_group_id"), "po_id", "inner"
     )
     order_rows = orders.select(
         "purchasing_group_id",
@@ -148,7 +148,7 @@ def days_to_payment(source, root: str | None = None) -> DataFrame:
     successful payment."""
     t = as_tables(source, root)
     paid = invoice_payment_progress(t).filter(F.col("payment_progress_status") == "paid")
-    rows = paid.join(t.invoices.select("invoice_id", "invoice_received_date"), "invoice_id", "inner")
+    rows = paid.join(t.keyed("invoices").select("invoice_id", "invoice_received_date"), "invoice_id", "inner")
     return rows.select(
         "invoice_id",
         "vendor_id",
@@ -314,7 +314,7 @@ def approx_receipt_delay_quantiles(source, root: str | None = None, accuracy: in
         t.receipts.filter(F.col("receipt_status") == "posted")
         .select("po_item_id", "receipt_date")
         .join(items, "po_item_id", "inner")
-        .join(t.purchase_orders.select("po_id", "vendor_id"), "po_id", "inner")
+        .join(t.keyed("purchase_orders").select("po_id", "vendor_id"), "po_id", "inner")
         .withColumn("delay", F.datediff("receipt_date", "planned_delivery_date"))
     )
     q = F.percentile_approx("delay", [0.5, 0.9], accuracy)
@@ -342,7 +342,7 @@ def exact_delay_percentiles(
         t.receipts.where("receipt_status = 'posted'")
         .select("po_item_id", "receipt_date")
         .join(planned.select("po_item_id", "po_id", "planned_delivery_date"), "po_item_id")
-        .join(t.purchase_orders.select("po_id", "vendor_id"), "po_id")
+        .join(t.keyed("purchase_orders").select("po_id", "vendor_id"), "po_id")
         .groupBy("vendor_id", F.datediff("receipt_date", "planned_delivery_date").alias("delay"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -363,7 +363,7 @@ def approx_vendor_material_reach(source, root: str | None = None, rsd: float = 0
     never above the item count."""
     t = as_tables(source, root)
     rows = t.purchase_order_items.select("po_id", "material_id").join(
-        t.purchase_orders.select("po_id", "vendor_id"), "po_id", "inner"
+        t.keyed("purchase_orders").select("po_id", "vendor_id"), "po_id", "inner"
     )
     out = rows.groupBy("vendor_id").agg(
         F.count(F.lit(1)).cast("long").alias("po_item_count"),

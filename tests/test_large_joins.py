@@ -6,6 +6,7 @@ import re
 import pytest
 
 from procurelens.operators.receipt_checks import audit_derived_views
+from procurelens.plans.kpis import days_to_payment
 from procurelens.plans.migration import cutover_migration_set
 from procurelens.sources.schemas import TABLES
 from procurelens.sources.tables import Tables
@@ -45,6 +46,7 @@ def copied_tables(df) -> set[str]:
     [
         audit_derived_views,
         cutover_migration_set,
+        days_to_payment,
     ],
 )
 def test_orders_and_invoices_are_not_copied_to_every_executor(spark, stored, query):
