@@ -17,7 +17,7 @@ STEPS = ("requested", "request approved", "ordered", "order approved", "received
 def event_log(source, root: str | None = None) -> DataFrame:
     """(po_item_id, step, event, event_date), one row per dated event of a PO item."""
     t = as_tables(source, root)
-    items = t.purchase_order_items.join(t.purchase_orders, "po_id").select(
+    items = t.purchase_order_items.join(t.keyed("purchase_orders"), "po_id").select(
         "po_item_id", "pr_item_id", "po_created_date", "po_approval_date"
     )
     requests = items.where("pr_item_id IS NOT NULL").join(
@@ -25,7 +25,7 @@ def event_log(source, root: str | None = None) -> DataFrame:
     )
     known = items.select("po_item_id")
     billed = t.invoice_items.select("po_item_id", "invoice_id").distinct().join(known, "po_item_id", "left_semi")
-    invoices = billed.join(t.invoices.select("invoice_id", "invoice_received_date", "posting_date"), "invoice_id")
+    invoices = billed.join(t.keyed("invoices").select("invoice_id", "invoice_received_date", "posting_date"), "invoice_id")
     payments = invoices.join(
         t.payments.where("payment_status = 'paid'").select("invoice_id", "payment_date"), "invoice_id"
     )

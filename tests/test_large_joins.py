@@ -9,6 +9,7 @@ from procurelens.operators.receipt_checks import audit_derived_views
 from procurelens.plans.kpis import days_to_payment
 from procurelens.plans.measures import payment_completion_by_currency, payment_status_mix
 from procurelens.plans.migration import cutover_migration_set
+from procurelens.plans.process import event_log
 from procurelens.sources.schemas import TABLES
 from procurelens.sources.tables import Tables
 from tests.scenario import scenario_tables
@@ -50,6 +51,7 @@ def copied_tables(df) -> set[str]:
         days_to_payment,
         payment_completion_by_currency,
         payment_status_mix,
+        event_log,
     ],
 )
 def test_orders_and_invoices_are_not_copied_to_every_executor(spark, stored, query):
