@@ -121,7 +121,7 @@ def derive_goods_receipts(t: Tables, receipt_lines: DataFrame) -> DataFrame:
     an active order; accepted lines become 'posted' receipts."""
     items = t.purchase_order_items.select("po_id", "po_item_number", "po_item_id", "po_item_lifecycle_status")
     targets = (
-        items.join(t.purchase_orders.select("po_id", "po_lifecycle_status"), "po_id", "left")
+        items.join(t.keyed("purchase_orders").select("po_id", "po_lifecycle_status"), "po_id", "left")
         .groupBy("po_id", "po_item_number")
         .agg(
             F.count(F.lit(1)).alias("matches"),
@@ -163,7 +163,7 @@ def derive_invoices(t: Tables, headers: DataFrame, lines: DataFrame) -> DataFram
     items = t.purchase_order_items.select(
         "po_item_id", "po_id", F.col("unit_price").alias("po_unit_price"), "po_item_lifecycle_status"
     ).join(
-        t.purchase_orders.select(
+        t.keyed("purchase_orders").select(
             "po_id", F.col("vendor_id").alias("po_vendor_id"), F.col("document_currency").alias("po_currency"), "po_lifecycle_status"
         ),
         "po_id",

@@ -66,7 +66,7 @@ def receipt_invoice_fifo(source, root: str | None = None) -> DataFrame:
     """
     t = as_tables(source, root)
     receipts = t.receipts.where((F.col("receipt_status") == "posted") & (F.col("accepted_quantity") > 0))
-    invoices = t.invoices.where("invoice_status <> 'cancelled'").select("invoice_id", "invoice_received_date")
+    invoices = t.keyed("invoices").where("invoice_status <> 'cancelled'").select("invoice_id", "invoice_received_date")
     lines = t.invoice_items.where("invoiced_quantity > 0").join(invoices, "invoice_id")
     received = queue(
         receipts, ["receipt_date", "receipt_number", "goods_receipt_id"], "goods_receipt_id", "accepted_quantity"

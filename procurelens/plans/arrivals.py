@@ -49,7 +49,7 @@ def open_item_arrival_forecast(
     )
     items = (
         t.purchase_order_items.where("planned_delivery_date IS NOT NULL")
-        .join(t.purchase_orders.select("po_id", "po_created_date", "po_lifecycle_status"), "po_id")
+        .join(t.keyed("purchase_orders").select("po_id", "po_created_date", "po_lifecycle_status"), "po_id")
         .where(active_item())
         .join(receipts, "po_item_id", "left")
     )

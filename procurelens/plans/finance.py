@@ -29,7 +29,7 @@ def received_not_invoiced_accrual(source, root: str | None = None, p: Params = D
         .groupBy("po_item_id")
         .agg(F.sum("accepted_quantity").alias("accepted"))
     )
-    invoices = t.invoices.where((F.col("invoice_status") != "cancelled") & (F.col("invoice_received_date") <= until))
+    invoices = t.keyed("invoices").where((F.col("invoice_status") != "cancelled") & (F.col("invoice_received_date") <= until))
     invoiced = (
         t.invoice_items.join(invoices.select("invoice_id"), "invoice_id", "left_semi")
         .groupBy("po_item_id")
@@ -37,7 +37,7 @@ def received_not_invoiced_accrual(source, root: str | None = None, p: Params = D
     )
     rows = (
         t.purchase_order_items.select("po_item_id", "po_id", "unit_price")
-        .join(t.purchase_orders.select("po_id", "vendor_id", "document_currency"), "po_id")
+        .join(t.keyed("purchase_orders").select("po_id", "vendor_id", "document_currency"), "po_id")
         .join(accepted, "po_item_id", "left")
         .join(invoiced, "po_item_id", "left")
     )
@@ -63,7 +63,7 @@ def with_due_date(progress: DataFrame, t: Tables) -> DataFrame:
     terms = F.regexp_replace(F.upper("payment_terms"), r"\s", "")
     days = F.coalesce(F.regexp_extract(terms, "NET([0-9]+)", 1).try_cast("int"), F.lit(0))
     vendors = t.vendor_master.select("vendor_id", days.alias("_days"))
-    dated = progress.join(t.invoices.select("invoice_id", "invoice_date"), "invoice_id")
+    dated = progress.join(t.keyed("invoices").select("invoice_id", "invoice_date"), "invoice_id")
     dated = dated.join(vendors, "vendor_id", "left")
     return dated.withColumn("due_date", F.date_add("invoice_date", F.coalesce("_days", F.lit(0)))).drop("_days")
 
@@ -149,7 +149,7 @@ def payment_splits(source, root: str | None = None) -> DataFrame:
     totals = lines.groupBy("invoice_id").agg(F.sum("line").alias("total"))
     paid = (
         t.payments.where("payment_status = 'paid'")
-        .join(t.invoices.select("invoice_id", "invoice_currency"), "invoice_id")
+        .join(t.keyed("invoices").select("invoice_id", "invoice_currency"), "invoice_id")
         .select(
             "payment_id",
             "invoice_id",

@@ -20,7 +20,7 @@ def price_change_runs(source, root: str | None = None) -> DataFrame:
     partition's edge continues behind it, so a busy material is spread over tasks.
     """
     t = as_tables(source, root)
-    orders = t.purchase_orders.where("po_lifecycle_status <> 'cancelled'").select(
+    orders = t.keyed("purchase_orders").where("po_lifecycle_status <> 'cancelled'").select(
         "po_id", "vendor_id", "document_currency", "po_created_date"
     )
     items = (

@@ -171,7 +171,7 @@ def receipt_fulfillment_table(t: Tables, output: str) -> DataFrame:
     items = t.purchase_order_items.select(
         "po_item_id", "po_id", "po_item_number", "po_item_lifecycle_status", "ordered_quantity"
     )
-    lines = items.join(t.purchase_orders.select("po_id", "po_lifecycle_status"), "po_id", "left").join(
+    lines = items.join(t.keyed("purchase_orders").select("po_id", "po_lifecycle_status"), "po_id", "left").join(
         totals, "po_item_id", "left"
     )
     q = {name: F.coalesce(F.col(name), F.lit(0)).cast(QUANTITY) for name in ("received", "accepted", "rejected", "under_review")}

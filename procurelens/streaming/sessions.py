@@ -42,7 +42,7 @@ def sessions_of(t: Tables, gap_minutes: int = GAP_MINUTES) -> Callable[[DataFram
 
     def find(receipts: DataFrame) -> DataFrame:
         items = t.purchase_order_items.select("po_item_id", "po_id")
-        plants = t.purchase_orders.select("po_id", "plant_id")
+        plants = t.keyed("purchase_orders").select("po_id", "plant_id")
         day = utc_day(F.col("entered_at"))
         return (
             receipts.join(items, "po_item_id")

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from procurelens.operators.receipt_checks import audit_derived_views
+from procurelens.plans.audit_suite import all_violations
 from procurelens.plans.kpis import days_to_payment, purchasing_group_efficiency, supplier_reliability_score
 from procurelens.plans.measures import payment_completion_by_currency, payment_status_mix
 from procurelens.plans.migration import cutover_migration_set
@@ -54,6 +55,7 @@ def copied_tables(df) -> set[str]:
         event_log,
         purchasing_group_efficiency,
         supplier_reliability_score,
+        all_violations,
     ],
 )
 def test_orders_and_invoices_are_not_copied_to_every_executor(spark, stored, query):
