@@ -1,7 +1,7 @@
 """Alerts for PO items whose planned delivery date passes without the full quantity.
 
-Every item has a small state: what was ordered, what has been accepted so far, and a
-timer at the end of its planned day.  The clock is the latest entry time in the feed,
+Every item has a small state: what was ordered, what has been accepted so far, and the
+end of its planned day, for the earliest of which its bucket of items has a timer.  The clock is the latest entry time in the feed,
 so an alert fires as soon as anything newer has been entered anywhere, with or without
 a further receipt of the item.  State, timers and written alerts are committed together
 with the position in the feed; a restarted stream repeats and loses nothing.
@@ -27,16 +27,21 @@ from procurelens.streaming.feeds import file_stream
 TOLERANCE = "1 hour"
 WAITING, LATE, DONE = range(3)
 DAY_MICROS = 86_400_000_000
+# Calling Python takes milliseconds, so items share their calls and state by the hash of
+# their ID.  A checkpoint is bound to this number.
+BUCKETS = 1024
 ITEM = "po_item_id string, ordered long, deadline long, at timestamp"
 # Quantities are whole thousandths, times are microseconds since 1970.  An event has a
 # missing quantity, a time of clearing, or both; the other is 0.
-STATE = "ordered long, deadline long, accepted long, stage int"
+STATE = (
+    "po_item_id array<string>, ordered array<long>, deadline array<long>, accepted array<long>, stage array<int>"
+)
 EVENT = "po_item_id string, missing long, cleared long"
 
 
 def watched_items(t: Tables, until: date) -> DataFrame:
     """Active PO items planned for delivery up to ``until``, with the columns of their orders."""
-    orders = t.purchase_orders.select("po_id", "vendor_id", "po_created_date", "po_lifecycle_status")
+    orders = t.keyed("purchase_orders").select("po_id", "vendor_id", "po_created_date", "po_lifecycle_status")
     return t.purchase_order_items.join(orders, "po_id").where(
         active_item() & (F.col("planned_delivery_date") <= F.lit(until))
     )
@@ -60,37 +65,42 @@ def clock_row(spark: SparkSession, at: str) -> DataFrame:
 
 
 def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take in what has been entered for one item, and report when it becomes late and when
-    a late one is complete."""
-    ordered, deadline, accepted, stage = state.get if state.exists else (None, None, 0, WAITING)
-    missing, cleared = None, None
-    entries: dict[int, int] = {}
+    """Take in what has been entered for the items of one bucket, and report which become
+    late and which late ones are complete."""
+    items = {item: values for item, *values in zip(*state.get, strict=True)} if state.exists else {}
+    entries: dict[str, dict[int, int]] = {}
     for batch in [] if state.hasTimedOut else batches:
-        known = batch[batch["deadline"].notna()]
-        if len(known):
-            ordered, deadline = int(known["ordered"].iloc[0]), int(known["deadline"].iloc[0])
-        for micros, quantity in batch.loc[batch["accepted"].notna(), ["micros", "accepted"]].groupby("micros").sum().itertuples():
-            entries[int(micros)] = entries.get(int(micros), 0) + int(quantity)
-
-    def pass_deadline() -> None:
-        nonlocal stage, missing
-        if stage == WAITING:
-            stage = LATE if accepted < ordered else DONE
-            missing = ordered - accepted if stage == LATE else None
-
-    for micros in sorted(entries):
-        if deadline is not None and micros >= deadline:
-            pass_deadline()
-        accepted += entries[micros]
-        if stage == LATE and accepted >= ordered:
-            stage, cleared = DONE, micros
-    if deadline is not None and (state.hasTimedOut or state.getCurrentWatermarkMs() * 1000 >= deadline):
-        pass_deadline()
-    state.update((ordered, deadline, accepted, stage))
-    if deadline is not None and stage == WAITING:
-        state.setTimeoutTimestamp(deadline // 1000)
-    if key[0] is not None and (missing is not None or cleared is not None):
-        yield pd.DataFrame({"po_item_id": [key[0]], "missing": [missing or 0], "cleared": [cleared or 0]})
+        batch = batch[batch["po_item_id"].notna()]
+        for item, ordered, deadline in batch.loc[batch["deadline"].notna(), ["po_item_id", "ordered", "deadline"]].itertuples(index=False):
+            items.setdefault(item, [None, None, 0, WAITING])[:2] = int(ordered), int(deadline)
+        for item, micros, quantity in batch.loc[batch["accepted"].notna(), ["po_item_id", "micros", "accepted"]].itertuples(index=False):
+            items.setdefault(item, [None, None, 0, WAITING])
+            of_item = entries.setdefault(item, {})
+            of_item[int(micros)] = of_item.get(int(micros), 0) + int(quantity)
+    clock = state.getCurrentWatermarkMs() * 1000
+    events, timers = [], []
+    for item, values in items.items():
+        ordered, deadline, accepted, stage = values
+        missing = cleared = 0
+        for micros in [*sorted(entries.get(item, ())), None]:
+            # After the last entry, the clock alone may have passed the deadline.
+            if stage == WAITING and deadline is not None and (clock if micros is None else micros) >= deadline:
+                stage = LATE if accepted < ordered else DONE
+                missing = ordered - accepted if stage == LATE else 0
+            if micros is not None:
+                accepted += entries[item][micros]
+                if stage == LATE and accepted >= ordered:
+                    stage, cleared = DONE, micros
+        values[2:] = accepted, stage
+        if stage == WAITING and deadline is not None:
+            timers.append(deadline)
+        if missing or cleared:
+            events.append((item, missing, cleared))
+    state.update(tuple(map(list, zip(*[(item, *values) for item, values in items.items()], strict=True))) or ([],) * 5)
+    if timers:
+        state.setTimeoutTimestamp(min(timers) // 1000)
+    if events:
+        yield pd.DataFrame(events, columns=["po_item_id", "missing", "cleared"])
 
 
 def run_overdue_alerts_stream(
@@ -124,7 +134,8 @@ def run_overdue_alerts_stream(
         entered.unionByName(known)
         .withColumn("micros", micros)
         .withWatermark("at", TOLERANCE)
-        .groupBy("po_item_id")
+        .withColumn("bucket", F.pmod(F.xxhash64("po_item_id"), F.lit(BUCKETS)))
+        .groupBy("bucket")
         .applyInPandasWithState(follow, EVENT, STATE, "append", GroupStateTimeout.EventTimeTimeout)
     )
     writer = events.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)

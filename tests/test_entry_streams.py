@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from procurelens.sources.schemas import TABLES
 from procurelens.sources.tables import Tables
+from procurelens.streaming import alerts as alerts_module
 from procurelens.streaming.alerts import (
     clock_row,
     item_feed,
@@ -93,6 +94,26 @@ def test_alerts_fire_once_with_or_without_a_further_receipt(spark, tmp_path):
     assert alerts() == want
 
 
+def test_items_share_state_so_that_calls_do_not_grow_with_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(alerts_module, "BUCKETS", 3)
+    t = orders(spark, {f"A{n}": ("2026-01-05", 10, "active") for n in range(40)})
+    items = watched_items(t, date(2026, 1, 31))
+    folders = [str(tmp_path / name) for name in ("receipts", "items", "checkpoint", "output")]
+    item_feed(items, F.lit("2026-01-01")).write.parquet(f"{folders[1]}/slice=1")
+    receipts(spark, [("R1", "A1", 5, 10, "posted"), ("R2", "A2", 5, 4, "posted")]).write.parquet(f"{folders[0]}/slice=1")
+
+    def run():
+        query = run_overdue_alerts_stream(spark, f"{folders[0]}/slice=*", f"{folders[1]}/slice=*", *folders[2:])
+        query.awaitTermination()
+        return max(o["numRowsTotal"] for o in query.lastProgress["stateOperators"] if "Pandas" in o["operatorName"])
+
+    assert run() <= 3
+    clock_row(spark, "2026-06-01").write.parquet(f"{folders[1]}/slice=2")
+    run()
+    rows = overdue_alerts_table(items, folders[3]).collect()
+    assert {r.po_item_id: int(r.missing_quantity) for r in rows} == {f"A{n}": 6 if n == 2 else 10 for n in range(40) if n != 1}
+
+
 def test_sessions_do_not_depend_on_the_order_of_arrival(spark, tmp_path):
     t = orders(spark, {"A1": ("2026-01-05", 10, "active"), "B1": ("2026-01-05", 10, "active")})
     day = 24 * 60
