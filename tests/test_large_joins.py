@@ -12,7 +12,7 @@ from procurelens.plans.measures import payment_completion_by_currency, payment_s
 from procurelens.plans.migration import cutover_migration_set
 from procurelens.plans.process import event_log
 from procurelens.sources.schemas import TABLES
-from procurelens.sources.tables import Tables
+from procurelens.sources.tables import MASTER_TABLES, Tables
 from tests.scenario import scenario_tables
 
 
@@ -65,3 +65,13 @@ def test_orders_and_invoices_are_not_copied_to_every_executor(spark, stored, que
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert not copied & {"purchase_orders", "invoices"}
+
+
+@pytest.mark.parametrize("query", [payment_status_mix])
+def test_only_vendors_and_materials_are_copied_to_every_executor(spark, stored, query):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        copied = copied_tables(query(Tables(spark, stored)))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert copied <= {*MASTER_TABLES}
