@@ -39,7 +39,7 @@ def po_volume_by_month(source, root: str | None = None) -> DataFrame:
 
 def _linked_lines(t: Tables) -> DataFrame:
     """PO items linked to an existing requisition line, with both sides' dates."""
-    req = t.requisition_lines.select("pr_item_id", "requisition_date", "approval_date")
+    req = t.keyed("requisition_lines").select("pr_item_id", "requisition_date", "approval_date")
     headers = t.keyed("purchase_orders").select("po_id", "po_created_date", "po_approval_date", "purchasing_group_id")
     return (
         t.purchase_order_items.select("po_item_id", "pr_item_id", "po_id")

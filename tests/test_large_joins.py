@@ -67,7 +67,7 @@ def test_orders_and_invoices_are_not_copied_to_every_executor(spark, stored, que
     assert not copied & {"purchase_orders", "invoices"}
 
 
-@pytest.mark.parametrize("query", [payment_status_mix])
+@pytest.mark.parametrize("query", [payment_status_mix, purchasing_group_efficiency])
 def test_only_vendors_and_materials_are_copied_to_every_executor(spark, stored, query):
     spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     try:
