@@ -7,6 +7,7 @@ import pytest
 
 from procurelens.operators.receipt_checks import audit_derived_views
 from procurelens.plans.audit_suite import all_violations
+from procurelens.plans.extracts import extract_invoice_matching
 from procurelens.plans.kpis import days_to_payment, purchasing_group_efficiency, supplier_reliability_score
 from procurelens.plans.measures import payment_completion_by_currency, payment_status_mix
 from procurelens.plans.migration import cutover_migration_set
@@ -75,3 +76,9 @@ def test_only_vendors_and_materials_are_copied_to_every_executor(spark, stored,
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert copied <= {*MASTER_TABLES}
+
+
+def test_matching_puts_the_invoice_lines_together_once(spark, stored):
+    plan = extract_invoice_matching(Tables(spark, stored))._jdf.queryExecution().sparkPlan().toString()
+    for name in ("invoice_items", "invoices", "purchase_order_items", "purchase_orders"):
+        assert len(re.findall(rf"FileScan.*/{name}\.parquet", plan)) == 1, name
