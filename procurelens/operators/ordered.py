@@ -37,7 +37,10 @@ def with_carried(
     parts: DataFrame, group: Sequence[str], name: str, value: Column, over: Callable[[str], Column]
 ) -> DataFrame:
     """``parts`` with ``name``: ``over`` applied to the ``value`` of every earlier part of
-    the group, and null where there is none."""
+    the group, and null where there is none.
+
+    Only the first group of a part can have begun earlier, so what is joined has at most
+    one row per part and is copied to the rows, which stay where they are."""
     keys = [f"_key{k}" for k in range(len(group))]
     each = parts.groupBy(F.col(PART).alias("_of"), *[F.col(g).alias(k) for g, k in zip(group, keys, strict=True)]).agg(
         value.alias("_value")
@@ -45,7 +48,7 @@ def with_carried(
     earlier = Window.partitionBy(*keys).orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
     cut = each.withColumn(name, over("_value").over(earlier)).where(F.col(name).isNotNull()).drop("_value")
     same = [F.col(PART) == F.col("_of"), *[F.col(g).eqNullSafe(F.col(k)) for g, k in zip(group, keys, strict=True)]]
-    return parts.join(cut, same, "left").drop("_of", *keys)
+    return parts.join(F.broadcast(cut), same, "left").drop("_of", *keys)
 
 
 def running_total(parts: DataFrame, group: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:

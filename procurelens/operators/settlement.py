@@ -15,9 +15,11 @@ ITEM = ["po_item_id"]
 
 
 def queue(rows: DataFrame, order: Sequence[str], key: str, quantity: str) -> DataFrame:
-    """Each row's stretch of its item's queue: from ``start`` to ``end`` units."""
-    ends = running_total(in_parts(rows, ITEM, order), ITEM, order, quantity, "end")
-    return ends.select(*ITEM, F.col(key).alias("id"), (F.col("end") - F.col(quantity)).alias("start"), "end")
+    """Each row's stretch of its item's queue: its ``units``, from ``start`` to ``end``."""
+    needed = rows.select(*dict.fromkeys([*ITEM, *order, key, quantity]))  # what in_parts gets, it writes
+    ends = running_total(in_parts(needed, ITEM, order), ITEM, order, quantity, "end")
+    units = F.col(quantity)
+    return ends.select(*ITEM, F.col(key).alias("id"), units.alias("units"), (F.col("end") - units).alias("start"), "end")
 
 
 def overlaps(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -33,7 +35,7 @@ def overlaps(left: DataFrame, right: DataFrame) -> DataFrame:
     begins = None
     for side, rows in sides.items():
         other = "right" if side == "left" else "left"
-        stop = rows.groupBy(*ITEM).agg(F.max("end").alias("at"))
+        stop = rows.groupBy(*ITEM).agg(F.sum("units").alias("at"))
         own = rows.select(*ITEM, F.col("start").alias("at"), F.struct("id", "end").alias(side), F.lit(None).alias(other))
         own = own.unionByName(stop.withColumn(side, F.lit(None)).withColumn(other, F.lit(None)))
         begins = own if begins is None else begins.unionByName(own)

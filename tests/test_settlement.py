@@ -53,3 +53,15 @@ def test_running_totals_of_a_busy_group(spark):
         total[name] += n % 7
         want.add((n, name, total[name]))
     assert {(r.id, r.name, r.total) for r in got.collect()} == want
+
+
+def test_rows_stay_in_their_part_for_what_earlier_parts_pass_on(spark):
+    rows = spark.range(100).select("id", (F.col("id") % 3).alias("name"), F.lit(1).alias("n"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        total = running_total(in_parts(rows, ["name"], ["id"]), ["name"], ["id"], "n", "total")
+        plan = total._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
