@@ -82,3 +82,15 @@ def test_matching_puts_the_invoice_lines_together_once(spark, stored):
     plan = extract_invoice_matching(Tables(spark, stored))._jdf.queryExecution().sparkPlan().toString()
     for name in ("invoice_items", "invoices", "purchase_order_items", "purchase_orders"):
         assert len(re.findall(rf"FileScan.*/{name}\.parquet", plan)) == 1, name
+
+
+def test_checks_of_single_rows_move_no_row(spark, stored):
+    plan = all_violations(Tables(spark, stored))._jdf.queryExecution().sparkPlan().toString()
+    assert re.search(r"FileScan parquet \[[^]]*requester_name", plan)
+    joins = []  # how deep the joins above the current line stand
+    for line in plan.split("\n"):
+        if node := re.search("[A-Za-z]", line):
+            joins = [depth for depth in joins if depth < node.start()]
+            assert not (joins and "requester_name" in line)
+            if re.match(r"\w+Join", line[node.start() :]):
+                joins.append(node.start())
