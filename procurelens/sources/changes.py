@@ -5,6 +5,9 @@ Beside them lies a tree of digests, one per branch and, summed up, one per table
 Two deliveries are compared from the top: tables with equal digests are passed
 over, then branches with equal digests, and only the branches left are read.  So
 the work follows the number of branches that changed, not the size of the tables.
+
+Of those branches, only hashes of the rows are moved between tasks to find the
+records that differ.  Whole rows are moved for these records alone.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ from procurelens.sources.tables import Tables
 
 DIGESTS = "_digests.parquet"
 BRANCH = "_branch"
+#: Bits that mark the keys of changed records, 8 MB in all however large the tables are.
+MARKS = 2**26
 
 
 def row_hash(columns: Iterable[str]) -> Column:
@@ -32,9 +37,9 @@ def row_hash(columns: Iterable[str]) -> Column:
 def store_delivery(t: Tables, folder: str, branches: int = 64) -> None:
     """Write the twelve tables with their digests to ``folder``, which must be new.
 
-    Rows equal in every column are one record.  ``branches`` should be large enough
-    for a branch of the largest table to fit into a task, and equal for deliveries
-    that are to be compared."""
+    Rows are written by the tasks that read them.  Copies stay as they were sent; rows
+    equal in every column count as one record when deliveries are compared.
+    ``branches`` must be equal for deliveries that are to be compared."""
     spark = t.spark
     digests = []
     for name, spec in TABLES.items():
@@ -42,7 +47,7 @@ def store_delivery(t: Tables, folder: str, branches: int = 64) -> None:
         path = f"{folder}/{name}.parquet"
         branch = F.pmod(F.xxhash64(columns[0]), F.lit(branches)).cast("int")
         rows = t.table(name).select(*columns).withColumn(BRANCH, branch)
-        rows.repartition(BRANCH).dropDuplicates().write.partitionBy(BRANCH).parquet(path)
+        rows.write.partitionBy(BRANCH).option("compression", "zstd").parquet(path)
         stored = spark.read.schema(rows.schema).parquet(path)
         hashes = row_hash(columns)
         digests.append(
@@ -56,7 +61,8 @@ def store_delivery(t: Tables, folder: str, branches: int = 64) -> None:
 
 
 def changed_branches(spark: SparkSession, earlier: str, later: str) -> dict[str, list[int]]:
-    """The branches of each table that differ, at most all branches of all tables."""
+    """The branches of each table that differ, if only in the number of copies of a row;
+    at most all branches of all tables."""
     parts = ("records", "mixed", "total")
     old, new = (spark.read.parquet(f"{folder}/{DIGESTS}") for folder in (earlier, later))
 
@@ -79,6 +85,33 @@ def changed_branches(spark: SparkSession, earlier: str, later: str) -> dict[str,
     return found
 
 
+def of_changed_records(old: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of both sides whose key has a row that the other side lacks.
+
+    The keys are marked in a bitmap that every task gets.  Some keys share a bit with a
+    changed one, so a few unchanged records stay too."""
+    key = F.xxhash64(old.columns[0])
+    hashes = [
+        rows.select(key.alias("key"), row_hash(rows.columns).alias("row"), F.lit(side).alias("side"))
+        for side, rows in ((1, old), (2, new))
+    ]
+    one_sided = hashes[0].union(hashes[1]).repartition("key", "row").groupBy("key", "row").agg(F.bit_or("side").alias("sides"))
+    mark = F.pmod("key", F.lit(MARKS))
+    marks = (
+        one_sided.where("sides < 3")
+        .groupBy(F.bitmap_bucket_number(mark).alias("_bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(mark)).alias("_marks"))
+    )
+    own = F.pmod(key, F.lit(MARKS))
+    marked = F.expr("getbit(cast(conv(hex(substring(_marks, cast(_bit div 8 as int) + 1, 1)), 16, 10) as int), cast(_bit % 8 as int)) = 1")
+
+    def changed(rows: DataFrame) -> DataFrame:
+        placed = rows.withColumns({"_bucket": F.bitmap_bucket_number(own), "_bit": F.bitmap_bit_position(own)})
+        return placed.join(F.broadcast(marks), "_bucket").where(marked).select(*rows.columns)
+
+    return changed(old), changed(new)
+
+
 def table_changes(spark: SparkSession, earlier: str, later: str, name: str, branches: list[int]) -> DataFrame:
     """The records of one table that differ, with their new values.
 
@@ -88,10 +121,12 @@ def table_changes(spark: SparkSession, earlier: str, later: str, name: str, bran
     key, *rest = columns
 
     def read(folder: str) -> DataFrame:
-        rows = spark.read.parquet(f"{folder}/{name}.parquet").where(F.col(BRANCH).isin(branches))
-        return rows.select(*columns, F.lit(True).alias("here"))
+        return spark.read.parquet(f"{folder}/{name}.parquet").where(F.col(BRANCH).isin(branches)).select(*columns)
 
-    old, new = read(earlier).alias("old"), read(later).alias("new")
+    old, new = (
+        rows.repartition(key).dropDuplicates().withColumn("here", F.lit(True)).alias(side)
+        for side, rows in zip(("old", "new"), of_changed_records(read(earlier), read(later)), strict=True)
+    )
     unlike = F.array_compact(
         F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in rest])
     )
@@ -116,7 +151,7 @@ def snapshot_changes(spark: SparkSession, earlier: str, later: str, target: str)
     found = []
     for name, branches in sorted(changed_branches(spark, earlier, later).items()):
         path = f"{target.rstrip('/')}/{name}.parquet"
-        table_changes(spark, earlier, later, name, branches).write.parquet(path)
+        table_changes(spark, earlier, later, name, branches).write.option("compression", "zstd").parquet(path)
         key = F.col(TABLES[name].columns[0].name).cast("string").alias("record_key")
         found.append(
             spark.read.parquet(path).select(

@@ -2,7 +2,14 @@
 
 from pyspark.sql import functions as F
 
-from procurelens.sources.changes import changed_branches, snapshot_changes, store_delivery, table_changes, with_changes
+from procurelens.sources.changes import (
+    changed_branches,
+    of_changed_records,
+    snapshot_changes,
+    store_delivery,
+    table_changes,
+    with_changes,
+)
 from procurelens.sources.schemas import TABLES
 from tests.scenario import scenario_tables
 
@@ -55,3 +62,11 @@ def test_one_changed_row_reads_one_branch(spark, tmp_path, capsys):
     changes.explain("formatted")
     filters = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PartitionFilters")]
     assert filters and all("_branch" in line and str(branches["purchase_order_items"][0]) in line for line in filters)
+
+
+def test_unchanged_records_are_left_out_before_rows_are_put_together(spark):
+    old = spark.range(10_000).selectExpr("concat('K', id) AS k", "id AS v")
+    new = old.where("k <> 'K7'").withColumn("v", F.when(F.col("k") == "K8", -1).otherwise(F.col("v")))
+    new = new.union(new.where("k = 'K9'"))
+    kept = [[r.k for r in side.collect()] for side in of_changed_records(old, new)]
+    assert [sorted(side) for side in kept] == [["K7", "K8"], ["K8"]]
