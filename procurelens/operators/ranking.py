@@ -7,7 +7,8 @@ key (group first), so a hot group is spread evenly over many partitions.  Each
 row's position inside its partition is read off
 ``monotonically_increasing_id`` (partition index in the upper bits, record
 number in the lower 33), and a small table of per-partition group counts
-gives every partition its starting offset.  The sorted rows are checkpointed
+gives every partition its starting offset.  That table is copied to the rows, which
+stay where they are and so keep their order.  The sorted rows are checkpointed
 to the session's checkpoint directory so that both passes see the same
 partitioning even after an executor is lost.
 """
@@ -39,7 +40,9 @@ def sequence_within(
     name: str,
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``name`` = 1, 2, … per ``group`` in ``order`` (which must end in a unique key)."""
+    """Add ``name`` = 1, 2, … per ``group`` in ``order`` (which must end in a unique key).
+
+    The rows come sorted by group, nulls first, and number."""
     checkpoint_dir_required(df)
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -61,7 +64,7 @@ def sequence_within(
     join_cond = [F.col(_PART) == F.col("__seq_p")] + [
         F.col(g).eqNullSafe(F.col(k)) for g, k in zip(group, keys)
     ]
-    joined = ordered.join(offsets, join_cond, "inner")
+    joined = ordered.join(F.broadcast(offsets), join_cond, "inner")
     return joined.select(
         *df.columns,
         (F.col(_BEFORE) + (F.col(_ID) - F.col(_FIRST)) + 1).cast("long").alias(name),

@@ -7,11 +7,14 @@ import pytest
 
 from procurelens.operators.receipt_checks import audit_derived_views
 from procurelens.plans.audit_suite import all_violations
+from procurelens.plans.commitment import commitment_by_supplier
+from procurelens.plans.delivery import supplier_receipt_timing
 from procurelens.plans.extracts import extract_invoice_matching
 from procurelens.plans.kpis import days_to_payment, purchasing_group_efficiency, supplier_reliability_score
 from procurelens.plans.measures import payment_completion_by_currency, payment_status_mix
 from procurelens.plans.migration import cutover_migration_set
 from procurelens.plans.process import event_log
+from procurelens.plans.suite import materialize_shared
 from procurelens.sources.schemas import TABLES
 from procurelens.sources.tables import MASTER_TABLES, Tables
 from tests.scenario import scenario_tables
@@ -94,3 +97,11 @@ def test_checks_of_single_rows_move_no_row(spark, stored):
             assert not (joins and "requester_name" in line)
             if re.match(r"\w+Join", line[node.start() :]):
                 joins.append(node.start())
+
+
+def test_reports_of_one_run_share_the_join_of_items_and_orders(spark, stored, tmp_path):
+    t = Tables(spark, stored)
+    materialize_shared(t, str(tmp_path))
+    for report in (commitment_by_supplier, supplier_receipt_timing):
+        read = {re.search(r"/(\w+)\.parquet", file)[1] for file in report(t).inputFiles()}
+        assert "po_lines" in read and not read & {"purchase_orders", "purchase_order_items"}

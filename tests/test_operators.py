@@ -39,6 +39,14 @@ def test_sequence_within_equals_a_row_number_window(spark, partitions):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_numbered_rows_stay_in_order_without_another_shuffle(spark):
+    df = spark.range(100).selectExpr("id", "if(id % 3 = 0, null, id % 2) AS grp")
+    got = sequence_within(df, ["grp"], [F.col("id").desc()], "rank", num_partitions=7)
+    assert "SortMergeJoin" not in got._jdf.queryExecution().sparkPlan().toString()
+    rows = got.collect()
+    assert rows == sorted(rows, key=lambda r: (-1 if r.grp is None else r.grp, r["rank"]))
+
+
 def test_receipt_delay_quantiles_are_within_the_rank_bound(spark, sf001):
     got = {r.vendor_id: r for r in approx_receipt_delay_quantiles(spark, sf001).collect()}
     _, rows = duck_rows(
